@@ -1,0 +1,67 @@
+"""The table that a stream lands in, and the stretch of it that one increment works on."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lobbyflow.operators.lookup import lookup
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """``new`` rows, the last of which landed at ``landed_ms``, and those of all ``earlier`` increments."""
+
+    new: DataFrame
+    earlier: DataFrame | None
+    landed_ms: int
+
+    def first_copies(self, sequence: str) -> DataFrame:
+        """The new rows less all repeats, where rows with one ``sequence`` number are exact copies.
+
+        Only earlier rows from the lowest new number on can be repeated. On a stream that arrives
+        in order, Parquet statistics narrow those down to the last few row groups.
+        """
+        rows = self.new.drop("landed_ms").distinct()
+        if self.earlier is None:
+            return rows
+        [[lowest]] = self.new.agg(F.min(sequence)).collect()
+        return unseen(rows, self.earlier.where(F.col(sequence) >= lowest), [sequence])
+
+
+def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, which are distinct in ``on``, that the far larger ``history`` lacks.
+
+    A plain anti join would shuffle the history. Here it is only scanned for the new keys.
+    """
+    seen = lookup(history, rows.select(*on), on, "left_semi").select(*on).distinct()
+    return rows.join(seen, list(on), "left_anti")
+
+
+class Landing:
+    """A Parquet stream sink that is partitioned by ``landed_ms``, the time of each micro-batch.
+
+    Reading it through Spark gives whole, committed micro-batches only.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str, published_ms: int | None):
+        # After a restart on a machine whose clock is behind, new rows must still sort last.
+        clock_lag_ms = max((published_ms or 0) + 1 - int(time.time() * 1000), 0)
+        self.stamped = rows.withColumn("landed_ms", F.unix_millis(F.current_timestamp()) + clock_lag_ms)
+        self.folder = folder
+
+    def read(self) -> DataFrame:
+        return self.stamped.sparkSession.read.schema(self.stamped.schema).parquet(self.folder)
+
+    def since(self, published_ms: int | None) -> Arrivals | None:
+        """What has landed after ``published_ms``; None if nothing has."""
+        landed = self.read()
+        new, earlier = landed, None
+        if published_ms is not None:
+            new, earlier = landed.where(f"landed_ms > {published_ms}"), landed.where(f"landed_ms <= {published_ms}")
+        [[landed_ms]] = new.agg(F.max("landed_ms")).collect()
+        return None if landed_ms is None else Arrivals(new, earlier, landed_ms)

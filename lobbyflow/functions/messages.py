@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Templates of the published lines, in java.util.Formatter syntax.
-ENGAGEMENT_TEMPLATE = "Number of registered players: %d; Online players: %d; Rate of online users: %.2f"
-OFFLINE_TEMPLATE = "Window: [TimeWindow{start=%d, end=%d}]; Number of people without offline event: %d"
-WORD_TEMPLATE = "Word: %s; Window: %d - %d; count: %d"
+# The wording of the published lines; each %s stands for one value.
+ENGAGEMENT_TEMPLATE = "Number of registered players: %s; Online players: %s; Rate of online users: %s"
+OFFLINE_TEMPLATE = "Window: [TimeWindow{start=%s, end=%s}]; Number of people without offline event: %s"
+WORD_TEMPLATE = "Word: %s; Window: %s - %s; count: %s"
 
 # Matches a whole engagement line; the groups are registrations, players online and the rate.
-ENGAGEMENT_PATTERN = r"\A{}\z".format(
-    ENGAGEMENT_TEMPLATE.replace("%d", r"(-?\d+)").replace("%.2f", r"(-?\d+\.\d\d|NaN|-?Infinity)")
-)
+ENGAGEMENT_PATTERN = rf"\A{ENGAGEMENT_TEMPLATE}\z" % (r"(\d+)", r"(-?\d+)", r"(-?\d+\.\d\d|NaN|-?Infinity)")
+
+
+def _fill(template: str, *values: str) -> Column:
+    """The template around SQL expressions. ``format_string`` would parse it again for every row."""
+    return F.expr(f"concat('{template}')" % tuple(f"', {value}, '" for value in values))
 
 
 def percent(part: str, whole: str) -> Column:
@@ -21,17 +24,23 @@ def percent(part: str, whole: str) -> Column:
     return F.expr(f"try_divide({part}, {whole}) * 100")
 
 
-def engagement_message(registrations: str = "registrations", online: str = "online") -> Column:
-    """The rate line. Before the first registration the rate reads NaN, Infinity or -Infinity."""
-    rate = F.coalesce(percent(online, registrations), F.expr(f"{online} * double('Infinity')"))
-    return F.format_string(ENGAGEMENT_TEMPLATE, registrations, online, rate)
+def engagement_message() -> Column:
+    """The line of a row with ``registrations`` and ``online``.
+
+    The rate has two decimals, with halves going away from zero, and keeps its sign even as -0.00.
+    Before the first registration it reads NaN, Infinity or -Infinity.
+    """
+    rate = """if(registrations = 0,
+                 string(online * double('Infinity')),
+                 concat(if(online < 0, '-', ''), cast(abs(online) / registrations * 100 AS decimal(38, 2))))"""
+    return _fill(ENGAGEMENT_TEMPLATE, "registrations", "online", rate)
 
 
 def offline_message() -> Column:
     """The line of a row with ``window_start``, ``window_end`` and ``n``."""
-    return F.format_string(OFFLINE_TEMPLATE, "window_start", "window_end", "n")
+    return _fill(OFFLINE_TEMPLATE, "window_start", "window_end", "n")
 
 
 def word_message() -> Column:
     """The line of a row with ``word``, ``window_start``, ``window_end`` and ``n``."""
-    return F.format_string(WORD_TEMPLATE, "word", "window_start", "window_end", "n")
+    return _fill(WORD_TEMPLATE, "word", "window_start", "window_end", "n")

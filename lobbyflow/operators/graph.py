@@ -74,9 +74,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
     def step(state: DataFrame) -> DataFrame:
         if has_hubs:
-            sent = arcs.join(state.withColumn("shard", F.expr(f"explode(sequence(0, {shards} - 1))")), ["node", "shard"])
-        else:
-            sent = arcs.join(state, "node")
+            state = state.withColumn("shard", F.expr(f"explode(sequence(0, {shards} - 1))"))
+        # The state leaves each step partitioned by node, so without hubs this join moves none of it.
+        sent = arcs.join(state.hint("merge"), ["node", "shard"] if has_hubs else "node")
         plain_step = f"{1 - damping}D + {damping}D * sum(if(own, 0, score / links))"
         return sent.groupBy(F.col("target").alias("node")).agg(
             F.expr("max(if(own, links, 0)) AS links"),

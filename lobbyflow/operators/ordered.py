@@ -1,16 +1,20 @@
-"""Running totals, lags and leads that never put a whole key into one task.
+"""Running totals, lags and leads that never put a large key into one task.
 
 ``Window.partitionBy(key).orderBy(...)`` sorts all rows of a key in a single task, and without
-a key it sorts the whole table there. An `Order` cuts large keys into consecutive slices. Each
-slice is windowed on its own, and a summary of one row per slice supplies what the key's other
-slices contribute. The result equals that of the plain window wherever the cuts fall.
+a key it sorts the whole table there. An `Order` cuts the sorted rows into slices of equal size.
+Each slice is windowed by its own task, and for a key that spans several, a summary of one row per
+slice supplies what the others contribute. The result equals that of the plain window wherever
+the cuts fall.
 
-    order = Order.sampled(events, key=["player_id"], by=["event_time_ms", "record_id"])
-    order.scan(events, nth=running_count(), before=previous("event_type"))
+    scan(events, key=["player_id"], by=["event_time_ms", "record_id"], before=previous("event_type"))
+
+The rows are read up to three times: to sample the cuts, to summarise, and to be windowed. Only the
+last of these shuffles them. Materialize an input that costs more than a scan.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections import Counter
@@ -21,13 +25,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lobbyflow import settings
+from lobbyflow.storage import materialize
 
-# Together these bound the sample that is collected to choose the cuts.
+# These bound the sample that is collected to choose the cuts, and the summaries that are broadcast.
 _MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 16
-
-# Slices are hashed to tasks, so several per task even out the load.
-_SLICES_PER_PARTITION = 4
+_MAX_SAMPLE_ROWS = 500_000
+_SAMPLES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -131,49 +134,33 @@ def following(value: Column | str) -> Measure:
 
 @dataclass(frozen=True)
 class Order:
-    """An ascending order of the rows of each key, together with the way it is sliced.
+    """An ascending order of the rows of each key, together with the places where it is cut.
 
-    The ``key`` columns must not be null, and ``by`` must leave no ties within a key.
-    ``is_split`` selects the keys that span several slices; it is None if there are none.
+    The ``key`` columns must not be null, and ``by`` must leave no ties within a key. ``cuts`` are
+    sort positions as JSON, and ``split_keys`` the hashes of the keys that they pass through.
     """
 
     key: Sequence[str]
     by: Sequence[str]
-    slice_number: Column
-    is_split: Column | None
+    cuts: Sequence[str] = ()
+    split_keys: Sequence[int] = ()
     slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
 
-    @classmethod
-    def on_grid(cls, by: str, slice_number: Column, key: Sequence[str] = ()) -> Order:
-        """For a time series with one row per key and step, sliced by a coarser step.
-
-        A series of minutes sliced by day has at most 1440 rows per slice, so nothing needs to
-        be measured.
-        """
-        return cls(key, [by], slice_number, is_split=F.lit(True))
-
     @classmethod
     def sampled(cls, rows: DataFrame, by: Sequence[str], key: Sequence[str] = ()) -> Order:
-        """For any distribution: cut at the quantiles of a bounded sample of ``rows``.
+        """Cut at the quantiles of a bounded sample of ``rows``, if any key is larger than a slice.
 
         The cuts cover the whole sort key, so even a mass of rows with one key and one timestamp
-        is split. Only a key that holds two or more cuts is worth it; the others stay whole.
+        is split. A cut that falls into a smaller key moves to its start and leaves it whole.
         """
-        key_hash = f"xxhash64({', '.join(key)})" if key else "0L"
-        position = F.struct(*key, *by)
-        positions = rows.select(position.alias("position"), F.expr(key_hash).alias("key_hash"))
-        cuts = _quantiles(positions)
-        cuts_per_key = Counter(cut.key_hash for cut in cuts)
-        hot = {hashed for hashed, held in cuts_per_key.items() if held > 1 or not key}
-        if not hot:
-            return cls(key, by, F.lit(0), is_split=None)
-
-        listed = ", ".join(cut.json for cut in cuts if cut.key_hash in hot)
-        element_type = positions.schema["position"].dataType.simpleString()
-        sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{listed}]"), f"array<{element_type}>"))
-        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in sorted(hot))})")
-        slice_number = F.when(is_hot, _bisect(sorted_cuts, len(cuts), position)).otherwise(0)
-        return cls(key, by, slice_number, is_split=is_hot)
+        sample, slices = _sample_positions(rows.select(_position(key, by).alias("position")))
+        sampled_rows = Counter(position["key_hash"] for position in sample)
+        split_keys = {key_hash for key_hash, held in sampled_rows.items() if held * slices > len(sample)}
+        if not split_keys:
+            return cls(key, by)
+        quantiles = (sample[len(sample) * cut // slices] for cut in range(1, slices))
+        cuts = [cut if cut["key_hash"] in split_keys else {"key_hash": cut["key_hash"]} for cut in quantiles]
+        return cls(key, by, [json.dumps(cut) for cut in cuts], sorted(split_keys))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one new column per measure.
@@ -181,32 +168,51 @@ class Order:
         The result keeps the slice column. If it is still there when the same order scans again,
         the rows are not shuffled a second time.
         """
-        if self.slice_column not in rows.columns:
-            rows = rows.withColumn(self.slice_column, self.slice_number)
+        if not self.cuts:
+            return self._windowed(rows, self.key, measures)
+
         group = [*self.key, self.slice_column]
-        in_slice = Window.partitionBy(*group).orderBy(*self.by)
-        scanned = rows.withColumns({name: m.within(m.column, in_slice) for name, m in measures.items()})
-        if self.is_split is None:
-            return scanned
+        placed = rows
+        if self.slice_column not in rows.columns:
+            rows = self._with_slice(rows)
+            placed = rows.repartitionById(len(self.cuts) + 1, self.slice_column)
+        merged = {name: m.merge(F.col(name), F.col(f"_carried.{name}")) for name, m in measures.items()}
+        return (
+            self._windowed(placed, group, measures)
+            .join(F.broadcast(self._carries(rows, measures)), group, "left")
+            .withColumns(merged)
+            .drop("_carried")
+        )
+
+    def _windowed(self, rows: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*self.by)
+        return rows.withColumns({name: m.within(m.column, window) for name, m in measures.items()})
 
+    def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice of a split key gets from the others: at most two rows per cut."""
         position = F.struct(*self.by) if len(self.by) > 1 else F.col(self.by[0])
         over_slices = Window.partitionBy(*self.key).orderBy(self.slice_column)
-        carried = {name: f"_carried_{name}" for name in measures}
-        carries = (
-            rows.where(self.is_split)
-            .groupBy(*group)
-            .agg(*(m.summary(m.column, position).alias(name) for name, m in measures.items()))
-            .select(
-                *group,
-                *(m.carry(F.col(name), over_slices).alias(carried[name]) for name, m in measures.items()),
-            )
-        )
+        carried = F.struct(*(m.carry(F.col(name), over_slices).alias(name) for name, m in measures.items()))
         return (
-            scanned.join(carries, group, "left")
-            .withColumns({name: m.merge(F.col(name), F.col(carried[name])) for name, m in measures.items()})
-            .drop(*carried.values())
+            rows.where(f"{_key_hash(self.key)} IN ({', '.join(f'{key_hash}L' for key_hash in self.split_keys)})")
+            .groupBy(*self.key, self.slice_column)
+            .agg(*(m.summary(m.column, position).alias(name) for name, m in measures.items()))
+            .select(*self.key, self.slice_column, carried.alias("_carried"))
         )
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row by binary search, with one projection per halving.
+
+        Unlike a loop in a higher-order function, that stays inside whole-stage code generation.
+        """
+        rows = rows.withColumns({"_position": _position(self.key, self.by), self.slice_column: F.lit(0)})
+        cuts_type = f"array<{rows.schema['_position'].dataType.simpleString()}>"
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = F.from_json(F.lit(f"[{', '.join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type)
+            upper_half = F.when(F.get(middles, self.slice_column) <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(self.slice_column, F.shiftleft(self.slice_column, 1) + upper_half)
+        return rows.drop("_position")
+
 
 def scan(rows: DataFrame, by: Sequence[str], key: Sequence[str] = (), **measures: Measure) -> DataFrame:
     """Sample an order from ``rows`` and scan them once."""
@@ -214,35 +220,30 @@ def scan(rows: DataFrame, by: Sequence[str], key: Sequence[str] = (), **measures
     return order.scan(rows, **measures).drop(order.slice_column)
 
 
-def _quantiles(positions: DataFrame) -> list:
-    """Evenly spaced sort positions, each as JSON text with the hash of its key."""
-    spark = positions.sparkSession
-    total = positions.count()
-    if total == 0:
-        return []
-    for_parallelism = min(
-        settings.SHUFFLE_PARTITIONS.get(spark) * _SLICES_PER_PARTITION,
-        total // settings.MIN_SLICE_ROWS.get(spark),
-    )
-    for_memory = math.ceil(total / settings.MAX_SLICE_ROWS.get(spark))
-    slices = min(max(for_parallelism, for_memory, 2), _MAX_SLICES)
-    wanted = slices * _SAMPLES_PER_SLICE
-    sample = (
-        positions.sample(min(1.0, wanted / total), seed=0)
-        .orderBy("position")
-        .limit(2 * wanted)
-        .selectExpr("to_json(position) AS json", "key_hash")
-        .collect()
-    )
-    return [sample[len(sample) * cut // slices] for cut in range(1, slices)] if sample else []
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})" if key else "0L"
 
 
-def _bisect(sorted_cuts: Column, at_most: int, position: Column) -> Column:
-    """How many of the cuts are at or before ``position``, by binary search."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(at_most.bit_length())))
+def _position(key: Sequence[str], by: Sequence[str]) -> Column:
+    return F.expr(f"struct({_key_hash(key)} AS key_hash, {', '.join(by)})")
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = passed + stride
-        return F.when(F.try_element_at(sorted_cuts, reached) <= position, reached).otherwise(passed)
 
-    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+def _sample_positions(positions: DataFrame) -> tuple[list[dict], int]:
+    """A sorted sample of the positions, and the number of slices that their rows call for.
+
+    The one pass over the input keeps enough for the smallest slices. What it kept then tells the
+    size of the input, and is thinned to the size that may be collected.
+    """
+    spark = positions.sparkSession
+    smallest, largest = settings.MIN_SLICE_ROWS.get(spark), settings.MAX_SLICE_ROWS.get(spark)
+    share = min(1.0, _SAMPLES_PER_SLICE / smallest)
+    kept = materialize(positions.sample(fraction=share, seed=1))
+    kept_rows = kept.count()
+    if not kept_rows:
+        return [], 1
+    rows = kept_rows / share
+    for_parallelism = min(settings.SHUFFLE_PARTITIONS.get(spark), rows / smallest)
+    slices = math.ceil(min(max(for_parallelism, rows / largest, 2), _MAX_SLICES))
+    wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLE_ROWS)
+    sample = kept.sample(fraction=min(1.0, wanted / kept_rows), seed=2).orderBy("position").limit(2 * wanted)
+    return [json.loads(text) for [text] in sample.select(F.to_json("position")).collect()], slices

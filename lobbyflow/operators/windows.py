@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import DAY_MS, SECOND_MS, floor_div, floor_to
+from lobbyflow.functions.clock import SECOND_MS, floor_to
 from lobbyflow.operators.ordered import Order, previous, running_max
+from lobbyflow.storage import materialize
+
+_WINDOWS_PER_MASK = 32
 
 
 @dataclass(frozen=True)
@@ -41,11 +44,6 @@ class Sliding:
         starts = ", ".join(f"{pane} - {back}" for back in range(0, self.size_ms, self.slide_ms))
         return F.expr(f"explode(array({starts}))").alias("window_start")
 
-    def panes(self) -> Column:
-        """A generator of ``pane`` for every pane of the window at ``window_start``."""
-        panes = ", ".join(f"window_start + {ahead}" for ahead in range(0, self.size_ms, self.slide_ms))
-        return F.expr(f"explode(array({panes}))").alias("pane")
-
     def end(self) -> Column:
         return F.expr(f"window_start + {self.size_ms}").alias("window_end")
 
@@ -54,16 +52,46 @@ class Sliding:
         past_pane = f"({watermark_ms}) - ({time_ms}) + pmod({time_ms}, {self.slide_ms}L)"
         return F.expr(f"cast(least(greatest(({past_pane}) div {self.slide_ms}, 0), {self.overlap}) as int)")
 
+    def presence(self, rows: DataFrame, time_ms: str, key: str, **flags: str) -> DataFrame:
+        """One row per ``key`` and ``window_start`` with any of its rows; a flag is true if it holds for one.
+
+        This equals grouping the rows' copies by key and window. But a key's neighbouring windows
+        cross the shuffle together, as the bits of one number, so a row is sent about once and not
+        once per window.
+        """
+        block_ms = _WINDOWS_PER_MASK * self.slide_ms
+        bit = f"shiftleft(1L, int(pmod(window_start, {block_ms}L) div {self.slide_ms}))"
+        return (
+            rows.select("*", self.starts(time_ms))
+            .groupBy(key, floor_to("window_start", block_ms).alias("block"))
+            .agg(
+                F.expr(f"bit_or({bit}) AS present"),
+                *(F.expr(f"bit_or(if({condition}, {bit}, 0)) AS {name}") for name, condition in flags.items()),
+            )
+            .withColumn("bit", F.expr(f"explode(sequence(0, {_WINDOWS_PER_MASK - 1}))"))
+            .where("getbit(present, bit) = 1")
+            .selectExpr(
+                f"block + bit * {self.slide_ms}L AS window_start",
+                key,
+                *(f"getbit({name}, bit) = 1 AS {name}" for name in flags),
+            )
+        )
+
     def merge_runs(self, windows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Chain each key's windows that overlap or touch; ``start_ms`` is where the chain begins.
+        """Chain each key's windows that overlap or touch, given one row per key and ``window_start``.
 
-        ``windows`` has one row per key and ``window_start``, and is read more than once.
+        ``start_ms`` is where the chain begins. ``new_panes`` says how many of the window's last
+        panes lengthen it, so that every pane of a chain belongs to exactly one of its windows.
         """
-        order = Order.on_grid("window_start", floor_div("window_start", DAY_MS), key)
-        opens_run = f"coalesce(window_start - previous_start > {self.size_ms}, true)"
+        windows = materialize(windows)
+        order = Order.sampled(windows, ["window_start"], key)
+        step_ms = "(window_start - previous_start)"
         linked = order.scan(windows, previous_start=previous("window_start"))
-        runs = order.scan(linked, start_ms=running_max(f"if({opens_run}, window_start, NULL)"))
-        return runs.drop("previous_start", order.slice_column)
+        return (
+            order.scan(linked, start_ms=running_max(f"if({step_ms} <= {self.size_ms}, NULL, window_start)"))
+            .withColumn("new_panes", F.expr(f"int(least({step_ms} div {self.slide_ms}, {self.overlap}))"))
+            .drop("previous_start", order.slice_column)
+        )
 
 
 # The windows in which player events are watched, and how far out of order those may arrive.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, floor_to, utc_day
+from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_day
 from lobbyflow.operators.lookup import lookup
-from lobbyflow.operators.ordered import Order, running_sum
+from lobbyflow.operators.ordered import running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.plans.engagement import ONLINE_STEP
 from lobbyflow.sources.records import read_events
@@ -71,8 +71,7 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(received_day = first_day) AS new_words"),
         )
     )
-    order = Order.on_grid("received_day", F.year("received_day"))
-    return order.scan(materialize(days), vocabulary=running_sum("new_words")).drop(order.slice_column)
+    return scan(materialize(days), ["received_day"], vocabulary=running_sum("new_words"))
 
 
 def lines_per_online_player(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +86,7 @@ def lines_per_online_player(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("lines").alias("lines"), F.sum("step").alias("step"))
     )
     return (
-        Order.on_grid("minute_start", floor_div("minute_start", DAY_MS))
-        .scan(materialize(minutes), online=running_sum("step"))
+        scan(materialize(minutes), ["minute_start"], online=running_sum("step"))
         .where("lines > 0")
         .selectExpr("minute_start", "lines", "online", "if(online > 0, lines / online, NULL) AS lines_per_player")
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,38 +15,34 @@ from lobbyflow.storage import materialize
 _END_OF_RUN = f"max(window_start) + {EVENT_WINDOWS.size_ms} AS end_ms"
 
 
-def _covered_panes(runs: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """The panes that each run of windows spans, so that "within the run" becomes an equality join."""
-    return runs.select(*key, "start_ms", EVENT_WINDOWS.panes()).distinct()
-
-
 def flapping_episodes(spark: SparkSession, data_dir: str, min_disconnects: int = 3) -> DataFrame:
     """Find the periods in which a player's connection drops again and again.
 
     A player flaps in a window with logouts at ``min_disconnects`` or more distinct times, and
     flapping windows that overlap or touch form one episode.
     """
-    panes = materialize(
-        read_events(spark, data_dir, "OFFLINE")
-        .groupBy("player_id", EVENT_WINDOWS.pane("event_time_ms"))
-        .agg(F.count_distinct("event_time_ms").alias("disconnects"))
+    size_ms, slide_ms = EVENT_WINDOWS.size_ms, EVENT_WINDOWS.slide_ms
+    in_last_panes = ", ".join(
+        f"count_if(event_time_ms >= window_start + {offset})" for offset in reversed(range(0, size_ms, slide_ms))
     )
     flapping = (
-        panes.select("player_id", EVENT_WINDOWS.starts("pane"), "disconnects")
+        read_events(spark, data_dir, "OFFLINE")
+        .select("player_id", "event_time_ms")
+        .distinct()
+        .select("player_id", EVENT_WINDOWS.starts("event_time_ms"), "event_time_ms")
         .groupBy("player_id", "window_start")
-        .agg(F.sum("disconnects").alias("disconnects"))
-        .where(f"disconnects >= {min_disconnects}")
+        .agg(F.expr(f"array({in_last_panes}) AS in_last_panes"))
+        .where(f"array_max(in_last_panes) >= {min_disconnects}")
     )
-    runs = materialize(EVENT_WINDOWS.merge_runs(materialize(flapping), key=["player_id"]))
-    episode = ["player_id", "start_ms"]
-    spans = runs.groupBy(*episode).agg(F.expr(_END_OF_RUN), F.count("*").alias("windows"))
-    disconnects = (
-        _covered_panes(runs, ["player_id"])
-        .join(panes, ["player_id", "pane"])
-        .groupBy(*episode)
-        .agg(F.sum("disconnects").alias("disconnects"))
+    return (
+        EVENT_WINDOWS.merge_runs(flapping, key=["player_id"])
+        .groupBy("player_id", "start_ms")
+        .agg(
+            F.expr(_END_OF_RUN),
+            F.count("*").alias("windows"),
+            F.expr("sum(element_at(in_last_panes, new_panes)) AS disconnects"),
+        )
     )
-    return spans.join(disconnects, episode)
 
 
 def mass_disconnect_incidents(
@@ -68,11 +62,14 @@ def mass_disconnect_incidents(
         .where(f"n * {windows_per_hour} >= {times_usual} * coalesce(n_hour_before, 0)")
         .select("window_start", "n")
     )
-    runs = materialize(EVENT_WINDOWS.merge_runs(materialize(alarming)))
+    runs = materialize(EVENT_WINDOWS.merge_runs(alarming))
     spans = runs.groupBy("start_ms").agg(F.expr(_END_OF_RUN), F.max("n").alias("peak_n"))
+    covered = runs.selectExpr("*", "explode(sequence(1, new_panes)) AS back").selectExpr(
+        "start_ms", f"window_start + {EVENT_WINDOWS.size_ms} - back * {EVENT_WINDOWS.slide_ms} AS pane"
+    )
     by_pane = logouts.select(EVENT_WINDOWS.pane("event_time_ms"), "player_id", "topic_partition", "record_id")
     reach = (
-        lookup(by_pane, _covered_panes(runs), ["pane"])
+        lookup(by_pane, covered, ["pane"])
         .groupBy("start_ms")
         .agg(F.count_distinct("player_id").alias("players"), F.count_distinct("topic_partition").alias("partitions"))
     )

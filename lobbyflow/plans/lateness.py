@@ -48,13 +48,9 @@ def offline_count_late_corrections(spark: SparkSession, data_dir: str, bound_ms:
     The replay moves the watermark after every event, which is the worst case for a stream that
     moves it between micro-batches.
     """
-    hits = (
-        with_newest_time(read_events(spark, data_dir))
-        .where("event_type = 'OFFLINE'")
-        .select(EVENT_WINDOWS.starts("event_time_ms"), "player_id", "newest_ms")
-        .groupBy("window_start", "player_id")
-        .agg(F.expr(f"window_start + {EVENT_WINDOWS.size_ms} > min(newest_ms) - {bound_ms} AS in_time"))
-    )
+    logouts = with_newest_time(read_events(spark, data_dir)).where("event_type = 'OFFLINE'")
+    still_open = f"window_start + {EVENT_WINDOWS.size_ms} > newest_ms - {bound_ms}"
+    hits = EVENT_WINDOWS.presence(logouts, "event_time_ms", "player_id", in_time=still_open)
     counts = hits.groupBy("window_start").agg(F.count_if("in_time").alias("live_n"), F.count("*").alias("full_n"))
     return rewindow(counts, "live_n", "full_n").where("live_n < full_n")
 

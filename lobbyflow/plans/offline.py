@@ -13,7 +13,12 @@ from lobbyflow.sources.records import read_events
 
 def offline_hits(logouts: DataFrame, windows: Sliding = EVENT_WINDOWS) -> DataFrame:
     """One *hit* per window and player with a logout in it, however many logouts there are."""
-    return logouts.select(windows.starts("event_time_ms"), "player_id").distinct()
+    return windows.presence(logouts, "event_time_ms", "player_id")
+
+
+def players_seen(events: DataFrame, windows: Sliding = EVENT_WINDOWS) -> DataFrame:
+    """One row per window and player with any event in it, saying whether they ``went_offline`` there."""
+    return windows.presence(events, "event_time_ms", "player_id", went_offline="event_type = 'OFFLINE'")
 
 
 def players_per_window(logouts: DataFrame, windows: Sliding = EVENT_WINDOWS) -> DataFrame:
@@ -54,10 +59,7 @@ def offline_count_backfill(spark: SparkSession, data_dir: str, output: str | Non
 def players_without_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the players seen in each sliding window into those with and without a logout in it."""
     return (
-        read_events(spark, data_dir)
-        .select(EVENT_WINDOWS.starts("event_time_ms"), "player_id", "event_type")
-        .groupBy("window_start", "player_id")
-        .agg(F.expr("bool_or(event_type = 'OFFLINE') AS went_offline"))
+        players_seen(read_events(spark, data_dir))
         .groupBy("window_start")
         .agg(
             EVENT_WINDOWS.end(),

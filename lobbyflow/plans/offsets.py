@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import floor_div
 from lobbyflow.operators.lookup import lookup
-from lobbyflow.operators.ordered import Order, previous, running_sum
+from lobbyflow.operators.ordered import previous, running_sum, scan
 from lobbyflow.sources.tables import CONSUMER_COMMITS, TOPIC_RECORDS
 from lobbyflow.storage import materialize
 
 # Stands for "from the earliest record" where a group has no position.
 _EARLIEST = f"{-(2**63)}L"
 
-_OFFSETS_PER_SLICE = 1 << 20
+# Offsets are dense, so a 64-bit mask per block of them tells re-reads apart with a small shuffle.
+_BLOCK = "shiftright(log_offset, 6) AS block"
+_DISTINCT_IN_BLOCK = "bit_count(bit_or(shiftleft(1L, int(log_offset & 63))))"
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -54,12 +55,11 @@ def _backlog_per_position(records: DataFrame, positions: DataFrame) -> DataFrame
     """What is left to read from the start of each partition, and from every position on it."""
     marks = positions.groupBy("topic_partition").agg(F.collect_set("committed_offset").alias("marks"))
     stretch = F.expr(f"coalesce(array_max(filter(marks, mark -> mark <= log_offset)), {_EARLIEST}) AS position")
-    # Offsets are dense, so a 64-bit mask per block of them tells re-reads apart with a small shuffle.
     blocks = (
         lookup(records, marks, ["topic_partition"], "left")
-        .groupBy("topic_partition", stretch, F.expr("shiftright(log_offset, 6) AS block"))
+        .groupBy("topic_partition", stretch, F.expr(_BLOCK))
         .agg(
-            F.expr("bit_count(bit_or(shiftleft(1L, int(log_offset & 63)))) AS offsets"),
+            F.expr(f"{_DISTINCT_IN_BLOCK} AS offsets"),
             F.min("arrived_at").alias("oldest"),
             F.max("log_offset").alias("last_offset"),
         )
@@ -89,20 +89,45 @@ def _backlog_per_position(records: DataFrame, positions: DataFrame) -> DataFrame
     )
 
 
+def _stretches_read(records: DataFrame) -> DataFrame:
+    """The offsets that were read, as stretches from ``low`` to ``high`` with their ``extra_rows``.
+
+    Nearly every block is unbroken and read once, and becomes one stretch. Only the offsets of the
+    other blocks are shuffled one by one.
+    """
+    block = ["topic_partition", "block"]
+    records = records.selectExpr("record_id", "topic_partition", "log_offset", _BLOCK)
+    blocks = materialize(
+        records.groupBy(*block).agg(
+            F.min("log_offset").alias("low"),
+            F.max("log_offset").alias("high"),
+            F.expr(f"count(*) = {_DISTINCT_IN_BLOCK} AND count(*) > max(log_offset) - min(log_offset) AS sound"),
+        )
+    )
+    singles = (
+        lookup(records, blocks.where("NOT sound").select(*block), block, "left_semi")
+        .groupBy("topic_partition", "log_offset")
+        .count()
+        .selectExpr("topic_partition", "log_offset AS low", "log_offset AS high", "count - 1 AS extra_rows")
+    )
+    return singles.unionByName(blocks.where("sound").selectExpr("topic_partition", "low", "high", "0L AS extra_rows"))
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of offsets in each partition that were skipped or read more than once."""
-    offsets = materialize(
-        TOPIC_RECORDS.read(spark, data_dir)
-        .groupBy("topic_partition", "log_offset")
-        .agg(F.expr("count(*) - 1 AS extra_rows"))
+    stretches = scan(
+        materialize(_stretches_read(TOPIC_RECORDS.read(spark, data_dir))),
+        key=["topic_partition"],
+        by=["low"],
+        before=previous("high"),
+        rereads=running_sum("int(extra_rows > 0)"),
     )
-    order = Order.on_grid("log_offset", floor_div("log_offset", _OFFSETS_PER_SLICE), key=["topic_partition"])
     # Along a run of re-read offsets, the offset and the count of re-read offsets rise together.
-    problems = order.scan(offsets, before=previous("log_offset"), rereads=running_sum("int(extra_rows > 0)")).selectExpr(
+    problems = stretches.selectExpr(
         "topic_partition",
         """stack(2,
-                 'missing', log_offset - 1 > before, log_offset, before + 1, log_offset - 1, 0L,
-                 'reread', extra_rows > 0, log_offset - rereads, log_offset, log_offset, extra_rows
+                 'missing', low - 1 > before, low, before + 1, low - 1, 0L,
+                 'reread', extra_rows > 0, low - rereads, low, high, extra_rows
            ) AS (problem, found, run, first_offset, last_offset, extra_rows)""",
     )
     return (

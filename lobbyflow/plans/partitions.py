@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import DAY_MS, SECOND_MS, floor_div, floor_to, utc_day
-from lobbyflow.operators.ordered import Order, previous, running_max
+from lobbyflow.functions.clock import SECOND_MS, floor_to, utc_day
+from lobbyflow.operators.ordered import previous, running_max, scan
 from lobbyflow.operators.ranking import nearest_rank, ranked_values
 from lobbyflow.operators.windows import OUT_OF_ORDER_MS
 from lobbyflow.sources.records import read_events
@@ -26,10 +26,6 @@ def _per_tick(arrivals: DataFrame, *aggregates: str) -> DataFrame:
     return materialize(arrivals.groupBy("topic_partition", tick).agg(*map(F.expr, aggregates)))
 
 
-def _tick_order(*key: str) -> Order:
-    return Order.on_grid("tick_start", floor_div("tick_start", DAY_MS), key)
-
-
 def partition_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how long each partition goes idle, by the day on which the silence ends.
 
@@ -39,8 +35,7 @@ def partition_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         _arrivals(spark, data_dir), "count(*) AS events", "min(arrived_ms) AS first_ms", "max(arrived_ms) AS last_ms"
     )
     return (
-        _tick_order("topic_partition")
-        .scan(ticks, silent_since=previous("last_ms"))
+        scan(ticks, ["tick_start"], key=["topic_partition"], silent_since=previous("last_ms"))
         .withColumn("gap_ms", F.expr(f"if(first_ms - silent_since > {IDLE_AFTER_MS}, first_ms - silent_since, NULL)"))
         .groupBy("topic_partition", utc_day("tick_start").alias("arrival_day"))
         .agg(
@@ -60,8 +55,7 @@ def partition_watermark_progress(spark: SparkSession, data_dir: str) -> DataFram
     """
     ticks = _per_tick(_arrivals(spark, data_dir), "max(event_time_ms) AS newest_ms")
     slowest = (
-        _tick_order("topic_partition")
-        .scan(ticks, mark_ms=running_max(f"newest_ms - {OUT_OF_ORDER_MS}"))
+        scan(ticks, ["tick_start"], key=["topic_partition"], mark_ms=running_max(f"newest_ms - {OUT_OF_ORDER_MS}"))
         .groupBy("tick_start")
         .agg(F.count("*").alias("active_partitions"), F.min(F.struct("mark_ms", "topic_partition")).alias("slowest"))
         .selectExpr(
@@ -71,8 +65,7 @@ def partition_watermark_progress(spark: SparkSession, data_dir: str) -> DataFram
             "slowest.mark_ms AS slowest_mark_ms",
         )
     )
-    order = _tick_order()
-    return order.scan(materialize(slowest), watermark_ms=running_max("slowest_mark_ms")).drop(order.slice_column)
+    return scan(materialize(slowest), ["tick_start"], watermark_ms=running_max("slowest_mark_ms"))
 
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

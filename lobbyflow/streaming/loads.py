@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import utc_day
 from lobbyflow.operators.lookup import lookup
-from lobbyflow.operators.ordered import Order, running_sum
+from lobbyflow.operators.ordered import running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.plans.words import word_occurrences
 from lobbyflow.session import concurrently
@@ -82,8 +82,8 @@ def _merge_days(records: DataFrame, increment: Increment) -> None:
         .groupBy("event_day")
         .agg(*(F.sum(name).alias(name) for name in counts), F.max("last_arrival_day").alias("last_arrival_day"))
     )
-    order = Order.on_grid("event_day", F.year("event_day"))
-    increment.replace(DAILY_ENGAGEMENT, order.scan(materialize(days), closing_online=running_sum("logins - logouts")))
+    closed = scan(materialize(days), ["event_day"], closing_online=running_sum("logins - logouts"))
+    increment.replace(DAILY_ENGAGEMENT, closed)
 
 
 def daily_engagement_upsert(

@@ -7,18 +7,23 @@ events that player sent.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import DAY_MS, WEEK_MS, floor_div, utc_day, utc_hour_of_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ranking import nearest_rank, ranked_values
-from lobbyflow.sources.records import arrival_span_ms, read_events
+from lobbyflow.sources.records import EVENT_TYPES, arrival_span_ms, read_events
 
 WEEK_DAYS = 7
 MONTH_DAYS = 28
 RETENTION_DAYS = (1, 3, 7, 14, 28)
 
+# What a subtotal shows in the column that it sums over.
+_ROLLED_UP = {"weekday": -1, "hour_of_day": -1, "event_type": "ALL"}
+
 
 def active_days(logins: DataFrame) -> DataFrame:
     """One row per ``player_id`` and ``event_day`` with a login."""
@@ -177,21 +182,45 @@ def player_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _players_per_cell(events: DataFrame) -> DataFrame:
+    """The distinct ``players`` of every cell of the cube, shuffling only one row per player.
+
+    That row has a mask of active hours for each weekday and type, and a subtotal is the union of
+    some of the masks. A distinct count in the cube itself would shuffle each player once per cell.
+    """
+    weekdays, kinds = range(1, WEEK_DAYS + 1), EVENT_TYPES.values()
+    day_sets = {day: [day] for day in weekdays} | {_ROLLED_UP["weekday"]: weekdays}
+    kind_sets = {kind: [kind] for kind in kinds} | {_ROLLED_UP["event_type"]: kinds}
+
+    def hours(weekday: int, event_type: str) -> str:
+        masks = (
+            f"bit_or(if(weekday = {day} AND event_type = '{kind}', shiftleft(1, hour_of_day), 0))"
+            for day, kind in product(day_sets[weekday], kind_sets[event_type])
+        )
+        return f"struct({weekday} AS weekday, '{event_type}' AS event_type, {' | '.join(masks)} AS hours)"
+
+    return (
+        events.groupBy("player_id")
+        .agg(F.expr(f"array({', '.join(hours(*cell) for cell in product(day_sets, kind_sets))}) AS cells"))
+        .select(F.inline("cells"))
+        .where("hours != 0")
+        .withColumn("hour_of_day", F.expr("explode(sequence(-1, 23))"))
+        .where("if(hour_of_day < 0, true, getbit(hours, hour_of_day) = 1)")
+        .groupBy(*_ROLLED_UP)
+        .agg(F.count("*").alias("players"))
+    )
+
+
 def activity_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events and distinct players by weekday, hour and event type, with all subtotals.
 
     Monday is 1. In a subtotal the weekday or hour that is summed over is -1, and the type ``ALL``.
     """
-    return (
-        read_events(spark, data_dir)
-        .groupBy(
-            (F.weekday(utc_day("event_time_ms")) + 1).alias("weekday"),
-            utc_hour_of_day("event_time_ms").alias("hour_of_day"),
-            "event_type",
-            "player_id",
-        )
-        .agg(F.count("*").alias("events"))
-        .cube("weekday", "hour_of_day", "event_type")
-        .agg(F.sum("events").alias("events"), F.count_distinct("player_id").alias("players"))
-        .fillna({"weekday": -1, "hour_of_day": -1, "event_type": "ALL"})
+    events = read_events(spark, data_dir).select(
+        (F.weekday(utc_day("event_time_ms")) + 1).alias("weekday"),
+        utc_hour_of_day("event_time_ms").alias("hour_of_day"),
+        "event_type",
+        "player_id",
     )
+    cells = events.groupBy(*_ROLLED_UP).count().cube(*_ROLLED_UP).agg(F.sum("count").alias("events"))
+    return cells.fillna(_ROLLED_UP).join(_players_per_cell(events), list(_ROLLED_UP))

@@ -5,12 +5,14 @@ Sums are exact beyond 64 bits, and averages are truncated toward zero.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyflow.operators.ordered import Measure, Order, running_count, running_sum
 from lobbyflow.sources.tables import KEYED_VALUES
-from lobbyflow.sources.values import WIDE_VALUE, usable_values
+from lobbyflow.sources.values import WIDE_VALUE, inline_values, usable_values
 
 
 def _scan_keys(rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -38,6 +40,11 @@ def pair_averages(rows: DataFrame) -> DataFrame:
     )
 
 
+def pair_average_inline(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Average every two values per key of a short list of (key, value) pairs, to try the job out."""
+    return pair_averages(inline_values(spark, pairs))
+
+
 def block_average_batch(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Average every five values per key, and show the unfilled blocks that a stream would still hold."""
     return block_averages(KEYED_VALUES.read(spark, data_dir), size)

@@ -5,35 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import HOUR_MS, floor_to
+from lobbyflow.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.windows import EVENT_WINDOWS
-from lobbyflow.plans.offline import players_per_window
+from lobbyflow.plans.offline import hits_per_window, offline_hits
 from lobbyflow.sources.records import read_events
 from lobbyflow.storage import materialize
 
 _END_OF_RUN = f"max(window_start) + {EVENT_WINDOWS.size_ms} AS end_ms"
 
 
-def flapping_episodes(spark: SparkSession, data_dir: str, min_disconnects: int = 3) -> DataFrame:
-    """Find the periods in which a player's connection drops again and again.
+def _flapping_windows(logouts: DataFrame, min_disconnects: int) -> DataFrame:
+    """Each player's flapping windows, with the disconnects in their last one, two, ... panes.
 
-    A player flaps in a window with logouts at ``min_disconnects`` or more distinct times, and
-    flapping windows that overlap or touch form one episode.
+    Times are first gathered per minute in which their windows start. Such a set is bounded by the
+    milliseconds in a minute, and for nearly every player it is too small to look at any further.
     """
     size_ms, slide_ms = EVENT_WINDOWS.size_ms, EVENT_WINDOWS.slide_ms
+    first_minute = floor_to(f"event_time_ms - {size_ms - slide_ms}", MINUTE_MS)
+    minutes = F.sequence(first_minute, F.col("event_time_ms"), F.lit(MINUTE_MS))
     in_last_panes = ", ".join(
         f"count_if(event_time_ms >= window_start + {offset})" for offset in reversed(range(0, size_ms, slide_ms))
     )
-    flapping = (
-        read_events(spark, data_dir, "OFFLINE")
-        .select("player_id", "event_time_ms")
-        .distinct()
-        .select("player_id", EVENT_WINDOWS.starts("event_time_ms"), "event_time_ms")
-        .groupBy("player_id", "window_start")
+    return (
+        logouts.withColumn("minute", F.explode(minutes))
+        .groupBy("player_id", "minute")
+        .agg(F.collect_set("event_time_ms").alias("times"))
+        .where(f"size(times) >= {min_disconnects}")
+        .select("player_id", "minute", F.explode("times").alias("event_time_ms"))
+        .select("*", EVENT_WINDOWS.starts("event_time_ms"))
+        .where(floor_to("window_start", MINUTE_MS) == F.col("minute"))
+        .groupBy("player_id", "minute", "window_start")
         .agg(F.expr(f"array({in_last_panes}) AS in_last_panes"))
         .where(f"array_max(in_last_panes) >= {min_disconnects}")
     )
+
+
+def flapping_episodes(spark: SparkSession, data_dir: str, min_disconnects: int = 3) -> DataFrame:
+    """Find the periods in which a player's connection drops again and again.
+
+    A player flaps in a window with logouts at ``min_disconnects`` or more distinct times, and
+    flapping windows that overlap or touch form one episode.
+    """
+    flapping = _flapping_windows(read_events(spark, data_dir, "OFFLINE"), min_disconnects)
     return (
         EVENT_WINDOWS.merge_runs(flapping, key=["player_id"])
         .groupBy("player_id", "start_ms")
@@ -53,7 +67,7 @@ def mass_disconnect_incidents(
     What is usual for a window is the mean over all windows of the clock hour before its own.
     """
     logouts = read_events(spark, data_dir, "OFFLINE")
-    counts = materialize(players_per_window(logouts)).withColumn("hour", floor_to("window_start", HOUR_MS))
+    counts = materialize(hits_per_window(offline_hits(logouts))).withColumn("hour", floor_to("window_start", HOUR_MS))
     hour_before = counts.groupBy(F.expr(f"hour + {HOUR_MS} AS hour")).agg(F.sum("n").alias("n_hour_before"))
     windows_per_hour = HOUR_MS // EVENT_WINDOWS.slide_ms
     alarming = (

@@ -21,9 +21,9 @@ def players_seen(events: DataFrame, windows: Sliding = EVENT_WINDOWS) -> DataFra
     return windows.presence(events, "event_time_ms", "player_id", went_offline="event_type = 'OFFLINE'")
 
 
-def players_per_window(logouts: DataFrame, windows: Sliding = EVENT_WINDOWS) -> DataFrame:
+def hits_per_window(hits: DataFrame) -> DataFrame:
     """``n``, the number of hits, for each ``window_start`` that has any."""
-    return offline_hits(logouts, windows).groupBy("window_start").agg(F.count("*").alias("n"))
+    return hits.groupBy("window_start").agg(F.count("*").alias("n"))
 
 
 def rewindow(counts: DataFrame, *columns: str, windows: Sliding = EVENT_WINDOWS) -> DataFrame:
@@ -42,15 +42,21 @@ def offline_hits_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return offline_hits(read_events(spark, data_dir, "OFFLINE")).select("*", EVENT_WINDOWS.end())
 
 
-def offline_count_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def offline_count_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, without: bool = False
+) -> DataFrame:
     """Recompute the offline stream's counts and lines with no event lost to lateness.
 
     Hits are windowed a second time, which smooths the count: a lone logout gives 1, 2, 3, 4, 3,
-    2, 1 over seven windows. Despite its wording, the line counts players *with* a logout; see
-    `players_without_offline` for the others.
+    2, 1 over seven windows. Despite its wording, the line counts players *with* a logout, as its
+    readers expect. Set ``without`` to count the players who were seen and have none.
     """
+    if without:
+        hits = players_seen(read_events(spark, data_dir)).where("NOT went_offline")
+    else:
+        hits = offline_hits(read_events(spark, data_dir, "OFFLINE"))
     out = Output(spark, output)
-    counts = out.table("counts", rewindow(players_per_window(read_events(spark, data_dir, "OFFLINE")), "n"))
+    counts = out.table("counts", rewindow(hits_per_window(hits), "n"))
     lines = counts.withColumn("message", offline_message())
     out.lines("lines", lines)
     return lines

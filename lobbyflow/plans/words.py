@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyflow import settings
 from lobbyflow.functions.text import all_words, lines_of, nonempty_words, words_of_lines
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import key_total, running_count, running_sum, scan
@@ -41,9 +42,8 @@ def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_lines(_uploads(spark, data_dir), "content")
 
 
-def _uploaded_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = F.explode(nonempty_words("line")).alias("word")
-    return _uploaded_lines(spark, data_dir).select("file_id", "line_no", words)
+def _words_by_line(uploads: DataFrame) -> DataFrame:
+    return split_lines(uploads, "content").select("file_id", "line_no", F.explode(nonempty_words("line")).alias("word"))
 
 
 def word_count_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole vocabulary by frequency, and show how much text the leading words cover."""
-    counts = materialize(_uploaded_words(spark, data_dir).groupBy("word").agg(F.count("*").alias("n")))
+    counts = materialize(_words_by_line(_uploads(spark, data_dir)).groupBy("word").agg(F.count("*").alias("n")))
     return scan(
         counts.selectExpr("*", "-n AS rarity"),
         by=["rarity", "word"],
@@ -102,10 +102,12 @@ def word_file_index(spark: SparkSession, data_dir: str, output: str | None = Non
     The table is sorted by word across its files, so Parquet statistics narrow a look-up to a few
     row groups. Sorting by file as well lets a very common word span many tasks.
     """
+    # Moving each text once is far cheaper than moving its words, and they then group in place.
+    uploads = TEXT_FILES.read(spark, data_dir).repartition(settings.SHUFFLE_PARTITIONS.get(spark), "file_id")
     postings = materialize(
-        _uploaded_words(spark, data_dir)
-        .groupBy("word", "file_id")
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_numbers"))
+        _words_by_line(uploads)
+        .groupBy("file_id", "word")
+        .agg(F.count("*").alias("n"), F.sort_array(F.array_distinct(F.collect_list("line_no"))).alias("line_numbers"))
     )
     index = lookup(postings, postings.groupBy("word").agg(F.count("*").alias("files")), ["word"])
     return Output(spark, output).table("word_index", index.orderBy("word", "file_id"))

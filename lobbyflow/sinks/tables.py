@@ -30,7 +30,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-        return spark.read.schema(self.schema).parquet().limit(0)
+        return spark.createDataFrame([], self.schema).limit(0)
 
 
 @dataclass(frozen=True)

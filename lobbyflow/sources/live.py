@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import urllib.parse
 import urllib.request
 from collections.abc import Mapping
 
@@ -54,6 +55,15 @@ def registry_schemas(spark: SparkSession, url: str) -> DataFrame:
     return local_rows(spark, definitions.items(), "schema_id BIGINT, definition STRING")
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """A stream of each ``line`` that a TCP server sends. Lines sent while the job is down are lost."""
-    return spark.readStream.format("socket").options(host=host, port=port).load().toDF("line")
+def live_lines(spark: SparkSession, source: str) -> DataFrame:
+    """A stream of each ``line`` from ``source``, still with any CR at its end.
+
+    The source is ``tcp://HOST:PORT``, or else a folder into which finished text files are moved.
+    A socket cannot be replayed, so lines that it sends while the job is down are lost.
+    """
+    address = urllib.parse.urlsplit(source)
+    if address.scheme == "tcp":
+        lines = spark.readStream.format("socket").options(host=address.hostname, port=address.port).load()
+    else:
+        lines = spark.readStream.text(source, lineSep="\n")
+    return lines.selectExpr("make_valid_utf8(value) AS line")

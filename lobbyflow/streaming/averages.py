@@ -16,8 +16,8 @@ from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.tables import KEYED_VALUES
 from lobbyflow.sources.values import WIDE_VALUE, usable_values
 from lobbyflow.storage import materialize
-from lobbyflow.streaming.arrivals import Arrivals
-from lobbyflow.streaming.runner import Run, Step, process_stream
+from lobbyflow.streaming.landing import Arrivals, Step, first_copies, process_stream
+from lobbyflow.streaming.runner import Run
 
 HELD_VALUES = KeyedTable("held_values", KEYED_VALUES.schema, key=["stream_key", "seq_no"])
 PAIR_AVERAGES = AppendTable("averages", "stream_key BIGINT, seq_no BIGINT, average BIGINT")
@@ -26,7 +26,7 @@ MOVING_AVERAGES = AppendTable("averages", "seq_no BIGINT, stream_key BIGINT, ave
 
 def _continue_keys(arrivals: Arrivals, increment: Increment, **measures: Measure) -> DataFrame:
     """The held and new values of each key that has new ones; a value is the ``nth`` of ``total``."""
-    new = arrivals.first_copies("seq_no").withColumn("is_new", F.lit(True))
+    new = first_copies(arrivals, increment, "seq_no").withColumn("is_new", F.lit(True))
     keys = arrivals.new.select("stream_key").distinct()
     held = increment.stored(HELD_VALUES).join(keys, "stream_key", "left_semi").withColumn("is_new", F.lit(False))
     order = Order.sampled(arrivals.new.withColumn("is_new", F.lit(True)), ["is_new", "seq_no"], key=["stream_key"])
@@ -52,6 +52,7 @@ def pair_average_stream(spark: SparkSession, data_dir: str, run: Run | None = No
 
     A value is held until its partner arrives, and nothing is kept for a key once it is paired.
     For that reason pairs are numbered when the output is read, not when it is written.
+    `lobbyflow.plans.averages.pair_average_inline` does the same for a short list of pairs.
     """
     run = run or Run.one_off(spark)
 
@@ -69,7 +70,8 @@ def _moving_windows(values: DataFrame, size: int) -> DataFrame:
     """Aggregate each value with the ``size - 1`` before it, given their ``nth`` within the key.
 
     A key's values are windowed in blocks of bounded length. The last few of each block are also
-    lent to the next one, which needs them to fill its first windows.
+    lent to the next one, which needs them to fill its first windows. Quotients and remainders are
+    summed apart, which keeps the sliding sums within 64 bits.
     """
     block_length = 100 * size
     blocks = f"explode(array_distinct(array(nth div {block_length}, (nth + {size - 1}) div {block_length})))"
@@ -78,13 +80,14 @@ def _moving_windows(values: DataFrame, size: int) -> DataFrame:
         values.withColumn("block", F.expr(blocks))
         .withColumns(
             {
-                "sum": F.sum(F.expr(WIDE_VALUE)).over(recent),
+                "quotients": F.sum(F.expr(f"stream_value div {size}")).over(recent),
+                "remainders": F.sum(F.expr(f"stream_value % {size}")).over(recent),
                 "low": F.min("stream_value").over(recent),
                 "high": F.max("stream_value").over(recent),
             }
         )
         .where(f"block = nth div {block_length} AND nth >= {size}")
-        .withColumn("average", F.expr(f"sum div {size}"))
+        .withColumn("average", F.expr(f"(cast(quotients AS decimal(19, 0)) * {size} + remainders) div {size}"))
     )
 
 

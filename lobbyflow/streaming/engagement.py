@@ -11,7 +11,8 @@ Its output folder holds
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ from lobbyflow.plans.engagement import ONLINE_STEP, REGISTRATION_STEP, running_t
 from lobbyflow.plans.offsets import committed_positions
 from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment, Journal
-from lobbyflow.sinks.tables import AppendTable
+from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.live import kafka_frames, registry_schemas
 from lobbyflow.sources.records import classify, event_type
 from lobbyflow.sources.tables import CONSUMER_COMMITS, RECORD_SCHEMAS, TOPIC_RECORDS, WIRE_FRAMES
 from lobbyflow.sources.wire import decode_frames
 from lobbyflow.storage import Location, materialize
-from lobbyflow.streaming.arrivals import Arrivals
-from lobbyflow.streaming.runner import Run, process_stream, with_restarts
+from lobbyflow.streaming.aggregates import maintain_aggregate
+from lobbyflow.streaming.landing import Arrivals, first_copies, process_stream
+from lobbyflow.streaming.runner import Run, with_restarts
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +52,21 @@ _COUNTERS = {
     "registrations_total": f"coalesce(sum({REGISTRATION_STEP}), 0)",
     "online_total": f"coalesce(sum({ONLINE_STEP}), 0)",
 }
+PARTITION_COUNTERS = KeyedTable(
+    "partition_counters",
+    f"topic_partition BIGINT, {', '.join(f'{name} BIGINT' for name in _COUNTERS)}",
+    key=["topic_partition"],
+)
 
 
 def _counter_steps() -> list[Column]:
     return [F.expr(aggregate).alias(name) for name, aggregate in _COUNTERS.items()]
 
 
+def _observed(records: DataFrame) -> DataFrame:
+    return records.observe("engagement", *_counter_steps())
+
+
 def _typed(records: DataFrame) -> DataFrame:
     """All records, classified, with an ``event_type`` that is null unless the record is an event."""
     return classify(records).withColumn("event_type", F.when(F.isnull("reason"), event_type()))
@@ -106,19 +117,21 @@ def run_on_records(records: DataFrame, run: Run, folders_by_arrival: bool = Fals
 
     # Only the quarantine needs a record's original values, so only its records land with them.
     originals = {name: F.expr(f"if(fatal, {name}, NULL)") for name in ("record_name", "event_time_ms", "player_id")}
-    process_stream(_typed(records).withColumns(originals), run, step)
+    process_stream(_observed(_typed(records).withColumns(originals)), run, step)
 
 
-def run_on_frames(
-    frames: DataFrame, load_schemas: Callable[[], DataFrame], run: Run, order: Sequence[str] = ("frame_id",)
-) -> None:
-    """Run the job on a stream of undecoded frames; copies of a frame count once.
+def run_on_frames(frames: DataFrame, load_schemas: Callable[[], DataFrame], run: Run, is_dump: bool = True) -> None:
+    """Run the job on a stream of undecoded frames.
 
+    A dump has one sequence, and copies of a frame in it count once. A broker repeats nothing, but
+    its partitions share no sequence, so its frames are ordered by the time at which it took them.
     The registry is loaded for every increment, so a new schema needs no restart.
     """
+    order = ["frame_id"] if is_dump else ["appended_at", "frame_id"]
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
-        records = _typed(decode_frames(arrivals.first_copies("frame_id"), load_schemas())).selectExpr(
+        new = first_copies(arrivals, increment, "frame_id") if is_dump else arrivals.new
+        records = _typed(decode_frames(new, load_schemas())).selectExpr(
             "frame_id",
             "appended_at",
             "if(fatal, payload, NULL) AS payload",
@@ -131,14 +144,6 @@ def run_on_frames(
     process_stream(frames, run, step)
 
 
-def run_live(frames: DataFrame, load_schemas: Callable[[], DataFrame], run: Run) -> None:
-    """`run_on_frames` for unattended use: restarted up to five times, a minute apart.
-
-    A broker's partitions share no sequence, so frames are ordered by the time it took them.
-    """
-    with_restarts(lambda: run_on_frames(frames, load_schemas, run, order=("appended_at", "frame_id")), run)
-
-
 def engagement_rate_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Turn the player topic into a line with registrations, players online and their rate per event."""
     run = run or Run.one_off(spark)
@@ -163,13 +168,25 @@ def engagement_rate_live_topic(spark: SparkSession, data_dir: str, run: Run | No
     """
     run = run or Run.one_off(spark)
     frames = WIRE_FRAMES.stream(spark, data_dir, run.files_per_batch)
-    run_live(frames, lambda: RECORD_SCHEMAS.read(spark, data_dir), run)
+    with_restarts(lambda: run_on_frames(frames, lambda: RECORD_SCHEMAS.read(spark, data_dir), run), run)
     return FRAME_TOTALS.read(spark, run.output).withColumn("message", engagement_message())
 
 
-def engagement_rate_kafka(spark: SparkSession, run: Run, servers: str, topic: str, registry_url: str) -> None:
-    """Run the main job against a Kafka broker and a schema registry, restarting after failures."""
-    run_live(kafka_frames(spark, servers, topic), lambda: registry_schemas(spark, registry_url), run)
+def engagement_rate_kafka(
+    spark: SparkSession,
+    run: Run,
+    topic: str,
+    bootstrap_servers: str = "localhost:9092",
+    schema_registry_url: str = "http://localhost:8081",
+    positions: Mapping[int, int | None] | None = None,
+) -> None:
+    """Run the main job against a Kafka broker, restarting up to five times, a minute apart.
+
+    A first start begins at each partition's offset in ``positions``, or else at the earliest record.
+    """
+    frames = kafka_frames(spark, bootstrap_servers, topic, positions)
+    load_schemas = partial(registry_schemas, spark, schema_registry_url)
+    with_restarts(lambda: run_on_frames(frames, load_schemas, run, is_dump=False), run)
 
 
 def engagement_resume_from_commits(
@@ -203,18 +220,15 @@ def engagement_resume_from_commits(
 def engagement_counters_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep only the main job's counters, for monitoring, and return their latest values.
 
-    The totals since the first start are published under ``counters``. Each micro-batch's share
-    also appears in Spark's own progress reports, as the observed metric ``engagement``.
+    While it runs, ``partition_counters`` holds each partition's totals since the first start. Each
+    micro-batch's share also appears in Spark's progress reports, as the observed metric ``engagement``.
     """
     run = run or Run.one_off(spark)
-    records = _typed(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch)).select("event_type")
-    process_stream(
-        records.observe("engagement", *_counter_steps()),
-        run,
-        lambda arrivals, increment: _advance_counters(increment, arrivals.new),
+    records = _typed(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch)).select("topic_partition", "event_type")
+    per_partition = _observed(records).groupBy("topic_partition").agg(*_counter_steps())
+    return maintain_aggregate(per_partition, PARTITION_COUNTERS, run).selectExpr(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTERS)
     )
-    state = Journal(spark, run.output, run.checkpoint).state
-    return spark.range(1).select(*(F.lit(state.get(name, 0)).cast("bigint").alias(name) for name in _COUNTERS))
 
 
 def summarize_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,9 @@ from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.records import IS_EVENT, event_type, player_events
 from lobbyflow.sources.tables import TOPIC_RECORDS
 from lobbyflow.storage import materialize
-from lobbyflow.streaming.arrivals import Arrivals, unseen
-from lobbyflow.streaming.runner import Run, process_stream
+from lobbyflow.streaming.aggregates import maintain_aggregate
+from lobbyflow.streaming.landing import Arrivals, process_stream, unseen
+from lobbyflow.streaming.runner import Run
 
 DISTINCT_EVENTS = AppendTable("events", "record_id BIGINT, record_name STRING, event_time_ms BIGINT, player_id STRING")
 PLAYER_STATE = KeyedTable(
@@ -93,23 +94,16 @@ def player_events_dedup_stream(spark: SparkSession, data_dir: str, run: Run | No
 def player_state_upsert(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep a table of each player's current status. A late event counts but replaces nothing newer."""
     run = run or Run.one_off(spark)
-
-    def step(arrivals: Arrivals, increment: Increment) -> None:
-        partial = arrivals.new.groupBy("player_id").agg(
+    players = (
+        _events(spark, data_dir, run)
+        .groupBy("player_id")
+        .agg(
             F.count("*").alias("events"),
             F.expr("min(event_time_ms) FILTER (WHERE event_type = 'REGISTERED') AS registered_ms"),
             F.expr(f"max({_STATUS}) FILTER (WHERE event_type != 'REGISTERED') AS latest"),
         )
-        increment.merge(
-            PLAYER_STATE,
-            partial,
-            F.sum("events").alias("events"),
-            F.min("registered_ms").alias("registered_ms"),
-            F.max("latest").alias("latest"),
-        )
-
-    process_stream(_events(spark, data_dir, run).drop("record_name"), run, step)
-    return PLAYER_STATE.read(spark, run.output).selectExpr(
+    )
+    return maintain_aggregate(players, PLAYER_STATE, run).selectExpr(
         "player_id", "events", "registered_ms", "latest.event_type AS status", "latest.event_time_ms AS status_ms"
     )
 

@@ -1,37 +1,24 @@
-"""Running a stream: land it exactly once, then publish what has landed in increments.
-
-Structured Streaming reads the source, does the row-wise and windowed work, and appends the
-result to a Parquet table in the checkpoint folder. Whatever has landed since the last increment
-is then handed to the job as an ordinary DataFrame. Order-dependent totals, upserts and
-retractions therefore get the whole batch API, with adaptive execution and hot-key splitting,
-where per-key stream state would push each key through a single task. If publishing falls
-behind, the next increment simply covers several micro-batches.
-"""
+"""Starting streaming queries, following their progress, and restarting them after a failure."""
 
 from __future__ import annotations
 
 import enum
 import logging
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from lobbyflow.sinks.increments import Increment, Journal
 from lobbyflow.storage import fresh_folder
-from lobbyflow.streaming.arrivals import Arrivals, Landing
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.25
 
-Step = Callable[[Arrivals, Increment], None]
-
 
 class Until(enum.Enum):
     """When a run returns."""
@@ -69,48 +56,54 @@ class Run:
         folder = fresh_folder(spark, "run")
         return cls(f"{folder}/output", f"{folder}/checkpoint", Until.INPUT_ENDS)
 
+    def query_checkpoint(self, name: str) -> str:
+        return f"{self.checkpoint}/queries/{name}"
 
-def append_stream(name: str, rows: DataFrame, run: Run) -> DataFrame:
-    """Append a stream straight to the Parquet table ``name`` in the output, and return that table."""
-    with ExitStack() as running:
-        _await([_start(running, name, rows, f"{run.output}/{name}", run)], run, on_progress=lambda: None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{run.output}/{name}")
 
+def parquet_sink(rows: DataFrame, folder: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", folder)
 
-def process_stream(
-    rows: DataFrame,
+
+def run_queries(
     run: Run,
-    step: Step,
-    partition_by: Sequence[str] = (),
-    side_outputs: Mapping[str, DataFrame] | None = None,
+    writers: Mapping[str, DataStreamWriter],
+    publish: Callable[[], None] = lambda: None,
     watch: Callable[[StreamingQueryProgress], None] | None = None,
-) -> DataFrame:
-    """Land the stream ``rows`` and call ``step`` on each stretch of it. Returns all that has landed.
+) -> None:
+    """Run the named streams for as long as ``run`` says, raising the failure of any of them.
 
-    ``side_outputs`` are further streams to append to output tables of those names. ``watch`` sees
-    the progress report of every micro-batch.
+    ``publish`` is called whenever the first stream has made progress, and at least once. It runs
+    beside the stream, so if it falls behind, its next call simply covers several micro-batches.
+    Before that, ``watch`` sees each of that stream's progress reports.
     """
-    journal = Journal(rows.sparkSession, run.output, run.checkpoint)
-    landing = Landing(rows, f"{run.checkpoint}/landed", journal.state.get("published_ms"))
-    watched_until = ""
-
-    def publish() -> None:
-        nonlocal watched_until
-        for progress in query.recentProgress if watch else ():
-            if progress.timestamp > watched_until:
-                watched_until = progress.timestamp
-                watch(progress)
-        if arrivals := landing.since(journal.state.get("published_ms")):
-            with journal.increment() as increment:
-                increment.state["published_ms"] = arrivals.landed_ms
-                step(arrivals, increment)
+    followed_until = None
+
+    def follow(query: StreamingQuery, finished: bool) -> None:
+        nonlocal followed_until
+        latest = progress.timestamp if (progress := query.lastProgress) else ""
+        if latest == followed_until or not (latest or finished):
+            return
+        for report in query.recentProgress if watch else ():
+            if (followed_until or "") < report.timestamp <= latest:
+                watch(report)
+        followed_until = latest
+        publish()
 
     with ExitStack() as running:
-        sides = [_start(running, name, side, f"{run.output}/{name}", run) for name, side in (side_outputs or {}).items()]
-        query = _start(running, "landed", landing.stamped, landing.folder, run, ["landed_ms", *partition_by])
-        _await([query, *sides], run, on_progress=publish)
-    publish()
-    return landing.read()
+        queries = [_start(running, name, writer, run) for name, writer in writers.items()]
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]) and not run.stop.is_set():
+            follow(queries[0], finished=False)
+    follow(queries[0], finished=True)
+
+
+def _start(running: ExitStack, name: str, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+    if run.until is Until.STOPPED:
+        writer = writer.trigger(processingTime=f"{run.interval_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", run.query_checkpoint(name)).start()
+    running.callback(query.stop)
+    return query
 
 
 def with_restarts(job: Callable[[], None], run: Run, restarts: int = 5, delay_seconds: float = 60) -> None:
@@ -124,30 +117,3 @@ def with_restarts(job: Callable[[], None], run: Run, restarts: int = 5, delay_se
             log.exception("job failed; restarting in %s seconds (%d restarts left)", delay_seconds, restarts_left)
             if run.stop.wait(delay_seconds):
                 raise
-
-
-def _start(
-    running: ExitStack, name: str, rows: DataFrame, folder: str, run: Run, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{run.checkpoint}/queries/{name}")
-    if run.until is Until.STOPPED:
-        writer = writer.trigger(processingTime=f"{run.interval_seconds} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start(folder, partitionBy=list(partition_by) or None)
-    running.callback(query.stop)
-    return query
-
-
-def _await(queries: Sequence[StreamingQuery], run: Run, on_progress: Callable[[], None]) -> None:
-    """Wait until the queries have ended or the run is stopped, raising any query's failure."""
-    if run.until is not Until.STOPPED:
-        for query in queries:
-            query.awaitTermination()
-        return
-    reported = None
-    while not any(query.awaitTermination(_POLL_SECONDS) for query in queries) and not run.stop.is_set():
-        progress = queries[0].lastProgress
-        if progress and progress.timestamp != reported:
-            reported = progress.timestamp
-            on_progress()

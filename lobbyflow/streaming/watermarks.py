@@ -16,14 +16,16 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from lobbyflow.functions.clock import DAY_MS
 from lobbyflow.operators.windows import Sliding
 from lobbyflow.storage import Location
-from lobbyflow.streaming.runner import Run, Step, Until, process_stream
+from lobbyflow.streaming.landing import Step, process_stream
+from lobbyflow.streaming.runner import Run, Until
 
-# Spark's watermark starts at 1970 and would drop any earlier window unseen, so the stream's clock
-# runs 2000 years ahead. That is a whole number of calendar cycles: only the year reads differently.
-_CLOCK_AHEAD_MS = 5 * 146_097 * DAY_MS
+# Times can be watermarked up to 100,000 years either side of 1970.
+CLOCK_RANGE_MS = 250 * 146_097 * DAY_MS
 
-# The start of the year 10000.
-_END_OF_TIME_MS = 253_402_300_800_000
+# Spark's watermark starts at 1970 and would drop any earlier window unseen, so the stream's clock
+# runs ahead. It does so by whole 400-year calendar cycles: only the year reads differently.
+_CLOCK_AHEAD_MS = CLOCK_RANGE_MS
+_END_OF_TIME_MS = CLOCK_RANGE_MS * 3 // 2
 
 
 def watermarked(rows: DataFrame, time_ms: str, delay_ms: int, ticks: DataFrame) -> DataFrame:
@@ -96,4 +98,4 @@ class EndOfInput:
             if self._run.files_per_batch is not None:
                 catch_up()
             self._announce()
-        return catch_up().drop("landed_ms")
+        return catch_up()

@@ -15,11 +15,19 @@ from lobbyflow.functions.messages import offline_message
 from lobbyflow.operators.windows import EVENT_WINDOWS, OUT_OF_ORDER_MS, Sliding
 from lobbyflow.sinks.increments import Increment
 from lobbyflow.sinks.tables import KeyedTable
-from lobbyflow.sources.records import classify, player_events
+from lobbyflow.sources.records import IS_EVENT, classify, player_events
 from lobbyflow.sources.tables import TOPIC_RECORDS
-from lobbyflow.streaming.arrivals import Arrivals
-from lobbyflow.streaming.runner import Run, process_stream
-from lobbyflow.streaming.watermarks import EndOfInput, after_watermark, clock_window, watermarked, window_bounds
+from lobbyflow.streaming.aggregates import maintain_aggregate
+from lobbyflow.streaming.landing import Arrivals
+from lobbyflow.streaming.runner import Run
+from lobbyflow.streaming.watermarks import (
+    CLOCK_RANGE_MS,
+    EndOfInput,
+    after_watermark,
+    clock_window,
+    watermarked,
+    window_bounds,
+)
 
 log = logging.getLogger(__name__)
 
@@ -36,36 +44,48 @@ _COUNTED_TYPES = {"registrations": "REGISTERED", "logins": "ONLINE", "logouts":
 _LOG_REGISTERS = 12
 
 
-def offline_counts(events: DataFrame, windows: Sliding = EVENT_WINDOWS) -> DataFrame:
-    """Chain two windows over `watermarked` events: a hit per player with a logout, then hits per window."""
-    hits = events.where(after_watermark("event_type = 'OFFLINE'")).groupBy(clock_window(windows), "player_id").count()
+def offline_counts(events: DataFrame, windows: Sliding = EVENT_WINDOWS, without: bool = False) -> DataFrame:
+    """Chain two windows over `watermarked` events: a hit per player with a logout, then hits per window.
+
+    With ``without``, a hit is a player who was seen in the window and has no logout there.
+    """
+    is_logout = "event_type = 'OFFLINE'"
+    candidates = events if without else events.where(after_watermark(is_logout))
     return (
-        hits.select(F.window_time("window").alias("hit_time"))
+        candidates.groupBy(clock_window(windows), "player_id")
+        .agg(F.expr(f"bool_or({is_logout}) AS went_offline"))
+        .where(F.col("went_offline") != without)
+        .select(F.window_time("window").alias("hit_time"))
         .groupBy(clock_window(windows, "hit_time"))
         .agg(F.count("*").alias("n"))
         .select(*window_bounds(), "n")
     )
 
 
-def offline_count_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+def offline_count_stream(
+    spark: SparkSession, data_dir: str, run: Run | None = None, without: bool = False
+) -> DataFrame:
     """Count the players with a logout per sliding window, and write one line per closed window.
 
     Events of every type move the watermark, and an event that comes after its window has closed
-    is left out of it. `lobbyflow.plans.offline.offline_count_backfill` gives the complete counts.
+    is left out of it. `lobbyflow.plans.offline.offline_count_backfill` gives the complete counts,
+    and explains ``without``. Broken records are quarantined, as are times that no clock can hold.
     """
     run = run or Run.one_off(spark)
     end = EndOfInput(spark, run)
     records = TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch)
-    events = player_events(records).select("event_time_ms", "event_type", "player_id")
+    in_range = f"event_time_ms BETWEEN -{CLOCK_RANGE_MS} AND {CLOCK_RANGE_MS}"
+    events = player_events(records).where(in_range).select("event_time_ms", "event_type", "player_id")
+    rejected = classify(records).where(f"fatal OR (NOT {in_range} AND {IS_EVENT})")
 
     def write_lines(closed: Arrivals, increment: Increment) -> None:
         increment.append_lines("lines", closed.new.withColumn("message", offline_message()), f"{closed.landed_ms}L")
 
     counts = end.process(
-        offline_counts(watermarked(events, "event_time_ms", OUT_OF_ORDER_MS, end.ticks)),
+        offline_counts(watermarked(events, "event_time_ms", OUT_OF_ORDER_MS, end.ticks), without=without),
         write_lines,
-        on_late=lambda hits: log.warning("%d offline hits came after their windows had closed", hits),
-        side_outputs={"quarantine": classify(records).where("fatal").drop("fatal")},
+        on_late=lambda hits: log.warning("%d hits came after their windows had closed", hits),
+        side_outputs={"quarantine": rejected.drop("fatal").fillna({"reason": "time_out_of_range"})},
     )
     return counts.withColumn("message", offline_message())
 
@@ -73,38 +93,24 @@ def offline_count_stream(spark: SparkSession, data_dir: str, run: Run | None = N
 def event_counts_sliding_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep a table of registrations, logins and logouts per sliding window, correcting it for late events."""
     run = run or Run.one_off(spark)
-
-    def step(arrivals: Arrivals, increment: Increment) -> None:
-        partial = (
-            arrivals.new.groupBy("pane")
-            .agg(*(F.expr(f"count_if(event_type = '{kind}') AS {name}") for name, kind in _COUNTED_TYPES.items()))
-            .select(EVENT_WINDOWS.starts("pane"), *_COUNTED_TYPES)
-        )
-        increment.merge(EVENT_COUNTS, partial, *(F.sum(name).alias(name) for name in _COUNTED_TYPES))
-
-    events = player_events(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch))
-    process_stream(events.select(EVENT_WINDOWS.pane("event_time_ms"), "event_type"), run, step)
-    return EVENT_COUNTS.read(spark, run.output).select("window_start", EVENT_WINDOWS.end(), *_COUNTED_TYPES)
+    counts = (
+        player_events(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch))
+        .select(EVENT_WINDOWS.starts("event_time_ms"), "event_type")
+        .groupBy("window_start")
+        .agg(*(F.expr(f"count_if(event_type = '{kind}') AS {name}") for name, kind in _COUNTED_TYPES.items()))
+    )
+    return maintain_aggregate(counts, EVENT_COUNTS, run).select("window_start", EVENT_WINDOWS.end(), *_COUNTED_TYPES)
 
 
 def approx_offline_players_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Estimate the distinct players going offline per sliding window, from one bounded sketch each."""
     run = run or Run.one_off(spark)
-
-    def step(arrivals: Arrivals, increment: Increment) -> None:
-        partial = (
-            arrivals.new.groupBy("pane")
-            .agg(F.count("*").alias("logouts"), F.hll_sketch_agg("player_hash", _LOG_REGISTERS).alias("players"))
-            .select(EVENT_WINDOWS.starts("pane"), "logouts", "players")
-        )
-        increment.merge(
-            OFFLINE_SKETCHES, partial, F.sum("logouts").alias("logouts"), F.hll_union_agg("players").alias("players")
-        )
-
-    logouts = player_events(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch), "OFFLINE")
-    process_stream(
-        logouts.select(EVENT_WINDOWS.pane("event_time_ms"), F.xxhash64("player_id").alias("player_hash")), run, step
+    sketches = (
+        player_events(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch), "OFFLINE")
+        .select(EVENT_WINDOWS.starts("event_time_ms"), F.xxhash64("player_id").alias("player_hash"))
+        .groupBy("window_start")
+        .agg(F.count("*").alias("logouts"), F.hll_sketch_agg("player_hash", _LOG_REGISTERS).alias("players"))
     )
-    return OFFLINE_SKETCHES.read(spark, run.output).select(
+    return maintain_aggregate(sketches, OFFLINE_SKETCHES, run).select(
         "window_start", EVENT_WINDOWS.end(), "logouts", F.hll_sketch_estimate("players").alias("players_estimate")
     )

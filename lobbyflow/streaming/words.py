@@ -12,12 +12,13 @@ from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.operators.windows import Sliding
 from lobbyflow.sinks.increments import Increment, Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
-from lobbyflow.sources.live import socket_lines
+from lobbyflow.sources.live import live_lines
 from lobbyflow.sources.tables import SOCKET_LINES
 from lobbyflow.sources.text import chat_words, spread
 from lobbyflow.storage import Location, materialize
-from lobbyflow.streaming.arrivals import Arrivals
-from lobbyflow.streaming.runner import Run, Step, Until, append_stream, process_stream
+from lobbyflow.streaming.aggregates import maintain_aggregate
+from lobbyflow.streaming.landing import Arrivals, Step, process_stream
+from lobbyflow.streaming.runner import Run, Until, parquet_sink, run_queries
 from lobbyflow.streaming.watermarks import EndOfInput, clock_window, watermarked, window_bounds
 
 WORD_WINDOWS = Sliding(size_ms=20 * SECOND_MS, slide_ms=20 * SECOND_MS)
@@ -27,6 +28,8 @@ TOP_WORDS = AppendTable("top_words", "window_start BIGINT, place INT, word STRIN
 WORD_TOTALS = KeyedTable("word_totals", "word STRING, n BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP", key=["word"])
 HEAVY_WORDS = KeyedTable("heavy_words", "word STRING, n BIGINT", key=["word"])
 
+_CONSOLE_LINES = 10_000
+
 
 class ClockWentBack(RuntimeError):
     """Lines were stamped with a time whose window had already been published."""
@@ -36,12 +39,18 @@ def line_echo_stream(spark: SparkSession, data_dir: str, run: Run | None = None)
     """Pass the line stream through to an output table, to show exactly what arrives."""
     run = run or Run.one_off(spark)
     lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
-    return append_stream("lines", lines.select("line_id", without_cr("line").alias("line")), run)
+    echoed, folder = lines.select("line_id", without_cr("line").alias("line")), f"{run.output}/lines"
+    run_queries(run, {"lines": parquet_sink(echoed, folder)})
+    return spark.read.schema(echoed.schema).parquet(folder)
+
 
+def line_echo_console(spark: SparkSession, run: Run, source: str) -> None:
+    """Print the lines of a socket or folder as they arrive, to check the connection.
 
-def line_echo_socket(spark: SparkSession, run: Run, host: str, port: int) -> DataFrame:
-    """Pass the lines of a TCP server through to an output table, to check the connection."""
-    return append_stream("lines", socket_lines(spark, host, port), run)
+    The console is for reading along: of a larger micro-batch it shows the first 10,000 lines.
+    """
+    lines = live_lines(spark, source).select(without_cr("line").alias("line"))
+    run_queries(run, {"console": lines.writeStream.format("console").options(numRows=_CONSOLE_LINES, truncate=False)})
 
 
 def _count_windows(lines: DataFrame, run: Run, step: Step, wall_clock: bool = False) -> DataFrame:
@@ -103,19 +112,19 @@ def word_window_count_stream(
 def word_window_count_live(
     spark: SparkSession, data_dir: str, run: Run | None = None, single_file: bool = True
 ) -> DataFrame:
-    """Rehearse `word_window_count_socket` on recorded lines, which are timed as they are read."""
+    """Rehearse `word_window_count_wall_clock` on recorded lines, which are timed as they are read."""
     run = run or Run.one_off(spark)
     lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
     return _write_window_messages(lines, run, single_file, wall_clock=True)
 
 
-def word_window_count_socket(spark: SparkSession, run: Run, host: str, port: int, single_file: bool = True) -> DataFrame:
-    """Count the words that a TCP server sends in 20-second windows of the wall clock.
+def word_window_count_wall_clock(spark: SparkSession, run: Run, source: str, single_file: bool = True) -> DataFrame:
+    """Count the words from a socket or folder in 20-second windows of the wall clock.
 
-    A window closes on time even if the server has fallen silent. A socket cannot be replayed, so
-    every start needs a new checkpoint, and replaces the message file.
+    A window closes on time even if the source has fallen silent. A socket cannot be replayed, so
+    there every start needs a new checkpoint, and replaces the message file.
     """
-    return _write_window_messages(socket_lines(spark, host, port), run, single_file, wall_clock=True)
+    return _write_window_messages(live_lines(spark, source), run, single_file, wall_clock=True)
 
 
 def top_words_per_window_stream(
@@ -135,16 +144,14 @@ def top_words_per_window_stream(
 def word_count_running_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep a table of all-time word totals, with when each word was first and last seen."""
     run = run or Run.one_off(spark)
-    totals = [F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-
-    def step(arrivals: Arrivals, increment: Increment) -> None:
-        words = spread(arrivals.new).select(F.explode(all_words("line")).alias("word"), "received_at")
-        sightings = words.selectExpr("word", "1 AS n", "received_at AS first_seen", "received_at AS last_seen")
-        increment.merge(WORD_TOTALS, sightings.groupBy("word").agg(*totals), *totals)
-
-    lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
-    process_stream(lines.select("received_at", without_cr("line").alias("line")), run, step)
-    return WORD_TOTALS.read(spark, run.output)
+    totals = (
+        SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
+        .select("received_at", without_cr("line").alias("line"))
+        .select("received_at", F.explode(all_words("line")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+    )
+    return maintain_aggregate(totals, WORD_TOTALS, run)
 
 
 def approx_heavy_words_stream(

@@ -97,3 +97,6 @@ class Sliding:
 # The windows in which player events are watched, and how far out of order those may arrive.
 EVENT_WINDOWS = Sliding(size_ms=20 * SECOND_MS, slide_ms=5 * SECOND_MS)
 OUT_OF_ORDER_MS = 2 * SECOND_MS
+
+# The windows in which chat lines are counted; they do not overlap.
+WORD_WINDOWS = Sliding(size_ms=20 * SECOND_MS, slide_ms=20 * SECOND_MS)

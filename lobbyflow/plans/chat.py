@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_day
+from lobbyflow.functions.text import without_cr
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
+from lobbyflow.operators.windows import WORD_WINDOWS
 from lobbyflow.plans.engagement import ONLINE_STEP
 from lobbyflow.sources.records import read_events
 from lobbyflow.sources.tables import SOCKET_LINES
@@ -74,6 +76,21 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(materialize(days), ["received_day"], vocabulary=running_sum("new_words"))
 
 
+def chat_flood_windows(spark: SparkSession, data_dir: str, min_copies: int = 5) -> DataFrame:
+    """Find the lines that were sent again and again within one 20-second window.
+
+    Such floods distort the window's word counts and top words; ``share`` is their part of its lines.
+    """
+    lines = SOCKET_LINES.read(spark, data_dir).select(
+        floor_to("unix_millis(received_at)", WORD_WINDOWS.size_ms).alias("window_start"),
+        without_cr("line").alias("line"),
+    )
+    floods = lines.groupBy("window_start", "line").agg(F.count("*").alias("copies")).where(f"copies >= {min_copies}")
+    return lookup(floods, lines.groupBy("window_start").count(), ["window_start"]).selectExpr(
+        "window_start", "line", "copies", "copies / count AS share"
+    )
+
+
 def lines_per_online_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each minute's number of chat lines to the online counter at the end of that minute."""
     lines = SOCKET_LINES.read(spark, data_dir).selectExpr("received_at AS at", "1 AS lines", "0 AS step")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import HOUR_MS, floor_to
+from lobbyflow.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from lobbyflow.functions.messages import engagement_message, percent
 from lobbyflow.operators.ordered import Order, previous, running_count, running_min, running_sum, scan
 from lobbyflow.sinks.files import Output
@@ -101,3 +101,20 @@ def online_count_floored(spark: SparkSession, data_dir: str) -> DataFrame:
         order.scan(plain, deepest=running_min("least(balance, 0)"))
         .selectExpr("record_id", "balance - deepest AS online", "-deepest AS ignored")
     )
+
+
+def online_count_live_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the online counter as it was published with the counter as it later settled, per minute.
+
+    At the end of each minute in which either moved, ``live`` counts the events that had arrived
+    and ``settled`` those that had happened. They part while a server stalls.
+    """
+    minutes = (
+        read_events(spark, data_dir, "ONLINE", "OFFLINE")
+        .selectExpr("arrived_at", "event_time_ms", f"{ONLINE_STEP} AS step")
+        .selectExpr("stack(2, unix_millis(arrived_at), step, 0, event_time_ms, 0, step) AS (at_ms, arrived, happened)")
+        .groupBy(floor_to("at_ms", MINUTE_MS).alias("minute_start"))
+        .agg(F.sum("arrived").alias("arrived"), F.sum("happened").alias("happened"))
+    )
+    counters = scan(materialize(minutes), ["minute_start"], live=running_sum("arrived"), settled=running_sum("happened"))
+    return counters.selectExpr("minute_start", "live", "settled", "live - settled AS live_error")

@@ -9,9 +9,12 @@ from lobbyflow.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.windows import EVENT_WINDOWS
 from lobbyflow.plans.offline import hits_per_window, offline_hits
-from lobbyflow.sources.records import read_events
+from lobbyflow.plans.sessions import match_reconnects
+from lobbyflow.sources.records import EVENT_ORDER, read_events
 from lobbyflow.storage import materialize
 
+RECOVERY_MINUTES = (1, 5, 30)
+
 _END_OF_RUN = f"max(window_start) + {EVENT_WINDOWS.size_ms} AS end_ms"
 
 
@@ -59,14 +62,8 @@ def flapping_episodes(spark: SparkSession, data_dir: str, min_disconnects: int =
     )
 
 
-def mass_disconnect_incidents(
-    spark: SparkSession, data_dir: str, min_players: int = 3, times_usual: int = 20
-) -> DataFrame:
-    """Detect outages: runs of windows in which far more players go offline than usual.
-
-    What is usual for a window is the mean over all windows of the clock hour before its own.
-    """
-    logouts = read_events(spark, data_dir, "OFFLINE")
+def _alarming_runs(logouts: DataFrame, min_players: int, times_usual: int) -> DataFrame:
+    """The windows with far more offline players than the mean of the clock hour before, in runs."""
     counts = materialize(hits_per_window(offline_hits(logouts))).withColumn("hour", floor_to("window_start", HOUR_MS))
     hour_before = counts.groupBy(F.expr(f"hour + {HOUR_MS} AS hour")).agg(F.sum("n").alias("n_hour_before"))
     windows_per_hour = HOUR_MS // EVENT_WINDOWS.slide_ms
@@ -76,15 +73,56 @@ def mass_disconnect_incidents(
         .where(f"n * {windows_per_hour} >= {times_usual} * coalesce(n_hour_before, 0)")
         .select("window_start", "n")
     )
-    runs = materialize(EVENT_WINDOWS.merge_runs(alarming))
-    spans = runs.groupBy("start_ms").agg(F.expr(_END_OF_RUN), F.max("n").alias("peak_n"))
+    return materialize(EVENT_WINDOWS.merge_runs(alarming))
+
+
+def _during(runs: DataFrame, logouts: DataFrame) -> DataFrame:
+    """The logouts within a run, with its ``start_ms``. Listing the runs' panes makes that an equality join."""
     covered = runs.selectExpr("*", "explode(sequence(1, new_panes)) AS back").selectExpr(
         "start_ms", f"window_start + {EVENT_WINDOWS.size_ms} - back * {EVENT_WINDOWS.slide_ms} AS pane"
     )
-    by_pane = logouts.select(EVENT_WINDOWS.pane("event_time_ms"), "player_id", "topic_partition", "record_id")
+    return lookup(logouts.select("*", EVENT_WINDOWS.pane("event_time_ms")), covered, ["pane"])
+
+
+def mass_disconnect_incidents(
+    spark: SparkSession, data_dir: str, min_players: int = 3, times_usual: int = 20
+) -> DataFrame:
+    """Detect outages: runs of windows in which far more players go offline than usual.
+
+    What is usual for a window is the mean over all windows of the clock hour before its own.
+    """
+    logouts = read_events(spark, data_dir, "OFFLINE")
+    runs = _alarming_runs(logouts, min_players, times_usual)
+    spans = runs.groupBy("start_ms").agg(F.expr(_END_OF_RUN), F.max("n").alias("peak_n"))
     reach = (
-        lookup(by_pane, covered, ["pane"])
+        _during(runs, logouts)
         .groupBy("start_ms")
         .agg(F.count_distinct("player_id").alias("players"), F.count_distinct("topic_partition").alias("partitions"))
     )
     return spans.join(reach, "start_ms")
+
+
+def incident_recovery(spark: SparkSession, data_dir: str, min_players: int = 3, times_usual: int = 20) -> DataFrame:
+    """Show for each outage how many of its disconnects ended in a login within 1, 5 and 30 minutes.
+
+    That tells a blip from an outage that cost players. The outages are those of
+    `mass_disconnect_incidents`, and only logins in the minutes after one are shuffled.
+    """
+    within_ms = max(RECOVERY_MINUTES) * MINUTE_MS
+    logouts = read_events(spark, data_dir, "OFFLINE")
+    runs = _alarming_runs(logouts, min_players, times_usual)
+    aftermath = F.sequence(floor_to("window_start", MINUTE_MS), EVENT_WINDOWS.end() + within_ms, F.lit(MINUTE_MS))
+    logins = lookup(
+        read_events(spark, data_dir, "ONLINE").withColumn("minute", floor_to("event_time_ms", MINUTE_MS)),
+        runs.select(F.explode(aftermath).alias("minute")).distinct(),
+        ["minute"],
+        "left_semi",
+    )
+    events = _during(runs, logouts).unionByName(logins, allowMissingColumns=True)
+    events = materialize(events.select("start_ms", "player_id", "event_type", *EVENT_ORDER))
+    back = [f"count_if(away_ms <= {minutes * MINUTE_MS}) AS back_in_{minutes}_min" for minutes in RECOVERY_MINUTES]
+    return (
+        match_reconnects(events, within_ms)
+        .groupBy("start_ms")
+        .agg(F.count("*").alias("disconnects"), *map(F.expr, back))
+    )

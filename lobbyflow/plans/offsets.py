@@ -1,12 +1,14 @@
-"""Consumer positions and the completeness of each partition's log."""
+"""Consumer positions, and whether each partition's log was delivered completely and only once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lobbyflow.functions.clock import HOUR_MS, floor_to, utc_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import previous, running_sum, scan
+from lobbyflow.sources.records import EVENT_IDENTITY, read_events
 from lobbyflow.sources.tables import CONSUMER_COMMITS, TOPIC_RECORDS
 from lobbyflow.storage import materialize
 
@@ -89,6 +91,58 @@ def _backlog_per_position(records: DataFrame, positions: DataFrame) -> DataFrame
     )
 
 
+def consumer_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each group's lag on each partition at the end of every hour in which it committed there.
+
+    A lag that grows from hour to hour means that the group cannot keep up. It is the distance in
+    offsets, never below 0, and null while the position is erased or no record has arrived yet.
+    """
+    point = ["topic_partition", "hour_start"]
+    positions = materialize(
+        CONSUMER_COMMITS.read(spark, data_dir)
+        .withColumn("hour_start", floor_to("unix_millis(committed_at)", HOUR_MS))
+        .groupBy("group_name", *point)
+        .agg(F.max_by("next_offset", "commit_id").alias("committed_offset"))
+    )
+    hours_so_far = Window.partitionBy("topic_partition").orderBy("hour_start")
+    ends = (
+        TOPIC_RECORDS.read(spark, data_dir)
+        .select("topic_partition", floor_to("unix_millis(arrived_at)", HOUR_MS).alias("hour_start"), "log_offset")
+        .unionByName(positions.select(*point), allowMissingColumns=True)
+        .groupBy(*point)
+        .agg(F.expr("max(log_offset) + 1 AS end_offset"))
+        .withColumn("end_offset", F.max("end_offset").over(hours_so_far))
+    )
+    return positions.join(ends, point).selectExpr(
+        *positions.columns, "end_offset", "if(committed_offset > end_offset, 0, end_offset - committed_offset) AS behind"
+    )
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the commits that set a group back, after which it counts records a second time.
+
+    ``from_offset`` is the position before. ``to_offset`` is null where the position was erased,
+    which sends the group back to the earliest record.
+    """
+    return (
+        scan(
+            CONSUMER_COMMITS.read(spark, data_dir),
+            key=["group_name", "topic_partition"],
+            by=["commit_id"],
+            before=previous("struct(next_offset)"),
+        )
+        .selectExpr(
+            "commit_id",
+            "group_name",
+            "topic_partition",
+            "committed_at",
+            "before.next_offset AS from_offset",
+            "next_offset AS to_offset",
+        )
+        .where("from_offset IS NOT NULL AND (to_offset IS NULL OR to_offset < from_offset)")
+    )
+
+
 def _stretches_read(records: DataFrame) -> DataFrame:
     """The offsets that were read, as stretches from ``low`` to ``high`` with their ``extra_rows``.
 
@@ -140,3 +194,28 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("topic_partition", "first_offset", "last_offset", "problem", "extra_rows")
     )
+
+
+def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each partition's daily events into first deliveries, senders' retries and consumers' re-reads.
+
+    Both kinds of repeat inflate the running totals, but they have different cures. A re-read
+    repeats an event at the same offset, and a retry at a new one.
+    """
+    cell = ["topic_partition", "arrival_day"]
+    events = read_events(spark, data_dir).withColumn("arrival_day", utc_day("unix_millis(arrived_at)"))
+
+    def earliest(*identity: str) -> DataFrame:
+        cell_of_first = [F.min_by(name, "record_id").alias(name) for name in cell if name not in identity]
+        return events.groupBy(*identity).agg(*cell_of_first)
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.count("*").alias(name))
+
+    return (
+        counted(events, "events")
+        .join(counted(earliest(*EVENT_IDENTITY, "topic_partition", "log_offset"), "sent"), cell, "left")
+        .join(counted(earliest(*EVENT_IDENTITY), "first_deliveries"), cell, "left")
+        .fillna(0)
+        .selectExpr(*cell, "events", "first_deliveries", "sent - first_deliveries AS retries", "events - sent AS rereads")
+    )

@@ -1,4 +1,4 @@
-"""The health of each topic partition: silences, delivery delays and its pull on the watermark."""
+"""The health of each topic partition, and so of each game server: silences, delays and failovers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from lobbyflow.functions.clock import SECOND_MS, floor_to, utc_day
 from lobbyflow.operators.ordered import previous, running_max, scan
 from lobbyflow.operators.ranking import nearest_rank, ranked_values
 from lobbyflow.operators.windows import OUT_OF_ORDER_MS
-from lobbyflow.sources.records import read_events
+from lobbyflow.plans.sessions import MAX_BREAK_MS
+from lobbyflow.sources.records import EVENT_ORDER, read_events
 from lobbyflow.storage import materialize
 
 # A partition that is silent for longer than this counts as idle.
@@ -89,3 +90,23 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("delay_ms").alias("max_ms"),
         )
     )
+
+
+def server_switch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logins on another game server than the player's previous one, per pair of servers.
+
+    ``failovers`` are the switches within a minute of a logout. They show which servers take the
+    load when one drops its players.
+    """
+    events = read_events(spark, data_dir, "ONLINE", "OFFLINE")
+    is_failover = f"before.event_type = 'OFFLINE' AND event_time_ms - before.event_time_ms <= {MAX_BREAK_MS}"
+    return (
+        scan(events, EVENT_ORDER, ["player_id"], before=previous("struct(topic_partition, event_type, event_time_ms)"))
+        .where("event_type = 'ONLINE' AND topic_partition != before.topic_partition")
+        .groupBy(F.expr("before.topic_partition AS from_partition"), F.expr("topic_partition AS to_partition"))
+        .agg(
+            F.count("*").alias("switches"),
+            F.count_distinct("player_id").alias("players"),
+            F.expr(f"count_if({is_failover}) AS failovers"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, floor_to, utc_day
-from lobbyflow.operators.ordered import Order, following, previous, running_count, running_sum
+from lobbyflow.operators.ordered import Order, following, previous, running_count, running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.sources.records import EVENT_ORDER, read_events
 from lobbyflow.storage import materialize
@@ -69,6 +69,32 @@ def visits(played: DataFrame) -> DataFrame:
     return numbered.groupBy("player_id", "visit_no").agg(*totals)
 
 
+def match_reconnects(status_events: DataFrame, within_ms: int) -> DataFrame:
+    """The logouts, each with the player's first strictly later login if that comes ``within_ms``.
+
+    Events are scanned backwards in time, so a logout finds its match in the login seen last.
+    Unlike an interval join, that stays linear for an account that flaps thousands of times.
+    """
+    backwards = status_events.selectExpr(
+        "*", "~event_time_ms AS time_back", "event_type = 'ONLINE' AS is_login", "~record_id AS id_back"
+    )
+    soon_enough = f"login.event_time_ms - event_time_ms <= {within_ms}"
+    return (
+        scan(
+            backwards,
+            key=["player_id"],
+            by=["time_back", "is_login", "id_back"],
+            login=previous("if(is_login, struct(event_time_ms, record_id), NULL)"),
+        )
+        .where("NOT is_login")
+        .selectExpr(
+            *status_events.columns,
+            f"if({soon_enough}, login.record_id, NULL) AS online_record_id",
+            f"if({soon_enough}, login.event_time_ms - event_time_ms, NULL) AS away_ms",
+        )
+    )
+
+
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(read_events(spark, data_dir, "ONLINE", "OFFLINE"))
 

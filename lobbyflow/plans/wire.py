@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lobbyflow.functions.clock import utc_day
+from lobbyflow.session import concurrently
 from lobbyflow.sinks.files import Output
 from lobbyflow.sources.tables import RECORD_SCHEMAS, WIRE_FRAMES
 from lobbyflow.sources.wire import decode_frames, describe_schemas, header_schema_id
@@ -24,9 +26,11 @@ def wire_frames_decode(spark: SparkSession, data_dir: str, output: str | None =
         )
     )
     out = Output(spark, output)
-    records = out.table("records", decoded.where("status = 'ok'").drop("payload"))
-    failed = out.table(
-        "quarantine", decoded.where("status != 'ok'").drop("record_name", "event_time_ms", "player_id")
+    undecodable = decoded.where("status != 'ok'").drop("record_name", "event_time_ms", "player_id")
+    records, failed = concurrently(
+        spark,
+        lambda: out.table("records", decoded.where("status = 'ok'").drop("payload")),
+        lambda: out.table("quarantine", undecodable),
     )
     return records.unionByName(failed, allowMissingColumns=True).select(
         "frame_id", "status", "schema_id", "record_name", "event_time_ms", "player_id"
@@ -49,3 +53,25 @@ def wire_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     schemas = describe_schemas(RECORD_SCHEMAS.read(spark, data_dir))
     return schemas.join(usage, "schema_id", "left").fillna({"frames": 0})
+
+
+def wire_schema_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow per day and subject how far the producers have moved to its newest registered schema.
+
+    An old version can be retired once ``oldest_version`` has stayed above it.
+    """
+    schemas = RECORD_SCHEMAS.read(spark, data_dir).withColumn(
+        "is_newest", F.col("version_no") == F.max("version_no").over(Window.partitionBy("subject"))
+    )
+    return (
+        WIRE_FRAMES.read(spark, data_dir)
+        .groupBy(utc_day("unix_millis(appended_at)").alias("appended_day"), header_schema_id())
+        .agg(F.count_distinct("frame_id").alias("frames"))
+        .join(schemas, "schema_id")
+        .groupBy("appended_day", "subject")
+        .agg(
+            F.sum("frames").alias("frames"),
+            F.min("version_no").alias("oldest_version"),
+            F.expr("sum(if(is_newest, frames, 0)) / sum(frames) AS newest_share"),
+        )
+    )

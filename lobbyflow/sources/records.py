@@ -17,6 +17,9 @@ EVENT_TYPES = {"PlayerRegistered": "REGISTERED", "PlayerOnline": "ONLINE", "Play
 # A player's own history is ordered by the sender's clock, and by arrival where that ties.
 EVENT_ORDER = ("event_time_ms", "record_id")
 
+# Events that agree in these columns are copies of one another, wherever they lie in the topic.
+EVENT_IDENTITY = ("record_name", "event_time_ms", "player_id")
+
 
 def _id_bytes(*spans: tuple[int, int]) -> str:
     """SQL for the text that the (start, length) byte ranges of ``player_id`` make together."""

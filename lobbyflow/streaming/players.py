@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import HOUR_MS, SECOND_MS, WEEK_MS, floor_div, floor_to
 from lobbyflow.operators.lookup import lookup
-from lobbyflow.operators.ordered import previous, scan
-from lobbyflow.plans.sessions import MAX_BREAK_MS, MAX_SESSION_MS, sessions, visits
+from lobbyflow.plans.sessions import MAX_BREAK_MS, MAX_SESSION_MS, match_reconnects, sessions, visits
 from lobbyflow.sinks.increments import Increment
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.records import IS_EVENT, event_type, player_events
@@ -78,15 +77,14 @@ def player_events_dedup_stream(spark: SparkSession, data_dir: str, run: Run | No
     Copies share their event time, so only the weeks that new events fall in are searched.
     """
     run = run or Run.one_off(spark)
-    identity = ["record_name", "event_time_ms", "player_id"]
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
-        firsts = arrivals.new.groupBy(*identity).agg(F.min("record_id").alias("record_id"))
+        firsts = arrivals.new.groupBy(*EVENT_IDENTITY).agg(F.min("record_id").alias("record_id"))
         if arrivals.earlier is not None:
-            firsts = unseen(firsts, _in_weeks_of(arrivals.earlier, arrivals.new, "event_time_ms"), identity)
+            firsts = unseen(firsts, _in_weeks_of(arrivals.earlier, arrivals.new, "event_time_ms"), EVENT_IDENTITY)
         increment.append(DISTINCT_EVENTS, firsts)
 
-    events = _events(spark, data_dir, run).select("record_id", *identity, _event_week())
+    events = _events(spark, data_dir, run).select("record_id", *EVENT_IDENTITY, _event_week())
     process_stream(events, run, step, partition_by=["event_week"])
     return DISTINCT_EVENTS.read(spark, run.output)
 
@@ -150,32 +148,6 @@ def player_visits_stream(spark: SparkSession, data_dir: str, run: Run | None = N
     return VISITS.read(spark, run.output)
 
 
-def match_reconnects(status_events: DataFrame) -> DataFrame:
-    """The logouts, each with the player's first strictly later login if that comes soon enough.
-
-    Events are scanned backwards in time, so a logout finds its match in the login seen last.
-    Unlike an interval join, that stays linear for an account that flaps thousands of times.
-    """
-    backwards = status_events.selectExpr(
-        "*", "-event_time_ms AS time_back", "event_type = 'ONLINE' AS is_login", "-record_id AS id_back"
-    )
-    soon_enough = f"login.event_time_ms - event_time_ms <= {RECONNECT_MS}"
-    return (
-        scan(
-            backwards,
-            key=["player_id"],
-            by=["time_back", "is_login", "id_back"],
-            login=previous("if(is_login, struct(event_time_ms, record_id), NULL)"),
-        )
-        .where("NOT is_login")
-        .selectExpr(
-            *status_events.columns,
-            f"if({soon_enough}, login.record_id, NULL) AS online_record_id",
-            f"if({soon_enough}, login.event_time_ms - event_time_ms, NULL) AS away_ms",
-        )
-    )
-
-
 def _restate_reconnects(arrivals: Arrivals, increment: Increment) -> None:
     """Match the new logouts, and once more the earlier ones that a new login could belong to.
 
@@ -192,7 +164,7 @@ def _restate_reconnects(arrivals: Arrivals, increment: Increment) -> None:
         )
         history = _in_weeks_of(arrivals.earlier, nearby, "cell").withColumn("cell", cell)
         events = materialize(events.unionByName(lookup(history, nearby, ["player_id", "cell"]).drop("cell")))
-    increment.upsert(RECONNECTS, match_reconnects(events).where("restate"))
+    increment.upsert(RECONNECTS, match_reconnects(events, RECONNECT_MS).where("restate"))
 
 
 def reconnects_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import SECOND_MS
 from lobbyflow.functions.messages import word_message
 from lobbyflow.functions.text import all_words, without_cr
 from lobbyflow.operators.ranking import top_per_group
-from lobbyflow.operators.windows import Sliding
+from lobbyflow.operators.windows import WORD_WINDOWS
 from lobbyflow.sinks.increments import Increment, Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.live import live_lines
@@ -21,8 +20,6 @@ from lobbyflow.streaming.landing import Arrivals, Step, process_stream
 from lobbyflow.streaming.runner import Run, Until, parquet_sink, run_queries
 from lobbyflow.streaming.watermarks import EndOfInput, clock_window, watermarked, window_bounds
 
-WORD_WINDOWS = Sliding(size_ms=20 * SECOND_MS, slide_ms=20 * SECOND_MS)
-
 MESSAGE_FILE = "word_counts.txt"
 TOP_WORDS = AppendTable("top_words", "window_start BIGINT, place INT, word STRING, n BIGINT")
 WORD_TOTALS = KeyedTable("word_totals", "word STRING, n BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP", key=["word"])

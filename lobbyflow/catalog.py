@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 from lobbyflow.plans import (
     activity,
     averages,
@@ -146,3 +148,8 @@ JOBS_BY_SUBJECT = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
+
+
+def jobs_taking(*parameters: str) -> list[str]:
+    """The names of the jobs that have all of these parameters."""
+    return [name for name, job in JOBS.items() if set(parameters) <= inspect.signature(job).parameters.keys()]

@@ -19,7 +19,8 @@ _SHARED_PARAMETERS = ("spark", "run", "output")
 
 
 def _own_parameters(job: Callable) -> list[inspect.Parameter]:
-    return [parameter for name, parameter in inspect.signature(job).parameters.items() if name not in _SHARED_PARAMETERS]
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in _SHARED_PARAMETERS]
 
 
 def _takes(job: Callable, parameter: str) -> bool:

@@ -99,12 +99,16 @@ def running_min(value: Column | str) -> Measure:
 
 def key_total(value: Column | str) -> Measure:
     """The sum over all rows of the key."""
+
+    def total(column: Column, window: WindowSpec) -> Column:
+        return F.sum(column).over(_whole(window))
+
     return Measure(
         value,
-        within=lambda column, window: F.sum(column).over(_whole(window)),
+        within=total,
         summary=lambda column, _: F.sum(column),
-        carry=lambda column, window: F.sum(column).over(_whole(window)) - column,
-        merge=_add,
+        carry=total,
+        merge=lambda own, carried: F.coalesce(carried, own),
     )
 
 

@@ -130,10 +130,11 @@ def words_after_disconnects(spark: SparkSession, data_dir: str, minutes: int = 2
     )
     overall = materialize(_words(spark, data_dir).groupBy("word").agg(F.count("*").alias("n_overall")))
     reaction_sizes = reactions.groupBy("minute_start").agg(F.sum("n").alias("words"))
+    observed, expected = _exact_product("n", "words_overall"), _exact_product("n_overall", "words")
     scored = (
         lookup(reactions.join(overall, "word"), reaction_sizes, ["minute_start"])
         .withColumn("words_overall", overall.agg(F.sum("n_overall")).scalar())
-        .withColumn("excess", F.expr(f"{_exact_product('n', 'words_overall')} - {_exact_product('n_overall', 'words')}"))
+        .withColumn("excess", F.expr(f"{observed} - {expected}"))
     )
     return top_per_group(scored, ["minute_start"], [F.desc("excess"), "word"], places).select(
         "minute_start", "place", "players", "word", "n"

@@ -28,6 +28,7 @@ def _presences(logins: DataFrame) -> DataFrame:
 
     A meeting belongs to the slot of its earlier login. So a player matters to a slot by their
     ``last_ms`` login in it and their ``next_ms`` login in the slot after it, and by nothing else.
+    Those with a login in the slot itself are its *hosts*, and every meeting needs one.
     """
     return (
         logins.withColumn("own_slot", floor_to("event_time_ms", MEETING_MS))
@@ -67,14 +68,16 @@ def _add_crowd_meetings(meetings: DataFrame, crowded: DataFrame, crowd_size: int
     pair. Crowds that recur beyond that are searched in blocks, which spreads them over tasks.
     """
     crowded = crowded.withColumn("day", floor_div("slot", DAY_MS))
-    exposure = crowded.groupBy("player_id", "day").agg(F.sum("crowd").alias("exposure"))
+    exposure = crowded.groupBy("player_id", "day").agg(F.expr("sum(if(last_ms IS NULL, hosts, crowd)) AS exposure"))
     worst_days = top_per_group(exposure, ["player_id"], [F.desc("exposure"), "day"], LINK_DAYS - 1)
     crowded = materialize(lookup(crowded, worst_days.drop("exposure"), ["player_id", "day"], "left"))
 
-    last_block = f"crowd div {crowd_size}"
-    searching = _as_side(crowded.where("place IS NULL"), "low", f"pmod(hash(player_id), {last_block} + 1) AS block")
-    searched = _as_side(crowded, "high").join(searching.select(*_SLOT, "block").distinct(), _SLOT)
-    found = materialize(meetings.union(_meetings(searching.join(searched.hint("merge"), [*_SLOT, "block"]))).distinct())
+    search = [*_SLOT, "by_host", "block"]
+    block = f"pmod(hash(player_id), crowd div {crowd_size} + 1) AS block"
+    searching = _as_side(crowded.where("place IS NULL"), "low", "last_ms IS NOT NULL AS by_host", block)
+    findable = _as_side(crowded, "high", "explode(if(last_ms IS NULL, array(true), array(true, false))) AS by_host")
+    searched = findable.join(searching.select(*search).distinct(), [*_SLOT, "by_host"])
+    found = materialize(meetings.union(_meetings(searching.join(searched.hint("merge"), search))).distinct())
 
     undecided = _days_per_pair(found).where(f"days < {LINK_DAYS}")
     checked = undecided.join(_as_side(crowded.where("place IS NOT NULL"), "low"), "low").join(
@@ -87,7 +90,8 @@ def co_play_links(logins: DataFrame) -> DataFrame:
     """The graph of linked players, exactly: one row per link, from its ``low`` to its ``high`` id."""
     crowd_size = settings.CROWD_SIZE.get(logins.sparkSession)
     presences = materialize(_presences(logins))
-    crowds = materialize(presences.groupBy(*_SLOT).agg(F.count("*").alias("crowd")).where(f"crowd > {crowd_size}"))
+    sizes = presences.groupBy(*_SLOT).agg(F.count("*").alias("crowd"), F.count("last_ms").alias("hosts"))
+    crowds = materialize(sizes.where(f"crowd > {crowd_size}"))
     has_crowds = not crowds.isEmpty()
 
     calm = lookup(presences, crowds, _SLOT, "left_anti") if has_crowds else presences

@@ -109,12 +109,12 @@ def online_count_live_error(spark: SparkSession, data_dir: str) -> DataFrame:
     At the end of each minute in which either moved, ``live`` counts the events that had arrived
     and ``settled`` those that had happened. They part while a server stalls.
     """
-    minutes = (
+    minutes = materialize(
         read_events(spark, data_dir, "ONLINE", "OFFLINE")
         .selectExpr("arrived_at", "event_time_ms", f"{ONLINE_STEP} AS step")
         .selectExpr("stack(2, unix_millis(arrived_at), step, 0, event_time_ms, 0, step) AS (at_ms, arrived, happened)")
         .groupBy(floor_to("at_ms", MINUTE_MS).alias("minute_start"))
         .agg(F.sum("arrived").alias("arrived"), F.sum("happened").alias("happened"))
     )
-    counters = scan(materialize(minutes), ["minute_start"], live=running_sum("arrived"), settled=running_sum("happened"))
+    counters = scan(minutes, ["minute_start"], live=running_sum("arrived"), settled=running_sum("happened"))
     return counters.selectExpr("minute_start", "live", "settled", "live - settled AS live_error")

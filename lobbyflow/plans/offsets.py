@@ -113,9 +113,8 @@ def consumer_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("max(log_offset) + 1 AS end_offset"))
         .withColumn("end_offset", F.max("end_offset").over(hours_so_far))
     )
-    return positions.join(ends, point).selectExpr(
-        *positions.columns, "end_offset", "if(committed_offset > end_offset, 0, end_offset - committed_offset) AS behind"
-    )
+    behind = "if(committed_offset > end_offset, 0, end_offset - committed_offset) AS behind"
+    return positions.join(ends, point).selectExpr(*positions.columns, "end_offset", behind)
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,5 +216,6 @@ def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counted(earliest(*EVENT_IDENTITY, "topic_partition", "log_offset"), "sent"), cell, "left")
         .join(counted(earliest(*EVENT_IDENTITY), "first_deliveries"), cell, "left")
         .fillna(0)
-        .selectExpr(*cell, "events", "first_deliveries", "sent - first_deliveries AS retries", "events - sent AS rereads")
+        .withColumns({"retries": F.expr("sent - first_deliveries"), "rereads": F.expr("events - sent")})
+        .drop("sent")
     )

@@ -51,9 +51,9 @@ def word_count_files(spark: SparkSession, data_dir: str, output: str | None = No
     return Output(spark, output).table("word_counts", count_words(_uploaded_lines(spark, data_dir)))
 
 
-def word_count_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def word_count_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count every word of the plain UTF-8 files in a folder, and store the counts."""
-    return Output(spark, output).table("word_counts", count_words(read_text_folder(spark, data_dir)))
+    return Output(spark, output).table("word_counts", count_words(read_text_folder(spark, folder)))
 
 
 def text_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

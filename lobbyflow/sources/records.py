@@ -78,12 +78,11 @@ def player_events(records: DataFrame, *event_types: str) -> DataFrame:
 
 def strict_player_events(records: DataFrame) -> DataFrame:
     """Like `player_events`, but a fatal record fails the job with its partition and offset."""
-    failure = F.format_string(
-        "%s record in partition %d at offset %d", "reason", "topic_partition", "log_offset"
-    )
-    # One predicate both fails and filters, so the optimizer cannot drop a fatal record first.
-    passes = F.when(F.col("fatal"), F.raise_error(failure)).otherwise(F.col("reason").isNull())
-    return _typed(classify(records).where(passes).drop("reason", "fatal"))
+    failure = F.format_string("%s record in partition %d at offset %d", "reason", "topic_partition", "log_offset")
+    # Events come out of a generator, so the optimizer cannot move a later filter ahead of the check.
+    event = F.array(F.struct(*records.columns))
+    checked = F.when(F.col("fatal"), F.raise_error(failure)).when(F.isnull("reason"), event)
+    return _typed(classify(records).select(F.inline(checked)))
 
 
 def _typed(events: DataFrame) -> DataFrame:

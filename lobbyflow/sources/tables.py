@@ -71,3 +71,14 @@ TEXT_FILES = InputTable("text_files", "file_id BIGINT, file_path STRING, uploade
 SOCKET_LINES = InputTable("socket_lines", "line_id BIGINT, received_at TIMESTAMP, line STRING")
 KEYED_VALUES = InputTable("keyed_values", "seq_no BIGINT, stream_key BIGINT, stream_value BIGINT")
 DOCUMENTS = InputTable("documents", "doc_id BIGINT, text STRING, lang STRING")
+
+INPUT_TABLES = (
+    TOPIC_RECORDS,
+    CONSUMER_COMMITS,
+    WIRE_FRAMES,
+    RECORD_SCHEMAS,
+    TEXT_FILES,
+    SOCKET_LINES,
+    KEYED_VALUES,
+    DOCUMENTS,
+)

@@ -235,11 +235,10 @@ def summarize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the hourly folders of rate lines, failing on any line that is off the template."""
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     failure = F.format_string("not a rate line in %s: %s", "_metadata.file_path", "value")
-    fields = F.when(
-        F.col("value").rlike(ENGAGEMENT_PATTERN), F.split(F.regexp_replace("value", ENGAGEMENT_PATTERN, "$1 $2 $3"), " ")
-    ).otherwise(F.raise_error(failure))
+    fields = F.split(F.regexp_replace("value", ENGAGEMENT_PATTERN, "$1 $2 $3"), " ")
     return (
-        lines.select(F.expr("split_part(_metadata.file_path, '/', -2) AS folder"), fields.alias("fields"))
+        lines.where(F.assert_true(F.col("value").rlike(ENGAGEMENT_PATTERN), failure).isNull())
+        .select(F.expr("split_part(_metadata.file_path, '/', -2) AS folder"), fields.alias("fields"))
         .groupBy("folder")
         .agg(
             F.count("*").alias("lines"),

@@ -14,7 +14,7 @@ from lobbyflow.operators.lookup import lookup
 from lobbyflow.plans.sessions import MAX_BREAK_MS, MAX_SESSION_MS, match_reconnects, sessions, visits
 from lobbyflow.sinks.increments import Increment
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
-from lobbyflow.sources.records import IS_EVENT, event_type, player_events
+from lobbyflow.sources.records import EVENT_IDENTITY, IS_EVENT, event_type, player_events
 from lobbyflow.sources.tables import TOPIC_RECORDS
 from lobbyflow.storage import materialize
 from lobbyflow.streaming.aggregates import maintain_aggregate

@@ -29,24 +29,21 @@ _END_OF_TIME_MS = CLOCK_RANGE_MS * 3 // 2
 
 
 def watermarked(rows: DataFrame, time_ms: str, delay_ms: int, ticks: DataFrame) -> DataFrame:
-    """``rows`` with a ``clock`` whose watermark trails the newest row or tick by ``delay_ms``."""
+    """``rows`` with a ``clock`` whose watermark trails the newest row or tick by ``delay_ms``.
+
+    Rows move the watermark even if a later filter rejects them. The optimizer would push such a
+    filter below the watermark, but not past the metric ``watermarked`` that counts them.
+    """
     return (
         rows.unionByName(ticks.toDF(time_ms).withColumn("is_tick", F.lit(True)), allowMissingColumns=True)
         .withColumn("clock", F.timestamp_millis(F.col(time_ms) + _CLOCK_AHEAD_MS))
         .withWatermark("clock", f"{delay_ms} milliseconds")
-        .where(after_watermark("is_tick IS NULL"))
+        .observe("watermarked", F.expr("count_if(is_tick IS NULL) AS rows"))
+        .where("is_tick IS NULL")
         .drop("is_tick")
     )
 
 
-def after_watermark(condition: str) -> Column:
-    """A filter whose rejected rows still move the watermark.
-
-    The optimizer pushes a filter below the watermark unless it mentions the watermarked column.
-    """
-    return F.expr(f"if({condition}, clock, NULL) IS NOT NULL")
-
-
 def clock_window(windows: Sliding, clock: Column | str = "clock") -> Column:
     return F.window(clock, f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")
 

@@ -20,14 +20,7 @@ from lobbyflow.sources.tables import TOPIC_RECORDS
 from lobbyflow.streaming.aggregates import maintain_aggregate
 from lobbyflow.streaming.landing import Arrivals
 from lobbyflow.streaming.runner import Run
-from lobbyflow.streaming.watermarks import (
-    CLOCK_RANGE_MS,
-    EndOfInput,
-    after_watermark,
-    clock_window,
-    watermarked,
-    window_bounds,
-)
+from lobbyflow.streaming.watermarks import CLOCK_RANGE_MS, EndOfInput, clock_window, watermarked, window_bounds
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +43,7 @@ def offline_counts(events: DataFrame, windows: Sliding = EVENT_WINDOWS, without:
     With ``without``, a hit is a player who was seen in the window and has no logout there.
     """
     is_logout = "event_type = 'OFFLINE'"
-    candidates = events if without else events.where(after_watermark(is_logout))
+    candidates = events if without else events.where(is_logout)
     return (
         candidates.groupBy(clock_window(windows), "player_id")
         .agg(F.expr(f"bool_or({is_logout}) AS went_offline"))

@@ -22,7 +22,9 @@ from lobbyflow.streaming.watermarks import EndOfInput, clock_window, watermarked
 
 MESSAGE_FILE = "word_counts.txt"
 TOP_WORDS = AppendTable("top_words", "window_start BIGINT, place INT, word STRING, n BIGINT")
-WORD_TOTALS = KeyedTable("word_totals", "word STRING, n BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP", key=["word"])
+WORD_TOTALS = KeyedTable(
+    "word_totals", "word STRING, n BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP", key=["word"]
+)
 HEAVY_WORDS = KeyedTable("heavy_words", "word STRING, n BIGINT", key=["word"])
 
 _CONSOLE_LINES = 10_000

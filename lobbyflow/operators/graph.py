@@ -6,13 +6,14 @@ A graph is a materialized DataFrame with one row per edge, from its ``low`` to i
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow import settings
 from lobbyflow.operators.lookup import lookup, lookup_within
-from lobbyflow.storage import materialize
+from lobbyflow.storage import Location, materialize, shared_folder
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -29,20 +30,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star around its least node. The
     edges never grow in number, and a chain needs a logarithmic number of passes.
     """
-    join = lookup_within(edges)
+    spark, join = edges.sparkSession, lookup_within(edges)
 
     def lowest_neighbour(graph: DataFrame, of: str) -> DataFrame:
         return graph.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("lowest"))
 
-    while not _is_star_forest(edges):
-        large = join(edges, lowest_neighbour(edges, of="low"), ["low"], "left").selectExpr(
-            "coalesce(lowest, low) AS low", "high"
-        )
-        small = join(large, lowest_neighbour(large, of="high"), ["high"]).selectExpr(
-            "lowest AS low", "if(low = lowest, high, low) AS high"
-        )
-        edges = materialize(small.distinct())
-    return edges.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
+    with Location.of(spark, shared_folder(spark)).workspace() as scratch:
+        for number in count():
+            if _is_star_forest(edges):
+                members = edges.selectExpr("explode(array(low, high)) AS node", "low AS component")
+                return materialize(members.distinct())
+            large = join(edges, lowest_neighbour(edges, of="low"), ["low"], "left").selectExpr(
+                "coalesce(lowest, low) AS low", "high"
+            )
+            small = join(large, lowest_neighbour(large, of="high"), ["high"]).selectExpr(
+                "lowest AS low", "if(low = lowest, high, low) AS high"
+            )
+            # A checkpoint would inherit the size estimate of these self-joins, whose digits
+            # multiply with every pass until planning stalls. A written table has its true size.
+            small.distinct().write.parquet(f"{scratch}/{number}")
+            edges = spark.read.schema(small.schema).parquet(f"{scratch}/{number}")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

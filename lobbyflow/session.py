@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Settings that can only be given when a session starts.
+STARTUP_SETTINGS = {
+    # A job that runs for months must not keep the checkpoints of all its past increments.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Increments and iterations repeat the same plans, so their generated classes are worth sharing.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # Applied only where spark-submit or spark-defaults.conf left the setting open.
 RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,9 +36,7 @@ def job_session(name: str) -> SparkSession:
     """The active session as it is, or else a new one with `RUNTIME_DEFAULTS`."""
     if active := SparkSession.getActiveSession():
         return active
-    # A job that runs for months must not keep the checkpoints of all its past increments.
-    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    spark = builder.appName(name).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for setting, value in RUNTIME_DEFAULTS.items():
         if not submitted.contains(setting):

@@ -53,11 +53,12 @@ class Location:
     def of(cls, spark: SparkSession, path: str) -> Location:
         hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = hadoop_path(str(path))
-        file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        # The usual, checksumming wrapper around local files can neither append nor truncate.
+        configuration.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        configuration.set("fs.file.impl.disable.cache", "true")
+        file_system = given.getFileSystem(configuration)
         qualified = file_system.makeQualified(given).toString()
-        if qualified.startswith("file:"):
-            # The checksumming wrapper around local files can neither append nor truncate.
-            file_system = file_system.getRawFileSystem()
         io = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
         return cls(SimpleNamespace(file_system=file_system, path=hadoop_path, io=io), qualified)
 

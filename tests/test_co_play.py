@@ -1,6 +1,7 @@
 """Links between players who log in together, and the graph measures over them."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -30,10 +31,10 @@ def assert_solves_pagerank(rows, edges):
     assert scores == pytest.approx(exact, rel=1e-8)
 
 
-def test_a_long_shuffled_chain_is_one_component(spark):
-    chain = random.Random(0).sample(range(300), 300)
-    found = connected_components(graph(spark, [*zip(chain, chain[1:]), (1000, 1001)]))
-    assert rows_of(found) == [(node, 0) for node in range(300)] + [(1000, 1000), (1001, 1000)]
+def test_a_long_shuffled_chain_is_one_component(strained_spark):
+    chain = random.Random(0).sample(range(5000), 5000)
+    found = connected_components(graph(strained_spark, [*pairwise(chain), (-2, -1)]))
+    assert rows_of(found) == [(-2, -2), (-1, -2)] + [(node, 0) for node in range(5000)]
 
 
 def test_pagerank_with_a_hub_that_is_spread_over_tasks(strained_spark):

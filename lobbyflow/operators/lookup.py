@@ -12,6 +12,7 @@ from lobbyflow import settings
 from lobbyflow.storage import materialize
 
 _MAX_SALTS = 1024
+_SAMPLES_PER_HOT_KEY = 16
 _BYTES_PER_FIELD = 16
 
 
@@ -20,6 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     ``table`` is computed once and measured. If it is small it is broadcast and ``rows`` do not
     move. Otherwise both sides are shuffled, with the hot keys of ``rows`` spread over many tasks.
+    The key columns must have the same types on both sides.
     """
     table = materialize(table)
     join = _broadcast_join if fits_broadcast(table) else _salted_join
@@ -45,17 +47,24 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
     return rows.join(F.broadcast(table), list(on), how)
 
 
+def _hot_keys(hashes: DataFrame, at_most: int) -> list[int]:
+    """The commonest values of ``key_hash`` that are worth splitting, judged by a sample."""
+    share = min(1.0, _SAMPLES_PER_HOT_KEY / settings.MIN_SLICE_ROWS.get(hashes.sparkSession))
+    counts = hashes.sample(fraction=share, seed=1).groupBy("key_hash").count()
+    commonest = counts.where(f"count >= {_SAMPLES_PER_HOT_KEY}").orderBy(F.desc("count")).limit(at_most)
+    return [row.key_hash for row in commonest.collect()]
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Give rows of frequent keys a salt, and repeat only those keys' table rows for every salt.
+    """Give the rows of hot keys a salt, and repeat only those keys' table rows for every salt.
 
-    There are at most as many frequent keys as salts. The salt is a hash of the row rather than a
-    random number, so a task that is run again sends each row to the same place.
+    The salt follows the partition that a row comes from. Unlike a hash of the row, that spreads
+    exact copies too, and unlike a random number, it is the same when a task is run again.
     """
-    salts = min(max(settings.SHUFFLE_PARTITIONS.get(rows.sparkSession), 8), _MAX_SALTS)
+    salts = min(4 * settings.SHUFFLE_PARTITIONS.get(rows.sparkSession), _MAX_SALTS)
     key_hash = F.xxhash64(*on)
-    [[frequent]] = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], 1 / salts).collect()
-    is_hot = key_hash.isin(frequent)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    is_hot = key_hash.isin(_hot_keys(rows.select(key_hash.alias("key_hash")), at_most=salts))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)

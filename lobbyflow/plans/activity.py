@@ -98,7 +98,7 @@ def registration_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("event_time_ms").alias("registered_ms"))
     )
     events = read_events(spark, data_dir, "REGISTERED", "ONLINE").selectExpr(
-        "player_id", "record_id", "if(event_type = 'ONLINE', event_time_ms, NULL) AS login_ms"
+        "player_id", "if(event_type = 'ONLINE', event_time_ms, NULL) AS login_ms"
     )
     # The return period is longer than a day, so it holds a login only if it holds the first or
     # the last login of some day. Those two stand for all the others.

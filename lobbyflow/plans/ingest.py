@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from lobbyflow.functions.clock import utc_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.sinks.files import Output
-from lobbyflow.sources.records import classify, player_events, read_events
+from lobbyflow.sources.records import classify, fail_on_fatal, player_events, read_events
 from lobbyflow.sources.tables import TOPIC_RECORDS
 
 log = logging.getLogger(__name__)
 
 
-def player_events_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def player_events_normalize(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Land the topic's player events, typed, in a table partitioned by event date.
 
     Late, ancient and future times are kept: whether they matter is for each reader to decide.
+    A broken record is left out, or with ``strict`` fails the job.
     """
-    events = player_events(TOPIC_RECORDS.read_checked(spark, data_dir)).select(
+    records = TOPIC_RECORDS.read_checked(spark, data_dir)
+    events = player_events(fail_on_fatal(records) if strict else records).select(
         "record_id",
         F.timestamp_millis("event_time_ms").alias("event_time"),
         "event_type",
@@ -46,7 +50,7 @@ def record_quarantine(spark: SparkSession, data_dir: str, output: str | None = N
 def strict_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a strict reader would stop in each partition, and how many events wait behind.
 
-    The gate only reports. `lobbyflow.sources.records.strict_player_events` is the read that fails.
+    The gate only reports. `lobbyflow.sources.records.fail_on_fatal` is the read that fails.
     """
     records = classify(TOPIC_RECORDS.read(spark, data_dir)).selectExpr(
         "topic_partition", "log_offset", "fatal", "reason IS NULL AS is_event"

@@ -149,7 +149,7 @@ def _stretches_read(records: DataFrame) -> DataFrame:
     other blocks are shuffled one by one.
     """
     block = ["topic_partition", "block"]
-    records = records.selectExpr("record_id", "topic_partition", "log_offset", _BLOCK)
+    records = records.selectExpr("topic_partition", "log_offset", _BLOCK)
     blocks = materialize(
         records.groupBy(*block).agg(
             F.min("log_offset").alias("low"),

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lobbyflow import settings
 from lobbyflow.functions.clock import hour_folder
-from lobbyflow.sinks.tables import CHANGES, SNAPSHOT, AppendTable, KeyedTable
+from lobbyflow.sinks.tables import CHANGES, SNAPSHOT, AppendTable, KeyedTable, Table
 from lobbyflow.storage import Location
 
 _HOUR = "hour"
 
+# The state names the live parts of each keyed table, so an increment need not list its whole past.
+_LIVE_PARTS = "live_parts"
+
 
 class Increment:
     """The writes of one step. ``state`` is a small JSON object that is committed with them."""
@@ -28,8 +31,9 @@ class Increment:
     def __init__(self, spark: SparkSession, number: int, state: dict, output: Location, staging: Location):
         self.spark = spark
         self.number = number
-        self.state = state
+        self.state = state | {_LIVE_PARTS: dict(state.get(_LIVE_PARTS, {}))}
         self.appends: dict[str, tuple[int, int]] = {}
+        self._earlier_parts = state.get(_LIVE_PARTS, {})
         self._output = output
         self._staging = staging
 
@@ -39,31 +43,28 @@ class Increment:
 
     def stored(self, table: KeyedTable) -> DataFrame:
         """The table as the previous increment left it."""
-        return table.assemble(self.spark, table.live_parts(self._output))
+        return table.assemble(self.spark, self._stored_parts(table))
 
     def append(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        path = self._part(table.name, "rows")
-        table.conform(rows).write.parquet(path)
+        path = self._write_part(table, "rows", table.conform(rows))
         return self.spark.read.schema(table.schema).parquet(path)
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        path = self._part(table.name, SNAPSHOT)
-        table.conform(rows).write.parquet(path)
-        return table.assemble(self.spark, [path])
+        self._set_live_parts(table, [self._part_name(SNAPSHOT)])
+        return table.assemble(self.spark, [self._write_part(table, SNAPSHOT, table.conform(rows))])
 
     def upsert(self, table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Take out the keys of ``removed``, then insert or overwrite ``rows``. Returns the new table."""
-        parts = table.live_parts(self._output)
+        parts = self._stored_parts(table)
         if not parts:
             return self.replace(table, rows)
         changes = table.changes(self.number, rows, removed)
         if len(parts) > settings.CHANGES_PER_SNAPSHOT.get(self.spark):
             return self.replace(table, table.apply(table.assemble(self.spark, parts), changes))
-        path = self._part(table.name, CHANGES)
-        changes.write.parquet(path)
-        return table.assemble(self.spark, [*parts, path])
+        self._set_live_parts(table, [*self._earlier_parts[table.name], self._part_name(CHANGES)])
+        return table.assemble(self.spark, [*parts, self._write_part(table, CHANGES, changes)])
 
     def merge(self, table: KeyedTable, partial: DataFrame, *aggregates: Column) -> DataFrame:
         """Upsert the ``aggregates`` over partial results and the stored rows of the same keys."""
@@ -90,8 +91,19 @@ class Increment:
         """Add ``values`` to a folder of JSON files with one file per increment, for monitoring."""
         (self._stage(name) / f"{self.number:09d}.json").write_text(json.dumps(values) + "\n")
 
-    def _part(self, name: str, kind: str) -> str:
-        return str(self._stage(name) / f"{self.number:09d}-{kind}")
+    def _stored_parts(self, table: KeyedTable) -> list[str]:
+        return [str(self._output / table.name / part) for part in self._earlier_parts.get(table.name, [])]
+
+    def _set_live_parts(self, table: KeyedTable, parts: list[str]) -> None:
+        self.state[_LIVE_PARTS][table.name] = parts
+
+    def _part_name(self, kind: str) -> str:
+        return f"{self.number:09d}-{kind}"
+
+    def _write_part(self, table: Table, kind: str, rows: DataFrame) -> str:
+        path = str(self._stage(table.name) / self._part_name(kind))
+        rows.write.parquet(path)
+        return path
 
     def _stage(self, name: str) -> Location:
         if self.is_first and (self._output / name).exists():
@@ -115,7 +127,7 @@ class Journal:
     def increment(self) -> Iterator[Increment]:
         """Commit and publish what the block writes, unless it raises."""
         with (self._output / "_staging").workspace() as staging:
-            increment = Increment(self._spark, self.committed, dict(self.state), self._output, staging)
+            increment = Increment(self._spark, self.committed, self.state, self._output, staging)
             yield increment
             commit = {
                 "number": increment.number,

@@ -73,20 +73,15 @@ def player_events(records: DataFrame, *event_types: str) -> DataFrame:
     if event_types:
         names = [name for name, kind in EVENT_TYPES.items() if kind in event_types]
         records = records.where(F.col("record_name").isin(names))
-    return _typed(records.where(IS_EVENT))
+    return records.where(IS_EVENT).withColumns({"event_type": event_type(), "player_id": F.lower("player_id")})
 
 
-def strict_player_events(records: DataFrame) -> DataFrame:
-    """Like `player_events`, but a fatal record fails the job with its partition and offset."""
+def fail_on_fatal(records: DataFrame) -> DataFrame:
+    """The strict read: the same records, but a fatal one fails the job with its partition and offset."""
     failure = F.format_string("%s record in partition %d at offset %d", "reason", "topic_partition", "log_offset")
-    # Events come out of a generator, so the optimizer cannot move a later filter ahead of the check.
-    event = F.array(F.struct(*records.columns))
-    checked = F.when(F.col("fatal"), F.raise_error(failure)).when(F.isnull("reason"), event)
-    return _typed(classify(records).select(F.inline(checked)))
-
-
-def _typed(events: DataFrame) -> DataFrame:
-    return events.withColumns({"event_type": event_type(), "player_id": F.lower("player_id")})
+    # The rows come out of a generator, so the optimizer cannot move a later filter ahead of the check.
+    checked = F.when(F.col("fatal"), F.raise_error(failure)).otherwise(F.array(F.struct(*records.columns)))
+    return classify(records).select(F.inline(checked))
 
 
 def read_events(spark: SparkSession, data_dir: str, *event_types: str) -> DataFrame:

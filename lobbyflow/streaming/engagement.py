@@ -25,7 +25,7 @@ from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment, Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.live import kafka_frames, registry_schemas
-from lobbyflow.sources.records import classify, event_type
+from lobbyflow.sources.records import classify, event_type, fail_on_fatal
 from lobbyflow.sources.tables import CONSUMER_COMMITS, RECORD_SCHEMAS, TOPIC_RECORDS, WIRE_FRAMES
 from lobbyflow.sources.wire import decode_frames
 from lobbyflow.storage import Location, materialize
@@ -117,7 +117,7 @@ def run_on_records(records: DataFrame, run: Run, folders_by_arrival: bool = Fals
 
     # Only the quarantine needs a record's original values, so only its records land with them.
     originals = {name: F.expr(f"if(fatal, {name}, NULL)") for name in ("record_name", "event_time_ms", "player_id")}
-    process_stream(_observed(_typed(records).withColumns(originals)), run, step)
+    process_stream(_observed(_typed(records).withColumns(originals)), run, step, keep_history=False)
 
 
 def run_on_frames(frames: DataFrame, load_schemas: Callable[[], DataFrame], run: Run, is_dump: bool = True) -> None:
@@ -141,13 +141,19 @@ def run_on_frames(frames: DataFrame, load_schemas: Callable[[], DataFrame], run:
         )
         _publish(increment, materialize(records), order, FRAME_TOTALS, FRAME_QUARANTINE, f"{arrivals.landed_ms}L")
 
-    process_stream(frames, run, step)
+    process_stream(frames, run, step, keep_history=is_dump)
 
 
-def engagement_rate_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Turn the player topic into a line with registrations, players online and their rate per event."""
+def engagement_rate_stream(
+    spark: SparkSession, data_dir: str, run: Run | None = None, strict: bool = False
+) -> DataFrame:
+    """Turn the player topic into a line with registrations, players online and their rate per event.
+
+    A broken record is quarantined, or with ``strict`` fails the job.
+    """
     run = run or Run.one_off(spark)
-    run_on_records(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch), run)
+    records = TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch)
+    run_on_records(fail_on_fatal(records) if strict else records, run)
     return TOTALS.read(spark, run.output).select(
         "record_id", "registrations", "online", engagement_message().alias("message")
     )

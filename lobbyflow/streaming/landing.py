@@ -19,8 +19,12 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.sinks.increments import Increment, Journal
+from lobbyflow.storage import Location
 from lobbyflow.streaming.runner import Run, parquet_sink, run_queries
 
+# Far longer than any one increment can take, so that only published files are ever forgotten.
+_FORGET_AFTER = "7d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -39,14 +43,16 @@ def process_stream(
     run: Run,
     step: Step,
     partition_by: Sequence[str] = (),
+    keep_history: bool = True,
     side_outputs: Mapping[str, DataFrame] | None = None,
     watch: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> DataFrame:
     """Land the stream ``rows`` and call ``step`` on each stretch of it. Returns all that has landed.
 
     The landed table is partitioned by ``landed_ms``, the time of each micro-batch, and reading it
-    through Spark gives whole, committed micro-batches only. ``side_outputs`` are further streams
-    to append to output tables of those names.
+    through Spark gives whole, committed micro-batches only. Without ``keep_history``, old files
+    drop out of the table's log, which keeps an endless run from slowing down. ``side_outputs`` are
+    further streams to append to output tables of those names.
     """
     spark, folder = rows.sparkSession, f"{run.checkpoint}/landed"
     journal = Journal(spark, run.output, run.checkpoint)
@@ -63,9 +69,14 @@ def process_stream(
                 increment.state["published_ms"] = arrivals.landed_ms
                 step(arrivals, increment)
 
-    writers = {"landed": parquet_sink(stamped, folder).partitionBy("landed_ms", *partition_by)}
-    writers |= {name: parquet_sink(side, f"{run.output}/{name}") for name, side in (side_outputs or {}).items()}
-    run_queries(run, writers, publish, watch)
+    sink = parquet_sink(stamped, folder).partitionBy("landed_ms", *partition_by)
+    if not keep_history:
+        sink = sink.option("retention", _FORGET_AFTER)
+        # What landed just before a long stop must be published before the log can forget it.
+        if Location.of(spark, folder).exists():
+            publish()
+    sides = {name: parquet_sink(side, f"{run.output}/{name}") for name, side in (side_outputs or {}).items()}
+    run_queries(run, {"landed": sink, **sides}, publish, watch)
     return landed().drop("landed_ms")
 
 

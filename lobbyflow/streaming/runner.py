@@ -101,7 +101,8 @@ def _start(running: ExitStack, name: str, writer: DataStreamWriter, run: Run) ->
         writer = writer.trigger(processingTime=f"{run.interval_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", run.query_checkpoint(name)).start()
+    checkpoint = run.query_checkpoint(name)
+    query = writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
     running.callback(query.stop)
     return query
 

@@ -181,7 +181,8 @@ def approx_heavy_words_stream(
         increment.state["total_words"] = increment.state.get("total_words", 0) + added
         increment.state["lowered_by"] = increment.state.get("lowered_by", 0) + lowered
 
-    process_stream(SOCKET_LINES.stream(spark, data_dir, run.files_per_batch).drop("line_id"), run, step)
+    lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
+    process_stream(lines.drop("line_id"), run, step, keep_history=False)
     state = Journal(spark, run.output, run.checkpoint).state
     return (
         HEAVY_WORDS.read(spark, run.output)

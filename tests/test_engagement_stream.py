@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lobbyflow.sources.tables import CONSUMER_COMMITS, TOPIC_RECORDS
 from lobbyflow.streaming.engagement import (
@@ -42,6 +43,13 @@ def test_a_line_per_event_with_quarantine_and_counters(spark, data, run):
     assert counters == {"records_total": 10, "events_total": 8, "registrations_total": 3, "online_total": 1}
 
 
+def test_a_strict_run_stops_at_a_broken_record_and_publishes_nothing_of_its_batch(spark, data, run):
+    data.add_records(*events(ONLINE), (None, None, None))
+    with pytest.raises(StreamingQueryException, match="tombstone record in partition 0 at offset 2"):
+        engagement_rate_stream(spark, data.path, run, strict=True)
+    assert lines_in(run.output) == []
+
+
 def test_it_publishes_while_it_runs_and_continues_after_a_stop(spark, data, run):
     with running(lambda run: engagement_rate_stream(spark, data.path, run), run) as wait_until:
         data.add_records(*events(REGISTERED))

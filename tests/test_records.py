@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from lobbyflow.plans.ingest import player_events_normalize
 from lobbyflow.session import local_rows
-from lobbyflow.sources.records import classify, player_events, read_events, strict_player_events
+from lobbyflow.sources.records import classify, fail_on_fatal, player_events, read_events
 from lobbyflow.sources.tables import TOPIC_RECORDS, SchemaMismatch
 from tests.support.awkward import BAD_IDS
 from tests.support.results import plan_of, rows_of
@@ -47,14 +47,16 @@ def test_the_id_check_agrees_with_a_regular_expression(spark):
 @pytest.mark.parametrize("record", [record for record, (_, fatal) in VERDICTS.items() if fatal])
 def test_a_strict_read_names_the_fatal_record_even_if_it_is_filtered_out(spark, data, record):
     data.add_records((OFFLINE, 1, player(1)), record)
-    events = strict_player_events(TOPIC_RECORDS.read(spark, data.path))
+    events = player_events(fail_on_fatal(TOPIC_RECORDS.read(spark, data.path)))
     with pytest.raises(SparkRuntimeException, match=f"{VERDICTS[record][0]} record in partition 0 at offset 2"):
         events.where("event_type = 'OFFLINE' AND event_time_ms > 0").count()
 
 
-def test_a_strict_read_skips_records_of_no_interest(spark, data):
+def test_a_strict_read_passes_records_that_are_merely_of_no_interest(spark, data):
     data.add_records(*(record for record, (_, fatal) in VERDICTS.items() if not fatal))
-    assert rows_of(strict_player_events(TOPIC_RECORDS.read(spark, data.path))) == rows_of(read_events(spark, data.path))
+    records = TOPIC_RECORDS.read(spark, data.path)
+    assert rows_of(fail_on_fatal(records)) == rows_of(records)
+    assert len(rows_of(player_events_normalize(spark, data.path, strict=True))) == 2
 
 
 def test_a_table_that_is_off_its_schema_is_refused(spark, tmp_path):

@@ -49,6 +49,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
     command.add_argument("--output", required=_takes(job, "run"), help="folder for what the job writes")
     command.add_argument("--show", type=int, metavar="ROWS", help="print rows of the result; 20 without --output")
+    command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
     if _takes(job, "run"):
         command.add_argument("--checkpoint", required=True, help="folder for the job's progress")
         command.add_argument("--until", choices=[until.value for until in Until], default=Run.until.value)
@@ -81,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif _takes(job, "output"):
         arguments["output"] = options.output
 
-    spark = job_session(options.job)
+    spark = job_session(options.job, web_ui=options.spark_ui)
     result = job(spark, **arguments)
     if options.output and not arguments.keys() & {"run", "output"}:
         result = Output(spark, options.output).table(options.job, result)

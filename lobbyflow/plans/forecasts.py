@@ -24,6 +24,10 @@ _HOURS_PER_WEEK = WEEK_MS // HOUR_MS
 # The share of the fitted weekly growth that is trusted to continue.
 _TREND_DAMPING = 0.8
 
+# An hour is a one-off if it is off by this share of its usual count plus this many standard deviations.
+_ONE_OFF_SHARE = 0.25
+_ONE_OFF_DEVIATIONS = 4
+
 CHURN_LOOKBACK_MS = 2 * WEEK_MS
 _CHURN_FEATURES = {
     "days_away": f"(cutoff_ms - max(last_ms)) / {DAY_MS}",
@@ -80,17 +84,27 @@ def engagement_projection(spark: SparkSession, data_dir: str, days_ahead: int =
     return local_rows(spark, projection, "days_ahead INT, state STRING, players DOUBLE")
 
 
+def _without_one_offs(weeks: np.ndarray) -> np.ndarray:
+    """Put the usual count in place of hours, such as outages and launches, that the other weeks contradict."""
+    days = weeks.sum(axis=2) + 1
+    levels = np.median(days / np.median(days, axis=0), axis=1)[:, None, None]
+    usual = levels * np.median(weeks / levels, axis=0)
+    allowed = _ONE_OFF_SHARE * usual + _ONE_OFF_DEVIATIONS * np.sqrt(usual + 1)
+    return np.where(np.abs(weeks - usual) > allowed, usual, weeks)
+
+
 def forecast_week(history: np.ndarray) -> np.ndarray:
     """The 168 hours that follow ``history``, a series of whole days of hourly counts.
 
     The week's total follows a damped linear trend. Its shape is a weekday profile times an
     hour-of-day profile, which averages out most noise, moved towards each hour's own median as
-    far as the weeks agree that the hour is special.
+    far as the weeks agree that the hour is special. Each hour gets the median of a Poisson count
+    with the resulting mean, since that has the least absolute error.
     """
     whole_weeks = len(history) // _HOURS_PER_WEEK
     if not whole_weeks:
         return np.tile(history.reshape(-1, 24).mean(axis=0), 7) if len(history) else np.zeros(_HOURS_PER_WEEK)
-    weeks = history[-whole_weeks * _HOURS_PER_WEEK :].reshape(whole_weeks, 7, 24)
+    weeks = _without_one_offs(history[-whole_weeks * _HOURS_PER_WEEK :].reshape(whole_weeks, 7, 24))
     totals = weeks.sum(axis=(1, 2))
     if not totals.any():
         return np.zeros(_HOURS_PER_WEEK)
@@ -104,7 +118,7 @@ def forecast_week(history: np.ndarray) -> np.ndarray:
 
     growth = np.polyfit(np.arange(whole_weeks), totals, 1)[0] if whole_weeks > 1 else 0
     level = totals.mean() + growth * ((whole_weeks - 1) / 2 + _TREND_DAMPING)
-    return np.maximum(level * (smooth + trust * special), 0).ravel()
+    return np.floor(np.maximum(level * (smooth + trust * special), 0) + 1 / 3).ravel()
 
 
 def login_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

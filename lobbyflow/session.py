@@ -32,11 +32,11 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def job_session(name: str) -> SparkSession:
+def job_session(name: str, web_ui: bool = False) -> SparkSession:
     """The active session as it is, or else a new one with `RUNTIME_DEFAULTS`."""
     if active := SparkSession.getActiveSession():
         return active
-    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | {"spark.ui.enabled": web_ui}).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for setting, value in RUNTIME_DEFAULTS.items():
         if not submitted.contains(setting):

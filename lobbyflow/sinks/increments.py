@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,19 +22,31 @@ from lobbyflow.storage import Location
 
 _HOUR = "hour"
 
-# The state names the live parts of each keyed table, so an increment need not list its whole past.
-_LIVE_PARTS = "live_parts"
+
+@dataclass
+class _Commit:
+    """What a commit file holds.
+
+    ``live_parts`` names the current subfolders of each keyed table, so that the next increment need
+    not list the table's whole past. ``appends`` gives the byte range to add to each single file.
+    """
+
+    number: int = -1
+    staging: str = ""
+    state: dict = field(default_factory=dict)
+    live_parts: dict[str, list[str]] = field(default_factory=dict)
+    appends: dict[str, tuple[int, int]] = field(default_factory=dict)
 
 
 class Increment:
     """The writes of one step. ``state`` is a small JSON object that is committed with them."""
 
-    def __init__(self, spark: SparkSession, number: int, state: dict, output: Location, staging: Location):
+    def __init__(self, spark: SparkSession, commit: _Commit, output: Location, staging: Location):
         self.spark = spark
-        self.number = number
-        self.state = state | {_LIVE_PARTS: dict(state.get(_LIVE_PARTS, {}))}
-        self.appends: dict[str, tuple[int, int]] = {}
-        self._earlier_parts = state.get(_LIVE_PARTS, {})
+        self.number = commit.number
+        self.state = commit.state
+        self._commit = commit
+        self._earlier_parts = dict(commit.live_parts)
         self._output = output
         self._staging = staging
 
@@ -47,12 +60,11 @@ class Increment:
 
     def append(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        path = self._write_part(table, "rows", table.conform(rows))
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self.spark.read.schema(table.schema).parquet(self._write_part(table, "rows", table.conform(rows)))
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        self._set_live_parts(table, [self._part_name(SNAPSHOT)])
+        self._commit.live_parts[table.name] = [self._part_name(SNAPSHOT)]
         return table.assemble(self.spark, [self._write_part(table, SNAPSHOT, table.conform(rows))])
 
     def upsert(self, table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -63,7 +75,7 @@ class Increment:
         changes = table.changes(self.number, rows, removed)
         if len(parts) > settings.CHANGES_PER_SNAPSHOT.get(self.spark):
             return self.replace(table, table.apply(table.assemble(self.spark, parts), changes))
-        self._set_live_parts(table, [*self._earlier_parts[table.name], self._part_name(CHANGES)])
+        self._commit.live_parts[table.name] = [*self._earlier_parts[table.name], self._part_name(CHANGES)]
         return table.assemble(self.spark, [*parts, self._write_part(table, CHANGES, changes)])
 
     def merge(self, table: KeyedTable, partial: DataFrame, *aggregates: Column) -> DataFrame:
@@ -85,7 +97,7 @@ class Increment:
         staged = self._staging / name
         rows.select("message").write.text(str(staged))
         start = (self._output / name).size()
-        self.appends[name] = (start, start + sum((staged / part).size() for part in staged.names()))
+        self._commit.appends[name] = (start, start + sum((staged / part).size() for part in staged.names()))
 
     def report(self, name: str, values: dict) -> None:
         """Add ``values`` to a folder of JSON files with one file per increment, for monitoring."""
@@ -94,9 +106,6 @@ class Increment:
     def _stored_parts(self, table: KeyedTable) -> list[str]:
         return [str(self._output / table.name / part) for part in self._earlier_parts.get(table.name, [])]
 
-    def _set_live_parts(self, table: KeyedTable, parts: list[str]) -> None:
-        self.state[_LIVE_PARTS][table.name] = parts
-
     def _part_name(self, kind: str) -> str:
         return f"{self.number:09d}-{kind}"
 
@@ -118,40 +127,42 @@ class Journal:
         self._spark = spark
         self._output = Location.of(spark, output)
         self._commits = Location.of(spark, checkpoint) / "increments"
-        self.state: dict = {}
-        self.committed = 0
+        self._last = _Commit()
         if names := self._commits.names():
-            self._publish(json.loads((self._commits / names[-1]).read_text()))
+            self._publish(_Commit(**json.loads((self._commits / names[-1]).read_text())))
+
+    @property
+    def is_new(self) -> bool:
+        return self._last.number < 0
+
+    @property
+    def state(self) -> dict:
+        """The state that the last increment committed."""
+        return self._last.state
 
     @contextmanager
     def increment(self) -> Iterator[Increment]:
         """Commit and publish what the block writes, unless it raises."""
         with (self._output / "_staging").workspace() as staging:
-            increment = Increment(self._spark, self.committed, self.state, self._output, staging)
-            yield increment
-            commit = {
-                "number": increment.number,
-                "state": increment.state,
-                "staging": str(staging),
-                "appends": increment.appends,
-            }
+            commit = _Commit(self._last.number + 1, str(staging), dict(self.state), dict(self._last.live_parts))
+            yield Increment(self._spark, commit, self._output, staging)
             draft = self._commits / "_draft.json"
-            draft.write_text(json.dumps(commit))
-            draft.move_to(self._commits / f"{increment.number:09d}.json")
+            draft.write_text(json.dumps(asdict(commit)))
+            draft.move_to(self._commits / f"{commit.number:09d}.json")
             self._publish(commit)
 
-    def _publish(self, commit: dict) -> None:
+    def _publish(self, commit: _Commit) -> None:
         """Move what is still staged into the output. Doing so twice changes nothing."""
-        staging = Location.of(self._spark, commit["staging"])
+        staging = Location.of(self._spark, commit.staging)
         for name in staging.names():
             staged, target = staging / name, self._output / name
-            if name not in commit["appends"]:
+            if name not in commit.appends:
                 _move_contents(staged, target)
                 continue
-            start, end = commit["appends"][name]
+            start, end = commit.appends[name]
             if target.size() != end:
                 target.append_files([staged / part for part in staged.names()], at=start)
-        self.state, self.committed = commit["state"], commit["number"] + 1
+        self._last = commit
 
 
 def _move_contents(source: Location, target: Location) -> None:

@@ -205,7 +205,7 @@ def engagement_resume_from_commits(
     """
     run = run or Run.one_off(spark)
     journal = Journal(spark, run.output, run.checkpoint)
-    if not journal.committed:
+    if journal.is_new:
         commits = CONSUMER_COMMITS.read(spark, data_dir).where(F.col("group_name") == group)
         partitions = TOPIC_RECORDS.read(spark, data_dir).select("topic_partition").distinct()
         starts = partitions.join(committed_positions(commits), "topic_partition", "full")

@@ -35,13 +35,18 @@ class Until(enum.Enum):
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job writes, where it keeps its progress, and for how long it runs."""
+    """Where a job writes, where it keeps its progress, and for how long it runs.
+
+    The restart settings apply to the live jobs, which run `with_restarts`.
+    """
 
     output: str
     checkpoint: str
     until: Until = Until.CAUGHT_UP
     interval_seconds: float = 10
     files_per_batch: int | None = None
+    restarts: int = 5
+    restart_delay_seconds: float = 60
     stop: threading.Event = field(default_factory=threading.Event, compare=False)
 
     def __post_init__(self) -> None:
@@ -107,14 +112,14 @@ def _start(running: ExitStack, name: str, writer: DataStreamWriter, run: Run) ->
     return query
 
 
-def with_restarts(job: Callable[[], None], run: Run, restarts: int = 5, delay_seconds: float = 60) -> None:
-    """Start ``job`` again after a failure, up to ``restarts`` times. It resumes from its checkpoint."""
-    for restarts_left in range(restarts, -1, -1):
+def with_restarts(job: Callable[[], None], run: Run) -> None:
+    """Start ``job`` again after a failure, as often as ``run`` allows. It resumes from its checkpoint."""
+    for restarts_left in range(run.restarts, -1, -1):
         try:
             return job()
         except Exception:
             if not restarts_left:
                 raise
-            log.exception("job failed; restarting in %s seconds (%d restarts left)", delay_seconds, restarts_left)
-            if run.stop.wait(delay_seconds):
+            log.exception("job failed; restarting in %s seconds (%d left)", run.restart_delay_seconds, restarts_left)
+            if run.stop.wait(run.restart_delay_seconds):
                 raise

@@ -81,7 +81,7 @@ def _count_windows(lines: DataFrame, run: Run, step: Step, wall_clock: bool = Fa
 def _write_window_messages(lines: DataFrame, run: Run, single_file: bool, wall_clock: bool) -> DataFrame:
     """Write one message per window and word, into `MESSAGE_FILE` or else into hourly folders."""
     spark = lines.sparkSession
-    if single_file and not Journal(spark, run.output, run.checkpoint).committed:
+    if single_file and Journal(spark, run.output, run.checkpoint).is_new:
         (Location.of(spark, run.output) / MESSAGE_FILE).write_text("")
 
     def step(closed: Arrivals, increment: Increment) -> None:

@@ -75,6 +75,15 @@ def test_a_steady_rhythm_is_forecast_as_it_is(days):
     assert forecast_week(np.tile(day, days)) == pytest.approx(np.tile(day, 7) * bool(days))
 
 
+@pytest.mark.parametrize("week", range(4))
+def test_an_outage_and_a_launch_day_are_not_expected_to_return(week):
+    usual = np.tile(np.arange(100.0, 340, 10), 7)
+    history = np.tile(usual, (4, 1))
+    history[week, 30] += 8000
+    history[week, 48:72] *= 12
+    assert forecast_week(history.ravel()) == pytest.approx(usual)
+
+
 def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, data_dir):
     cutoff, history = cutoff_ms(data_dir), logins(data_dir)
     away = {name: cutoff - max((at for at in times if at < cutoff), default=0) for name, times in history.items()}

@@ -35,7 +35,7 @@ def fail_at_commit(job, run):
     if obstacle.parent.exists():
         obstacle.mkdir()
         with pytest.raises(Py4JJavaError):
-            job(run)
+            job(replace(run, restarts=1, restart_delay_seconds=0))
         obstacle.rmdir()
 
 

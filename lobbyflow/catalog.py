@@ -19,7 +19,6 @@ from lobbyflow.plans import (
     partitions,
     profiles,
     sessions,
-    sketches,
     status,
     wire,
     words,
@@ -103,8 +102,8 @@ JOBS_BY_SUBJECT = {
         activity.weekly_growth_accounting,
         activity.player_day_streaks,
         activity.activity_by_weekday_and_hour,
-        sketches.approx_active_players,
-        sketches.approx_day_overlap,
+        loads.approx_active_players,
+        loads.approx_day_overlap,
         co_play.co_play_groups,
         co_play.co_play_influence,
         forecasts.engagement_projection,

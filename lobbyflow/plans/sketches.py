@@ -6,15 +6,13 @@ until they fill up, and neither repeats nor the order of the events change them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import utc_day
 from lobbyflow.plans.activity import MONTH_DAYS, WEEK_DAYS
-from lobbyflow.sinks.files import Output
-from lobbyflow.sources.records import read_events
 
-# 2^14 hashes: at most 128 KiB per day, with a standard error of 0.8 percent.
+# 2^14 hashes: at most 256 KiB per day, with a standard error of 0.8 percent.
 _LOG_ENTRIES = 14
 
 
@@ -25,6 +23,11 @@ def daily_sketches(logins: DataFrame) -> DataFrame:
     )
 
 
+def merged_sketches() -> list[Column]:
+    """The aggregates that combine several `daily_sketches` of one day."""
+    return [F.sum("logins").alias("logins"), F.theta_union_agg("players", _LOG_ENTRIES).alias("players")]
+
+
 def active_estimates(sketches: DataFrame) -> DataFrame:
     """Daily and trailing weekly players from `daily_sketches` alone."""
     return (
@@ -51,17 +54,3 @@ def overlap_estimates(sketches: DataFrame, max_days_apart: int = MONTH_DAYS) ->
         "theta_sketch_estimate(theta_intersection(first_players, later_players)) AS both_estimate",
         f"theta_sketch_estimate(theta_union(first_players, later_players, {_LOG_ENTRIES})) AS either_estimate",
     )
-
-
-def _stored_sketches(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    return Output(spark, output).table("daily_sketches", daily_sketches(read_events(spark, data_dir, "ONLINE")))
-
-
-def approx_active_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch per day, and estimate daily and weekly active players from the stored sketches."""
-    return active_estimates(_stored_sketches(spark, data_dir, output))
-
-
-def approx_day_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch per day, and estimate the players shared by days up to four weeks apart."""
-    return overlap_estimates(_stored_sketches(spark, data_dir, output))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -25,6 +25,10 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Likewise, and for any stream on a cluster, where Spark's default would hold all state in the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,15 +36,23 @@ RUNTIME_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set those of ``defaults`` that nobody has set yet."""
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def job_session(name: str, web_ui: bool = False) -> SparkSession:
-    """The active session as it is, or else a new one with `RUNTIME_DEFAULTS`."""
+    """The active session as it is, or else a new one with the settings above."""
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | {"spark.ui.enabled": web_ui}).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for setting, value in RUNTIME_DEFAULTS.items():
-        if not submitted.contains(setting):
-            spark.conf.set(setting, value)
+    set_defaults(spark, RUNTIME_DEFAULTS | STATE_ON_DISK)
     return spark
 
 

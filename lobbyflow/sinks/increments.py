@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from lobbyflow import settings
 from lobbyflow.functions.clock import hour_folder
 from lobbyflow.sinks.tables import CHANGES, SNAPSHOT, AppendTable, KeyedTable, Table
-from lobbyflow.storage import Location
+from lobbyflow.storage import Location, materialize
 
 _HOUR = "hour"
 
@@ -79,7 +79,10 @@ class Increment:
         return table.assemble(self.spark, [*parts, self._write_part(table, CHANGES, changes)])
 
     def merge(self, table: KeyedTable, partial: DataFrame, *aggregates: Column) -> DataFrame:
-        """Upsert the ``aggregates`` over partial results and the stored rows of the same keys."""
+        """Upsert the ``aggregates`` over ``partial``, which has one row per key, and the stored row of that key."""
+        if not self._stored_parts(table):
+            return self.replace(table, partial)
+        partial = materialize(partial)
         earlier = self.stored(table).join(partial, list(table.key), "left_semi")
         return self.upsert(table, partial.unionByName(earlier).groupBy(*table.key).agg(*aggregates))
 

@@ -41,11 +41,9 @@ def as_frames(messages: DataFrame) -> DataFrame:
     )
 
 
-def kafka_frames(
-    spark: SparkSession, servers: str, topic: str, positions: Mapping[int, int | None] | None = None
-) -> DataFrame:
+def kafka_frames(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """A Kafka topic as a stream of wire frames. Needs the ``spark-sql-kafka-0-10`` package."""
-    return as_frames(spark.readStream.format("kafka").options(**kafka_options(servers, topic, positions)).load())
+    return as_frames(spark.readStream.format("kafka").options(**options).load())
 
 
 def registry_schemas(spark: SparkSession, url: str) -> DataFrame:

@@ -11,6 +11,8 @@ from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lobbyflow.session import is_local
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lobbyflow-")
     if context.getCheckpointDir() is None:

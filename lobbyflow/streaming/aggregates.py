@@ -44,7 +44,7 @@ def maintain_aggregate(aggregated: DataFrame, table: KeyedTable, run: Run) -> Da
                 changes = _as_rows(feed, table, "batch_id")
                 increment.upsert(table, top_per_group(changes, table.key, [F.desc("batch_id")], 1))
 
-    run_queries(run, {table.name: aggregated.writeStream.format("noop").outputMode("update")}, publish)
+    run_queries(spark, run, {table.name: aggregated.writeStream.format("noop").outputMode("update")}, publish)
     return table.read(spark, run.output)
 
 

@@ -24,7 +24,7 @@ from lobbyflow.plans.offsets import committed_positions
 from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment, Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
-from lobbyflow.sources.live import kafka_frames, registry_schemas
+from lobbyflow.sources.live import kafka_frames, kafka_options, registry_schemas
 from lobbyflow.sources.records import classify, event_type, fail_on_fatal
 from lobbyflow.sources.tables import CONSUMER_COMMITS, RECORD_SCHEMAS, TOPIC_RECORDS, WIRE_FRAMES
 from lobbyflow.sources.wire import decode_frames
@@ -185,12 +185,14 @@ def engagement_rate_kafka(
     bootstrap_servers: str = "localhost:9092",
     schema_registry_url: str = "http://localhost:8081",
     positions: Mapping[int, int | None] | None = None,
+    source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Run the main job against a Kafka broker, restarting up to five times, a minute apart.
 
     A first start begins at each partition's offset in ``positions``, or else at the earliest record.
+    ``source_options`` go to Spark's Kafka source as they are, for security settings or a rate limit.
     """
-    frames = kafka_frames(spark, bootstrap_servers, topic, positions)
+    frames = kafka_frames(spark, {**kafka_options(bootstrap_servers, topic, positions), **(source_options or {})})
     load_schemas = partial(registry_schemas, spark, schema_registry_url)
     with_restarts(lambda: run_on_frames(frames, load_schemas, run, is_dump=False), run)
 

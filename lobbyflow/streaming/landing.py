@@ -9,7 +9,6 @@ several times without going back to the broker.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +24,8 @@ from lobbyflow.streaming.runner import Run, parquet_sink, run_queries
 # Far longer than any one increment can take, so that only published files are ever forgotten.
 _FORGET_AFTER = "7d"
 
+_REMEMBERED_BATCHES = 1000
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -56,18 +57,21 @@ def process_stream(
     """
     spark, folder = rows.sparkSession, f"{run.checkpoint}/landed"
     journal = Journal(spark, run.output, run.checkpoint)
-    # After a restart on a machine whose clock is behind, new rows must still sort last.
-    clock_lag_ms = max(journal.state.get("published_ms", 0) + 1 - time.time_ns() // 1_000_000, 0)
-    stamped = rows.withColumn("landed_ms", F.expr(f"unix_millis(current_timestamp()) + {clock_lag_ms}"))
+    stamped = rows.withColumn("landed_ms", F.unix_millis(F.current_timestamp()))
 
     def landed() -> DataFrame:
         return spark.read.schema(stamped.schema).parquet(folder)
 
     def publish() -> None:
-        if arrivals := _arrivals_after(landed(), journal.state.get("published_ms")):
-            with journal.increment() as increment:
-                increment.state["published_ms"] = arrivals.landed_ms
-                step(arrivals, increment)
+        table, published = landed(), journal.state.get("published_batches", [])
+        new, earlier = table.where(f"NOT {is_published(published)}"), table.where(is_published(published))
+        batches = [landed_ms for [landed_ms] in new.select("landed_ms").distinct().collect()]
+        if not batches:
+            return
+        arrivals = Arrivals(new.drop("landed_ms"), earlier.drop("landed_ms") if published else None, max(batches))
+        with journal.increment() as increment:
+            increment.state["published_batches"] = sorted(published + batches)[-_REMEMBERED_BATCHES:]
+            step(arrivals, increment)
 
     sink = parquet_sink(stamped, folder).partitionBy("landed_ms", *partition_by)
     if not keep_history:
@@ -76,17 +80,20 @@ def process_stream(
         if Location.of(spark, folder).exists():
             publish()
     sides = {name: parquet_sink(side, f"{run.output}/{name}") for name, side in (side_outputs or {}).items()}
-    run_queries(run, {"landed": sink, **sides}, publish, watch)
+    run_queries(spark, run, {"landed": sink, **sides}, publish, watch)
     return landed().drop("landed_ms")
 
 
-def _arrivals_after(landed: DataFrame, published_ms: int | None) -> Arrivals | None:
-    new, earlier = landed, None
-    if published_ms is not None:
-        new = landed.where(f"landed_ms > {published_ms}")
-        earlier = landed.where(f"landed_ms <= {published_ms}").drop("landed_ms")
-    [[landed_ms]] = new.agg(F.max("landed_ms")).collect()
-    return None if landed_ms is None else Arrivals(new.drop("landed_ms"), earlier, landed_ms)
+def is_published(batches: Sequence[int]) -> str:
+    """SQL for the rows of these sorted micro-batches, and of any too old to be remembered.
+
+    The latest are listed one by one, because a restart on a machine whose clock is behind can give
+    a new micro-batch an earlier time.
+    """
+    if not batches:
+        return "false"
+    older = f" OR landed_ms < {batches[0]}" if len(batches) >= _REMEMBERED_BATCHES else ""
+    return f"(landed_ms IN ({', '.join(map(str, batches))}){older})"
 
 
 def first_copies(arrivals: Arrivals, increment: Increment, sequence: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lobbyflow.functions.clock import utc_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
+from lobbyflow.plans.sketches import active_estimates, daily_sketches, merged_sketches, overlap_estimates
 from lobbyflow.plans.words import word_occurrences
 from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment, Journal
@@ -27,6 +28,7 @@ DAILY_ENGAGEMENT = KeyedTable(
     " last_arrival_day DATE, closing_online BIGINT",
     key=["event_day"],
 )
+DAILY_SKETCHES = KeyedTable("daily_sketches", "event_day DATE, logins BIGINT, players BINARY", key=["event_day"])
 CURRENT_UPLOADS = KeyedTable("current_uploads", "file_path STRING, file_id BIGINT", key=["file_path"])
 CURRENT_WORDS = KeyedTable("word_counts", "word STRING, n BIGINT, files BIGINT", key=["word"])
 
@@ -95,6 +97,33 @@ def daily_engagement_upsert(
     return DAILY_ENGAGEMENT.read(spark, run.output)
 
 
+def _load_sketches(spark: SparkSession, data_dir: str, run: Run, days_per_load: int) -> DataFrame:
+    """Merge the logins that have arrived since the last load into the stored sketch of their day."""
+
+    def step(records: DataFrame, increment: Increment) -> None:
+        increment.merge(DAILY_SKETCHES, daily_sketches(player_events(records, "ONLINE")), *merged_sketches())
+
+    load_by_day(TOPIC_RECORDS.read(spark, data_dir), "arrived_at", "record_id", run, days_per_load, step)
+    return DAILY_SKETCHES.read(spark, run.output)
+
+
+def approx_active_players(
+    spark: SparkSession, data_dir: str, run: Run | None = None, days_per_load: int = DAYS_PER_LOAD
+) -> DataFrame:
+    """Keep a sketch per day, and estimate daily and weekly active players from the sketches alone."""
+    return active_estimates(_load_sketches(spark, data_dir, run or Run.one_off(spark), days_per_load))
+
+
+def approx_day_overlap(
+    spark: SparkSession, data_dir: str, run: Run | None = None, days_per_load: int = DAYS_PER_LOAD
+) -> DataFrame:
+    """Keep a sketch per day, and estimate the players shared by days up to four weeks apart.
+
+    The sketches are those of `approx_active_players`, so the two jobs can take turns on one run.
+    """
+    return overlap_estimates(_load_sketches(spark, data_dir, run or Run.one_off(spark), days_per_load))
+
+
 def word_count_latest_files(
     spark: SparkSession, data_dir: str, run: Run | None = None, days_per_load: int = DAYS_PER_LOAD
 ) -> DataFrame:

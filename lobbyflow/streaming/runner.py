@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from lobbyflow.session import STATE_ON_DISK, is_local, set_defaults
 from lobbyflow.storage import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,7 @@ def parquet_sink(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def run_queries(
+    spark: SparkSession,
     run: Run,
     writers: Mapping[str, DataStreamWriter],
     publish: Callable[[], None] = lambda: None,
@@ -94,6 +96,8 @@ def run_queries(
         followed_until = latest
         publish()
 
+    if not is_local(spark):
+        set_defaults(spark, STATE_ON_DISK)
     with ExitStack() as running:
         queries = [_start(running, name, writer, run) for name, writer in writers.items()]
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]) and not run.stop.is_set():

@@ -94,5 +94,6 @@ class EndOfInput:
             # The tick may share the last micro-batch of the input, but must not come before it.
             if self._run.files_per_batch is not None:
                 catch_up()
-            self._announce()
+            if not self._run.stop.is_set():
+                self._announce()
         return catch_up()

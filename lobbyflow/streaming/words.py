@@ -39,7 +39,7 @@ def line_echo_stream(spark: SparkSession, data_dir: str, run: Run | None = None)
     run = run or Run.one_off(spark)
     lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
     echoed, folder = lines.select("line_id", without_cr("line").alias("line")), f"{run.output}/lines"
-    run_queries(run, {"lines": parquet_sink(echoed, folder)})
+    run_queries(spark, run, {"lines": parquet_sink(echoed, folder)})
     return spark.read.schema(echoed.schema).parquet(folder)
 
 
@@ -49,7 +49,8 @@ def line_echo_console(spark: SparkSession, run: Run, source: str) -> None:
     The console is for reading along: of a larger micro-batch it shows the first 10,000 lines.
     """
     lines = live_lines(spark, source).select(without_cr("line").alias("line"))
-    run_queries(run, {"console": lines.writeStream.format("console").options(numRows=_CONSOLE_LINES, truncate=False)})
+    console = lines.writeStream.format("console").options(numRows=_CONSOLE_LINES, truncate=False)
+    run_queries(spark, run, {"console": console})
 
 
 def _count_windows(lines: DataFrame, run: Run, step: Step, wall_clock: bool = False) -> DataFrame:

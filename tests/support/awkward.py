@@ -44,7 +44,7 @@ def _sent_records(chance: random.Random) -> list[tuple]:
     return [record for record in sent if record[0] < START_MS + 33 * DAY_MS]
 
 
-def _spoil(chance: random.Random, name: str, time_ms: int, player_id: str) -> tuple:
+def spoil(chance: random.Random, name: str, time_ms: int, player_id: str) -> tuple:
     return chance.choice(
         [
             (None, None, None),
@@ -59,7 +59,7 @@ def _spoil(chance: random.Random, name: str, time_ms: int, player_id: str) -> tu
 def _topic_records(chance: random.Random) -> list[tuple]:
     arrivals = []
     for sent_ms, partition, *record in _sent_records(chance):
-        record = _spoil(chance, *record) if chance.random() < 0.1 else record
+        record = spoil(chance, *record) if chance.random() < 0.1 else record
         for _ in range(chance.choice([1] * 15 + [2, 3])):
             delay_ms = chance.choice(_GAPS_MS) if chance.random() < 0.2 else chance.choice([-3, 0, 40])
             arrivals.append(((sent_ms + delay_ms) * 1000 + chance.choice([0, 999]), partition, record))

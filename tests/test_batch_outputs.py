@@ -47,9 +47,11 @@ def test_a_word_is_looked_up_in_the_stored_index_by_a_pushed_filter(spark, awkwa
     assert "EqualTo(word,lag)" in plan_of(index.where("word = 'lag'"))
 
 
-def test_the_sample_holds_whole_histories_of_about_a_tenth_of_the_players(spark, sample_dir):
-    events = defined(sample_dir, "player_events", "SELECT record_id, player_id, record_name, event_time_ms FROM it")
-    sample = rows_of(player_history_sample(spark, sample_dir))
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_sample_holds_whole_histories_of_about_a_tenth_of_the_players(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    events = defined(data_dir, "player_events", "SELECT record_id, player_id, record_name, event_time_ms FROM it")
+    sample = rows_of(player_history_sample(spark, data_dir))
     chosen, players = {row[1] for row in sample}, len({row[1] for row in events})
     assert sample == [row for row in events if row[1] in chosen]
     assert abs(len(chosen) - players / 10) <= 1 + 4 * (0.09 * players) ** 0.5

@@ -42,8 +42,8 @@ def test_pagerank_with_a_hub_that_is_spread_over_tasks(strained_spark):
     assert_solves_pagerank(rows_of(pagerank(graph(strained_spark, edges))), edges)
 
 
-def test_influence_solves_its_equation(spark, sample_dir):
-    assert_solves_pagerank(rows_of(co_play_influence(spark, sample_dir)), defined(sample_dir, "co_play_links"))
+def test_influence_solves_its_equation(spark, awkward_dir):
+    assert_solves_pagerank(rows_of(co_play_influence(spark, awkward_dir)), defined(awkward_dir, "co_play_links"))
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])

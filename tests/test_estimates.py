@@ -9,8 +9,9 @@ import pytest
 
 from lobbyflow.functions.clock import DAY_MS
 from lobbyflow.plans.sessions import approx_session_percentiles
-from lobbyflow.plans.sketches import active_estimates, approx_active_players, approx_day_overlap
+from lobbyflow.plans.sketches import active_estimates
 from lobbyflow.sources.tables import SOCKET_LINES
+from lobbyflow.streaming.loads import DAILY_SKETCHES, approx_active_players, approx_day_overlap
 from lobbyflow.streaming.windows import OFFLINE_SKETCHES, approx_offline_players_stream
 from lobbyflow.streaming.words import HEAVY_WORDS, approx_heavy_words_stream
 from tests.support.results import defined, rows_of
@@ -32,15 +33,15 @@ def crowded_dir(tmp_path_factory):
     return data.path
 
 
-def test_active_players_from_stored_sketches_of_bounded_size(spark, crowded_dir, tmp_path):
-    estimates = rows_of(approx_active_players(spark, crowded_dir, str(tmp_path)))
+def test_active_players_from_stored_sketches_of_bounded_size(spark, crowded_dir, run):
+    estimates = rows_of(approx_active_players(spark, crowded_dir, run, days_per_load=1))
     assert [day_number(row[0]) for row in estimates] == list(PLAYERS_ON_DAY)
     for (day, numbers), (_, logins, daily, weekly) in zip(PLAYERS_ON_DAY.items(), estimates):
         week = set().union(*(PLAYERS_ON_DAY.get(day - back, ()) for back in range(7)))
         assert logins == len(numbers) + len(numbers[::5])
         assert (daily, weekly) == pytest.approx((len(numbers), len(week)), rel=0.05)
 
-    stored = spark.read.parquet(f"{tmp_path}/daily_sketches")
+    stored = DAILY_SKETCHES.read(spark, run.output)
     assert max(len(row.players) for row in stored.collect()) < 260_000
     assert rows_of(active_estimates(stored)) == estimates
 

@@ -11,6 +11,7 @@ from lobbyflow.session import local_rows
 from lobbyflow.sinks.increments import Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.storage import Location, fresh_folder, shared_folder
+from lobbyflow.streaming.landing import is_published
 from tests.support.results import lines_in, rows_of
 
 LOG = AppendTable("log", "k BIGINT, message STRING")
@@ -98,6 +99,14 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, run):
         assert len(LATEST.live_parts(Location.of(session, run.output))) == step % 4 + 1
 
 
+def test_a_micro_batch_from_a_clock_that_went_back_is_still_new(spark):
+    landed = spark.range(5000).toDF("landed_ms")
+    assert landed.where(is_published([])).count() == 0
+    assert rows_of(landed.where(is_published([10, 30]))) == [(10,), (30,)]
+    latest = [landed_ms for landed_ms in range(3998, 4999) if landed_ms != 4500]
+    assert rows_of(landed.where(f"NOT {is_published(latest)}")) == [(4500,), (4999,)]
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_cluster_names(spark):
     assert Path(fresh_folder(spark, "run")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

@@ -4,14 +4,22 @@ import pytest
 
 from lobbyflow.catalog import JOBS
 from tests.support.jobs import DEFINED_IN_SQL
-from tests.support.results import assert_as_defined
+from tests.support.results import assert_as_defined, plan_of
+
+SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir, for_each_job):
-    return for_each_job(lambda job: JOBS[job](spark, sample_dir).toArrow())
+    def rows_and_plan(job):
+        result = JOBS[job](spark, sample_dir)
+        return result.toArrow(), plan_of(result)
+
+    return for_each_job(rows_and_plan)
 
 
 @pytest.mark.parametrize("job", DEFINED_IN_SQL)
 def test_result_equals_its_definition(results, sample_dir, job):
-    assert_as_defined(results[job].result(), job, sample_dir)
+    rows, plan = results[job].result()
+    assert_as_defined(rows, job, sample_dir)
+    assert not [operator for operator in SLOW_AT_SCALE if operator in plan]

@@ -12,11 +12,19 @@ from lobbyflow.plans.engagement import engagement_rate_hourly
 from lobbyflow.plans.forecasts import STATES, churn_prediction, engagement_projection, forecast_week, login_forecast
 from lobbyflow.plans.profiles import bot_account_scores, engagement_rate_without_bots, player_segments
 from lobbyflow.sources.tables import TOPIC_RECORDS
+from tests.support import population
 from tests.support.results import defined, query, rows_of
-from tests.support.tables import ONLINE, player
+from tests.support.tables import ONLINE, DataFolder, player
 
 
-@pytest.fixture(params=["sample_dir", "large_sample_dir"])
+@pytest.fixture(scope="module")
+def population_dir(tmp_path_factory):
+    folder = DataFolder(tmp_path_factory.mktemp("population"))
+    folder.add(TOPIC_RECORDS, population.topic_records())
+    return folder.path
+
+
+@pytest.fixture(params=["population_dir", "large_sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -96,17 +104,19 @@ def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, data_dir):
 
 
 @pytest.mark.parametrize("job, predicted", [(churn_prediction, "probability"), (login_forecast, "forecast")])
-def test_a_prediction_does_not_look_past_the_cutoff(spark, sample_dir, data, job, predicted):
-    hidden = f"if(event_time_ms >= {cutoff_ms(sample_dir)}, 'Hidden', record_name) AS record_name"
-    data.add(TOPIC_RECORDS, rows_of(query(sample_dir, f"SELECT * REPLACE ({hidden}) FROM topic_records")))
-    informed, blind = (rows_of(job(spark, folder).select(predicted)) for folder in (sample_dir, data.path))
+def test_a_prediction_does_not_look_past_the_cutoff(spark, population_dir, data, job, predicted):
+    hidden = f"if(event_time_ms >= {cutoff_ms(population_dir)}, 'Hidden', record_name) AS record_name"
+    data.add(TOPIC_RECORDS, rows_of(query(population_dir, f"SELECT * REPLACE ({hidden}) FROM topic_records")))
+    informed, blind = (rows_of(job(spark, folder).select(predicted)) for folder in (population_dir, data.path))
     assert np.ravel(blind) == pytest.approx(np.ravel(informed))
 
 
-def test_segments_are_settled_and_tighter_than_quartiles_of_sessions(spark, sample_dir):
-    rows = rows_of(player_segments(spark, sample_dir))
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_segments_are_settled_and_tighter_than_quartiles_of_sessions(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = rows_of(player_segments(spark, data_dir))
     totals = "SELECT player_id, count(*), count(DISTINCT event_day), sum(duration_ms)::BIGINT FROM it GROUP BY ALL"
-    assert [row[:4] for row in rows] == defined(sample_dir, "play_sessions", totals)
+    assert [row[:4] for row in rows] == defined(data_dir, "play_sessions", totals)
 
     points = np.log1p(np.array([row[1:4] for row in rows]) / [1, 1, MINUTE_MS])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -2,13 +2,15 @@
 
 from dataclasses import replace
 from itertools import batched
+from pathlib import Path
 
 import pytest
 
 from lobbyflow.plans.offline import offline_count_backfill
-from lobbyflow.session import RUNTIME_DEFAULTS
+from lobbyflow.session import STATE_ON_DISK, set_defaults
 from lobbyflow.sources.tables import TOPIC_RECORDS
-from lobbyflow.streaming.runner import Until
+from lobbyflow.streaming import aggregates
+from lobbyflow.streaming.runner import Until, run_queries
 from lobbyflow.streaming.windows import event_counts_sliding_stream, offline_count_stream
 from tests.support import awkward
 from tests.support.results import assert_as_defined, defined, lines_in, rows_of
@@ -48,6 +50,16 @@ def test_the_end_of_input_closes_all_windows_from_a_batch_of_its_own(spark, data
     assert list(counts(result).values()) == [2, 4, 6, 8, 6, 4, 2]
 
 
+def test_a_last_run_that_is_stopped_early_closes_no_window(spark, data, run):
+    for number in range(3):
+        data.add_records((OFFLINE, 7000, player(number)))
+    last_run = replace(run, until=Until.INPUT_ENDS, files_per_batch=1)
+    last_run.stop.set()
+    assert counts(offline_count_stream(spark, data.path, last_run)) == {}
+    last_run.stop.clear()
+    assert list(counts(offline_count_stream(spark, data.path, last_run)).values()) == [3, 6, 9, 12, 9, 6, 3]
+
+
 def test_a_late_logout_counts_only_in_its_open_windows(spark, data, run, caplog):
     data.add_records((ONLINE, 22_000, player(2)))
     offline_count_stream(spark, data.path, run)
@@ -87,11 +99,26 @@ def test_a_time_in_nanoseconds_is_quarantined_and_one_in_microseconds_counted(sp
 
 def test_corrections_reach_the_table_from_a_rocksdb_state_store(spark, data, run):
     session = spark.newSession()
-    for setting, value in RUNTIME_DEFAULTS.items():
-        session.conf.set(setting, value)
+    set_defaults(session, STATE_ON_DISK)
     data.add_records((ONLINE, 900_000, player(1)))
     event_counts_sliding_stream(session, data.path, run)
     for time_ms in (7000, 895_000, 7000):
         data.add_records((OFFLINE, time_ms, player(1)))
     result = event_counts_sliding_stream(session, data.path, replace(run, files_per_batch=1))
     assert_as_defined(result, "event_counts_sliding_stream", data.path)
+    assert any(Path(run.checkpoint).rglob("*.changelog"))
+
+
+def test_a_table_that_fell_behind_the_kept_changes_is_rebuilt_from_the_whole_state(spark, data, run, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.minBatchesToRetain", 2)
+    data.add_records((ONLINE, 0, player(1)))
+    event_counts_sliding_stream(session, data.path, run)
+    for number in range(5):
+        data.add_records((OFFLINE, number * 5000, player(1)))
+    with monkeypatch.context() as patched:
+        patched.setattr(aggregates, "run_queries", lambda *arguments: run_queries(*arguments[:3]))
+        event_counts_sliding_stream(session, data.path, replace(run, files_per_batch=1))
+
+    assert_as_defined(event_counts_sliding_stream(session, data.path, run), "event_counts_sliding_stream", data.path)
+    assert len(list(Path(run.output).glob("event_counts/*-snapshot"))) == 2

@@ -1 +1 @@
-"""Column expressions: UTC calendar arithmetic, word splitting and the published message texts."""
+"""Expressions: UTC calendar and exact integer arithmetic, word splitting and the published texts."""

@@ -218,9 +218,14 @@ class Order:
         return rows.drop("_position")
 
 
-def scan(rows: DataFrame, by: Sequence[str], key: Sequence[str] = (), **measures: Measure) -> DataFrame:
-    """Sample an order from ``rows`` and scan them once."""
-    order = Order.sampled(rows, by, key)
+def scan(
+    rows: DataFrame, by: Sequence[str], key: Sequence[str] = (), cut_like: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
+    """Sample an order and scan ``rows`` once.
+
+    ``cut_like`` is a cheaper stand-in to sample from, such as the table before a costly filter.
+    """
+    order = Order.sampled(rows if cut_like is None else cut_like, by, key)
     return order.scan(rows, **measures).drop(order.slice_column)
 
 

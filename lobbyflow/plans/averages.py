@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyflow.functions.exact import truncated_mean, wide
 from lobbyflow.operators.ordered import Measure, Order, running_count, running_sum
 from lobbyflow.sources.tables import KEYED_VALUES
-from lobbyflow.sources.values import WIDE_VALUE, inline_values, usable_values
+from lobbyflow.sources.values import inline_values, usable_values
 
 
 def _scan_keys(rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -26,8 +27,12 @@ def block_averages(rows: DataFrame, size: int) -> DataFrame:
     return (
         _scan_keys(rows, nth=running_count())
         .groupBy("stream_key", F.expr(f"(nth - 1) div {size} + 1 AS block_no"))
-        .agg(F.expr("int(count(*)) AS n"), F.max("seq_no").alias("last_seq_no"), F.expr(f"sum({WIDE_VALUE}) AS total"))
-        .withColumn("average", F.expr(f"if(n = {size}, total div {size}, NULL)"))
+        .agg(
+            F.expr("int(count(*)) AS n"),
+            F.max("seq_no").alias("last_seq_no"),
+            F.expr(f"sum({wide('stream_value')}) AS total"),
+        )
+        .withColumn("average", F.expr(f"if(n = {size}, {truncated_mean('total', size)}, NULL)"))
     )
 
 
@@ -52,6 +57,5 @@ def block_average_batch(spark: SparkSession, data_dir: str, size: int = 5) -> Da
 
 def running_average_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each key's running count, sum and average after every value."""
-    return _scan_keys(KEYED_VALUES.read(spark, data_dir), n=running_count(), total=running_sum(WIDE_VALUE)).selectExpr(
-        "seq_no", "stream_key", "n", "total", "total div n AS average"
-    )
+    running = _scan_keys(KEYED_VALUES.read(spark, data_dir), n=running_count(), total=running_sum(wide("stream_value")))
+    return running.selectExpr("seq_no", "stream_key", "n", "total", f"{truncated_mean('total', 'n')} AS average")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_day
+from lobbyflow.functions.exact import wide_product
 from lobbyflow.functions.text import without_cr
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import running_sum, scan
@@ -25,11 +26,6 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_words(spread(SOCKET_LINES.read(spark, data_dir).drop("line_id")))
 
 
-def _exact_product(left: str, right: str) -> str:
-    """SQL for the product of two counts, which can overflow 64 bits."""
-    return f"cast({left} as decimal(18, 0)) * cast({right} as decimal(18, 0))"
-
-
 def trending_words(spark: SparkSession, data_dir: str, min_count: int = 5, min_lift: int = 5) -> DataFrame:
     """Find the words whose share of an hour is far above their share of the 24 hours before.
 
@@ -51,7 +47,7 @@ def trending_words(spark: SparkSession, data_dir: str, min_count: int = 5, min_l
     # A word has one row per hour here, so even the commonest one makes a small window.
     day_before = Window.partitionBy("word").orderBy("hour_start").rangeBetween(-DAY_MS, -1)
     frequent = hourly.withColumn("m", F.zeroifnull(F.sum("n").over(day_before))).where(f"n >= {min_count}")
-    observed, expected = _exact_product("n", "all_m + 1"), _exact_product("all_n", "m + 1")
+    observed, expected = wide_product("n", "all_m + 1"), wide_product("all_n", "m + 1")
     return (
         lookup(frequent, totals, ["hour_start"])
         .where(f"{observed} >= {expected} * {min_lift}")
@@ -130,7 +126,7 @@ def words_after_disconnects(spark: SparkSession, data_dir: str, minutes: int = 2
     )
     overall = materialize(_words(spark, data_dir).groupBy("word").agg(F.count("*").alias("n_overall")))
     reaction_sizes = reactions.groupBy("minute_start").agg(F.sum("n").alias("words"))
-    observed, expected = _exact_product("n", "words_overall"), _exact_product("n_overall", "words")
+    observed, expected = wide_product("n", "words_overall"), wide_product("n_overall", "words")
     scored = (
         lookup(reactions.join(overall, "word"), reaction_sizes, ["minute_start"])
         .withColumn("words_overall", overall.agg(F.sum("n_overall")).scalar())

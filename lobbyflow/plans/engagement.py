@@ -11,7 +11,8 @@ from lobbyflow.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from lobbyflow.functions.messages import engagement_message, percent
 from lobbyflow.operators.ordered import Order, previous, running_count, running_min, running_sum, scan
 from lobbyflow.sinks.files import Output
-from lobbyflow.sources.records import EVENT_ORDER, read_events
+from lobbyflow.sources.records import EVENT_ORDER, player_events, read_events
+from lobbyflow.sources.tables import TOPIC_RECORDS
 from lobbyflow.storage import materialize
 
 # What one event adds to each of the two counters.
@@ -21,28 +22,29 @@ ONLINE_STEP = "int(event_type = 'ONLINE') - int(event_type = 'OFFLINE')"
 _TOTALS = {"registrations": running_sum(REGISTRATION_STEP), "online": running_sum(ONLINE_STEP)}
 
 
-def running_totals(events: DataFrame, by: Sequence[str]) -> DataFrame:
+def running_totals(events: DataFrame, by: Sequence[str], cut_like: DataFrame | None = None) -> DataFrame:
     """Add ``registrations`` and ``online`` as they stand after each event, in the order ``by``.
 
     These are plain counters: repeats count, and lost logins can drive ``online`` below zero.
     """
-    return scan(events, by, **_TOTALS)
+    return scan(events, by, cut_like=cut_like, **_TOTALS)
 
 
 def engagement_rate_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recompute the totals and the rate line after every event, in event-time order."""
     out = Output(spark, output)
-    totals = running_totals(read_events(spark, data_dir), EVENT_ORDER)
+    records = TOPIC_RECORDS.read(spark, data_dir)
+    totals = running_totals(player_events(records), EVENT_ORDER, cut_like=records)
     stored = out.table("totals", totals.select("record_id", "event_time_ms", "registrations", "online"))
     lines = stored.withColumn("message", engagement_message())
     out.lines("lines", lines)
     return lines
 
 
-def hourly_totals(events: DataFrame) -> DataFrame:
+def hourly_totals(events: DataFrame, cut_like: DataFrame | None = None) -> DataFrame:
     """One row per hour with events: its closing totals and rate, and the range of ``online``."""
     return (
-        scan(events, EVENT_ORDER, nth=running_count(), **_TOTALS)
+        scan(events, EVENT_ORDER, cut_like=cut_like, nth=running_count(), **_TOTALS)
         .groupBy(floor_to("event_time_ms", HOUR_MS).alias("hour_start"))
         .agg(
             F.count("*").alias("events"),
@@ -57,7 +59,8 @@ def hourly_totals(events: DataFrame) -> DataFrame:
 
 def engagement_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the running totals to one chart point per hour of event time."""
-    return hourly_totals(read_events(spark, data_dir))
+    records = TOPIC_RECORDS.read(spark, data_dir)
+    return hourly_totals(player_events(records), cut_like=records)
 
 
 def engagement_rate_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +97,11 @@ def online_count_floored(spark: SparkSession, data_dir: str) -> DataFrame:
     That reads like a loop over all events, but the logouts ignored so far are exactly the
     deepest point that the plain counter has reached, so a running sum and its running minimum do.
     """
-    events = read_events(spark, data_dir).select("record_id", "event_type")
-    order = Order.sampled(events, ["record_id"])
-    plain = order.scan(events, balance=running_sum(ONLINE_STEP))
-    return (
-        order.scan(plain, deepest=running_min("least(balance, 0)"))
-        .selectExpr("record_id", "balance - deepest AS online", "-deepest AS ignored")
-    )
+    records = TOPIC_RECORDS.read(spark, data_dir)
+    order = Order.sampled(records, ["record_id"])
+    plain = order.scan(player_events(records), balance=running_sum(ONLINE_STEP))
+    floored = order.scan(plain, deepest=running_min("least(balance, 0)"))
+    return floored.selectExpr("record_id", "balance - deepest AS online", "-deepest AS ignored")
 
 
 def online_count_live_error(spark: SparkSession, data_dir: str) -> DataFrame:

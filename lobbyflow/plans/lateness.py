@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from lobbyflow.operators.ordered import running_max, scan
 from lobbyflow.operators.windows import EVENT_WINDOWS, OUT_OF_ORDER_MS
 from lobbyflow.plans.offline import rewindow
-from lobbyflow.sources.records import read_events
+from lobbyflow.sources.records import player_events
+from lobbyflow.sources.tables import TOPIC_RECORDS
 
 CANDIDATE_BOUNDS_MS = (0, 1000, 2000, 5000, 10_000, 30_000, 60_000, 300_000, 3_600_000)
 
 
-def with_newest_time(events: DataFrame) -> DataFrame:
-    """Add ``newest_ms``, the greatest event time that has arrived so far.
+def events_as_they_arrived(records: DataFrame) -> DataFrame:
+    """The player events with ``newest_ms``, the greatest event time that has arrived so far.
 
     Including the event's own time is harmless, since no event can close a window of its own.
     """
-    return scan(events, ["record_id"], newest_ms=running_max("event_time_ms"))
+    return scan(player_events(records), ["record_id"], cut_like=records, newest_ms=running_max("event_time_ms"))
 
 
 def late_event_audit(spark: SparkSession, data_dir: str, bound_ms: int = OUT_OF_ORDER_MS) -> DataFrame:
@@ -29,7 +30,7 @@ def late_event_audit(spark: SparkSession, data_dir: str, bound_ms: int = OUT_OF_
     One event dated in the future makes everything after it late, which shows up here at once.
     """
     return (
-        with_newest_time(read_events(spark, data_dir))
+        events_as_they_arrived(TOPIC_RECORDS.read(spark, data_dir))
         .withColumn("watermark_ms", F.expr(f"newest_ms - {bound_ms}"))
         .select(
             "record_id",
@@ -48,7 +49,7 @@ def offline_count_late_corrections(spark: SparkSession, data_dir: str, bound_ms:
     The replay moves the watermark after every event, which is the worst case for a stream that
     moves it between micro-batches.
     """
-    logouts = with_newest_time(read_events(spark, data_dir)).where("event_type = 'OFFLINE'")
+    logouts = events_as_they_arrived(TOPIC_RECORDS.read(spark, data_dir)).where("event_type = 'OFFLINE'")
     still_open = f"window_start + {EVENT_WINDOWS.size_ms} > newest_ms - {bound_ms}"
     hits = EVENT_WINDOWS.presence(logouts, "event_time_ms", "player_id", in_time=still_open)
     counts = hits.groupBy("window_start").agg(F.count_if("in_time").alias("live_n"), F.count("*").alias("full_n"))
@@ -59,7 +60,7 @@ def watermark_bound_tuning(
     spark: SparkSession, data_dir: str, bounds_ms: Sequence[int] = CANDIDATE_BOUNDS_MS
 ) -> DataFrame:
     """Show how many events and windows each candidate out-of-order bound would lose, in one pass."""
-    missed = with_newest_time(read_events(spark, data_dir)).select(
+    missed = events_as_they_arrived(TOPIC_RECORDS.read(spark, data_dir)).select(
         *(
             EVENT_WINDOWS.closed_windows("event_time_ms", f"newest_ms - {bound}").alias(f"under_{bound}")
             for bound in bounds_ms

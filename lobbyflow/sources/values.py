@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbyflow.session import local_rows
 from lobbyflow.sources.tables import KEYED_VALUES
 
-# Two values can overflow 64 bits, so sums are taken in this wider form.
-WIDE_VALUE = "cast(stream_value as decimal(38, 0))"
-
 
 def usable_values(rows: DataFrame) -> DataFrame:
     """The rows that have both a key and a value."""

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lobbyflow.functions.exact import truncated_mean, wide
 from lobbyflow.operators.ordered import Measure, Order, key_total, previous, running_count, scan
 from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.tables import KEYED_VALUES
-from lobbyflow.sources.values import WIDE_VALUE, usable_values
+from lobbyflow.sources.values import usable_values
 from lobbyflow.storage import materialize
 from lobbyflow.streaming.landing import Arrivals, Step, first_copies, process_stream
 from lobbyflow.streaming.runner import Run
@@ -43,6 +44,10 @@ def _emit_and_hold(increment: Increment, table: AppendTable, emitted: DataFrame,
     )
 
 
+def _with_average(values: DataFrame, exact_sum: str, count: int) -> DataFrame:
+    return values.withColumn("sum", F.expr(exact_sum)).withColumn("average", F.expr(truncated_mean("sum", count)))
+
+
 def _process_values(spark: SparkSession, data_dir: str, run: Run, step: Step) -> None:
     process_stream(usable_values(KEYED_VALUES.stream(spark, data_dir, run.files_per_batch)), run, step)
 
@@ -58,7 +63,7 @@ def pair_average_stream(spark: SparkSession, data_dir: str, run: Run | None = No
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
         values = _continue_keys(arrivals, increment, partner=previous("stream_value"))
-        pairs = values.where("nth % 2 = 0").withColumn("average", F.expr(f"({WIDE_VALUE} + partner) div 2"))
+        pairs = _with_average(values.where("nth % 2 = 0"), f"{wide('stream_value')} + partner", 2)
         _emit_and_hold(increment, PAIR_AVERAGES, pairs, values, hold="nth = total AND nth % 2 = 1")
 
     _process_values(spark, data_dir, run, step)
@@ -76,7 +81,7 @@ def _moving_windows(values: DataFrame, size: int) -> DataFrame:
     block_length = 100 * size
     blocks = f"explode(array_distinct(array(nth div {block_length}, (nth + {size - 1}) div {block_length})))"
     recent = Window.partitionBy("stream_key", "block").orderBy("nth").rowsBetween(1 - size, 0)
-    return (
+    windows = (
         values.withColumn("block", F.expr(blocks))
         .withColumns(
             {
@@ -87,8 +92,8 @@ def _moving_windows(values: DataFrame, size: int) -> DataFrame:
             }
         )
         .where(f"block = nth div {block_length} AND nth >= {size}")
-        .withColumn("average", F.expr(f"(cast(quotients AS decimal(19, 0)) * {size} + remainders) div {size}"))
     )
+    return _with_average(windows, f"{wide('quotients')} * {size} + remainders", size)
 
 
 def moving_average_stream(spark: SparkSession, data_dir: str, run: Run | None = None, size: int = 10) -> DataFrame:

@@ -44,8 +44,11 @@ def offline_counts(events: DataFrame, windows: Sliding = EVENT_WINDOWS, without:
     """
     is_logout = "event_type = 'OFFLINE'"
     candidates = events if without else events.where(is_logout)
+    # The id makes up most of the state, and as bytes it takes half the room.
+    player = F.expr("unhex(replace(player_id, '-')) AS player")
     return (
-        candidates.groupBy(clock_window(windows), "player_id")
+        candidates.select("clock", "event_type", player)
+        .groupBy(clock_window(windows), "player")
         .agg(F.expr(f"bool_or({is_logout}) AS went_offline"))
         .where(F.col("went_offline") != without)
         .select(F.window_time("window").alias("hit_time"))

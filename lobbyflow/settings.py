@@ -31,5 +31,8 @@ MAX_BROADCAST_BYTES = Setting("spark.lobbyflow.maxBroadcastBytes", 32 * 1024 * 1
 # A keyed table is rewritten as one snapshot once this many sets of changes have piled up.
 CHANGES_PER_SNAPSHOT = Setting("spark.lobbyflow.changesPerSnapshot", 32)
 
+# One process writes a single text file, so beyond this size its lines stay in parts beside it.
+MAX_SINGLE_FILE_BYTES = Setting("spark.lobbyflow.maxSingleFileBytes", 8 * 1024**3)
+
 # More simultaneous logins than this on one server are a crowd, which is never paired up blindly.
 CROWD_SIZE = Setting("spark.lobbyflow.crowdSize", 128)

@@ -9,6 +9,7 @@ After a crash beyond it, the next start finishes the renames.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -20,9 +21,15 @@ from lobbyflow.functions.clock import hour_folder
 from lobbyflow.sinks.tables import CHANGES, SNAPSHOT, AppendTable, KeyedTable, Table
 from lobbyflow.storage import Location, materialize
 
+log = logging.getLogger(__name__)
+
 _HOUR = "hour"
 
 
+def overflow_folder(file_name: str) -> str:
+    return f"{file_name}.parts"
+
+
 @dataclass
 class _Commit:
     """What a commit file holds.
@@ -96,11 +103,17 @@ class Increment:
 
         The lines are computed and written in parallel. Only the final copy of their bytes is
         serial, as it has to be for a single file, and it needs a file system that can append.
+        Lines that would take the file past its size limit go into `overflow_folder` uncopied.
         """
         staged = self._staging / name
         rows.select("message").write.text(str(staged))
         start = (self._output / name).size()
-        self._commit.appends[name] = (start, start + sum((staged / part).size() for part in staged.names()))
+        end = start + sum((staged / part).size() for part in staged.names())
+        if end <= settings.MAX_SINGLE_FILE_BYTES.get(self.spark):
+            self._commit.appends[name] = (start, end)
+        else:
+            log.warning("%s is full; further lines are in %s", self._output / name, overflow_folder(name))
+            staged.move_to(self._staging / overflow_folder(name))
 
     def report(self, name: str, values: dict) -> None:
         """Add ``values`` to a folder of JSON files with one file per increment, for monitoring."""
@@ -143,6 +156,14 @@ class Journal:
         """The state that the last increment committed."""
         return self._last.state
 
+    def start_file(self, name: str) -> None:
+        """Prepare a file for `Increment.append_to_file`: a new job empties it, and a resumed one keeps it."""
+        if not self.is_new:
+            return
+        if (self._output / overflow_folder(name)).exists():
+            raise FileExistsError(f"{self._output / overflow_folder(name)} was written under another checkpoint")
+        (self._output / name).write_text("")
+
     @contextmanager
     def increment(self) -> Iterator[Increment]:
         """Commit and publish what the block writes, unless it raises."""

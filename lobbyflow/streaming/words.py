@@ -14,7 +14,7 @@ from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.live import live_lines
 from lobbyflow.sources.tables import SOCKET_LINES
 from lobbyflow.sources.text import chat_words, spread
-from lobbyflow.storage import Location, materialize
+from lobbyflow.storage import materialize
 from lobbyflow.streaming.aggregates import maintain_aggregate
 from lobbyflow.streaming.landing import Arrivals, Step, process_stream
 from lobbyflow.streaming.runner import Run, Until, parquet_sink, run_queries
@@ -81,9 +81,8 @@ def _count_windows(lines: DataFrame, run: Run, step: Step, wall_clock: bool = Fa
 
 def _write_window_messages(lines: DataFrame, run: Run, single_file: bool, wall_clock: bool) -> DataFrame:
     """Write one message per window and word, into `MESSAGE_FILE` or else into hourly folders."""
-    spark = lines.sparkSession
-    if single_file and Journal(spark, run.output, run.checkpoint).is_new:
-        (Location.of(spark, run.output) / MESSAGE_FILE).write_text("")
+    if single_file:
+        Journal(lines.sparkSession, run.output, run.checkpoint).start_file(MESSAGE_FILE)
 
     def step(closed: Arrivals, increment: Increment) -> None:
         messages = closed.new.withColumn("message", word_message())
@@ -101,8 +100,9 @@ def word_window_count_stream(
 ) -> DataFrame:
     """Count each word per 20-second window of receipt, and write the messages to one text file.
 
-    A fresh start replaces the file, and a resumed one adds to it. Where the volume is too great
-    for one file, or the store cannot append, turn ``single_file`` off to get hourly folders.
+    A fresh start replaces the file, and a resumed one adds to it. Beyond 8 GiB, messages go into a
+    folder beside it. For such volumes, or a store that cannot append, turn ``single_file`` off to
+    get hourly folders.
     """
     run = run or Run.one_off(spark)
     lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
@@ -121,8 +121,8 @@ def word_window_count_live(
 def word_window_count_wall_clock(spark: SparkSession, run: Run, source: str, single_file: bool = True) -> DataFrame:
     """Count the words from a socket or folder in 20-second windows of the wall clock.
 
-    A window closes on time even if the source has fallen silent. A socket cannot be replayed, so
-    there every start needs a new checkpoint, and replaces the message file.
+    Run it until stopped, so that a window closes on time even if the source has fallen silent. A
+    socket cannot be replayed, so there every start needs a new checkpoint, and replaces the file.
     """
     return _write_window_messages(live_lines(spark, source), run, single_file, wall_clock=True)
 

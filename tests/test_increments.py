@@ -78,6 +78,18 @@ def test_a_torn_append_to_a_single_file_is_written_again(spark, run, monkeypatch
         assert file.read_text() == "one\ntwo\n"
 
 
+def test_lines_beyond_the_size_of_a_single_file_are_kept_beside_it(spark, run):
+    session = spark.newSession()
+    session.conf.set(settings.MAX_SINGLE_FILE_BYTES.name, 6)
+    journal = open_journal(session, run)
+    journal.start_file("all.txt")
+    for message in ("one", "two"):
+        with journal.increment() as increment:
+            increment.append_to_file("all.txt", local_rows(session, [(message,)], "message STRING"))
+    assert Path(run.output, "all.txt").read_text() == "one\n"
+    assert lines_in(f"{run.output}/all.txt.parts") == ["two"]
+
+
 def test_an_output_of_another_checkpoint_is_left_alone(spark, run, tmp_path):
     publish(spark, run, "one")
     with pytest.raises(FileExistsError, match="another checkpoint"):

@@ -131,6 +131,7 @@ JOBS_BY_SUBJECT = {
         word_streams.top_words_per_window_stream,
         word_streams.word_count_running_stream,
         word_streams.approx_heavy_words_stream,
+        chat.word_window_count_backfill,
         chat.trending_words,
         chat.vocabulary_growth,
         chat.chat_flood_windows,

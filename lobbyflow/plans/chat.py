@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_day
 from lobbyflow.functions.exact import wide_product
-from lobbyflow.functions.text import without_cr
+from lobbyflow.functions.messages import word_message
+from lobbyflow.functions.text import all_words, without_cr
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.operators.windows import WORD_WINDOWS
 from lobbyflow.plans.engagement import ONLINE_STEP
+from lobbyflow.sinks.files import Output
 from lobbyflow.sources.records import read_events
 from lobbyflow.sources.tables import SOCKET_LINES
 from lobbyflow.sources.text import chat_words, spread
@@ -26,6 +28,25 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_words(spread(SOCKET_LINES.read(spark, data_dir).drop("line_id")))
 
 
+def _windowed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    window_start = floor_to("unix_millis(received_at)", WORD_WINDOWS.size_ms).alias("window_start")
+    return SOCKET_LINES.read(spark, data_dir).select(window_start, without_cr("line").alias("line"))
+
+
+def word_window_count_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recompute the word stream's counts and messages per 20-second window over the whole history.
+
+    For a long history this is the cheaper way, since a stream would keep every window in its state.
+    """
+    counts = (
+        spread(_windowed_lines(spark, data_dir))
+        .select("window_start", F.explode(all_words("line")).alias("word"))
+        .groupBy("window_start", "word")
+        .agg(WORD_WINDOWS.end(), F.count("*").alias("n"))
+    )
+    return Output(spark, output).table_and_lines("counts", counts, word_message())
+
+
 def trending_words(spark: SparkSession, data_dir: str, min_count: int = 5, min_lift: int = 5) -> DataFrame:
     """Find the words whose share of an hour is far above their share of the 24 hours before.
 
@@ -77,10 +98,7 @@ def chat_flood_windows(spark: SparkSession, data_dir: str, min_copies: int = 5)
 
     Such floods distort the window's word counts and top words; ``share`` is their part of its lines.
     """
-    lines = SOCKET_LINES.read(spark, data_dir).select(
-        floor_to("unix_millis(received_at)", WORD_WINDOWS.size_ms).alias("window_start"),
-        without_cr("line").alias("line"),
-    )
+    lines = _windowed_lines(spark, data_dir)
     floods = lines.groupBy("window_start", "line").agg(F.count("*").alias("copies")).where(f"copies >= {min_copies}")
     return lookup(floods, lines.groupBy("window_start").count(), ["window_start"]).selectExpr(
         "window_start", "line", "copies", "copies / count AS share"

@@ -32,13 +32,11 @@ def running_totals(events: DataFrame, by: Sequence[str], cut_like: DataFrame | N
 
 def engagement_rate_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recompute the totals and the rate line after every event, in event-time order."""
-    out = Output(spark, output)
     records = TOPIC_RECORDS.read(spark, data_dir)
-    totals = running_totals(player_events(records), EVENT_ORDER, cut_like=records)
-    stored = out.table("totals", totals.select("record_id", "event_time_ms", "registrations", "online"))
-    lines = stored.withColumn("message", engagement_message())
-    out.lines("lines", lines)
-    return lines
+    totals = running_totals(player_events(records), EVENT_ORDER, cut_like=records).select(
+        "record_id", "event_time_ms", "registrations", "online"
+    )
+    return Output(spark, output).table_and_lines("totals", totals, engagement_message())
 
 
 def hourly_totals(events: DataFrame, cut_like: DataFrame | None = None) -> DataFrame:

@@ -55,11 +55,7 @@ def offline_count_backfill(
         hits = players_seen(read_events(spark, data_dir)).where("NOT went_offline")
     else:
         hits = offline_hits(read_events(spark, data_dir, "OFFLINE"))
-    out = Output(spark, output)
-    counts = out.table("counts", rewindow(hits_per_window(hits), "n"))
-    lines = counts.withColumn("message", offline_message())
-    out.lines("lines", lines)
-    return lines
+    return Output(spark, output).table_and_lines("counts", rewindow(hits_per_window(hits), "n"), offline_message())
 
 
 def players_without_offline(spark: SparkSession, data_dir: str) -> DataFrame:

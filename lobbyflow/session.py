@@ -53,6 +53,8 @@ def job_session(name: str, web_ui: bool = False) -> SparkSession:
         return active
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | {"spark.ui.enabled": web_ui}).getOrCreate()
     set_defaults(spark, RUNTIME_DEFAULTS | STATE_ON_DISK)
+    if is_local(spark):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lobbyflow.storage import fresh_folder
 
@@ -28,6 +28,8 @@ class Output:
             writer.parquet(path, mode="overwrite", partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def lines(self, name: str, rows: DataFrame) -> None:
-        """Store the ``message`` of each row as a line of UTF-8 text."""
-        rows.select("message").write.mode("overwrite").text(f"{self.folder}/{name}")
+    def table_and_lines(self, name: str, rows: DataFrame, message: Column) -> DataFrame:
+        """Store ``rows`` as a table, and each one's ``message`` as UTF-8 text under ``lines``. Returns both."""
+        stored = self.table(name, rows).withColumn("message", message)
+        stored.select("message").write.mode("overwrite").text(f"{self.folder}/lines")
+        return stored

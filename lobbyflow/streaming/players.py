@@ -52,6 +52,9 @@ RECONNECT_MS = 20 * SECOND_MS
 # A login followed by this much silence has most likely lost its logout.
 STALE_AFTER_MS = 6 * HOUR_MS
 
+# Landed events are partitioned by week in a cycle, so that wild clocks cannot make countless folders.
+_WEEKS_PER_CYCLE = 128
+
 # The greatest of these is a player's latest status event.
 _STATUS = "struct(event_time_ms, record_id, event_type)"
 
@@ -62,7 +65,7 @@ def _events(spark: SparkSession, data_dir: str, run: Run, *event_types: str) ->
 
 
 def _event_week(time_ms: str = "event_time_ms") -> Column:
-    return floor_div(time_ms, WEEK_MS).alias("event_week")
+    return F.pmod(floor_div(time_ms, WEEK_MS), F.lit(_WEEKS_PER_CYCLE)).alias("event_week")
 
 
 def _in_weeks_of(history: DataFrame, rows: DataFrame, time_ms: str) -> DataFrame:

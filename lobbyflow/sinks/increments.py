@@ -102,17 +102,17 @@ class Increment:
         """Add each row's ``message`` to the end of one existing text file.
 
         The lines are computed and written in parallel. Only the final copy of their bytes is
-        serial, as it has to be for a single file, and it needs a file system that can append.
-        Lines that would take the file past its size limit go into `overflow_folder` uncopied.
+        serial, as it has to be for a single file. Lines that would take the file past its size
+        limit, or that its file system cannot append, go into `overflow_folder` uncopied.
         """
-        staged = self._staging / name
+        staged, file = self._staging / name, self._output / name
         rows.select("message").write.text(str(staged))
-        start = (self._output / name).size()
+        start = file.size()
         end = start + sum((staged / part).size() for part in staged.names())
-        if end <= settings.MAX_SINGLE_FILE_BYTES.get(self.spark):
+        if end <= settings.MAX_SINGLE_FILE_BYTES.get(self.spark) and (start == 0 or file.can_append()):
             self._commit.appends[name] = (start, end)
         else:
-            log.warning("%s is full; further lines are in %s", self._output / name, overflow_folder(name))
+            log.warning("%s cannot grow; further lines are in %s", file, overflow_folder(name))
             staged.move_to(self._staging / overflow_folder(name))
 
     def report(self, name: str, values: dict) -> None:

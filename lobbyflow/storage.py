@@ -116,11 +116,16 @@ class Location:
         with closing(self._fs.create(self._path, True)) as stream:
             stream.write(text.encode())
 
+    def can_append(self) -> bool:
+        """Whether `append_files` can start beyond position 0 here. On object stores it cannot."""
+        needed = ("fs.capability.paths.append", "fs.capability.paths.truncate")
+        return all(self._fs.hasPathCapability(self._path, capability) for capability in needed)
+
     def append_files(self, parts: list[Location], at: int) -> None:
         """Write the bytes of ``parts`` into this file from position ``at`` on."""
-        if self.size() > at:
+        if self.size() > at > 0:
             self._fs.truncate(self._path, at)
-        with closing(self._fs.append(self._path)) as target:
+        with closing(self._fs.append(self._path) if at else self._fs.create(self._path, True)) as target:
             for part in parts:
                 with closing(part._fs.open(part._path)) as source:
                     self._hadoop.io.copyBytes(source, target, _COPY_BUFFER_BYTES, False)

@@ -100,9 +100,9 @@ def word_window_count_stream(
 ) -> DataFrame:
     """Count each word per 20-second window of receipt, and write the messages to one text file.
 
-    A fresh start replaces the file, and a resumed one adds to it. Beyond 8 GiB, messages go into a
-    folder beside it. For such volumes, or a store that cannot append, turn ``single_file`` off to
-    get hourly folders.
+    A fresh start replaces the file, and a resumed one adds to it. Beyond 8 GiB, or on a store that
+    cannot append, later messages go into a folder beside it. There it is better to turn
+    ``single_file`` off and get hourly folders.
     """
     run = run or Run.one_off(spark)
     lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)

@@ -9,6 +9,7 @@ import pytest
 from lobbyflow.operators.windows import Sliding
 from lobbyflow.sources.live import live_lines
 from lobbyflow.sources.tables import SOCKET_LINES
+from lobbyflow.storage import Location
 from lobbyflow.streaming import words
 from lobbyflow.streaming.runner import Until
 from tests.support.results import defined, lines_in, rows_of, running
@@ -27,6 +28,15 @@ def test_a_fresh_start_replaces_the_file_and_a_resumed_one_adds_to_it(spark, dat
     assert file.read_bytes().decode().splitlines()[1:] == ["Word: \u00e9; Window: 20000 - 40000; count: 2"]
 
 
+def test_a_store_that_cannot_append_gets_later_messages_beside_the_file(spark, data, run, monkeypatch):
+    monkeypatch.setattr(Location, "can_append", lambda file: False)
+    for line_id, until in enumerate([Until.CAUGHT_UP, Until.CAUGHT_UP, Until.INPUT_ENDS]):
+        data.add(SOCKET_LINES, [(line_id, line_id * 20_000_000, "gg")])
+        words.word_window_count_stream(spark, data.path, replace(run, until=until))
+    assert Path(run.output, words.MESSAGE_FILE).read_text() == "Word: gg; Window: 0 - 20000; count: 1\n"
+    assert len(lines_in(run.output)) == 3
+
+
 def test_hourly_folders_can_stand_in_for_the_single_file(spark, awkward_dir, run):
     result = words.word_window_count_stream(spark, awkward_dir, replace(run, until=Until.INPUT_ENDS), single_file=False)
     assert words.MESSAGE_FILE not in os.listdir(run.output)

@@ -55,6 +55,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--until", choices=[until.value for until in Until], default=Run.until.value)
         command.add_argument("--interval-seconds", type=float, default=Run.interval_seconds)
         command.add_argument("--files-per-batch", type=int, help="default: all files that are waiting")
+        command.add_argument("--export", action="store_true", help="at the end, store the result as plain Parquet")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -78,13 +79,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         until = Until(options.until)
         run = Run(options.output, options.checkpoint, until, options.interval_seconds, options.files_per_batch)
         signal.signal(signal.SIGTERM, lambda *_: run.stop.set())
-        arguments["run"] = run
+        arguments["run"], store_result = run, options.export
     elif _takes(job, "output"):
-        arguments["output"] = options.output
+        arguments["output"], store_result = options.output, False
+    else:
+        store_result = options.output is not None
 
     spark = job_session(options.job, web_ui=options.spark_ui)
     result = job(spark, **arguments)
-    if options.output and not arguments.keys() & {"run", "output"}:
+    if result is None:
+        return
+    if store_result:
         result = Output(spark, options.output).table(options.job, result)
-    if result is not None and (options.show or not options.output):
+    if options.show or not options.output:
         result.show(options.show or 20, truncate=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lobbyflow.storage import fresh_folder
+from lobbyflow.storage import Location, fresh_folder
 
 
 class Output:
@@ -12,7 +12,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self._spark = spark
-        self.folder = folder or fresh_folder(spark, "output")
+        self._folder = Location.of(spark, folder or fresh_folder(spark, "output"))
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``rows`` as Parquet and return them as read back.
@@ -20,7 +20,7 @@ class Output:
         A partitioned table is rebalanced first, so that a small partition gets one file and a
         large one is still written by many tasks.
         """
-        path = f"{self.folder}/{name}"
+        path = self._claim(name)
         if partition_by is None:
             rows.write.parquet(path, mode="overwrite")
         else:
@@ -31,5 +31,14 @@ class Output:
     def table_and_lines(self, name: str, rows: DataFrame, message: Column) -> DataFrame:
         """Store ``rows`` as a table, and each one's ``message`` as UTF-8 text under ``lines``. Returns both."""
         stored = self.table(name, rows).withColumn("message", message)
-        stored.select("message").write.mode("overwrite").text(f"{self.folder}/lines")
+        stored.select("message").write.mode("overwrite").text(self._claim("lines"))
         return stored
+
+    def _claim(self, name: str) -> str:
+        """The path of a product. A marker beside it makes sure that only a batch output is ever replaced."""
+        product, marker = self._folder / name, self._folder / f"_{name}.replaceable"
+        if not marker.exists():
+            if product.exists():
+                raise FileExistsError(f"{product} is not the output of a batch job; choose another folder")
+            marker.write_text("")
+        return str(product)

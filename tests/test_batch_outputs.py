@@ -9,6 +9,7 @@ from lobbyflow.plans.ingest import player_events_normalize, player_history_sampl
 from lobbyflow.plans.offline import offline_count_backfill
 from lobbyflow.plans.words import word_file_index
 from lobbyflow.sources.tables import TOPIC_RECORDS
+from lobbyflow.streaming.engagement import engagement_rate_stream
 from tests.support import awkward
 from tests.support.results import defined, lines_in, plan_of, rows_of
 from tests.support.tables import OFFLINE, player
@@ -25,6 +26,14 @@ def test_a_backfill_replaces_its_lines_and_touches_nothing_else(spark, awkward_d
     assert (output / "notes.md").read_text() == "mine"
 
 
+def test_a_backfill_does_not_replace_what_a_stream_has_published(spark, data, run):
+    data.add_records((OFFLINE, 7000, player(1)))
+    engagement_rate_stream(spark, data.path, run)
+    with pytest.raises(FileExistsError, match="not the output of a batch job"):
+        engagement_rate_backfill(spark, data.path, run.output)
+    assert len(lines_in(run.output)) == 1
+
+
 def test_events_land_by_date_and_a_rerun_leaves_the_same_table(spark, awkward_dir, tmp_path):
     first, second = (rows_of(player_events_normalize(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     days = defined(awkward_dir, "player_events", "SELECT DISTINCT 'event_day=' || event_day FROM it")

@@ -24,6 +24,12 @@ def test_a_stream_writes_to_the_given_locations(topic, run):
     assert [line.split()[-1] for line in lines_in(run.output)] == ["0.00", "100.00"]
 
 
+def test_a_revised_table_can_be_exported_for_other_readers(spark, topic, run):
+    locations = ["--data-dir", topic, "--output", run.output, "--checkpoint", run.checkpoint]
+    main(["player_state_upsert", *locations, "--export"])
+    assert rows_of(spark.read.parquet(f"{run.output}/player_state_upsert")) == [(player(1), 2, 60_000, "ONLINE", 0)]
+
+
 def test_a_stream_refuses_to_start_without_a_checkpoint(capsys):
     with pytest.raises(SystemExit):
         main(["engagement_rate_stream", "--data-dir", "in", "--output", "out"])

@@ -29,7 +29,9 @@ DAILY_ENGAGEMENT = KeyedTable(
     key=["event_day"],
 )
 DAILY_SKETCHES = KeyedTable("daily_sketches", "event_day DATE, logins BIGINT, players BINARY", key=["event_day"])
-CURRENT_UPLOADS = KeyedTable("current_uploads", "file_path STRING, file_id BIGINT", key=["file_path"])
+CURRENT_UPLOADS = KeyedTable(
+    "current_uploads", "file_path STRING, file_id BIGINT, uploaded_at TIMESTAMP", key=["file_path"]
+)
 CURRENT_WORDS = KeyedTable("word_counts", "word STRING, n BIGINT, files BIGINT", key=["word"])
 
 # A job that is up to date loads one day at a time. A backlog is taken in steps of this many.
@@ -124,28 +126,32 @@ def approx_day_overlap(
     return overlap_estimates(_load_sketches(spark, data_dir, run or Run.one_off(spark), days_per_load))
 
 
+def _signed_texts(uploads: DataFrame, chosen: DataFrame, sign: int) -> DataFrame:
+    """The texts of the ``chosen`` uploads. The period in which those were made reaches the scan."""
+    [[first, last]] = chosen.selectExpr("unix_micros(min(uploaded_at))", "unix_micros(max(uploaded_at))").collect()
+    period = uploads.where(f"uploaded_at BETWEEN timestamp_micros({first or 0}L) AND timestamp_micros({last or 0}L)")
+    texts = lookup(period.select("file_id", "content"), chosen.select("file_id"), ["file_id"], "left_semi")
+    return texts.select("content", F.lit(sign).alias("sign"))
+
+
 def word_count_latest_files(
     spark: SparkSession, data_dir: str, run: Run | None = None, days_per_load: int = DAYS_PER_LOAD
 ) -> DataFrame:
     """Keep the word counts of the newest upload of every path, as files are replaced and deleted.
 
     A load adds the words of its newest uploads and takes back those of the uploads they replace.
-    It keeps only the id of each path's upload, and reads the old text again from the source.
+    It keeps only the id and time of each path's upload, and reads the old text again from the source.
     """
     run = run or Run.one_off(spark)
     uploads = TEXT_FILES.read(spark, data_dir)
 
-    def signed_texts(source: DataFrame, chosen: DataFrame, sign: int) -> DataFrame:
-        texts = lookup(source.select("file_id", "content"), chosen.select("file_id"), ["file_id"], "left_semi")
-        return texts.select("content", F.lit(sign).alias("sign"))
-
     def step(load: DataFrame, increment: Increment) -> None:
         order = [F.desc("uploaded_at"), F.desc("file_id")]
-        newest = top_per_group(load.drop("content"), ["file_path"], order, 1)
-        texts = signed_texts(load, newest, 1)
+        newest = materialize(top_per_group(load.drop("content"), ["file_path"], order, 1))
+        texts = _signed_texts(uploads, newest, 1)
         if not increment.is_first:
-            replaced = increment.stored(CURRENT_UPLOADS).join(newest, "file_path", "left_semi")
-            texts = texts.union(signed_texts(uploads, replaced, -1))
+            replaced = materialize(increment.stored(CURRENT_UPLOADS).join(newest, "file_path", "left_semi"))
+            texts = texts.union(_signed_texts(uploads, replaced, -1))
         changes = materialize(
             word_occurrences(texts, "content")
             .groupBy("word")

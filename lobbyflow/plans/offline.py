@@ -48,8 +48,8 @@ def offline_count_backfill(
     """Recompute the offline stream's counts and lines with no event lost to lateness.
 
     Hits are windowed a second time, which smooths the count: a lone logout gives 1, 2, 3, 4, 3,
-    2, 1 over seven windows. Despite its wording, the line counts players *with* a logout, as its
-    readers expect. Set ``without`` to count the players who were seen and have none.
+    2, 1 over seven windows. Despite its wording, the line counts players *with* a logout. Set
+    ``without`` to count the players who were seen and have none.
     """
     if without:
         hits = players_seen(read_events(spark, data_dir)).where("NOT went_offline")

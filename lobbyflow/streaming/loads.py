@@ -61,6 +61,8 @@ def load_by_day(
         .collect()
     )
     for marks in batched(sorted([day.last_time, day.last_id] for day in pending_days), days_per_load):
+        if run.stop.is_set():
+            return
         with journal.increment() as increment:
             step(rows.where(f"{beyond(journal.state.get('loaded'))} AND NOT {beyond(marks[-1])}"), increment)
             increment.state["loaded"] = marks[-1]

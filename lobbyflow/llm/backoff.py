@@ -34,11 +34,13 @@ _BLOCK_BYTES = 1 << 23
 _WORDS_PER_PARTITION = 1_000_000
 _MAX_PARTITIONS = 200_000
 
-_JOIN_SETTINGS = {
+_SETTINGS = {
     # Both sides of the join are already in the partitions of their hashes, which is just one of its keys.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Free the shuffle of one count table before the next one is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is a block, so only its bytes may limit it.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "0",
 }
 # Rows of megabytes need small row groups, since a reader holds one at a time.
 _WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1}
@@ -64,12 +66,13 @@ def backoff_scores(
     blocks = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .mapInArrow(
-            partial(_into_blocks, block_bytes=block_bytes),
+            _into_blocks,
             "n_words BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, vocabulary BINARY, words BINARY",
         )
         .withColumn("block", F.monotonically_increasing_id())
     )
-    with Location.of(spark, shared_folder(spark)).workspace() as scratch, _settings(spark, _JOIN_SETTINGS):
+    settings = _SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes)}
+    with Location.of(spark, shared_folder(spark)).workspace() as scratch, _settings(spark, settings):
         blocks = _stored(blocks, scratch / "blocks")
         [[corpus_words]] = blocks.selectExpr("coalesce(sum(n_words), 0)").collect()
         wanted = max(math.ceil(corpus_words / _WORDS_PER_PARTITION), spark.sparkContext.defaultParallelism)
@@ -138,25 +141,22 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.set(name, value)
 
 
-def _into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split the texts into words, once. A block lists the hashes of its words, and its texts as indices into these."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + 1
-        for rows in arrays.slices_within(sizes, block_bytes):
-            pieces = pc.ascii_split_whitespace(batch["text"][rows])
-            is_word = pc.not_equal(pieces.flatten(), "")
-            words = pieces.flatten().filter(is_word).dictionary_encode()
-            vocabulary = map(xxhash.xxh3_64_digest, words.dictionary.cast(pa.binary()).to_numpy(False))
-            lengths = np.bincount(pc.list_parent_indices(pieces).filter(is_word), minlength=len(pieces))
-            yield pa.record_batch(
-                {
-                    "n_words": [len(words)],
-                    "doc_ids": arrays.as_lists(batch["doc_id"][rows], np.array([0, len(pieces)])),
-                    "lengths": [lengths],
-                    "vocabulary": [b"".join(vocabulary)],
-                    "words": [words.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()],
-                }
-            )
+        pieces = pc.ascii_split_whitespace(batch["text"])
+        is_word = pc.not_equal(pieces.flatten(), "")
+        words = pieces.flatten().filter(is_word).dictionary_encode()
+        vocabulary = map(xxhash.xxh3_64_digest, words.dictionary.cast(pa.binary()).to_numpy(False))
+        yield pa.record_batch(
+            {
+                "n_words": [len(words)],
+                "doc_ids": arrays.as_lists(batch["doc_id"], np.array([0, len(batch)])),
+                "lengths": [arrays.sums(is_word.to_numpy(False), pieces.offsets.to_numpy())],
+                "vocabulary": [b"".join(vocabulary)],
+                "words": [words.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()],
+            }
+        )
 
 
 def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:

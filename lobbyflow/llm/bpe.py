@@ -90,12 +90,12 @@ class PrefixCounter:
         buffers = [None, pa.py_buffer(byte_at[cuts]), pa.py_buffer(data)]
         totals = bounds_of(self._steps(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)))[byte_at]
 
-        # Two kinds of prefix are split differently from the whole text. White space at the very end
-        # stays one piece, and an apostrophe with half of its ending is two.
+        # Two kinds of prefix are split differently from the whole text. An apostrophe with half of its
+        # ending is two pieces, and white space at the very end stays one.
+        totals[half_contractions + 2] = totals[half_contractions] + 2
         blanks = pa.array([joined[start:end].encode() for start, end in blank_runs.tolist()], pa.large_binary())
         blank_tokens = sums(self._steps(blanks), bounds_of(pc.binary_length(blanks).to_numpy()))
         totals[blank_runs[:, 1]] = totals[blank_runs[:, 0]] + blank_tokens
-        totals[half_contractions + 2] = totals[half_contractions] + 2
         return (totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))).astype(np.int32), bounds
 
     def _steps(self, pieces: pa.Array) -> np.ndarray:

@@ -101,11 +101,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each stretch of code points."""
+def _hashed_characters(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each character of some stretches together with its place there, and the bounds of these."""
     bounds = bounds_of(ends - starts)
     place = places(bounds)
-    return sums(scramble(codes.take(place + np.repeat(starts, ends - starts)) + (place << 21)), bounds)
+    return scramble(codes.take(place + np.repeat(starts, ends - starts)) + (place << 21)), bounds
+
+
+def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of code points."""
+    return sums(*_hashed_characters(codes, starts, ends))
+
+
+def prefix_hasher(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function that gives `hash_spans` for the first so many characters of the chosen stretches, at no further cost."""
+    characters, bounds = _hashed_characters(codes, starts, ends)
+    totals = np.cumsum(np.append(np.uint64(0), characters))
+    return lambda chosen, length: totals[bounds[chosen] + length] - totals[bounds[chosen]]
 
 
 def ngram_hashes(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:

@@ -1,12 +1,12 @@
 """Toxicity scores of texts whose disguised words have first been restored.
 
-The score is a logistic regression over the presence of *cues*: words and word stems that the labels
+The score is a logistic regression over the counts of *cues*: words and word stems that the labels
 tie to toxic documents. No weight is negative, so harmless text around an insult does not dilute it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyflow.llm.arrays import LETTER, WORD_CLASS, as_lists, bounds_of, code_points, hash_spans, runs, scramble
-from lobbyflow.llm.columns import map_texts, packed, unpacked
+from lobbyflow.llm import arrays
+from lobbyflow.llm.columns import map_texts, packed, unpacked, with_fields
 from lobbyflow.llm.deobfuscation import Restorer, learn_restorer
 from lobbyflow.llm.training import Examples, SampleBound, collect_examples, fit_logistic, labelled_sample, sigmoid
 from lobbyflow.session import concurrently, local_rows
@@ -26,10 +26,12 @@ TOXIC_FROM = 0.7
 TRAINING_SAMPLE = SampleBound(rows=20_000)
 MAX_CUES = 20_000
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = range(4, 9)
+# Further occurrences of a cue add nothing, so that mere length cannot make a text toxic.
+_MOST_COUNTED = 3
 # A candidate cue is in this many standard deviations more toxic documents than chance would have it.
 _MIN_EXCESS = 3.0
-_PENALTY = 0.05
+_PENALTY = 0.2
 _FITTING_STEPS = 400
 _NEGLIGIBLE_WEIGHT = 0.01
 
@@ -44,11 +46,14 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[str]) -> pa.Array:
-        terms, bounds = _terms(self.restorer(texts))
-        cues = pd.Index(self.cues).get_indexer(terms)
-        hits = np.flatnonzero(cues >= 0)
-        rows, present = np.unique([np.searchsorted(bounds, hits, "right") - 1, cues[hits]], axis=1)
-        return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[present], len(texts))))
+        index, found = pd.Index(self.cues), []
+        for terms, bounds in _terms(self.restorer(texts)):
+            cues = index.get_indexer(terms)
+            hits = np.flatnonzero(cues >= 0)
+            found.append([np.searchsorted(bounds, hits, "right") - 1, cues[hits]])
+        (rows, cues), counts = np.unique(np.hstack(found), axis=1, return_counts=True)
+        evidence = np.bincount(rows, self.weights[cues] * np.minimum(counts, _MOST_COUNTED), len(texts))
+        return pa.array(sigmoid(self.bias + evidence))
 
 
 def train_toxicity(
@@ -64,19 +69,19 @@ def train_toxicity(
     restorer, sample = concurrently(
         spark, lambda: learn_restorer(docs), lambda: materialize(labelled_sample(docs, labels, "toxic", bound))
     )
-    terms = map_texts(lambda texts: _distinct_terms(restorer(texts)), "array<bigint>")
-    sample = materialize(sample.select("draw", "label", terms.alias("terms")))
+    terms = map_texts(lambda texts: _counted_terms(restorer(texts)), "terms ARRAY<BIGINT>, counts ARRAY<TINYINT>")
+    sample = materialize(with_fields(sample, terms).drop("text"))
     totals = dict(sample.groupBy("label").agg(F.sum(F.size("terms") + 1)).collect())
     if len(totals) < 2:
         return ToxicityModel(restorer, np.empty(0, np.int64), np.empty(0), 0.0)
 
-    uses = sample.select("draw", "label", F.explode_outer("terms").alias("term"))
+    uses = sample.selectExpr("draw", "label", "counts", "posexplode_outer(terms) AS (place, term)")
     cues = _candidate_cues(uses, totals[1] / (totals[0] + totals[1]), max_cues)
     present = (
         uses.join(F.broadcast(local_rows(spark, enumerate(cues), "cue INT, term BIGINT")), "term", "left")
         .groupBy("draw", "label")
-        .agg(F.sort_array(F.collect_list("cue")).alias("columns"))
-        .withColumn("values", F.array_repeat(F.lit(1).cast("byte"), F.size("columns")))
+        .agg(F.expr("sort_array(collect_list(if(cue IS NULL, NULL, struct(cue, counts[place] AS count)))) AS found"))
+        .selectExpr("draw", "label", "found.cue AS columns", "found.count AS values")
     )
     examples = Examples(collect_examples(present, bound), len(cues))
     weights, bias = fit_logistic(examples, _PENALTY, _FITTING_STEPS, sparse=True)
@@ -101,23 +106,27 @@ def _candidate_cues(uses: DataFrame, toxic_share: float, max_cues: int) -> list[
     """The terms whose documents are toxic most clearly beyond ``toxic_share``."""
     expected = F.count("*") * toxic_share
     excess = (F.sum("label") - expected) / F.sqrt(expected * (1 - toxic_share))
-    per_term = uses.dropna().groupBy("term").agg(F.sum("label").alias("toxic"), excess.alias("excess"))
+    per_term = uses.groupBy("term").agg(F.sum("label").alias("toxic"), excess.alias("excess")).dropna()
     ranked = per_term.where(f"toxic > 1 AND excess >= {_MIN_EXCESS}").orderBy(F.desc("excess"), "term")
     return [row.term for row in ranked.limit(max_cues).collect()]
 
 
-def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of every word and of its stems, and their bounds. A short word is its own stem."""
-    codes, bounds = code_points(texts)
-    starts, ends = runs(WORD_CLASS(codes) == LETTER)
-    terms = np.tile(hash_spans(codes, starts, ends)[:, None], 1 + len(_STEM_LETTERS))
-    for column, letters in enumerate(_STEM_LETTERS, 1):
-        long = np.flatnonzero(ends - starts >= letters)
-        terms[long, column] = scramble(hash_spans(codes, starts[long], starts[long] + letters))
-    return terms.ravel().view(np.int64), np.searchsorted(starts, bounds) * terms.shape[1]
-
-
-def _distinct_terms(texts: Sequence[str]) -> pa.Array:
-    terms, bounds = _terms(texts)
-    distinct = [pd.unique(own) for own in np.split(terms, bounds[1:-1])]
-    return as_lists(np.concatenate(distinct), bounds_of([len(own) for own in distinct]))
+def _terms(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all words, and then those of their stems of each length, with their bounds."""
+    codes, bounds = arrays.code_points(texts)
+    starts, ends = arrays.runs(arrays.WORD_CLASS(codes) == arrays.LETTER)
+    hash_of, lengths = arrays.prefix_hasher(codes, starts, ends), ends - starts
+    yield arrays.scramble(hash_of(np.arange(len(starts)), lengths)).view(np.int64), np.searchsorted(starts, bounds)
+    for letters in _STEM_LETTERS:
+        long = np.flatnonzero(lengths >= letters)
+        yield hash_of(long, letters).view(np.int64), np.searchsorted(starts[long], bounds)
+
+
+def _counted_terms(texts: Sequence[str]) -> pa.Array:
+    per_text = zip(*(np.split(terms, bounds[1:-1]) for terms, bounds in _terms(texts)))
+    terms, counts = zip(*(np.unique(np.concatenate(own), return_counts=True) for own in per_text))
+    bounds = arrays.bounds_of([len(own) for own in terms])
+    return arrays.as_structs(
+        terms=arrays.as_lists(np.concatenate(terms), bounds),
+        counts=arrays.as_lists(np.minimum(np.concatenate(counts), _MOST_COUNTED).astype(np.int8), bounds),
+    )

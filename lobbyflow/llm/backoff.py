@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "0",
 }
 # Rows of megabytes need small row groups, since a reader holds one at a time.
-_WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1}
+_WIDE_ROW_OPTIONS = {"parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1}
 
 
 def backoff_scores(
@@ -85,8 +86,9 @@ def backoff_scores(
         ]
         score = partial(_score_block, order=order, discount=discount, corpus_words=corpus_words, partitions=partitions)
         scores = materialize(
-            blocks.groupBy("block")
-            .cogroup(reduce(DataFrame.union, found).groupBy("block"))
+            blocks.repartition(partitions, "block")
+            .groupBy("block")
+            .cogroup(reduce(DataFrame.union, found).repartition(partitions, "block").groupBy("block"))
             .applyInArrow(
                 lambda block, counts: score(block, counts),
                 "doc_id BIGINT, n_words BIGINT, n_unseen BIGINT, n_full_order BIGINT, log10_score DOUBLE",
@@ -98,8 +100,8 @@ def backoff_scores(
 def _counts_elsewhere(blocks: DataFrame, length: int, partitions: int, join: str) -> DataFrame:
     """How often the n-grams of each block occur in the other blocks, for those that do at all.
 
-    What goes from one block to one partition, or back, is packed into one row of arrays, which halves
-    the bytes shuffled. An n-gram is identified by its ``place`` in that row.
+    What goes from one block to one partition is packed into one row, which halves the bytes shuffled.
+    On the way back an n-gram needs no hash, only its ``place`` in that row.
     """
     ngrams = (
         blocks.select("block", "lengths", "vocabulary", "words")
@@ -118,8 +120,8 @@ def _counts_elsewhere(blocks: DataFrame, length: int, partitions: int, join: str
     )
     return (
         ngrams.join(count_table.hint(join), ["gram", "part"])
-        .groupBy("block", "part")
-        .agg(F.expr("collect_list(place) AS places"), F.expr("collect_list(total - occurrences) AS elsewhere"))
+        .selectExpr("block", "part", "place", "total - occurrences AS elsewhere")
+        .mapInArrow(_counts_by_block, "block BIGINT, part INT, counts BINARY")
         .withColumn("length", F.lit(length))
     )
 
@@ -141,6 +143,15 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Mostly small integers in little space: all their first bytes, then all their second, and so on, compressed."""
+    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+
+
+def _decompressed(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split the texts into words, once. A block lists the hashes of its words, and its texts as indices into these."""
     for batch in batches:
@@ -154,16 +165,15 @@ def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": arrays.as_lists(batch["doc_id"], np.array([0, len(batch)])),
                 "lengths": [arrays.sums(is_word.to_numpy(False), pieces.offsets.to_numpy())],
                 "vocabulary": [b"".join(vocabulary)],
-                "words": [words.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()],
+                "words": [_compressed(words.indices.to_numpy())],
             }
         )
 
 
 def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of a block, and their bounds. The indices are stored byte by byte, which compresses better."""
-    indices = np.frombuffer(blocks["words"][row].as_py(), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
-    vocabulary = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)
-    return vocabulary[indices], arrays.bounds_of(blocks["lengths"][row].values.to_numpy())
+    """The word hashes of a block, and their bounds."""
+    words = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)[_decompressed(blocks["words"][row].as_py())]
+    return words, arrays.bounds_of(blocks["lengths"][row].values.to_numpy())
 
 
 def _partition_bounds(sorted_grams: np.ndarray, partitions: int) -> np.ndarray:
@@ -188,11 +198,23 @@ def _ngrams_by_partition(batches: Iterator[pa.RecordBatch], length: int, partiti
             )
 
 
+def _counts_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the joined rows per block: the steps from one place to the next, followed by the counts."""
+    for batch in batches:
+        rows = np.lexsort([batch[name].to_numpy() for name in ("place", "part", "block")])
+        block, part, place, elsewhere = (column.to_numpy()[rows] for column in batch.columns)
+        starts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(part, prepend=-1))
+        packs = zip(np.split(place, starts[1:]), np.split(elsewhere, starts[1:]))
+        counts = [_compressed(np.append(np.diff(places, prepend=0), counts)) for places, counts in packs]
+        yield pa.record_batch({"block": block[starts], "part": part[starts], "counts": counts})
+
+
 def _counts_in_other_documents(grams: np.ndarray, owners: np.ndarray, found: pa.Table, partitions: int) -> np.ndarray:
     distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    firsts = _partition_bounds(distinct, partitions)[found["part"].to_numpy()]
-    answered = np.repeat(firsts, pc.list_value_length(found["places"])) + pc.list_flatten(found["places"]).to_numpy()
-    counts[answered] += pc.list_flatten(found["elsewhere"]).to_numpy()
+    firsts = _partition_bounds(distinct, partitions)
+    for part, pack in zip(found["part"].to_pylist(), found["counts"].to_pylist()):
+        steps, elsewhere = _decompressed(pack).reshape(2, -1)
+        counts[firsts[part] + np.cumsum(steps)] += elsewhere
     _, pair, own = np.unique(owners * len(distinct) + which, return_inverse=True, return_counts=True)
     return counts[which] - own[pair]
 

@@ -25,7 +25,7 @@ from lobbyflow.plans import (
 )
 from lobbyflow.streaming import averages as average_streams
 from lobbyflow.streaming import engagement as engagement_streams
-from lobbyflow.streaming import loads
+from lobbyflow.streaming import groups, loads, repairs, subjects
 from lobbyflow.streaming import players as player_streams
 from lobbyflow.streaming import windows as window_streams
 from lobbyflow.streaming import words as word_streams
@@ -39,6 +39,9 @@ JOBS_BY_SUBJECT = {
         engagement_streams.engagement_resume_from_commits,
         engagement_streams.engagement_counters_stream,
         engagement_streams.engagement_lines_readback,
+        engagement_streams.engagement_lines_in_order,
+        groups.engagement_group_commit_cycle,
+        wire.engagement_strict_from_wire,
         engagement.engagement_rate_backfill,
         engagement.engagement_rate_hourly,
         engagement.engagement_rate_distinct_players,
@@ -49,6 +52,7 @@ JOBS_BY_SUBJECT = {
     ),
     "Offline windows": (
         window_streams.offline_count_stream,
+        window_streams.offline_count_from_wire,
         window_streams.event_counts_sliding_stream,
         window_streams.approx_offline_players_stream,
         offline.offline_count_backfill,
@@ -62,8 +66,10 @@ JOBS_BY_SUBJECT = {
         wire.wire_frames_decode,
         wire.wire_schema_audit,
         wire.wire_schema_rollout,
+        subjects.wire_subject_tables,
         ingest.player_events_normalize,
         ingest.record_quarantine,
+        repairs.quarantine_repair_replay,
         ingest.strict_ingest_gate,
         ingest.player_history_sample,
         player_streams.player_events_dedup_stream,
@@ -90,6 +96,7 @@ JOBS_BY_SUBJECT = {
         status.player_status_history,
         status.status_sequence_violations,
         sessions.player_sessions,
+        sessions.session_activity_attribution,
         sessions.daily_peak_concurrency,
         sessions.hourly_play_time,
         sessions.top_players_by_play_time,

@@ -15,6 +15,9 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
+# A TIMESTAMP counts microseconds in 64 bits, which last for 292,000 years either side of 1970.
+CALENDAR_LIMIT_MS = (2**63 - 1) // 1000
+
 
 def floor_to(value: str, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``value``."""

@@ -11,14 +11,16 @@ from lobbyflow.operators.ordered import key_total, running_sum, scan
 from lobbyflow.storage import materialize
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place"
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
     Spark plans a filtered row number as a partial top-k before the shuffle, so each task sends
     at most ``k`` rows per group however large the group is.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {k}")
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(place, number).where(f"{place} <= {k}")
 
 
 def ranked_values(rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column) -> DataFrame:

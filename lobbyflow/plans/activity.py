@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lobbyflow.functions.clock import DAY_MS, WEEK_MS, floor_div, utc_day, utc_hour_of_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ranking import nearest_rank, ranked_values
-from lobbyflow.sources.records import EVENT_TYPES, arrival_span_ms, read_events
+from lobbyflow.sources.records import EVENT_TYPES, arrival_span_ms, read_dated_events
 
 WEEK_DAYS = 7
 MONTH_DAYS = 28
@@ -47,7 +47,7 @@ def active_players_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     days_until_next = F.datediff(F.lead("event_day").over(_calendar_of_player()), "event_day")
     return (
-        active_days(read_events(spark, data_dir, "ONLINE"))
+        active_days(read_dated_events(spark, data_dir, "ONLINE"))
         .withColumn("stands_for", F.least(days_until_next, F.lit(MONTH_DAYS)))
         .groupBy("event_day", "stands_for")
         .agg(F.count("*").alias("players"))
@@ -73,7 +73,7 @@ def registration_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         f"struct({days} AS day_offset, count_if(active AND age = {days}) AS retained)" for days in RETENTION_DAYS
     )
     return (
-        read_events(spark, data_dir, "REGISTERED", "ONLINE")
+        read_dated_events(spark, data_dir, "REGISTERED", "ONLINE")
         .groupBy("player_id", utc_day("event_time_ms").alias("event_day"))
         .agg(
             F.expr("bool_or(event_type = 'REGISTERED') AS registered"),
@@ -93,11 +93,11 @@ def registration_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each day's new players to a login within a day, and to a return one to seven days on."""
     registrations = (
-        read_events(spark, data_dir, "REGISTERED")
+        read_dated_events(spark, data_dir, "REGISTERED")
         .groupBy("player_id")
         .agg(F.min("event_time_ms").alias("registered_ms"))
     )
-    events = read_events(spark, data_dir, "REGISTERED", "ONLINE").selectExpr(
+    events = read_dated_events(spark, data_dir, "REGISTERED", "ONLINE").selectExpr(
         "player_id", "if(event_type = 'ONLINE', event_time_ms, NULL) AS login_ms"
     )
     # The return period is longer than a day, so it holds a login only if it holds the first or
@@ -136,7 +136,7 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each week's change in active players by first-time, retained, returning and lost ones."""
     calendar = _calendar_of_player("week")
     weeks = (
-        read_events(spark, data_dir, "ONLINE")
+        read_dated_events(spark, data_dir, "ONLINE")
         .select("player_id", F.trunc(utc_day("event_time_ms"), "week").alias("week"))
         .distinct()
         .select(
@@ -168,7 +168,7 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each player's longest run of consecutive active days; the earliest wins a tie."""
     return (
-        active_days(read_events(spark, data_dir, "ONLINE"))
+        active_days(read_dated_events(spark, data_dir, "ONLINE"))
         .withColumn("streak", F.unix_date("event_day") - F.row_number().over(_calendar_of_player()))
         .groupBy("player_id", "streak")
         .agg(F.count("*").alias("days"), F.min("event_day").alias("first_day"))
@@ -216,7 +216,7 @@ def activity_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFram
 
     Monday is 1. In a subtotal the weekday or hour that is summed over is -1, and the type ``ALL``.
     """
-    events = read_events(spark, data_dir).select(
+    events = read_dated_events(spark, data_dir).select(
         (F.weekday(utc_day("event_time_ms")) + 1).alias("weekday"),
         utc_hour_of_day("event_time_ms").alias("hour_of_day"),
         "event_type",

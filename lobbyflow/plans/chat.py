@@ -34,10 +34,7 @@ def _windowed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_window_count_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute the word stream's counts and messages per 20-second window over the whole history.
-
-    For a long history this is the cheaper way, since a stream would keep every window in its state.
-    """
+    """Recompute the word stream's counts and messages per 20-second window over the whole history."""
     counts = (
         spread(_windowed_lines(spark, data_dir))
         .select("window_start", F.explode(all_words("line")).alias("word"))

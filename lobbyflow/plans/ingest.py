@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import utc_day
 from lobbyflow.operators.lookup import lookup
+from lobbyflow.session import concurrently
 from lobbyflow.sinks.files import Output
-from lobbyflow.sources.records import classify, fail_on_fatal, player_events, read_events
+from lobbyflow.sources.records import HAS_DATE, classify, fail_on_fatal, player_events, read_events
 from lobbyflow.sources.tables import TOPIC_RECORDS
 
 log = logging.getLogger(__name__)
@@ -22,17 +23,33 @@ def player_events_normalize(
     """Land the topic's player events, typed, in a table partitioned by event date.
 
     Late, ancient and future times are kept: whether they matter is for each reader to decide.
+    Only the `undated_events` cannot be stored there; they go to a table of their own and are logged.
     A broken record is left out, or with ``strict`` fails the job.
     """
     records = TOPIC_RECORDS.read_checked(spark, data_dir)
-    events = player_events(fail_on_fatal(records) if strict else records).select(
+    events = player_events(fail_on_fatal(records) if strict else records).where(HAS_DATE)
+    typed = events.select(
         "record_id",
         F.timestamp_millis("event_time_ms").alias("event_time"),
         "event_type",
         "player_id",
         utc_day("event_time_ms").alias("event_day"),
     )
-    return Output(spark, output).table("player_events", events, partition_by="event_day").drop("event_day")
+    out = Output(spark, output)
+    landed, undated = concurrently(
+        spark,
+        lambda: out.table("player_events", typed, partition_by="event_day"),
+        lambda: out.table("undated_events", undated_events(spark, data_dir)).count(),
+    )
+    if undated:
+        log.warning("%d events have a time beyond any date; see the table undated_events", undated)
+    return landed.drop("event_day")
+
+
+def undated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events whose time no date can hold, which the reports by calendar day have to leave out."""
+    undated = read_events(spark, data_dir).where(f"NOT {HAS_DATE}")
+    return undated.select("record_id", "topic_partition", "log_offset", "record_name", "event_time_ms", "player_id")
 
 
 def record_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

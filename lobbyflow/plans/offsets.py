@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lobbyflow import settings
 from lobbyflow.functions.clock import HOUR_MS, floor_to, utc_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import previous, running_sum, scan
@@ -30,6 +31,16 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     )
 
 
+def for_every_group(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    """One copy of ``rows`` for each ``group_name`` in ``commits``, as a report on every group and partition needs.
+
+    The groups are dealt into blocks, and the rows joined to each block, so no task gets all the groups.
+    """
+    blocks = settings.SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    groups = commits.selectExpr("group_name", f"pmod(hash(group_name), {blocks}) AS block").distinct()
+    return rows.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))")).join(groups, "block").drop("block")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many offsets each consumer group has yet to read on each partition, and since when.
 
@@ -40,12 +51,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     records = TOPIC_RECORDS.read(spark, data_dir).select("topic_partition", "log_offset", "arrived_at")
     positions = materialize(committed_positions(CONSUMER_COMMITS.read(spark, data_dir)))
     backlog = materialize(_backlog_per_position(records, positions))
-
-    # The report has a row for every group on every partition, so this list is no longer than it.
-    group_names = positions.agg(F.collect_set("group_name")).scalar()
     return (
-        backlog.where(f"position = {_EARLIEST}")
-        .select("topic_partition", F.explode(group_names).alias("group_name"))
+        for_every_group(backlog.where(f"position = {_EARLIEST}").select("topic_partition"), positions)
         .join(positions, ["group_name", "topic_partition"], "left")
         .withColumn("position", F.expr(f"coalesce(committed_offset, {_EARLIEST})"))
         .join(backlog, ["topic_partition", "position"])
@@ -92,29 +99,43 @@ def _backlog_per_position(records: DataFrame, positions: DataFrame) -> DataFrame
 
 
 def consumer_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each group's lag on each partition at the end of every hour in which it committed there.
+    """Chart each group's lag on each partition at the end of every hour, whether or not it committed then.
 
-    A lag that grows from hour to hour means that the group cannot keep up. It is the distance in
-    offsets, never below 0, and null while the position is erased or no record has arrived yet.
+    A partition's hours run from its first record to the topic's last. A position holds until the
+    next commit, so the lag of a group that has stalled keeps growing. It is the distance in offsets,
+    never below 0. Without a position it counts from the earliest record, where the group would start.
     """
-    point = ["topic_partition", "hour_start"]
-    positions = materialize(
-        CONSUMER_COMMITS.read(spark, data_dir)
-        .withColumn("hour_start", floor_to("unix_millis(committed_at)", HOUR_MS))
-        .groupBy("group_name", *point)
-        .agg(F.max_by("next_offset", "commit_id").alias("committed_offset"))
-    )
-    hours_so_far = Window.partitionBy("topic_partition").orderBy("hour_start")
-    ends = (
+    point, reader = ["topic_partition", "hour_start"], ["group_name", "topic_partition"]
+    busy = materialize(
         TOPIC_RECORDS.read(spark, data_dir)
-        .select("topic_partition", floor_to("unix_millis(arrived_at)", HOUR_MS).alias("hour_start"), "log_offset")
-        .unionByName(positions.select(*point), allowMissingColumns=True)
-        .groupBy(*point)
-        .agg(F.expr("max(log_offset) + 1 AS end_offset"))
-        .withColumn("end_offset", F.max("end_offset").over(hours_so_far))
+        .groupBy("topic_partition", floor_to("unix_millis(arrived_at)", HOUR_MS).alias("hour_start"))
+        .agg(F.min("log_offset").alias("first_offset"), F.expr("max(log_offset) + 1 AS end_offset"))
+    )
+    [[last_hour]] = busy.selectExpr("coalesce(max(hour_start), 0)").collect()
+    so_far = Window.partitionBy("topic_partition").orderBy("hour_start")
+    log = busy.withColumns(
+        {
+            "first_offset": F.min("first_offset").over(so_far),
+            "end_offset": F.max("end_offset").over(so_far),
+            "until": F.coalesce(F.lead("hour_start").over(so_far) - 1, F.lit(last_hour)),
+        }
+    ).withColumn("hour_start", F.expr(f"explode(sequence(hour_start, until, {HOUR_MS}L))"))
+
+    commits = CONSUMER_COMMITS.read(spark, data_dir)
+    first_hours = busy.groupBy("topic_partition").agg(F.min("hour_start").alias("first_hour"))
+    latest = (
+        lookup(commits, first_hours, ["topic_partition"])
+        .groupBy(*reader, F.greatest(floor_to("unix_millis(committed_at)", HOUR_MS), "first_hour").alias("hour_start"))
+        .agg(F.expr("max(struct(commit_id, next_offset)) AS commit"))
+    )
+    held = F.max("commit").over(Window.partitionBy(*reader).orderBy("hour_start")).next_offset
+    behind = "end_offset - least(coalesce(committed_offset, first_offset), end_offset) AS behind"
+    return (
+        for_every_group(log, commits)
+        .join(latest, ["group_name", *point], "left")
+        .withColumn("committed_offset", held)
+        .selectExpr("group_name", *point, "committed_offset", "end_offset", behind)
     )
-    behind = "if(committed_offset > end_offset, 0, end_offset - committed_offset) AS behind"
-    return positions.join(ends, point).selectExpr(*positions.columns, "end_offset", behind)
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,16 +224,22 @@ def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cell = ["topic_partition", "arrival_day"]
     events = read_events(spark, data_dir).withColumn("arrival_day", utc_day("unix_millis(arrived_at)"))
+    deliveries = materialize(
+        events.groupBy(*EVENT_IDENTITY, *cell, "log_offset").agg(
+            F.min("record_id").alias("record_id"), F.count("*").alias("reads")
+        )
+    )
 
     def earliest(*identity: str) -> DataFrame:
         cell_of_first = [F.min_by(name, "record_id").alias(name) for name in cell if name not in identity]
-        return events.groupBy(*identity).agg(*cell_of_first)
+        return deliveries.groupBy(*identity).agg(*cell_of_first)
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*cell).agg(F.count("*").alias(name))
 
     return (
-        counted(events, "events")
+        deliveries.groupBy(*cell)
+        .agg(F.sum("reads").alias("events"))
         .join(counted(earliest(*EVENT_IDENTITY, "topic_partition", "log_offset"), "sent"), cell, "left")
         .join(counted(earliest(*EVENT_IDENTITY), "first_deliveries"), cell, "left")
         .fillna(0)

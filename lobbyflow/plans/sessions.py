@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, floor_to, utc_day
 from lobbyflow.operators.ordered import Order, following, previous, running_count, running_sum, scan
 from lobbyflow.operators.ranking import top_per_group
-from lobbyflow.sources.records import EVENT_ORDER, read_events
+from lobbyflow.sources.records import EVENT_ORDER, HAS_TIME_AND_PLAYER, player_events, read_dated_events, read_events
+from lobbyflow.sources.tables import TOPIC_RECORDS
 from lobbyflow.storage import materialize
 
 # A logout later than this after a login belongs to some other session, whose login was lost.
@@ -17,6 +18,9 @@ MAX_SESSION_MS = DAY_MS
 # A break no longer than this is a dropped connection rather than the end of a visit.
 MAX_BREAK_MS = MINUTE_MS
 
+# The records of what a player does while online.
+ACTIONS = ("MatchJoined", "ItemBought")
+
 # percentile_approx is off by at most one part in this many of the rows, in rank.
 _PERCENTILE_ACCURACY = 1000
 
@@ -96,7 +100,40 @@ def match_reconnects(status_events: DataFrame, within_ms: int) -> DataFrame:
 
 
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions(read_events(spark, data_dir, "ONLINE", "OFFLINE"))
+    """The stored sessions that have a calendar date."""
+    return sessions(read_dated_events(spark, data_dir, "ONLINE", "OFFLINE"))
+
+
+def session_activity_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute each match and purchase to the session in which it happened, or to none.
+
+    A player's sessions never overlap, so only the latest that began before or with an action can
+    cover it. An ordered scan finds that one, and stays linear where an interval join would not.
+    """
+    records = (
+        TOPIC_RECORDS.read(spark, data_dir)
+        .where(F.col("record_name").isin("PlayerOnline", "PlayerOffline", *ACTIONS))
+        .where(HAS_TIME_AND_PLAYER)
+        .selectExpr("record_id", "record_name", "lower(player_id) AS player_id", "event_time_ms")
+        .withColumn("is_action", F.col("record_name").isin(*ACTIONS))
+    )
+    logins = sessions(player_events(records)).selectExpr(
+        "record_id", "player_id", "start_ms AS event_time_ms", "false AS is_action", "end_ms"
+    )
+    timeline = materialize(records.where("is_action").unionByName(logins, allowMissingColumns=True))
+    latest_session = previous("if(is_action, NULL, struct(record_id, event_time_ms, end_ms))")
+    return (
+        scan(timeline, ["event_time_ms", "is_action", "record_id"], key=["player_id"], session=latest_session)
+        .where("is_action")
+        .withColumn("session", F.expr("if(event_time_ms < session.end_ms, session, NULL)"))
+        .selectExpr(
+            "record_id",
+            "record_name",
+            "player_id",
+            "session.record_id AS session_record_id",
+            "event_time_ms - session.event_time_ms AS since_login_ms",
+        )
+    )
 
 
 def _split_at(played: DataFrame, period_ms: int) -> DataFrame:

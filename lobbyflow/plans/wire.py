@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.clock import utc_day
+from lobbyflow.operators.ordered import running_sum, scan
+from lobbyflow.plans.engagement import ONLINE_STEP, REGISTRATION_STEP
 from lobbyflow.session import concurrently
 from lobbyflow.sinks.files import Output
+from lobbyflow.sources.records import IS_EVENT, event_type
 from lobbyflow.sources.tables import RECORD_SCHEMAS, WIRE_FRAMES
-from lobbyflow.sources.wire import decode_frames, describe_schemas, header_schema_id
+from lobbyflow.sources.wire import decode_frames, describe_schemas, fatal_frame_reason, header_schema_id
 from lobbyflow.storage import materialize
 
 
@@ -21,9 +24,9 @@ def wire_frames_decode(spark: SparkSession, data_dir: str, output: str | None =
     """
     frames = WIRE_FRAMES.read(spark, data_dir).distinct()
     decoded = materialize(
-        decode_frames(frames, RECORD_SCHEMAS.read(spark, data_dir)).withColumn(
-            "payload", F.expr("if(status = 'ok', NULL, payload)")
-        )
+        decode_frames(frames, RECORD_SCHEMAS.read(spark, data_dir))
+        .withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
+        .drop("mistyped_player")
     )
     out = Output(spark, output)
     undecodable = decoded.where("status != 'ok'").drop("record_name", "event_time_ms", "player_id")
@@ -37,6 +40,26 @@ def wire_frames_decode(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def engagement_strict_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every frame at which a strict run of the main job would stop, with the totals it would have reached.
+
+    `lobbyflow.streaming.engagement.engagement_rate_from_wire` makes that run with ``strict``, and goes
+    past the frames that it is told to ``skip``.
+    """
+    frames = decode_frames(WIRE_FRAMES.read(spark, data_dir).distinct(), RECORD_SCHEMAS.read(spark, data_dir))
+    judged = frames.select(
+        "frame_id", fatal_frame_reason().alias("reason"), F.when(F.expr(IS_EVENT), event_type()).alias("event_type")
+    )
+    totals = scan(
+        materialize(judged),
+        ["frame_id"],
+        events_before=running_sum("int(event_type IS NOT NULL)"),
+        registrations=running_sum(f"coalesce({REGISTRATION_STEP}, 0)"),
+        online=running_sum(f"coalesce({ONLINE_STEP}, 0)"),
+    )
+    return totals.where("reason IS NOT NULL").drop("event_type")
+
+
 def wire_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each registered schema is used, and whether it has the fields that jobs need.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -47,6 +48,22 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(setting, value)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session during the block, and then put back what was there."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def job_session(name: str, web_ui: bool = False) -> SparkSession:
     """The active session as it is, or else a new one with the settings above."""
     if active := SparkSession.getActiveSession():

@@ -28,11 +28,11 @@ MAX_SLICE_ROWS = Setting("spark.lobbyflow.maxSliceRows", 4_000_000)
 # A lookup table is broadcast up to this measured size, and joined with salted keys beyond it.
 MAX_BROADCAST_BYTES = Setting("spark.lobbyflow.maxBroadcastBytes", 32 * 1024 * 1024)
 
-# A keyed table is rewritten as one snapshot once this many sets of changes have piled up.
-CHANGES_PER_SNAPSHOT = Setting("spark.lobbyflow.changesPerSnapshot", 32)
+# A part of a keyed table is merged with the later ones once these are this many times its size.
+MERGE_RATIO = Setting("spark.lobbyflow.mergeRatio", 8)
 
-# One process writes a single text file, so beyond this size its lines stay in parts beside it.
-MAX_SINGLE_FILE_BYTES = Setting("spark.lobbyflow.maxSingleFileBytes", 8 * 1024**3)
+# What a run has superseded stays for this many more increments, for the sake of those still reading it.
+RETAINED_INCREMENTS = Setting("spark.lobbyflow.retainedIncrements", 360)
 
-# More simultaneous logins than this on one server are a crowd, which is never paired up blindly.
-CROWD_SIZE = Setting("spark.lobbyflow.crowdSize", 128)
+# A player with no more company than this per login is paired up directly; see `plans.co_play`.
+CROWD_SIZE = Setting("spark.lobbyflow.crowdSize", 16)

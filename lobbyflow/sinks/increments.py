@@ -9,11 +9,14 @@ After a crash beyond it, the next start finishes the renames.
 from __future__ import annotations
 
 import json
-import logging
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lobbyflow import settings
@@ -21,28 +24,27 @@ from lobbyflow.functions.clock import hour_folder
 from lobbyflow.sinks.tables import CHANGES, SNAPSHOT, AppendTable, KeyedTable, Table
 from lobbyflow.storage import Location, materialize
 
-log = logging.getLogger(__name__)
-
 _HOUR = "hour"
+_PARALLEL_RENAMES = 16
+_PARALLEL_WRITES = 8
 
-
-def overflow_folder(file_name: str) -> str:
-    return f"{file_name}.parts"
+# Small pages let a look-up of a few keys read little more than their rows.
+_KEYED_FILE_OPTIONS = {"parquet.page.row.count.limit": 1024}
 
 
 @dataclass
 class _Commit:
     """What a commit file holds.
 
-    ``live_parts`` names the current subfolders of each keyed table, so that the next increment need
-    not list the table's whole past. ``appends`` gives the byte range to add to each single file.
+    ``live_parts`` has the current subfolders of each keyed table with their sizes, so that the next
+    increment need not list the table's past. ``appends`` says from which byte each single file is written.
     """
 
     number: int = -1
     staging: str = ""
     state: dict = field(default_factory=dict)
-    live_parts: dict[str, list[str]] = field(default_factory=dict)
-    appends: dict[str, tuple[int, int]] = field(default_factory=dict)
+    live_parts: dict[str, dict[str, int]] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
 
 
 class Increment:
@@ -56,34 +58,55 @@ class Increment:
         self._earlier_parts = dict(commit.live_parts)
         self._output = output
         self._staging = staging
+        self._pool = ThreadPoolExecutor(_PARALLEL_WRITES)
+        self._running: list[Future] = []
+
+    def __enter__(self) -> Increment:
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        # An action may start others, which this loop then reaches too.
+        failures = [error for action in self._running if (error := action.exception())]
+        self._pool.shutdown()
+        if failures and not failure:
+            raise failures[0]
 
     @property
     def is_first(self) -> bool:
         return self.number == 0
 
+    def meanwhile(self, action: Callable[[], object]) -> None:
+        """Run ``action`` beside the rest of the step. The commit waits for it, and fails with it."""
+        self._running.append(self._pool.submit(inheritable_thread_target(self.spark)(action)))
+
     def stored(self, table: KeyedTable) -> DataFrame:
         """The table as the previous increment left it."""
         return table.assemble(self.spark, self._stored_parts(table))
 
     def append(self, table: AppendTable, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        return self.spark.read.schema(table.schema).parquet(self._write_part(table, "rows", table.conform(rows)))
+        path = str(self._part(table, "rows"))
+        table.conform(rows).write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        self._commit.live_parts[table.name] = [self._part_name(SNAPSHOT)]
-        return table.assemble(self.spark, [self._write_part(table, SNAPSHOT, table.conform(rows))])
+        return self._write_keyed(table, 0, SNAPSHOT, table.conform(rows))
 
     def upsert(self, table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Take out the keys of ``removed``, then insert or overwrite ``rows``. Returns the new table."""
         parts = self._stored_parts(table)
         if not parts:
             return self.replace(table, rows)
-        changes = table.changes(self.number, rows, removed)
-        if len(parts) > settings.CHANGES_PER_SNAPSHOT.get(self.spark):
-            return self.replace(table, table.apply(table.assemble(self.spark, parts), changes))
-        self._commit.live_parts[table.name] = [*self._earlier_parts[table.name], self._part_name(CHANGES)]
-        return table.assemble(self.spark, [*parts, self._write_part(table, CHANGES, changes)])
+        changes, ratio = table.changes(self.number, rows, removed), settings.MERGE_RATIO.get(self.spark)
+        names, sizes = zip(*self._earlier_parts[table.name].items())
+        kept = next((at for at, size in enumerate(sizes) if size * ratio <= sum(sizes[at + 1 :])), len(parts))
+        if not kept:
+            return self.replace(table, table.apply(table.assemble(self.spark, parts), changes).hint("rebalance"))
+        if kept < len(parts):
+            changes = table.latest(changes.unionByName(table.read_changes(self.spark, parts[kept:])))
+        since = int(names[kept - 1].partition("-")[0]) + 1
+        return self._write_keyed(table, kept, f"{CHANGES}-{since:09d}", changes)
 
     def merge(self, table: KeyedTable, partial: DataFrame, *aggregates: Column) -> DataFrame:
         """Upsert the ``aggregates`` over ``partial``, which has one row per key, and the stored row of that key."""
@@ -93,42 +116,51 @@ class Increment:
         earlier = self.stored(table).join(partial, list(table.key), "left_semi")
         return self.upsert(table, partial.unionByName(earlier).groupBy(*table.key).agg(*aggregates))
 
-    def append_lines(self, name: str, rows: DataFrame, time_ms: str) -> None:
-        """Add each row's ``message`` as a UTF-8 line under ``name/yyyy-MM-dd--HH``, by ``time_ms``."""
-        lines = rows.select("message", hour_folder(time_ms).alias(_HOUR))
-        lines.write.partitionBy(_HOUR).text(str(self._stage(name)))
-
-    def append_to_file(self, name: str, rows: DataFrame) -> None:
-        """Add each row's ``message`` to the end of one existing text file.
+    def append_lines(self, name: str, rows: DataFrame, time_ms: int) -> None:
+        """Add each row's ``message`` as a UTF-8 line under ``name/yyyy-MM-dd--HH``, the hour of ``time_ms``.
 
-        The lines are computed and written in parallel. Only the final copy of their bytes is
-        serial, as it has to be for a single file. Lines that would take the file past its size
-        limit, or that its file system cannot append, go into `overflow_folder` uncopied.
+        Files are named by increment and partition, so read by name they keep the order of the rows.
         """
-        staged, file = self._staging / name, self._output / name
-        rows.select("message").write.text(str(staged))
-        start = file.size()
-        end = start + sum((staged / part).size() for part in staged.names())
-        if end <= settings.MAX_SINGLE_FILE_BYTES.get(self.spark) and (start == 0 or file.can_append()):
-            self._commit.appends[name] = (start, end)
-        else:
-            log.warning("%s cannot grow; further lines are in %s", file, overflow_folder(name))
-            staged.move_to(self._staging / overflow_folder(name))
+        hour = datetime.fromtimestamp(time_ms // 1000, UTC).strftime("%Y-%m-%d--%H")
+        self._write_text(rows.select("message"), self._stage(name) / hour)
+
+    def spread_lines(
+        self, name: str, rows: DataFrame, time_ms: str, order: Sequence[str], under: Sequence[str] = ()
+    ) -> None:
+        """Like `append_lines`, by each row's own ``time_ms`` and in a subfolder per value of the columns ``under``."""
+        folders = [*under, _HOUR]
+        lines = rows.withColumn(_HOUR, hour_folder(time_ms)).sortWithinPartitions(*folders, *order)
+        self._write_text(lines.select("message", *folders), self._stage(name), *folders)
+
+    def file_size(self, name: str) -> int:
+        return (self._output / name).size()
+
+    def write_to_file(self, name: str, rows: DataFrame, at: int) -> None:
+        """Make each row's ``message`` a line of one text file, from byte ``at`` on; see `Journal.start_file`."""
+        self._write_text(rows.select("message"), self._staging / name)
+        self._commit.appends[name] = at
 
     def report(self, name: str, values: dict) -> None:
         """Add ``values`` to a folder of JSON files with one file per increment, for monitoring."""
         (self._stage(name) / f"{self.number:09d}.json").write_text(json.dumps(values) + "\n")
 
     def _stored_parts(self, table: KeyedTable) -> list[str]:
-        return [str(self._output / table.name / part) for part in self._earlier_parts.get(table.name, [])]
+        return [str(self._output / table.name / part) for part in self._earlier_parts.get(table.name, {})]
 
-    def _part_name(self, kind: str) -> str:
-        return f"{self.number:09d}-{kind}"
+    def _part(self, table: Table, kind: str) -> Location:
+        return self._stage(table.name) / f"{self.number:09d}-{kind}"
 
-    def _write_part(self, table: Table, kind: str, rows: DataFrame) -> str:
-        path = str(self._stage(table.name) / self._part_name(kind))
-        rows.write.parquet(path)
-        return path
+    def _write_keyed(self, table: KeyedTable, kept: int, kind: str, rows: DataFrame) -> DataFrame:
+        """Write the part that follows the first ``kept`` ones, and return the table that they make together."""
+        part = self._part(table, kind)
+        rows.sortWithinPartitions(table.key[0]).write.options(**_KEYED_FILE_OPTIONS).parquet(str(part))
+        earlier = list(self._earlier_parts.get(table.name, {}).items())[:kept]
+        self._commit.live_parts[table.name] = dict([*earlier, (str(part).rpartition("/")[2], part.size())])
+        return table.assemble(self.spark, [*self._stored_parts(table)[:kept], str(part)])
+
+    def _write_text(self, lines: DataFrame, folder: Location, *partition_by: str) -> None:
+        writer = lines.write.option("mapreduce.output.basename", f"{self.number:09d}")
+        writer.partitionBy(*partition_by).text(str(folder))
 
     def _stage(self, name: str) -> Location:
         if self.is_first and (self._output / name).exists():
@@ -146,6 +178,8 @@ class Journal:
         self._last = _Commit()
         if names := self._commits.names():
             self._publish(_Commit(**json.loads((self._commits / names[-1]).read_text())))
+        self._first_own = self._last.number + 1
+        self._retained: deque[_Commit] = deque()
 
     @property
     def is_new(self) -> bool:
@@ -157,45 +191,57 @@ class Journal:
         return self._last.state
 
     def start_file(self, name: str) -> None:
-        """Prepare a file for `Increment.append_to_file`: a new job empties it, and a resumed one keeps it."""
-        if not self.is_new:
-            return
-        if (self._output / overflow_folder(name)).exists():
-            raise FileExistsError(f"{self._output / overflow_folder(name)} was written under another checkpoint")
-        (self._output / name).write_text("")
+        """Prepare a file for `Increment.write_to_file`: a new job empties it, and a resumed one keeps it."""
+        file = self._output / name
+        if not file.can_join_files():
+            raise ValueError(f"the store of {file} cannot join parts into one file; write to hourly folders instead")
+        if self.is_new:
+            file.write_text("")
 
     @contextmanager
     def increment(self) -> Iterator[Increment]:
         """Commit and publish what the block writes, unless it raises."""
         with (self._output / "_staging").workspace() as staging:
             commit = _Commit(self._last.number + 1, str(staging), dict(self.state), dict(self._last.live_parts))
-            yield Increment(self._spark, commit, self._output, staging)
+            with Increment(self._spark, commit, self._output, staging) as increment:
+                yield increment
             draft = self._commits / "_draft.json"
             draft.write_text(json.dumps(asdict(commit)))
             draft.move_to(self._commits / f"{commit.number:09d}.json")
             self._publish(commit)
+        self._retained.append(commit)
+        if len(self._retained) > settings.RETAINED_INCREMENTS.get(self._spark) + 1:
+            self._expire(self._retained.popleft(), self._retained[0])
 
     def _publish(self, commit: _Commit) -> None:
-        """Move what is still staged into the output. Doing so twice changes nothing."""
+        """Move what is still staged into the output, in the order of its names. Doing so twice changes nothing."""
         staging = Location.of(self._spark, commit.staging)
         for name in staging.names():
-            staged, target = staging / name, self._output / name
-            if name not in commit.appends:
-                _move_contents(staged, target)
-                continue
-            start, end = commit.appends[name]
-            if target.size() != end:
-                target.append_files([staged / part for part in staged.names()], at=start)
+            if name in commit.appends:
+                (self._output / name).join_files(staging / name, at=commit.appends[name])
+            else:
+                _move_contents(staging / name, self._output / name)
         self._last = commit
 
+    def _expire(self, commit: _Commit, successor: _Commit) -> None:
+        """Remove a commit of this run, and those parts of this run that its successor no longer needs."""
+        (self._commits / f"{commit.number:09d}.json").remove()
+        for table, parts in commit.live_parts.items():
+            for part in parts.keys() - successor.live_parts[table].keys():
+                if int(part.partition("-")[0]) >= self._first_own:
+                    (self._output / table / part).remove()
+
 
 def _move_contents(source: Location, target: Location) -> None:
-    target.make_folder()
-    for name in source.names():
-        destination = target / name.removeprefix(f"{_HOUR}=")
-        try:
+    def move(name: str) -> None:
+        plain_name = name.removeprefix(f"{_HOUR}=")
+        destination = target / plain_name
+        if "=" not in plain_name and not destination.exists():
             (source / name).move_to(destination)
-        except FileExistsError:
-            # An existing file is the finished half of an object store's copy-then-delete rename.
-            if not destination.is_file():
-                _move_contents(source / name, destination)
+        # An existing file is the finished half of an object store's copy-then-delete rename.
+        elif not destination.is_file():
+            _move_contents(source / name, destination)
+
+    target.make_folder()
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(move, source.names()))

@@ -16,7 +16,7 @@ from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.storage import Location
 
 SNAPSHOT = "snapshot"
-CHANGES = "changes"
+CHANGES = "changes-since"
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,10 @@ class AppendTable(Table):
 class KeyedTable(Table):
     """One row per ``key``, kept as a snapshot plus the changes made since.
 
-    An upsert writes only the changed rows, so its cost follows the increment and not the table.
-    Now and then one writes a new snapshot instead, which keeps reading cheap. Subfolders older
-    than the latest snapshot are no longer read, and can be left to a retention policy.
+    An upsert writes only the changed rows, and parts are merged only with others of about their
+    own size, so its cost follows the increment and not the table. Files are sorted by the first key
+    column, and a filter on key columns reaches their pages. Subfolders that are not among the
+    `live_parts` are no longer read, and can be left to a retention policy.
     """
 
     key: Sequence[str]
@@ -61,9 +62,13 @@ class KeyedTable(Table):
     def live_parts(self, output: Location) -> list[str]:
         """The paths of the latest snapshot and of the changes after it."""
         folder = output / self.name
-        names = folder.names()
-        latest = max((name for name in names if name.endswith(SNAPSHOT)), default="")
-        return [str(folder / name) for name in names if name >= latest]
+        live: list[str] = []
+        for name in reversed(folder.names()):
+            if not live or name < live[-1].rpartition("-")[2]:
+                live.append(name)
+                if name.endswith(SNAPSHOT):
+                    break
+        return [str(folder / name) for name in reversed(live)]
 
     def assemble(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -71,8 +76,10 @@ class KeyedTable(Table):
         snapshot = spark.read.schema(self.schema).parquet(parts[0])
         if len(parts) == 1:
             return snapshot
-        changes = spark.read.schema(f"{self.schema}, _increment INT, _removed BOOLEAN").parquet(*parts[1:])
-        return self.apply(snapshot, changes)
+        return self.apply(snapshot, self.read_changes(spark, parts[1:]))
+
+    def read_changes(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+        return spark.read.schema(f"{self.schema}, _increment INT, _removed BOOLEAN").parquet(*parts)
 
     def changes(self, increment: int, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
         changes = self.conform(rows).withColumn("_removed", F.lit(False))
@@ -80,8 +87,10 @@ class KeyedTable(Table):
             changes = changes.unionByName(removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
         return changes.withColumn("_increment", F.lit(increment))
 
+    def latest(self, changes: DataFrame) -> DataFrame:
+        """The change of each key that counts. The latest increment wins, and within it a row beats a removal."""
+        return top_per_group(changes, self.key, [F.desc("_increment"), "_removed"], 1, "_place").drop("_place")
+
     def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """``rows`` after ``changes``. The latest increment wins, and within it a row beats a removal."""
-        latest = top_per_group(changes, self.key, [F.desc("_increment"), "_removed"], 1)
         untouched = rows.join(changes, list(self.key), "left_anti").select(*rows.columns)
-        return untouched.union(latest.where("NOT _removed").select(*rows.columns))
+        return untouched.union(self.latest(changes).where("NOT _removed").select(*rows.columns))

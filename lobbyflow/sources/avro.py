@@ -1,4 +1,4 @@
-"""Picking the time and the player out of Avro records, a whole batch of them at a time.
+"""Picking fields out of Avro records, a whole batch of them at a time.
 
 Spark's ``from_avro`` needs an extra package and one fixed schema, while a topic mixes many
 writer schemas. Here all records of one schema are stepped through its fields together, with
@@ -10,6 +10,7 @@ This module is sent to the executors by value and must not import the rest of th
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ import pyarrow as pa
 TIME_FIELD = ("eventTime", "long")
 PLAYER_FIELD = ("playerId", "string")
 
+PLAIN_TYPES = ("int", "long", "double", "string", "boolean")
+
 _WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _VARINTS = ("int", "long", "enum")
 _LENGTH_PREFIXED = ("string", "bytes")
@@ -55,6 +58,15 @@ class WriterSchema:
     def has(self, name: str, kind: str) -> bool:
         return any(field == name and avro_type.offers(kind) for field, avro_type in self.fields)
 
+    def plain_fields(self) -> dict[str, str]:
+        """The type of each field that is one of `PLAIN_TYPES`, alone or in a union with null."""
+        plain = {}
+        for name, declared in dict(self.fields).items():
+            kinds = {part.kind for part in (declared.parts if declared.kind == "union" else (declared,))} - {"null"}
+            if len(kinds) == 1 and (kind := kinds.pop()) in PLAIN_TYPES:
+                plain[name] = kind
+        return plain
+
 
 def _short_name(name: str) -> str:
     return name.rpartition(".")[2]
@@ -123,6 +135,22 @@ class _Cursors:
         self.require(rows, ~unfinished)
         return (bits >> np.uint64(1)).astype(np.int64) ^ -(bits & np.uint64(1)).astype(np.int64)
 
+    def read_bytes(self, rows: np.ndarray, length: np.ndarray | int) -> pa.Array:
+        """The next ``length`` bytes of each record, or none where it is too short."""
+        starts = self.position[rows]
+        self.advance(rows, length)
+        lengths = self.position[rows] - starts
+        bounds = np.append(0, np.cumsum(lengths))
+        data = self.data[np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])]
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+    def read_fixed(self, rows: np.ndarray, dtype: str) -> np.ndarray:
+        """The next number of a fixed width in each record. It means nothing where the record is too short."""
+        starts, width = self.position[rows], np.dtype(dtype).itemsize
+        self.advance(rows, width)
+        data = self.data if len(self.data) else np.zeros(1, np.uint8)
+        return data.take(starts[:, None] + np.arange(width), mode="clip").view(dtype).ravel()
+
     def branches(self, rows: np.ndarray, avro_type: AvroType) -> list[tuple[np.ndarray, AvroType]]:
         """Divide the rows by the type that each really holds here."""
         if avro_type.kind != "union":
@@ -161,25 +189,36 @@ class _Cursors:
             rows = rows[(counts != 0) & self.intact[rows]]
 
 
-LOCATED_TYPE = "record_name STRING, intact BOOLEAN, event_time_ms BIGINT, player_start INT, player_length INT"
+def _schemas_of(keys: pa.Array, registry: Mapping[int, str] | None) -> tuple[pa.Array, Iterator[tuple]]:
+    """Each record's name, and each readable schema with the records that are written with it."""
+    encoded = keys.dictionary_encode()
+    definitions = [key if registry is None else registry.get(key) for key in encoded.dictionary.to_pylist()]
+    schemas = [WriterSchema.parse(definition) for definition in definitions]
+    numbers = encoded.indices.fill_null(-1).to_numpy()
+    names = pa.array([schema and schema.name for schema in schemas], pa.string()).take(encoded.indices)
+    return names, ((schema, np.flatnonzero(numbers == number)) for number, schema in enumerate(schemas) if schema)
+
 
+LOCATED_TYPE = (
+    "record_name STRING, intact BOOLEAN, event_time_ms BIGINT,"
+    " player_start INT, player_length INT, mistyped_player BOOLEAN"
+)
 
-def locate_fields(definitions: pa.Array, bodies: pa.Array) -> pa.Array:
-    """Read each body under its own definition, giving a struct of `LOCATED_TYPE`.
 
-    ``record_name`` is null without a readable definition. The player id is returned as a byte
-    range within the body, counted from 0, so that no text is copied here.
+def locate_fields(keys: pa.Array, bodies: pa.Array, registry: Mapping[int, str] | None = None) -> pa.Array:
+    """Read each body under its own schema, giving a struct of `LOCATED_TYPE`.
+
+    ``keys`` are ids in the ``registry``, or without one the definitions themselves. ``record_name`` is
+    null without a readable definition. The player id is returned as a byte range within the body,
+    counted from 0, so that no text is copied here.
     """
     cursors = _Cursors(bodies)
     time, player_start, player_length = np.zeros((3, len(bodies)), np.int64)
-    has_time, has_player = np.zeros((2, len(bodies)), bool)
-
-    encoded = definitions.dictionary_encode()
-    schemas = [WriterSchema.parse(definition) for definition in encoded.dictionary.to_pylist()]
-    schema_of_row = encoded.indices.fill_null(-1).to_numpy()
-    for number, schema in enumerate(schemas):
-        written_with = np.flatnonzero(schema_of_row == number)
-        for name, declared in schema.fields if schema else ():
+    has_time, has_player, mistyped_player = np.zeros((3, len(bodies)), bool)
+
+    names, groups = _schemas_of(keys, registry)
+    for schema, written_with in groups:
+        for name, declared in schema.fields:
             for rows, held in cursors.branches(written_with, declared):
                 if (name, held.kind) == TIME_FIELD:
                     time[rows], has_time[rows] = cursors.read_long(rows), True
@@ -188,19 +227,59 @@ def locate_fields(definitions: pa.Array, bodies: pa.Array) -> pa.Array:
                     player_start[rows] = cursors.position[rows] - cursors.start[rows]
                     cursors.advance(rows, player_length[rows])
                 else:
+                    mistyped_player[rows] |= name == PLAYER_FIELD[0] and held.kind != "null"
                     cursors.skip(rows, held)
 
     no_player = ~(has_player & cursors.intact)
     located = {
-        "record_name": pa.array([schema and schema.name for schema in schemas], pa.string()).take(encoded.indices),
+        "record_name": names,
         "intact": pa.array(cursors.intact),
         "event_time_ms": pa.array(time, mask=~(has_time & cursors.intact)),
         "player_start": pa.array(player_start.astype(np.int32), mask=no_player),
         "player_length": pa.array(player_length.astype(np.int32), mask=no_player),
+        "mistyped_player": pa.array(mistyped_player),
     }
     return pa.StructArray.from_arrays(list(located.values()), names=list(located))
 
 
+VALUES_TYPE = (
+    "record_name STRING, intact BOOLEAN, fields MAP<STRING,"
+    " STRUCT<long_value: BIGINT, double_value: DOUBLE, string_value: BINARY, boolean_value: BOOLEAN>>"
+)
+_VALUE = pa.schema(
+    {"long_value": pa.int64(), "double_value": pa.float64(), "string_value": pa.binary(), "boolean_value": pa.bool_()}
+)
+
+
+def read_values(keys: pa.Array, bodies: pa.Array, registry: Mapping[int, str] | None = None) -> pa.Array:
+    """Like `locate_fields`, but with every plain field that is not null, as a struct of `VALUES_TYPE`."""
+    cursors = _Cursors(bodies)
+    readers = {
+        "int": ("long_value", cursors.read_long),
+        "long": ("long_value", cursors.read_long),
+        "double": ("double_value", lambda rows: cursors.read_fixed(rows, "<f8")),
+        "string": ("string_value", lambda rows: cursors.read_bytes(rows, cursors.read_long(rows)).cast(pa.binary())),
+        "boolean": ("boolean_value", lambda rows: cursors.read_fixed(rows, "u1") == 1),
+    }
+    found = [pa.schema([("row", pa.int64()), ("name", pa.string()), *_VALUE]).empty_table()]
+    names, groups = _schemas_of(keys, registry)
+    for schema, written_with in groups:
+        plain = schema.plain_fields()
+        for name, declared in schema.fields:
+            for rows, held in cursors.branches(written_with, declared):
+                if plain.get(name) == held.kind:
+                    column, read = readers[held.kind]
+                    found.append(pa.table({"row": rows, "name": pa.repeat(name, len(rows)), column: read(rows)}))
+                else:
+                    cursors.skip(rows, held)
+
+    values = pa.concat_tables(found, promote_options="default").sort_by("row")
+    bounds = np.searchsorted(values["row"].to_numpy(), np.arange(len(bodies) + 1)).astype(np.int32)
+    items = pa.StructArray.from_arrays([values[name].combine_chunks() for name in _VALUE.names], _VALUE.names)
+    fields = pa.MapArray.from_arrays(bounds, values["name"].combine_chunks(), items)
+    return pa.StructArray.from_arrays([names, cursors.intact, fields], names=["record_name", "intact", "fields"])
+
+
 OFFERED_TYPE = "has_time BOOLEAN, has_player BOOLEAN"
 
 

@@ -41,6 +41,13 @@ def as_frames(messages: DataFrame) -> DataFrame:
     )
 
 
+def log_positions(frames: DataFrame) -> DataFrame:
+    """The ``topic_partition`` and ``log_offset`` that `as_frames` packed into each frame's id."""
+    return frames.selectExpr(
+        f"frame_id % {_MAX_PARTITIONS} AS topic_partition", f"frame_id div {_MAX_PARTITIONS} AS log_offset"
+    )
+
+
 def kafka_frames(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """A Kafka topic as a stream of wire frames. Needs the ``spark-sql-kafka-0-10`` package."""
     return as_frames(spark.readStream.format("kafka").options(**options).load())

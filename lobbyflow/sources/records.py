@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyflow.functions.clock import CALENDAR_LIMIT_MS
 from lobbyflow.sources.tables import TOPIC_RECORDS
 
 # The record names that are player events, with the event type of each.
@@ -35,7 +36,11 @@ _IS_UUID = (
     f" AND unhex({_id_bytes((1, 8), (10, 4), (15, 4), (20, 4), (25, 12))}) IS NOT NULL"
 )
 _IS_PLAYER_RECORD = f"record_name IN {tuple(EVENT_TYPES)}"
-IS_EVENT = f"{_IS_PLAYER_RECORD} AND event_time_ms IS NOT NULL AND {_IS_UUID}"
+HAS_TIME_AND_PLAYER = f"event_time_ms IS NOT NULL AND {_IS_UUID}"
+IS_EVENT = f"{_IS_PLAYER_RECORD} AND {HAS_TIME_AND_PLAYER}"
+
+# Untrue of a time that no TIMESTAMP can hold, such as one in nanoseconds.
+HAS_DATE = f"event_time_ms BETWEEN -{CALENDAR_LIMIT_MS} AND {CALENDAR_LIMIT_MS}"
 
 # Broken records, which stop a strict reader. The other reasons mark records of no interest.
 FATAL_REASONS = ("tombstone", "null_time", "bad_player_id")
@@ -89,6 +94,11 @@ def read_events(spark: SparkSession, data_dir: str, *event_types: str) -> DataFr
     return player_events(TOPIC_RECORDS.read(spark, data_dir), *event_types)
 
 
+def read_dated_events(spark: SparkSession, data_dir: str, *event_types: str) -> DataFrame:
+    """The stored events that have a calendar date. `lobbyflow.plans.ingest.undated_events` lists the others."""
+    return read_events(spark, data_dir, *event_types).where(HAS_DATE)
+
+
 def arrival_span_ms(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     """When the first and the last record arrived; (0, 0) for an empty topic.
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyflow.operators.lookup import lookup
+from lobbyflow.operators.lookup import fits_broadcast, lookup
 from lobbyflow.sources import avro
+from lobbyflow.sources.records import rejection_reason
 
 HEADER_BYTES = 5
 
-# The only Python that runs on executors travels with its tasks, so they need not install the package.
+# The decoder travels with its tasks, so they need not install the package.
 cloudpickle.register_pickle_by_value(avro)
 
 
@@ -24,31 +28,67 @@ def header_schema_id() -> Column:
     )
 
 
+def _with_record(frames: DataFrame, schemas: DataFrame, read: Callable[..., pa.Array], record_type: str) -> DataFrame:
+    """Add each frame's ``schema_id``, the ``record`` that ``read`` makes of its body, and its ``status``.
+
+    A frame goes to Python with only its schema's id, unless the registry is too large to go along.
+    """
+    rows, definitions = frames.select("*", header_schema_id()), schemas.select("schema_id", "definition")
+    if fits_broadcast(definitions):
+        key, registry = "schema_id", dict(definitions.collect())
+    else:
+        key, registry, rows = "definition", None, lookup(rows, definitions, ["schema_id"], "left")
+
+    def read_batch(keys: pa.Array, bodies: pa.Array) -> pa.Array:
+        return read(keys, bodies, registry)
+
+    record = F.arrow_udf(read_batch, record_type)(key, F.expr(f"substring(payload, {HEADER_BYTES + 1})"))
+    status = """CASE WHEN payload IS NULL THEN 'tombstone'
+                     WHEN schema_id IS NULL THEN 'bad_header'
+                     WHEN record.record_name IS NULL THEN 'unknown_schema'
+                     WHEN NOT record.intact THEN 'bad_body'
+                     ELSE 'ok' END"""
+    return rows.withColumn("record", record).withColumn("status", F.expr(status))
+
+
 def decode_frames(frames: DataFrame, schemas: DataFrame) -> DataFrame:
     """Add ``schema_id``, ``status`` and the record's name, time and player id to each frame.
 
     ``schemas`` is the registry: a ``definition`` per ``schema_id``. The status is ``ok`` or says
     why the frame cannot be decoded, in which case the three record columns are null. They are
-    also null where a schema lacks the field or gives it another type.
+    also null where a schema lacks the field or gives it another type, which for the player id
+    ``mistyped_player`` tells.
     """
-    locate = F.arrow_udf(avro.locate_fields, avro.LOCATED_TYPE)
-    with_header = frames.select("*", header_schema_id())
+    return _with_record(frames, schemas, avro.locate_fields, avro.LOCATED_TYPE).selectExpr(
+        *frames.columns,
+        "status",
+        "schema_id",
+        "if(record.intact, record.record_name, NULL) AS record_name",
+        "record.event_time_ms",
+        f"make_valid_utf8(string(substring(payload, record.player_start + {HEADER_BYTES + 1}, record.player_length)))"
+        " AS player_id",
+        "record.mistyped_player",
+    )
+
+
+def decode_values(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Like `decode_frames`, but add all of a record's plain ``fields``, as a map from their names."""
+    as_text = (
+        "struct(value.long_value, value.double_value, make_valid_utf8(string(value.string_value)) AS string_value,"
+        " value.boolean_value)"
+    )
+    return _with_record(frames, schemas, avro.read_values, avro.VALUES_TYPE).selectExpr(
+        *frames.columns, "status", "schema_id", f"transform_values(record.fields, (name, value) -> {as_text}) AS fields"
+    )
+
+
+def fatal_frame_reason() -> Column:
+    """Why a frame that `decode_frames` has read would stop a strict reader; null if it would not."""
     return (
-        lookup(with_header, schemas.select("schema_id", "definition"), ["schema_id"], "left")
-        .withColumn("body", F.expr(f"substring(payload, {HEADER_BYTES + 1})"))
-        .withColumn("record", locate("definition", "body"))
-        .selectExpr(
-            *frames.columns,
-            """CASE WHEN payload IS NULL THEN 'tombstone'
-                    WHEN schema_id IS NULL THEN 'bad_header'
-                    WHEN record.record_name IS NULL THEN 'unknown_schema'
-                    WHEN NOT record.intact THEN 'bad_body'
-                    ELSE 'ok' END AS status""",
-            "schema_id",
-            "if(record.intact, record.record_name, NULL) AS record_name",
-            "record.event_time_ms",
-            "make_valid_utf8(string(substring(body, record.player_start + 1, record.player_length))) AS player_id",
-        )
+        F.when(F.col("status") == "tombstone", "tombstone")
+        .when(F.col("status") != "ok", "undecodable")
+        .when(F.isnull("event_time_ms"), "bad_time")
+        .when(F.col("mistyped_player") | (rejection_reason() == "bad_player_id"), "bad_player_id")
     )
 
 

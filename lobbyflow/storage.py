@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from itertools import accumulate
 from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lobbyflow.session import is_local
+from lobbyflow.session import is_local, local_rows
 
 _COPY_BUFFER_BYTES = 1 << 20
+_POLL_SECONDS = 0.5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,13 +62,13 @@ class Location:
         hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = hadoop_path(str(path))
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        # The usual, checksumming wrapper around local files can neither append nor truncate.
+        # The usual, checksumming wrapper around local files cannot truncate.
         configuration.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         configuration.set("fs.file.impl.disable.cache", "true")
         file_system = given.getFileSystem(configuration)
         qualified = file_system.makeQualified(given).toString()
         io = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
-        return cls(SimpleNamespace(file_system=file_system, path=hadoop_path, io=io), qualified)
+        return cls(SimpleNamespace(spark=spark, file_system=file_system, path=hadoop_path, io=io), qualified)
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._hadoop, f"{self._text}/{name}")
@@ -81,7 +87,8 @@ class Location:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
@@ -106,7 +113,11 @@ class Location:
         folder = self / uuid.uuid4().hex
         folder.make_folder()
         yield folder
-        self._fs.delete(folder._path, True)
+        folder.remove()
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only ever call it on what the running job has made itself."""
+        self._fs.delete(self._path, True)
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -116,16 +127,58 @@ class Location:
         with closing(self._fs.create(self._path, True)) as stream:
             stream.write(text.encode())
 
-    def can_append(self) -> bool:
-        """Whether `append_files` can start beyond position 0 here. On object stores it cannot."""
-        needed = ("fs.capability.paths.append", "fs.capability.paths.truncate")
-        return all(self._fs.hasPathCapability(self._path, capability) for capability in needed)
-
-    def append_files(self, parts: list[Location], at: int) -> None:
-        """Write the bytes of ``parts`` into this file from position ``at`` on."""
-        if self.size() > at > 0:
-            self._fs.truncate(self._path, at)
-        with closing(self._fs.append(self._path) if at else self._fs.create(self._path, True)) as target:
-            for part in parts:
-                with closing(part._fs.open(part._path)) as source:
-                    self._hadoop.io.copyBytes(source, target, _COPY_BUFFER_BYTES, False)
+    def can_join_files(self) -> bool:
+        """Whether `join_files` works here: on a shared mount and on HDFS, but not on an object store."""
+        needed = ("fs.capability.paths.concat", "fs.capability.paths.truncate")
+        return self._is_mounted() or all(self._fs.hasPathCapability(self._path, capability) for capability in needed)
+
+    def join_files(self, parts: Location, at: int) -> None:
+        """Make the files in the folder ``parts``, by name, the content of this file from byte ``at`` on.
+
+        No byte passes through this process. If it is interrupted, calling it again completes the work.
+        """
+        if self._is_mounted():
+            self._copy_in_parallel([parts / name for name in parts.names()], at)
+        else:
+            self._concatenate(parts, at)
+
+    def _is_mounted(self) -> bool:
+        return self._text.startswith("file:")
+
+    def _copy_in_parallel(self, parts: list[Location], at: int) -> None:
+        """Let one task per part write it to its own place in the file."""
+        target = self._text.removeprefix("file:")
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in batch.to_pylist():
+                    with open(part["path"], "rb") as source, open(target, "r+b") as file:
+                        file.seek(part["start"])
+                        shutil.copyfileobj(source, file, _COPY_BUFFER_BYTES)
+                yield batch
+
+        os.truncate(target, at)
+        if parts:
+            paths = [str(part).removeprefix("file:") for part in parts]
+            places = zip(paths, accumulate(map(os.path.getsize, paths), initial=at))
+            work = local_rows(self._hadoop.spark, places, "path STRING, start BIGINT")
+            work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+
+    def _concatenate(self, parts: Location, at: int) -> None:
+        """Let the store relink the parts' blocks, for which they must lie in this file's folder."""
+        folder, _, own_name = self._text.rpartition("/")
+        listing = parts / "_listing"
+        if not listing.exists():
+            is_ready = self._fs.truncate(self._path, at)
+            while not (is_ready or self._fs.isFileClosed(self._path)):
+                time.sleep(_POLL_SECONDS)
+            (parts / "_draft").write_text("\n".join(name for name in parts.names() if (parts / name).size()))
+            (parts / "_draft").move_to(listing)
+        beside = {name: Location(self._hadoop, f"{folder}/_{own_name}.{name}") for name in listing.read_text().split()}
+        for name in beside.keys() & parts.names():
+            (parts / name).move_to(beside[name])
+        if waiting := [part._path for part in beside.values() if part.exists()]:
+            sources = self._hadoop.spark.sparkContext._gateway.new_array(self._hadoop.path, len(waiting))
+            for index, source in enumerate(waiting):
+                sources[index] = source
+            self._fs.concat(self._path, sources)

@@ -1,8 +1,8 @@
-"""Structured Streaming jobs and incremental loads. A stream takes one of three forms.
+"""Structured Streaming jobs and incremental loads. A stream takes one of two forms.
 
-- Windows that close for good are watermarked aggregations in append mode (`watermarks`).
 - Counts, extremes and sketches that late rows may still correct are aggregations in update mode,
   whose changed rows are upserted into a table (`aggregates`).
 - Work that depends on the order of rows cannot use per-key state, which would push a busy key
-  through one task. Those streams land in Parquet and continue as DataFrames (`landing`).
+  through one task, and windows that close for good should not pass through any state if they are
+  part of a backlog. Those streams land in Parquet and continue as DataFrames (`landing`).
 """

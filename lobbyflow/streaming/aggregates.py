@@ -29,7 +29,7 @@ def maintain_aggregate(aggregated: DataFrame, table: KeyedTable, run: Run) -> Da
     def state(**options: int) -> DataFrame:
         return spark.read.format("statestore").options(**options).load(checkpoint)
 
-    def publish() -> None:
+    def publish(is_last: bool) -> None:
         kept = spark.read.format("state-metadata").load(checkpoint).first()
         published = journal.state.get("published_batch")
         if kept is None or kept.maxBatchId in (published, -1):

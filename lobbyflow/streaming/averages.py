@@ -1,7 +1,8 @@
 """Integer averages over each key's values as they arrive.
 
 The few values that a key must remember are kept in a table. Each increment puts them ahead of
-the key's new values and scans the two together, so a busy key is split like any other.
+the key's new values and scans the two together, so a busy key is split like any other. Only the
+keys of an increment are looked up and rewritten.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.exact import truncated_mean, wide
-from lobbyflow.operators.ordered import Measure, Order, key_total, previous, running_count, scan
-from lobbyflow.session import concurrently
+from lobbyflow.operators.lookup import lookup
+from lobbyflow.operators.ordered import Measure, Order, key_total, previous, running_count
+from lobbyflow.operators.pruning import matching
 from lobbyflow.sinks.increments import Increment
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.sources.tables import KEYED_VALUES
@@ -21,27 +23,28 @@ from lobbyflow.streaming.landing import Arrivals, Step, first_copies, process_st
 from lobbyflow.streaming.runner import Run
 
 HELD_VALUES = KeyedTable("held_values", KEYED_VALUES.schema, key=["stream_key", "seq_no"])
-PAIR_AVERAGES = AppendTable("averages", "stream_key BIGINT, seq_no BIGINT, average BIGINT")
+PAIRS_EMITTED = KeyedTable("pairs_emitted", "stream_key BIGINT, pairs BIGINT", key=["stream_key"])
+PAIR_AVERAGES = AppendTable("averages", "stream_key BIGINT, pair_no BIGINT, seq_no BIGINT, average BIGINT")
 MOVING_AVERAGES = AppendTable("averages", "seq_no BIGINT, stream_key BIGINT, average BIGINT, low BIGINT, high BIGINT")
 
 
+def _of_new_keys(table: KeyedTable, arrivals: Arrivals, increment: Increment) -> DataFrame:
+    stored = increment.stored(table)
+    return stored if increment.is_first else matching(stored, arrivals.new, "stream_key")
+
+
 def _continue_keys(arrivals: Arrivals, increment: Increment, **measures: Measure) -> DataFrame:
     """The held and new values of each key that has new ones; a value is the ``nth`` of ``total``."""
     new = first_copies(arrivals, increment, "seq_no").withColumn("is_new", F.lit(True))
-    keys = arrivals.new.select("stream_key").distinct()
-    held = increment.stored(HELD_VALUES).join(keys, "stream_key", "left_semi").withColumn("is_new", F.lit(False))
+    held = _of_new_keys(HELD_VALUES, arrivals, increment).withColumn("is_new", F.lit(False))
     order = Order.sampled(arrivals.new.withColumn("is_new", F.lit(True)), ["is_new", "seq_no"], key=["stream_key"])
     return materialize(order.scan(new.unionByName(held), nth=running_count(), total=key_total("1"), **measures))
 
 
-def _emit_and_hold(increment: Increment, table: AppendTable, emitted: DataFrame, values: DataFrame, hold: str) -> None:
-    """Append ``emitted``, and leave just those ``values`` held for which ``hold`` is true."""
+def _hold(increment: Increment, values: DataFrame, hold: str) -> None:
+    """Leave just those ``values`` held for which ``hold`` is true."""
     taken_in, let_go = values.where(f"is_new AND ({hold})"), values.where(f"NOT is_new AND NOT ({hold})")
-    concurrently(
-        increment.spark,
-        lambda: increment.append(table, emitted),
-        lambda: increment.upsert(HELD_VALUES, taken_in, removed=let_go),
-    )
+    increment.meanwhile(lambda: increment.upsert(HELD_VALUES, taken_in, removed=let_go))
 
 
 def _with_average(values: DataFrame, exact_sum: str, count: int) -> DataFrame:
@@ -55,20 +58,27 @@ def _process_values(spark: SparkSession, data_dir: str, run: Run, step: Step) ->
 def pair_average_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Emit the average of every two values of a key, truncated toward zero.
 
-    A value is held until its partner arrives, and nothing is kept for a key once it is paired.
-    For that reason pairs are numbered when the output is read, not when it is written.
+    A value is held until its partner arrives, and none once its key is paired. To number the pairs,
+    the output also has a count of them per key.
     `lobbyflow.plans.averages.pair_average_inline` does the same for a short list of pairs.
     """
     run = run or Run.one_off(spark)
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
         values = _continue_keys(arrivals, increment, partner=previous("stream_value"))
+        _hold(increment, values, "nth = total AND nth % 2 = 1")
         pairs = _with_average(values.where("nth % 2 = 0"), f"{wide('stream_value')} + partner", 2)
-        _emit_and_hold(increment, PAIR_AVERAGES, pairs, values, hold="nth = total AND nth % 2 = 1")
+        if increment.is_first:
+            pairs = pairs.withColumn("pairs", F.lit(0))
+        else:
+            pairs = lookup(pairs, _of_new_keys(PAIRS_EMITTED, arrivals, increment), ["stream_key"], "left")
+        pairs = pairs.withColumn("pair_no", F.expr("coalesce(pairs, 0) + nth div 2"))
+        latest = pairs.where("total - nth < 2").selectExpr("stream_key", "pair_no AS pairs")
+        increment.meanwhile(lambda: increment.upsert(PAIRS_EMITTED, latest))
+        increment.append(PAIR_AVERAGES, pairs)
 
     _process_values(spark, data_dir, run, step)
-    numbered = scan(PAIR_AVERAGES.read(spark, run.output), ["seq_no"], key=["stream_key"], pair_no=running_count())
-    return numbered.select("stream_key", "pair_no", "seq_no", "average")
+    return PAIR_AVERAGES.read(spark, run.output)
 
 
 def _moving_windows(values: DataFrame, size: int) -> DataFrame:
@@ -102,7 +112,8 @@ def moving_average_stream(spark: SparkSession, data_dir: str, run: Run | None =
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
         values = _continue_keys(arrivals, increment)
-        _emit_and_hold(increment, MOVING_AVERAGES, _moving_windows(values, size), values, f"total - nth < {size - 1}")
+        _hold(increment, values, f"total - nth < {size - 1}")
+        increment.append(MOVING_AVERAGES, _moving_windows(values, size))
 
     _process_values(spark, data_dir, run, step)
     return MOVING_AVERAGES.read(spark, run.output)

@@ -2,7 +2,7 @@
 
 Its output folder holds
 
-- ``lines/yyyy-MM-dd--HH``: one UTF-8 line per event,
+- ``lines/yyyy-MM-dd--HH``: one UTF-8 line per event, in stream order if the files are read by name,
 - ``totals``: the same numbers as a table, keyed by the event's place in the stream,
 - ``quarantine``: the broken records, with their original values, and
 - ``counters``: one JSON file per increment with the counters since the first start.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,18 +20,18 @@ from pyspark.sql import functions as F
 
 from lobbyflow.functions.messages import ENGAGEMENT_PATTERN, engagement_message, percent
 from lobbyflow.operators.lookup import fits_broadcast
+from lobbyflow.operators.ordered import running_count, scan
 from lobbyflow.plans.engagement import ONLINE_STEP, REGISTRATION_STEP, running_totals
 from lobbyflow.plans.offsets import committed_positions
-from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment, Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
-from lobbyflow.sources.live import kafka_frames, kafka_options, registry_schemas
+from lobbyflow.sources.live import kafka_frames, kafka_options, log_positions, registry_schemas
 from lobbyflow.sources.records import classify, event_type, fail_on_fatal
 from lobbyflow.sources.tables import CONSUMER_COMMITS, RECORD_SCHEMAS, TOPIC_RECORDS, WIRE_FRAMES
-from lobbyflow.sources.wire import decode_frames
+from lobbyflow.sources.wire import decode_frames, fatal_frame_reason
 from lobbyflow.storage import Location, materialize
 from lobbyflow.streaming.aggregates import maintain_aggregate
-from lobbyflow.streaming.landing import Arrivals, first_copies, process_stream
+from lobbyflow.streaming.landing import Arrivals, Step, first_copies, process_stream, require_order
 from lobbyflow.streaming.runner import Run, with_restarts
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ QUARANTINE = AppendTable("quarantine", f"{TOPIC_RECORDS.schema}, reason STRING")
 FRAME_TOTALS = AppendTable("totals", "frame_id BIGINT, registrations BIGINT, online BIGINT")
 FRAME_QUARANTINE = AppendTable("quarantine", f"{WIRE_FRAMES.schema}, reason STRING")
 START_POSITIONS = AppendTable("start_positions", "topic_partition BIGINT, start_offset BIGINT")
+POSITIONS = AppendTable("positions", CONSUMER_COMMITS.schema)
 
 _COUNTERS = {
     "records_total": "count(*)",
@@ -59,6 +61,10 @@ PARTITION_COUNTERS = KeyedTable(
 )
 
 
+class FatalFrame(ValueError):
+    """A strict run has met a broken frame."""
+
+
 def _counter_steps() -> list[Column]:
     return [F.expr(aggregate).alias(name) for name, aggregate in _COUNTERS.items()]
 
@@ -80,68 +86,117 @@ def _advance_counters(increment: Increment, records: DataFrame) -> None:
     log.info("counters after increment %d: %s", increment.number, counters)
 
 
-def _publish(
-    increment: Increment,
-    records: DataFrame,
-    order: Sequence[str],
-    totals: AppendTable,
-    quarantine: AppendTable,
-    folder_time_ms: str,
-) -> None:
-    """Continue the totals over new `_typed` records. Two numbers are all that the past contributes."""
+def _advance_totals(
+    increment: Increment, records: DataFrame, order: Sequence[str], totals: AppendTable, quarantine: AppendTable
+) -> DataFrame:
+    """Continue the totals over new `_typed` records. Two numbers are all that the past contributes.
+
+    Returns each event's ``message``. The partitions are consecutive slices of the order, each sorted.
+    """
     carried = {name: F.col(name) + increment.state.get(f"{name}_total", 0) for name in ("registrations", "online")}
+    increment.meanwhile(lambda: increment.append(quarantine, records.where("fatal")))
+    increment.meanwhile(lambda: _advance_counters(increment, records))
+    continued = running_totals(records.where("event_type IS NOT NULL"), order).withColumns(carried)
+    slices = materialize(totals.conform(continued))
+    increment.meanwhile(lambda: increment.append(totals, slices))
+    return slices.withColumn("message", engagement_message())
+
 
-    def write_rates() -> None:
-        events = records.where("event_type IS NOT NULL")
-        stored = increment.append(totals, running_totals(events, order).withColumns(carried))
-        increment.append_lines(LINES, stored.withColumn("message", engagement_message()), folder_time_ms)
+def commit_positions(reached: DataFrame, earlier: DataFrame, arrivals: Arrivals, increment: Increment) -> None:
+    """Append each group's ``next_offset`` per partition to `POSITIONS`, under ids beyond the ``earlier`` commits.
 
-    concurrently(
-        increment.spark,
-        write_rates,
-        lambda: increment.append(quarantine, records.where("fatal")),
-        lambda: _advance_counters(increment, records),
+    They are part of the increment, and are published after its lines.
+    """
+    if "last_commit_id" not in increment.state:
+        [[increment.state["last_commit_id"]]] = earlier.selectExpr("coalesce(max(commit_id), 0)").collect()
+    last = increment.state["last_commit_id"]
+    commits = scan(materialize(reached), ["group_name", "topic_partition"], nth=running_count()).withColumns(
+        {"commit_id": F.col("nth") + last, "committed_at": F.timestamp_millis(F.lit(arrivals.landed_ms))}
     )
+    increment.state["last_commit_id"] = last + increment.append(POSITIONS, commits).count()
+
+
+def _committing(
+    group: str, earlier: DataFrame, positions: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Step:
+    """A step that commits for ``group`` how far the new rows, or their log ``positions``, reach."""
 
+    def commit(arrivals: Arrivals, increment: Increment) -> None:
+        ends = positions(arrivals.new).groupBy("topic_partition").agg(F.expr("max(log_offset) + 1 AS next_offset"))
+        commit_positions(ends.withColumn("group_name", F.lit(group)), earlier, arrivals, increment)
 
-def run_on_records(records: DataFrame, run: Run, folders_by_arrival: bool = False) -> None:
-    """Run the job on a stream of decoded topic records.
+    return commit
 
-    Lines go into the folder of the hour in which they are processed, or, for a replay of
-    history, of the hour in which their record arrived.
+
+def run_on_records(records: DataFrame, run: Run, folders_by_arrival: bool = False, beside: Step | None = None) -> None:
+    """Run the job on a stream of decoded topic records, which must come in the order of their ids.
+
+    Lines go into the folder of the hour in which they are processed, or, for a replay of history,
+    of the hour in which their record arrived. ``beside`` is a further step in the same increments.
     """
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
-        folder_time_ms = "unix_millis(arrived_at)" if folders_by_arrival else f"{arrivals.landed_ms}L"
-        _publish(increment, arrivals.new, ["record_id"], TOTALS, QUARANTINE, folder_time_ms)
+        increment.meanwhile(lambda: require_order(arrivals.new, increment, "record_id"))
+        if beside:
+            increment.meanwhile(lambda: beside(arrivals, increment))
+        lines = _advance_totals(increment, arrivals.new, ["record_id"], TOTALS, QUARANTINE)
+        if folders_by_arrival:
+            increment.spread_lines(LINES, lines, "unix_millis(arrived_at)", ["record_id"])
+        else:
+            increment.append_lines(LINES, lines, arrivals.landed_ms)
 
     # Only the quarantine needs a record's original values, so only its records land with them.
     originals = {name: F.expr(f"if(fatal, {name}, NULL)") for name in ("record_name", "event_time_ms", "player_id")}
-    process_stream(_observed(_typed(records).withColumns(originals)), run, step, keep_history=False)
+    process_stream(_observed(_typed(records).withColumns(originals)), run, step)
 
 
-def run_on_frames(frames: DataFrame, load_schemas: Callable[[], DataFrame], run: Run, is_dump: bool = True) -> None:
+def run_on_frames(
+    frames: DataFrame,
+    load_schemas: Callable[[], DataFrame],
+    run: Run,
+    is_dump: bool = True,
+    strict: bool = False,
+    skip: Sequence[int] = (),
+    beside: Step | None = None,
+    closes_windows: bool = False,
+) -> None:
     """Run the job on a stream of undecoded frames.
 
     A dump has one sequence, and copies of a frame in it count once. A broker repeats nothing, but
     its partitions share no sequence, so its frames are ordered by the time at which it took them.
     The registry is loaded for every increment, so a new schema needs no restart.
+
+    A broken frame is quarantined. With ``strict`` it raises `FatalFrame` instead, at every start until
+    its id is among those to ``skip``, and nothing of its increment is published. ``beside`` is a further
+    step, which gets the decoded records; say if that ``closes_windows``.
     """
     order = ["frame_id"] if is_dump else ["appended_at", "frame_id"]
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
         new = first_copies(arrivals, increment, "frame_id") if is_dump else arrivals.new
-        records = _typed(decode_frames(new, load_schemas())).selectExpr(
-            "frame_id",
-            "appended_at",
-            "if(fatal, payload, NULL) AS payload",
-            "if(status = 'ok', reason, status) AS reason",
-            "fatal",
-            "event_type",
+        records = materialize(
+            _typed(decode_frames(new, load_schemas()))
+            .withColumn("stop", fatal_frame_reason())
+            .selectExpr(
+                "frame_id",
+                "appended_at",
+                "if(stop IS NULL, NULL, payload) AS payload",
+                "CASE WHEN status != 'ok' THEN status WHEN fatal THEN reason ELSE stop END AS reason",
+                "stop",
+                "stop IS NOT NULL AS fatal",
+                "event_type",
+                *(("event_time_ms", "player_id") if beside else ()),
+            )
         )
-        _publish(increment, materialize(records), order, FRAME_TOTALS, FRAME_QUARANTINE, f"{arrivals.landed_ms}L")
+        stops = records.where(F.col("fatal") & ~F.col("frame_id").isin(*skip))
+        if strict and (first := stops.select("frame_id", "stop").orderBy("frame_id").first()):
+            raise FatalFrame(f"frame {first.frame_id} is fatal: {first.stop}")
+        if beside:
+            increment.meanwhile(lambda: beside(replace(arrivals, new=records), increment))
+        lines = _advance_totals(increment, records, order, FRAME_TOTALS, FRAME_QUARANTINE)
+        increment.append_lines(LINES, lines, arrivals.landed_ms)
 
-    process_stream(frames, run, step, keep_history=is_dump)
+    process_stream(frames, run, step, closes_windows)
 
 
 def engagement_rate_stream(
@@ -149,7 +204,8 @@ def engagement_rate_stream(
 ) -> DataFrame:
     """Turn the player topic into a line with registrations, players online and their rate per event.
 
-    A broken record is quarantined, or with ``strict`` fails the job.
+    A broken record is quarantined, or with ``strict`` fails the job. So does, before anything of it
+    is published, a file with a record id below one that is.
     """
     run = run or Run.one_off(spark)
     records = TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch)
@@ -159,11 +215,16 @@ def engagement_rate_stream(
     )
 
 
-def engagement_rate_from_wire(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Run the main job on undecoded frames, resolving each one's schema in the registry table."""
+def engagement_rate_from_wire(
+    spark: SparkSession, data_dir: str, run: Run | None = None, strict: bool = False, skip: Sequence[int] = ()
+) -> DataFrame:
+    """Run the main job on undecoded frames, resolving each one's schema in the registry table.
+
+    With ``strict`` it stops at any broken frame whose id is not listed in ``skip``.
+    """
     run = run or Run.one_off(spark)
     frames = WIRE_FRAMES.stream(spark, data_dir, run.files_per_batch)
-    run_on_frames(frames, lambda: RECORD_SCHEMAS.read(spark, data_dir), run)
+    run_on_frames(frames, lambda: RECORD_SCHEMAS.read(spark, data_dir), run, strict=strict, skip=skip)
     return FRAME_TOTALS.read(spark, run.output).withColumn("rate", percent("online", "registrations"))
 
 
@@ -178,23 +239,42 @@ def engagement_rate_live_topic(spark: SparkSession, data_dir: str, run: Run | No
     return FRAME_TOTALS.read(spark, run.output).withColumn("message", engagement_message())
 
 
+def group_positions(commits: DataFrame, group: str, partitions: int) -> dict[int, int | None]:
+    """The offset that ``group`` has committed on each of a topic's ``partitions``, or None."""
+    own = commits.where((F.col("group_name") == group) & F.col("topic_partition").between(0, partitions - 1))
+    return dict.fromkeys(range(partitions)) | dict(committed_positions(own).drop("group_name").collect())
+
+
 def engagement_rate_kafka(
     spark: SparkSession,
     run: Run,
     topic: str,
     bootstrap_servers: str = "localhost:9092",
     schema_registry_url: str = "http://localhost:8081",
+    group: str = "engagement",
+    commits_dir: str = "",
+    partitions: int = 0,
     positions: Mapping[int, int | None] | None = None,
+    strict: bool = False,
+    skip: Sequence[int] = (),
     source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Run the main job against a Kafka broker, restarting up to five times, a minute apart.
 
-    A first start begins at each partition's offset in ``positions``, or else at the earliest record.
+    A first start begins where ``group`` has committed in the table ``consumer_commits`` of the folder
+    ``commits_dir``, which takes the topic's number of ``partitions``; or at the given ``positions``; or
+    else at the earliest record. The positions reached are committed to the output table ``positions``.
     ``source_options`` go to Spark's Kafka source as they are, for security settings or a rate limit.
     """
+    commits = CONSUMER_COMMITS.read(spark, commits_dir) if commits_dir else POSITIONS.empty(spark)
+    if commits_dir:
+        if positions or partitions < 1:
+            raise ValueError("starting from a group's commits takes the number of partitions, and no positions")
+        positions = group_positions(commits, group, partitions)
     frames = kafka_frames(spark, {**kafka_options(bootstrap_servers, topic, positions), **(source_options or {})})
     load_schemas = partial(registry_schemas, spark, schema_registry_url)
-    with_restarts(lambda: run_on_frames(frames, load_schemas, run, is_dump=False), run)
+    commit = _committing(group, commits, log_positions)
+    with_restarts(partial(run_on_frames, frames, load_schemas, run, False, strict, skip, commit), run)
 
 
 def engagement_resume_from_commits(
@@ -204,13 +284,15 @@ def engagement_resume_from_commits(
 
     The first start records each partition's position in ``start_positions``, where null means
     the earliest record. Later starts go by that record and the checkpoint, not by newer commits.
+    The positions that the job reaches are committed to the table ``positions``.
     """
     run = run or Run.one_off(spark)
     journal = Journal(spark, run.output, run.checkpoint)
+    commits = CONSUMER_COMMITS.read(spark, data_dir)
     if journal.is_new:
-        commits = CONSUMER_COMMITS.read(spark, data_dir).where(F.col("group_name") == group)
+        own = committed_positions(commits.where(F.col("group_name") == group))
         partitions = TOPIC_RECORDS.read(spark, data_dir).select("topic_partition").distinct()
-        starts = partitions.join(committed_positions(commits), "topic_partition", "full")
+        starts = partitions.join(own, "topic_partition", "full")
         with journal.increment() as increment:
             increment.append(START_POSITIONS, starts.withColumnRenamed("committed_offset", "start_offset"))
 
@@ -221,7 +303,7 @@ def engagement_resume_from_commits(
         .where("start_offset IS NULL OR log_offset >= start_offset")
         .drop("start_offset")
     )
-    run_on_records(unread, run)
+    run_on_records(unread, run, beside=_committing(group, commits))
     return TOTALS.read(spark, run.output).drop("arrived_at")
 
 
@@ -268,3 +350,18 @@ def engagement_lines_readback(spark: SparkSession, data_dir: str, run: Run | Non
     folder = Location.of(spark, run.output) / LINES
     folder.make_folder()
     return summarize_lines(spark, str(folder))
+
+
+def engagement_lines_in_order(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Run the main job, and number its published lines as a reader of the files, by name, meets them."""
+    run = run or Run.one_off(spark)
+    run_on_records(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch), run)
+    folder = Location.of(spark, run.output) / LINES
+    folder.make_folder()
+    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "substring_index(_metadata.file_path, '/', -2) AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS message",
+    )
+    return scan(materialize(lines), ["file", "split", "place"], line_no=running_count()).select("line_no", "message")

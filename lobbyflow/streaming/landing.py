@@ -1,113 +1,130 @@
 """Landing a stream exactly once, and working on what has landed in increments.
 
-Structured Streaming reads the source, does the row-wise and windowed work, and appends the
-result to a Parquet table in the checkpoint folder. Whatever has landed since the last increment
-is then handed to the job as an ordinary DataFrame. Running totals and retractions therefore get
-the whole batch API, with adaptive execution and hot-key splitting, and may read their rows
-several times without going back to the broker.
+Structured Streaming reads the source, does the row-wise work, and appends the result to Parquet
+files in the checkpoint folder. The micro-batches committed since the last increment are then handed
+to the job as an ordinary DataFrame. Running totals, windows and retractions therefore get the whole
+batch API, with adaptive execution and hot-key splitting, and may read their rows several times
+without going back to the broker. What a job needs again it keeps in tables of its own, so the files
+that a run lands are removed as soon as it has published them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lobbyflow.operators.lookup import lookup
+from lobbyflow.operators.pruning import near
 from lobbyflow.sinks.increments import Increment, Journal
+from lobbyflow.sinks.tables import KeyedTable
 from lobbyflow.storage import Location
-from lobbyflow.streaming.runner import Run, parquet_sink, run_queries
+from lobbyflow.streaming.runner import Run, Until, parquet_sink, run_queries
 
-# Far longer than any one increment can take, so that only published files are ever forgotten.
-_FORGET_AFTER = "7d"
+SEEN_NUMBERS = KeyedTable("seen_numbers", "number BIGINT", key=["number"])
 
-_REMEMBERED_BATCHES = 1000
+# Left uncompacted, the sink's log has one entry per micro-batch, which names just that batch's files.
+_ENTRY_PER_BATCH = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
+
+
+class OutOfOrder(ValueError):
+    """New rows belong before some that are already published, so going on would give wrong results."""
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """``new`` rows, the last of which landed at ``landed_ms``, and those of all ``earlier`` increments."""
+    """``new`` rows, the time by which they had landed, which never goes back, and whether the input ends here."""
 
     new: DataFrame
-    earlier: DataFrame | None
     landed_ms: int
+    is_last: bool
 
 
 Step = Callable[[Arrivals, Increment], None]
 
 
-def process_stream(
-    rows: DataFrame,
-    run: Run,
-    step: Step,
-    partition_by: Sequence[str] = (),
-    keep_history: bool = True,
-    side_outputs: Mapping[str, DataFrame] | None = None,
-    watch: Callable[[StreamingQueryProgress], None] | None = None,
-) -> DataFrame:
-    """Land the stream ``rows`` and call ``step`` on each stretch of it. Returns all that has landed.
-
-    The landed table is partitioned by ``landed_ms``, the time of each micro-batch, and reading it
-    through Spark gives whole, committed micro-batches only. Without ``keep_history``, old files
-    drop out of the table's log, which keeps an endless run from slowing down. ``side_outputs`` are
-    further streams to append to output tables of those names.
+def process_stream(rows: DataFrame, run: Run, step: Step, closes_windows: bool = False) -> None:
+    """Land the stream ``rows`` and call ``step`` on each stretch of it.
+
+    Progress is the id of the last micro-batch published, so no clock and no delay can lose a row.
+    A step that ``closes_windows`` is told of the end of the input even if no rows come with it, and
+    its checkpoint cannot be continued after that.
     """
-    spark, folder = rows.sparkSession, f"{run.checkpoint}/landed"
+    spark = rows.sparkSession
     journal = Journal(spark, run.output, run.checkpoint)
+    if journal.state.get("has_ended") and run.until is not Until.INPUT_ENDS:
+        raise ValueError(f"the input of {run.checkpoint} has ended; continue under a new checkpoint")
+    landed = _Landed(Location.of(spark, run.checkpoint) / "landed")
+
+    def publish(is_last: bool) -> None:
+        batch, files = landed.after(journal.state.get("published_batch", -1))
+        closing = closes_windows and is_last and not journal.is_new and not journal.state.get("has_ended")
+        if not (files or closing):
+            return
+        times = {int(file.rpartition("landed_ms=")[2].partition("/")[0]) for file in files}
+        landed_ms = max([journal.state.get("landed_ms", 0), *times])
+        with journal.increment() as increment:
+            increment.state.update(published_batch=batch, landed_ms=landed_ms, has_ended=closes_windows and is_last)
+            step(Arrivals(spark.read.schema(rows.schema).parquet(*files), landed_ms, is_last), increment)
+        landed.expire(batch, times)
+
     stamped = rows.withColumn("landed_ms", F.unix_millis(F.current_timestamp()))
+    sink = parquet_sink(stamped, str(landed.folder)).partitionBy("landed_ms")
+    run_queries(spark, run, {"landed": sink}, publish, _ENTRY_PER_BATCH)
 
-    def landed() -> DataFrame:
-        return spark.read.schema(stamped.schema).parquet(folder)
 
-    def publish() -> None:
-        table, published = landed(), journal.state.get("published_batches", [])
-        new, earlier = table.where(f"NOT {is_published(published)}"), table.where(is_published(published))
-        batches = [landed_ms for [landed_ms] in new.select("landed_ms").distinct().collect()]
-        if not batches:
-            return
-        arrivals = Arrivals(new.drop("landed_ms"), earlier.drop("landed_ms") if published else None, max(batches))
-        with journal.increment() as increment:
-            increment.state["published_batches"] = sorted(published + batches)[-_REMEMBERED_BATCHES:]
-            step(arrivals, increment)
+class _Landed:
+    """The folder of a file sink, read through the sink's log, which names only committed files."""
 
-    sink = parquet_sink(stamped, folder).partitionBy("landed_ms", *partition_by)
-    if not keep_history:
-        sink = sink.option("retention", _FORGET_AFTER)
-        # What landed just before a long stop must be published before the log can forget it.
-        if Location.of(spark, folder).exists():
-            publish()
-    sides = {name: parquet_sink(side, f"{run.output}/{name}") for name, side in (side_outputs or {}).items()}
-    run_queries(spark, run, {"landed": sink, **sides}, publish, watch)
-    return landed().drop("landed_ms")
+    def __init__(self, folder: Location):
+        self.folder, self._log = folder, folder / "_spark_metadata"
+        self._inherited = {*folder.names(), *self._log.names()}
 
+    def after(self, batch: int) -> tuple[int, list[str]]:
+        """The latest micro-batch, and the files of all that followed ``batch``."""
+        later = [number for number in map(int, self._log.names()) if number > batch]
+        entries = (line for number in later for line in (self._log / str(number)).read_text().splitlines()[1:])
+        return max(later, default=batch), [unquote(json.loads(entry)["path"]) for entry in entries]
 
-def is_published(batches: Sequence[int]) -> str:
-    """SQL for the rows of these sorted micro-batches, and of any too old to be remembered.
+    def expire(self, batch: int, times: set[int]) -> None:
+        """Remove what this run has landed up to ``batch``, but for the log entry that the sink continues from."""
+        for name in {f"landed_ms={landed_ms}" for landed_ms in times} - self._inherited:
+            (self.folder / name).remove()
+        for name in set(self._log.names()) - self._inherited:
+            if int(name) < batch:
+                (self._log / name).remove()
 
-    The latest are listed one by one, because a restart on a machine whose clock is behind can give
-    a new micro-batch an earlier time.
-    """
-    if not batches:
-        return "false"
-    older = f" OR landed_ms < {batches[0]}" if len(batches) >= _REMEMBERED_BATCHES else ""
-    return f"(landed_ms IN ({', '.join(map(str, batches))}){older})"
+
+def require_order(rows: DataFrame, increment: Increment, sequence: str) -> None:
+    """Raise `OutOfOrder`, so that nothing is committed, unless all ``sequence`` numbers exceed the earlier ones."""
+    [[lowest, highest]] = rows.agg(F.min(sequence), F.max(sequence)).collect()
+    if lowest is None:
+        return
+    published = increment.state.get("highest_number", lowest - 1)
+    if lowest <= published:
+        raise OutOfOrder(f"{sequence} {lowest} came after {published} was published; replay under a new checkpoint")
+    increment.state["highest_number"] = highest
 
 
-def first_copies(arrivals: Arrivals, increment: Increment, sequence: str) -> DataFrame:
+def first_copies(arrivals: Arrivals, increment: Increment, sequence: str, in_order: bool = True) -> DataFrame:
     """The new rows less all repeats, where rows with one ``sequence`` number are exact copies.
 
-    Earlier rows are read only when the numbers have gone back, and then only from that point on.
+    Earlier numbers are read only near the new ones. For ``in_order``, see `require_order`.
     """
-    rows = arrivals.new.distinct()
-    [[lowest, highest]] = arrivals.new.agg(F.min(sequence), F.max(sequence)).collect()
-    highest_before = increment.state.get("highest_number", lowest - 1)
-    increment.state["highest_number"] = max(highest, highest_before)
-    if lowest > highest_before:
-        return rows
-    return unseen(rows, arrivals.earlier.where(F.col(sequence) >= lowest), [sequence])
+    rows = firsts = arrivals.new
+    numbers = rows.select(F.col(sequence).alias("number"))
+    if not increment.is_first:
+        history = near(increment.stored(SEEN_NUMBERS), numbers, "number")
+        repeats = lookup(history, numbers.distinct(), ["number"], "left_semi").distinct()
+        firsts = lookup(rows, repeats.toDF(sequence), [sequence], "left_anti")
+    increment.meanwhile(lambda: increment.upsert(SEEN_NUMBERS, numbers))
+    if in_order:
+        increment.meanwhile(lambda: require_order(firsts, increment, sequence))
+    return firsts.distinct()
 
 
 def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:

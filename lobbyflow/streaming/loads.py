@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import utc_day
+from lobbyflow.functions.clock import DAY_MS, floor_div, utc_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import running_sum, scan
+from lobbyflow.operators.pruning import overlapping, ranges_of
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.plans.sketches import active_estimates, daily_sketches, merged_sketches, overlap_estimates
 from lobbyflow.plans.words import word_occurrences
-from lobbyflow.session import concurrently
 from lobbyflow.sinks.increments import Increment, Journal
-from lobbyflow.sinks.tables import KeyedTable
-from lobbyflow.sources.records import player_events
-from lobbyflow.sources.tables import TEXT_FILES, TOPIC_RECORDS
-from lobbyflow.storage import materialize
+from lobbyflow.sinks.tables import AppendTable, KeyedTable
+from lobbyflow.sources.records import HAS_DATE, player_events
+from lobbyflow.sources.tables import TEXT_FILES, TOPIC_RECORDS, InputTable
+from lobbyflow.storage import Location, materialize
 from lobbyflow.streaming.runner import Run
 
+log = logging.getLogger(__name__)
+
+LOADED_FILES = KeyedTable("loaded_files", "name STRING, length BIGINT, delivery INT", key=["name"])
+UNDATED_EVENTS = AppendTable("undated_events", TOPIC_RECORDS.schema)
 DAILY_ENGAGEMENT = KeyedTable(
     "daily_engagement",
     "event_day DATE, registrations BIGINT, logins BIGINT, logouts BIGINT, late_events BIGINT,"
@@ -39,40 +44,66 @@ DAYS_PER_LOAD = 28
 
 
 def load_by_day(
-    rows: DataFrame, time: str, row_id: str, run: Run, days_per_load: int, step: Callable[[DataFrame, Increment], None]
+    spark: SparkSession,
+    table: InputTable,
+    data_dir: str,
+    time: str,
+    run: Run,
+    days_per_load: int,
+    step: Callable[[DataFrame, Increment], None],
 ) -> None:
-    """Call ``step`` on the rows not loaded yet, ``days_per_load`` UTC days of ``time`` at once.
+    """Call ``step`` on the rows of ``table`` that are not loaded yet, ``days_per_load`` UTC days of ``time`` at once.
 
-    Progress is the last time and id loaded rather than the day, so a day that was still going on
-    is completed by the next run. The bounds reach the scan, which skips what is already loaded.
+    Progress goes by files, not by the rows' times or ids, so a file that turns up late for a day
+    long loaded is loaded too. The files that a run finds new are one *delivery*, which the next run
+    finishes first if this one stops. Files may be added but not rewritten; one that was raises `ValueError`.
     """
-    journal = Journal(rows.sparkSession, run.output, run.checkpoint)
-
-    def beyond(mark: list[int] | None) -> str:
-        if mark is None:
-            return "true"
-        instant = f"timestamp_micros({mark[0]}L)"
-        return f"({time} > {instant} OR ({time} = {instant} AND {row_id} > {mark[1]}L))"
-
-    pending_days = (
-        rows.where(beyond(journal.state.get("loaded")))
-        .groupBy(utc_day(f"unix_millis({time})"))
-        .agg(F.unix_micros(F.max(time)).alias("last_time"), F.max(row_id).alias("last_id"))
-        .collect()
-    )
-    for marks in batched(sorted([day.last_time, day.last_id] for day in pending_days), days_per_load):
-        if run.stop.is_set():
-            return
-        with journal.increment() as increment:
-            step(rows.where(f"{beyond(journal.state.get('loaded'))} AND NOT {beyond(marks[-1])}"), increment)
-            increment.state["loaded"] = marks[-1]
+    journal, root = Journal(spark, run.output, run.checkpoint), Location.of(spark, data_dir)
+
+    def load(files: DataFrame, is_new: bool) -> None:
+        delivery = journal.state.get("delivery", 0) + is_new
+        rows = spark.read.schema(table.schema).parquet(*(f"{root}/{name}" for [name] in files.select("name").collect()))
+        days = journal.state.get("pending_days", [])
+        if is_new:
+            days = sorted(day for [day] in rows.select(floor_div(f"unix_millis({time})", DAY_MS)).distinct().collect())
+        for taken in batched(days, days_per_load):
+            if run.stop.is_set():
+                return
+            start, end = (F.timestamp_millis(F.lit(day * DAY_MS)) for day in (taken[0], taken[-1] + 1))
+            with journal.increment() as increment:
+                if increment.state.get("delivery") != delivery:
+                    increment.upsert(LOADED_FILES, files.withColumn("delivery", F.lit(delivery)))
+                increment.state.update(delivery=delivery, pending_days=[day for day in days if day > taken[-1]])
+                step(rows.where((F.col(time) >= start) & (F.col(time) < end)), increment)
+
+    if journal.state.get("pending_days"):
+        load(LOADED_FILES.read(spark, run.output).where(F.col("delivery") == journal.state["delivery"]), is_new=False)
+    present = spark.read.load(table.path(data_dir), "binaryFile", recursiveFileLookup=True)
+    listed = present.select(F.substr("path", F.lit(len(f"{root}/") + 1)).alias("name"), "length")
+    known = LOADED_FILES.read(spark, run.output).selectExpr("name", "length AS loaded_length")
+    news = materialize(listed.join(known, "name", "left").where("NOT length <=> loaded_length"))
+    if rewritten := news.where("loaded_length IS NOT NULL").first():
+        raise ValueError(f"{rewritten.name} has changed since it was loaded; load anew under a new checkpoint")
+    load(news, is_new=True)
+
+
+def _dated(events: DataFrame, increment: Increment) -> DataFrame:
+    """The events that have a calendar date. The others are counted and kept in `UNDATED_EVENTS`."""
+
+    def set_aside() -> None:
+        if undated := increment.append(UNDATED_EVENTS, events.where(f"NOT {HAS_DATE}")).count():
+            increment.state["undated_events"] = increment.state.get("undated_events", 0) + undated
+            log.warning("%d events have a time beyond any date; see the table %s", undated, UNDATED_EVENTS.name)
+
+    increment.meanwhile(set_aside)
+    return events.where(HAS_DATE)
 
 
 def _merge_days(records: DataFrame, increment: Increment) -> None:
     """Add a load to the summary. A late event moves the closing count of every later day too."""
     counts = ["registrations", "logins", "logouts", "late_events"]
     loaded = (
-        player_events(records)
+        _dated(player_events(records), increment)
         .withColumns({"event_day": utc_day("event_time_ms"), "last_arrival_day": utc_day("unix_millis(arrived_at)")})
         .selectExpr(
             "event_day",
@@ -97,7 +128,7 @@ def daily_engagement_upsert(
 ) -> DataFrame:
     """Keep a summary per event day up to date, restating earlier days when late events arrive."""
     run = run or Run.one_off(spark)
-    load_by_day(TOPIC_RECORDS.read(spark, data_dir), "arrived_at", "record_id", run, days_per_load, _merge_days)
+    load_by_day(spark, TOPIC_RECORDS, data_dir, "arrived_at", run, days_per_load, _merge_days)
     return DAILY_ENGAGEMENT.read(spark, run.output)
 
 
@@ -105,9 +136,10 @@ def _load_sketches(spark: SparkSession, data_dir: str, run: Run, days_per_load:
     """Merge the logins that have arrived since the last load into the stored sketch of their day."""
 
     def step(records: DataFrame, increment: Increment) -> None:
-        increment.merge(DAILY_SKETCHES, daily_sketches(player_events(records, "ONLINE")), *merged_sketches())
+        logins = _dated(player_events(records, "ONLINE"), increment)
+        increment.merge(DAILY_SKETCHES, daily_sketches(logins), *merged_sketches())
 
-    load_by_day(TOPIC_RECORDS.read(spark, data_dir), "arrived_at", "record_id", run, days_per_load, step)
+    load_by_day(spark, TOPIC_RECORDS, data_dir, "arrived_at", run, days_per_load, step)
     return DAILY_SKETCHES.read(spark, run.output)
 
 
@@ -129,9 +161,9 @@ def approx_day_overlap(
 
 
 def _signed_texts(uploads: DataFrame, chosen: DataFrame, sign: int) -> DataFrame:
-    """The texts of the ``chosen`` uploads. The period in which those were made reaches the scan."""
-    [[first, last]] = chosen.selectExpr("unix_micros(min(uploaded_at))", "unix_micros(max(uploaded_at))").collect()
-    period = uploads.where(f"uploaded_at BETWEEN timestamp_micros({first or 0}L) AND timestamp_micros({last or 0}L)")
+    """The texts of the ``chosen`` uploads. The times at which those were made reach the scan."""
+    times = ranges_of(chosen, "unix_micros(uploaded_at)")
+    period = uploads.where(overlapping(times, "uploaded_at", literal="timestamp_micros({}L)"))
     texts = lookup(period.select("file_id", "content"), chosen.select("file_id"), ["file_id"], "left_semi")
     return texts.select("content", F.lit(sign).alias("sign"))
 
@@ -145,15 +177,18 @@ def word_count_latest_files(
     It keeps only the id and time of each path's upload, and reads the old text again from the source.
     """
     run = run or Run.one_off(spark)
-    uploads = TEXT_FILES.read(spark, data_dir)
 
     def step(load: DataFrame, increment: Increment) -> None:
         order = [F.desc("uploaded_at"), F.desc("file_id")]
         newest = materialize(top_per_group(load.drop("content"), ["file_path"], order, 1))
-        texts = _signed_texts(uploads, newest, 1)
-        if not increment.is_first:
-            replaced = materialize(increment.stored(CURRENT_UPLOADS).join(newest, "file_path", "left_semi"))
-            texts = texts.union(_signed_texts(uploads, replaced, -1))
+        if increment.is_first:
+            texts = _signed_texts(load, newest, 1)
+        else:
+            current = increment.stored(CURRENT_UPLOADS).selectExpr("file_path", "struct(uploaded_at, file_id) AS old")
+            challengers = newest.join(current, "file_path", "left")
+            newest = materialize(challengers.where("old IS NULL OR struct(uploaded_at, file_id) > old"))
+            replaced = newest.where("old IS NOT NULL").select("old.*")
+            texts = _signed_texts(load, newest, 1).union(_signed_texts(TEXT_FILES.read(spark, data_dir), replaced, -1))
         changes = materialize(
             word_occurrences(texts, "content")
             .groupBy("word")
@@ -162,11 +197,8 @@ def word_count_latest_files(
         counts = changes.join(increment.stored(CURRENT_WORDS), "word", "left").selectExpr(
             "word", "coalesce(n, 0) + more_n AS n", "coalesce(files, 0) + more_files AS files"
         )
-        concurrently(
-            spark,
-            lambda: increment.upsert(CURRENT_WORDS, counts.where("n > 0"), removed=counts.where("n = 0")),
-            lambda: increment.upsert(CURRENT_UPLOADS, newest),
-        )
+        increment.meanwhile(lambda: increment.upsert(CURRENT_UPLOADS, newest))
+        increment.upsert(CURRENT_WORDS, counts.where("n > 0"), removed=counts.where("n = 0"))
 
-    load_by_day(uploads, "uploaded_at", "file_id", run, days_per_load, step)
+    load_by_day(spark, TEXT_FILES, data_dir, "uploaded_at", run, days_per_load, step)
     return CURRENT_WORDS.read(spark, run.output)

@@ -1,16 +1,19 @@
 """Per-player tables that stay right however late or often an event arrives.
 
 No job here has a watermark. Each increment works out which stored rows its events can change,
-and restates only those.
+and restates only those. Histories are stored in the order of event time and read only around the
+new events, so the cost of an increment does not grow with them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lobbyflow.functions.clock import HOUR_MS, SECOND_MS, WEEK_MS, floor_div, floor_to
+from lobbyflow.functions.clock import HOUR_MS, SECOND_MS, floor_div, floor_to
 from lobbyflow.operators.lookup import lookup
+from lobbyflow.operators.ordered import key_total, running_count, scan
+from lobbyflow.operators.pruning import matching, near, overlapping, ranges_of
 from lobbyflow.plans.sessions import MAX_BREAK_MS, MAX_SESSION_MS, match_reconnects, sessions, visits
 from lobbyflow.sinks.increments import Increment
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
@@ -22,6 +25,16 @@ from lobbyflow.streaming.landing import Arrivals, process_stream, unseen
 from lobbyflow.streaming.runner import Run
 
 DISTINCT_EVENTS = AppendTable("events", "record_id BIGINT, record_name STRING, event_time_ms BIGINT, player_id STRING")
+SEEN_EVENTS = KeyedTable(
+    "seen_events",
+    "event_time_ms BIGINT, record_name STRING, player_id STRING",
+    key=["event_time_ms", "record_name", "player_id"],
+)
+STATUS_EVENTS = KeyedTable(
+    "status_events",
+    "record_id BIGINT, event_type STRING, event_time_ms BIGINT, player_id STRING",
+    key=["event_time_ms", "record_id"],
+)
 PLAYER_STATE = KeyedTable(
     "player_state",
     "player_id STRING, events BIGINT, registered_ms BIGINT,"
@@ -31,8 +44,9 @@ PLAYER_STATE = KeyedTable(
 VISITS = KeyedTable(
     "visits",
     "player_id STRING, visit_no BIGINT, start_ms BIGINT, end_ms BIGINT, sessions BIGINT, play_ms BIGINT",
-    key=["player_id", "visit_no"],
+    key=["end_ms", "start_ms", "player_id"],
 )
+VISIT_TOTALS = KeyedTable("visit_totals", "player_id STRING, visits BIGINT", key=["player_id"])
 RECONNECTS = KeyedTable(
     "reconnects", "record_id BIGINT, player_id STRING, online_record_id BIGINT, away_ms BIGINT", key=["record_id"]
 )
@@ -42,9 +56,11 @@ STATUS_PERIODS = KeyedTable(
     " latest STRUCT<event_time_ms: BIGINT, record_id: BIGINT, event_type: STRING>",
     key=["player_id", "period"],
 )
+LATEST_PERIODS = KeyedTable("latest_periods", STATUS_PERIODS.schema, key=["player_id"])
 STALE_ALERTS = KeyedTable(
     "alerts", "record_id BIGINT, player_id STRING, deadline_ms BIGINT, next_event_ms BIGINT", key=["record_id"]
 )
+PENDING_ALERTS = KeyedTable("pending_alerts", STALE_ALERTS.schema, key=["record_id"])
 
 # A login this soon after a logout means that the connection dropped.
 RECONNECT_MS = 20 * SECOND_MS
@@ -52,8 +68,8 @@ RECONNECT_MS = 20 * SECOND_MS
 # A login followed by this much silence has most likely lost its logout.
 STALE_AFTER_MS = 6 * HOUR_MS
 
-# Landed events are partitioned by week in a cycle, so that wild clocks cannot make countless folders.
-_WEEKS_PER_CYCLE = 128
+# An event can complete or break a session up to a day away, and that can join a visit a break further on.
+_VISIT_REACH_MS = MAX_SESSION_MS + MAX_BREAK_MS
 
 # The greatest of these is a player's latest status event.
 _STATUS = "struct(event_time_ms, record_id, event_type)"
@@ -64,31 +80,20 @@ def _events(spark: SparkSession, data_dir: str, run: Run, *event_types: str) ->
     return events.select("record_id", "record_name", "event_type", "event_time_ms", "player_id")
 
 
-def _event_week(time_ms: str = "event_time_ms") -> Column:
-    return F.pmod(floor_div(time_ms, WEEK_MS), F.lit(_WEEKS_PER_CYCLE)).alias("event_week")
-
-
-def _in_weeks_of(history: DataFrame, rows: DataFrame, time_ms: str) -> DataFrame:
-    """Prune a history that is partitioned by ``event_week`` to the weeks in which ``rows`` lie."""
-    weeks = [week for [week] in rows.select(_event_week(time_ms)).distinct().collect()]
-    return history.where(F.col("event_week").isin(weeks))
-
-
 def player_events_dedup_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Deliver each player event once, as its first copy, however far apart the copies arrive.
 
-    Copies share their event time, so only the weeks that new events fall in are searched.
+    Copies share their event time, so only the times of new events are searched.
     """
     run = run or Run.one_off(spark)
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
         firsts = arrivals.new.groupBy(*EVENT_IDENTITY).agg(F.min("record_id").alias("record_id"))
-        if arrivals.earlier is not None:
-            firsts = unseen(firsts, _in_weeks_of(arrivals.earlier, arrivals.new, "event_time_ms"), EVENT_IDENTITY)
-        increment.append(DISTINCT_EVENTS, firsts)
+        if not increment.is_first:
+            firsts = unseen(firsts, near(increment.stored(SEEN_EVENTS), arrivals.new, "event_time_ms"), EVENT_IDENTITY)
+        increment.upsert(SEEN_EVENTS, increment.append(DISTINCT_EVENTS, firsts))
 
-    events = _events(spark, data_dir, run).select("record_id", *EVENT_IDENTITY, _event_week())
-    process_stream(events, run, step, partition_by=["event_week"])
+    process_stream(_events(spark, data_dir, run).select("record_id", *EVENT_IDENTITY), run, step)
     return DISTINCT_EVENTS.read(spark, run.output)
 
 
@@ -109,36 +114,63 @@ def player_state_upsert(spark: SparkSession, data_dir: str, run: Run | None = No
     )
 
 
-def _restate_visits(arrivals: Arrivals, increment: Increment) -> None:
-    """Rebuild each affected player's visits from the last one that the new events cannot reach.
+def _in_cells(spans: DataFrame) -> DataFrame:
+    """One copy of each row for every ``cell`` of time from its ``start_ms`` to its ``end_ms``."""
+    first, last = (floor_div(edge, _VISIT_REACH_MS) for edge in ("start_ms", "end_ms"))
+    return spans.withColumn("cell", F.explode(F.sequence(first, last)))
 
-    An event can complete a session that began up to a day before it, and that session can join
-    a visit that ended up to a break before that. Visits that ended earlier still are settled.
+
+def _visit_changes(new: DataFrame, increment: Increment) -> DataFrame:
+    """The visits that new events bring about (``sign`` 1) or undo (-1), without their numbers.
+
+    With time cut into cells as long as an event's reach, all of them touch a new event's cell or a
+    neighbour. They are rebuilt from the events there, and wherever the stored ones extend to.
     """
-    if arrivals.earlier is None:
-        increment.upsert(VISITS, visits(sessions(arrivals.new)))
-        return
-    reach = arrivals.new.groupBy("player_id").agg(
-        F.expr(f"min(event_time_ms) - {MAX_SESSION_MS + MAX_BREAK_MS} AS reach_ms")
-    )
-    stored = reach.join(increment.stored(VISITS), "player_id", "left")
-    settled = materialize(
-        stored.groupBy("player_id").agg(
-            F.expr("max(end_ms) FILTER (WHERE end_ms < reach_ms) AS settled_ms"),
-            F.expr("count_if(end_ms < reach_ms) AS settled_visits"),
-        )
-    )
-    unsettled_events = (
-        lookup(arrivals.earlier, settled, ["player_id"])
-        .where("settled_ms IS NULL OR event_time_ms > settled_ms")
-        .select(*arrivals.new.columns)
+    reach = new.selectExpr(
+        "player_id", f"event_time_ms - {_VISIT_REACH_MS} AS start_ms", f"event_time_ms + {_VISIT_REACH_MS} AS end_ms"
     )
-    rebuilt = (
-        visits(sessions(materialize(arrivals.new.union(unsettled_events))))
-        .join(settled, "player_id")
-        .withColumn("visit_no", F.expr("visit_no + settled_visits"))
+    cell = ["player_id", "cell"]
+    region = materialize(_in_cells(reach).select(*cell).distinct())
+
+    def in_region(candidates: DataFrame) -> DataFrame:
+        return lookup(_in_cells(candidates.drop("visit_no")), region, cell, "left_semi").drop("cell").distinct()
+
+    def times_of(cells: DataFrame) -> list[tuple[int, int]]:
+        return ranges_of(cells, f"cell * {_VISIT_REACH_MS} + {_VISIT_REACH_MS // 2}", margin=_VISIT_REACH_MS // 2)
+
+    stored = materialize(in_region(increment.stored(VISITS).where(overlapping(times_of(region), "start_ms", "end_ms"))))
+    needed = materialize(region.union(_in_cells(stored).select(*cell)).distinct())
+    history = increment.stored(STATUS_EVENTS).where(overlapping(times_of(needed), "event_time_ms"))
+    earlier = lookup(history.withColumn("cell", floor_div("event_time_ms", _VISIT_REACH_MS)), needed, cell, "left_semi")
+    rebuilt = in_region(visits(sessions(materialize(new.unionByName(earlier.drop("cell"))))))
+    signed = rebuilt.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def _restate_visits(arrivals: Arrivals, increment: Increment) -> None:
+    """Apply the `_visit_changes`, and renumber each player's visits from the first changed one on."""
+    increment.meanwhile(lambda: increment.upsert(STATUS_EVENTS, arrivals.new))
+    if increment.is_first:
+        stored = increment.replace(VISITS, visits(sessions(arrivals.new)))
+        increment.replace(VISIT_TOTALS, stored.groupBy("player_id").agg(F.count("*").alias("visits")))
+        return
+    changes = materialize(_visit_changes(arrivals.new, increment))
+    [[earliest_ms]] = changes.agg(F.min("end_ms")).collect()
+    if earliest_ms is None:
+        return
+    players = materialize(
+        changes.groupBy("player_id")
+        .agg(F.min("end_ms").alias("changed_ms"), F.sum("sign").alias("gained"))
+        .join(matching(increment.stored(VISIT_TOTALS), changes, "player_id"), "player_id", "left")
+        .selectExpr("player_id", "changed_ms", "coalesce(visits, 0) + gained AS visits")
     )
-    increment.upsert(VISITS, rebuilt, removed=stored.where("end_ms >= reach_ms"))
+    increment.meanwhile(lambda: increment.upsert(VISIT_TOTALS, players))
+    undone = changes.where("sign < 0")
+    standing = increment.stored(VISITS).where(f"end_ms >= {earliest_ms}L").join(undone, list(VISITS.key), "left_anti")
+    current = standing.drop("visit_no").unionByName(changes.where("sign > 0").drop("sign"))
+    latest = materialize(lookup(current, players, ["player_id"]).where("end_ms >= changed_ms"))
+    counted = scan(latest, ["end_ms"], key=["player_id"], nth=running_count(), total=key_total("1"))
+    increment.upsert(VISITS, counted.withColumn("visit_no", F.expr("visits - total + nth")), removed=undone)
 
 
 def player_visits_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -157,15 +189,17 @@ def _restate_reconnects(arrivals: Arrivals, increment: Increment) -> None:
     With time cut into cells as long as the reconnect limit, those lie in a new event's cell or
     the one before, and all their candidates at most one cell after it.
     """
+    increment.meanwhile(lambda: increment.upsert(STATUS_EVENTS, arrivals.new))
     events = arrivals.new.withColumn("restate", F.lit(True))
-    if arrivals.earlier is not None:
+    if not increment.is_first:
         cell = floor_to("event_time_ms", RECONNECT_MS)
         nearby = materialize(
             arrivals.new.withColumn("shift", F.expr(f"explode(array(-{RECONNECT_MS}, 0, {RECONNECT_MS}))"))
             .groupBy("player_id", (cell + F.col("shift")).alias("cell"))
             .agg(F.expr("bool_or(shift <= 0) AS restate"))
         )
-        history = _in_weeks_of(arrivals.earlier, nearby, "cell").withColumn("cell", cell)
+        history = near(increment.stored(STATUS_EVENTS), arrivals.new, "event_time_ms", margin=2 * RECONNECT_MS)
+        history = history.withColumn("cell", cell)
         events = materialize(events.unionByName(lookup(history, nearby, ["player_id", "cell"]).drop("cell")))
     increment.upsert(RECONNECTS, match_reconnects(events, RECONNECT_MS).where("restate"))
 
@@ -173,42 +207,54 @@ def _restate_reconnects(arrivals: Arrivals, increment: Increment) -> None:
 def reconnects_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Match every logout with a login in the next 20 seconds, to tell drops from real departures."""
     run = run or Run.one_off(spark)
-    events = _events(spark, data_dir, run, "ONLINE", "OFFLINE").select("*", _event_week()).drop("record_name")
-    process_stream(events, run, _restate_reconnects, partition_by=["event_week"])
+    process_stream(_events(spark, data_dir, run, "ONLINE", "OFFLINE").drop("record_name"), run, _restate_reconnects)
     return RECONNECTS.read(spark, run.output)
 
 
+def _periods_to_revisit(new: DataFrame, increment: Increment) -> DataFrame:
+    """Of each player with ``new`` periods the latest stored one, or all if a new event precedes that."""
+    if increment.is_first:
+        return STATUS_PERIODS.empty(increment.spark)
+    earliest = new.groupBy("player_id").agg(F.min("first_ms").alias("new_ms"))
+    latest = materialize(matching(increment.stored(LATEST_PERIODS), new, "player_id").join(earliest, "player_id"))
+    histories = matching(increment.stored(STATUS_PERIODS), latest.where("new_ms < first_ms"), "player_id")
+    return materialize(latest.where("new_ms >= first_ms").drop("new_ms").unionByName(histories))
+
+
 def _restate_alerts(arrivals: Arrivals, increment: Increment) -> None:
-    """Redo the alerts of players who have new events, or a deadline that has just passed.
+    """Redo the alerts that new events can change, and raise the pending ones whose deadline has passed.
 
     A login followed by six hours of silence is the last event of its six-hour period, and the
     next event is the first of a later one. So those two per player and period are all the state.
     """
     [[newest_ms]] = arrivals.new.selectExpr("unix_millis(max(arrived_at))").collect()
-    was_ms = increment.state.get("clock_ms", newest_ms)
-    increment.state["clock_ms"] = now_ms = max(was_ms, newest_ms)
+    increment.state["clock_ms"] = now_ms = max(increment.state.get("clock_ms", newest_ms), newest_ms)
 
-    partial = (
+    new = materialize(
         arrivals.new.where("player_id IS NOT NULL")
         .groupBy("player_id", floor_div("event_time_ms", STALE_AFTER_MS).alias("period"))
         .agg(F.min("event_time_ms").alias("first_ms"), F.expr(f"max({_STATUS}) AS latest"))
     )
-    periods = increment.merge(
-        STATUS_PERIODS, partial, F.min("first_ms").alias("first_ms"), F.max("latest").alias("latest")
-    ).withColumn("deadline_ms", F.expr(f"latest.event_time_ms + {STALE_AFTER_MS}"))
-    withdrawn = None
-    if not increment.is_first:
-        just_due = periods.where(f"deadline_ms > {was_ms} AND deadline_ms <= {now_ms}")
-        affected = materialize(partial.select("player_id").union(just_due.select("player_id")).distinct())
-        periods = periods.join(affected, "player_id", "left_semi")
-        withdrawn = increment.stored(STALE_ALERTS).join(affected, "player_id", "left_semi")
-    alerts = (
-        periods.withColumn("next_event_ms", F.lead("first_ms").over(Window.partitionBy("player_id").orderBy("period")))
-        .where(f"latest.event_type = 'ONLINE' AND deadline_ms <= {now_ms}")
-        .where("next_event_ms IS NULL OR next_event_ms > deadline_ms")
+    known = _periods_to_revisit(new, increment)
+    periods = materialize(
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(known, allowMissingColumns=True)
+        .repartition("player_id")
+        .groupBy("player_id", "period")
+        .agg(F.min("first_ms").alias("first_ms"), F.max("latest").alias("latest"), F.max("is_new").alias("is_new"))
+        .withColumn("next_event_ms", F.lead("first_ms").over(Window.partitionBy("player_id").orderBy("period")))
+    )
+    revisited = known.where("latest.event_type = 'ONLINE'").select("latest.record_id")
+    silent = (
+        periods.withColumn("deadline_ms", F.expr(f"latest.event_time_ms + {STALE_AFTER_MS}"))
+        .where("latest.event_type = 'ONLINE' AND (next_event_ms IS NULL OR next_event_ms > deadline_ms)")
         .select("latest.record_id", "player_id", "deadline_ms", "next_event_ms")
+        .unionByName(increment.stored(PENDING_ALERTS).join(revisited, "record_id", "left_anti"))
     )
-    increment.upsert(STALE_ALERTS, alerts, removed=withdrawn)
+    increment.meanwhile(lambda: increment.upsert(STATUS_PERIODS, periods.where("is_new")))
+    increment.meanwhile(lambda: increment.upsert(LATEST_PERIODS, periods.where("is_new AND next_event_ms IS NULL")))
+    increment.meanwhile(lambda: increment.replace(PENDING_ALERTS, silent.where(f"deadline_ms > {now_ms}")))
+    increment.upsert(STALE_ALERTS, silent.where(f"deadline_ms <= {now_ms}"), removed=revisited)
 
 
 def stale_online_alerts_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

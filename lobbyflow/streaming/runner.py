@@ -11,15 +11,17 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from lobbyflow.session import STATE_ON_DISK, is_local, set_defaults
+from lobbyflow.session import STATE_ON_DISK, is_local, overriding, set_defaults
 from lobbyflow.storage import fresh_folder
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.25
 
+# A stream takes its settings from the session as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 class Until(enum.Enum):
     """When a run returns."""
@@ -74,35 +76,26 @@ def run_queries(
     spark: SparkSession,
     run: Run,
     writers: Mapping[str, DataStreamWriter],
-    publish: Callable[[], None] = lambda: None,
-    watch: Callable[[StreamingQueryProgress], None] | None = None,
+    publish: Callable[[bool], None] = lambda is_last: None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run the named streams for as long as ``run`` says, raising the failure of any of them.
+    """Run the named streams, under ``settings``, for as long as ``run`` says, raising the failure of any.
 
-    ``publish`` is called whenever the first stream has made progress, and at least once. It runs
-    beside the stream, so if it falls behind, its next call simply covers several micro-batches.
-    Before that, ``watch`` sees each of that stream's progress reports.
+    ``publish`` is called whenever the first stream has made progress, and at the end, when it is told
+    whether the input has ended. It runs beside the stream, so if it falls behind, its next call
+    simply covers several micro-batches.
     """
-    followed_until = None
-
-    def follow(query: StreamingQuery, finished: bool) -> None:
-        nonlocal followed_until
-        latest = progress.timestamp if (progress := query.lastProgress) else ""
-        if latest == followed_until or not (latest or finished):
-            return
-        for report in query.recentProgress if watch else ():
-            if (followed_until or "") < report.timestamp <= latest:
-                watch(report)
-        followed_until = latest
-        publish()
-
     if not is_local(spark):
         set_defaults(spark, STATE_ON_DISK)
     with ExitStack() as running:
-        queries = [_start(running, name, writer, run) for name, writer in writers.items()]
+        with _STARTING, overriding(spark, settings or {}):
+            queries = [_start(running, name, writer, run) for name, writer in writers.items()]
+        published_at = None
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]) and not run.stop.is_set():
-            follow(queries[0], finished=False)
-    follow(queries[0], finished=True)
+            if (progress := queries[0].lastProgress) and progress.timestamp != published_at:
+                published_at = progress.timestamp
+                publish(False)
+    publish(run.until is Until.INPUT_ENDS and not run.stop.is_set())
 
 
 def _start(running: ExitStack, name: str, writer: DataStreamWriter, run: Run) -> StreamingQuery:
@@ -117,12 +110,15 @@ def _start(running: ExitStack, name: str, writer: DataStreamWriter, run: Run) ->
 
 
 def with_restarts(job: Callable[[], None], run: Run) -> None:
-    """Start ``job`` again after a failure, as often as ``run`` allows. It resumes from its checkpoint."""
+    """Start ``job`` again after a failure, as often as ``run`` allows. It resumes from its checkpoint.
+
+    A wrong argument, an occupied output or input that the job refuses would only fail again, and is raised at once.
+    """
     for restarts_left in range(run.restarts, -1, -1):
         try:
             return job()
-        except Exception:
-            if not restarts_left:
+        except Exception as failure:
+            if not restarts_left or isinstance(failure, (ValueError, FileExistsError)):
                 raise
             log.exception("job failed; restarting in %s seconds (%d left)", run.restart_delay_seconds, restarts_left)
             if run.stop.wait(run.restart_delay_seconds):

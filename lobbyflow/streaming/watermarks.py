@@ -1,99 +1,37 @@
-"""Watermarked windows that can also be closed when no more rows come.
+"""The watermark of a landed stream: the time up to which its windows are closed.
 
-Spark closes a window only when a later row moves the watermark. *Ticks* are rows that do just
-that and are then discarded: one far-future tick when a finite input ends, or a heartbeat for
-windows on the wall clock.
+It is a plain number of milliseconds in the increment's state, so it holds any time that a record
+can. And it is known before an increment's rows are aggregated, so the closed windows of a backlog
+go straight to the output; only those that stay open are ever stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from lobbyflow.functions.clock import DAY_MS
-from lobbyflow.operators.windows import Sliding
-from lobbyflow.storage import Location
-from lobbyflow.streaming.landing import Step, process_stream
-from lobbyflow.streaming.runner import Run, Until
+from lobbyflow.sinks.increments import Increment
 
-# Times can be watermarked up to 100,000 years either side of 1970.
-CLOCK_RANGE_MS = 250 * 146_097 * DAY_MS
+BEGINNING, END = -(2**63), 2**63 - 1
 
-# Spark's watermark starts at 1970 and would drop any earlier window unseen, so the stream's clock
-# runs ahead. It does so by whole 400-year calendar cycles: only the year reads differently.
-_CLOCK_AHEAD_MS = CLOCK_RANGE_MS
-_END_OF_TIME_MS = CLOCK_RANGE_MS * 3 // 2
 
+class Watermark(NamedTuple):
+    """An increment closes the windows that end after ``before`` and no later than ``now``."""
 
-def watermarked(rows: DataFrame, time_ms: str, delay_ms: int, ticks: DataFrame) -> DataFrame:
-    """``rows`` with a ``clock`` whose watermark trails the newest row or tick by ``delay_ms``.
-
-    Rows move the watermark even if a later filter rejects them. The optimizer would push such a
-    filter below the watermark, but not past the metric ``watermarked`` that counts them.
-    """
-    return (
-        rows.unionByName(ticks.toDF(time_ms).withColumn("is_tick", F.lit(True)), allowMissingColumns=True)
-        .withColumn("clock", F.timestamp_millis(F.col(time_ms) + _CLOCK_AHEAD_MS))
-        .withWatermark("clock", f"{delay_ms} milliseconds")
-        .observe("watermarked", F.expr("count_if(is_tick IS NULL) AS rows"))
-        .where("is_tick IS NULL")
-        .drop("is_tick")
-    )
-
-
-def clock_window(windows: Sliding, clock: Column | str = "clock") -> Column:
-    return F.window(clock, f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")
-
-
-def window_bounds() -> list[Column]:
-    """``window_start`` and ``window_end`` of a `clock_window`, in true epoch milliseconds."""
-    return [F.expr(f"unix_millis(window.{edge}) - {_CLOCK_AHEAD_MS} AS window_{edge}") for edge in ("start", "end")]
+    before: int
+    now: int
 
 
-class EndOfInput:
-    """The tick that closes all windows of a run whose input has ended.
+def advance_watermark(increment: Increment, rows: DataFrame, time_ms: str, delay_ms: int, is_last: bool) -> Watermark:
+    """Move the watermark to ``delay_ms`` behind the newest row, or past everything if the input ends.
 
-    It is a file in the checkpoint folder, so it is delivered once and outlives a crash. No later
-    row could reach an open window, so a checkpoint that has seen it cannot be continued.
+    It follows the newest row of any partition, so an idle one holds nothing back.
     """
-
-    def __init__(self, spark: SparkSession, run: Run):
-        self._run = run
-        self._folder = Location.of(spark, run.checkpoint) / "end_of_input"
-        self._folder.make_folder()
-        if self._folder.names() and run.until is not Until.INPUT_ENDS:
-            raise ValueError(f"the input of {run.checkpoint} has ended; continue under a new checkpoint")
-        self.ticks = spark.readStream.schema("time_ms BIGINT").csv(str(self._folder))
-
-    def _announce(self) -> None:
-        if not self._folder.names():
-            draft = self._folder / "_draft"
-            draft.write_text(f"{_END_OF_TIME_MS}\n")
-            draft.move_to(self._folder / "tick.csv")
-
-    def process(
-        self,
-        windows: DataFrame,
-        step: Step,
-        on_late: Callable[[int], None],
-        side_outputs: Mapping[str, DataFrame] | None = None,
-    ) -> DataFrame:
-        """`process_stream` for closed windows. ``on_late`` hears how many groups came too late."""
-
-        def watch(progress: StreamingQueryProgress) -> None:
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                on_late(dropped)
-
-        def catch_up() -> DataFrame:
-            return process_stream(windows, self._run, step, side_outputs=side_outputs, watch=watch)
-
-        if self._run.until is Until.INPUT_ENDS:
-            # The tick may share the last micro-batch of the input, but must not come before it.
-            if self._run.files_per_batch is not None:
-                catch_up()
-            if not self._run.stop.is_set():
-                self._announce()
-        return catch_up()
+    before, now = increment.state.get("watermark_ms", BEGINNING), END
+    if not is_last:
+        [[newest]] = rows.agg(F.max(time_ms)).collect()
+        now = before if newest is None else max(before, newest - delay_ms)
+    increment.state["watermark_ms"] = now
+    return Watermark(before, now)

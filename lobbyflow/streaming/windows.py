@@ -7,23 +7,32 @@ never close one: they correct its row in an output table however late an event c
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyflow.functions.messages import offline_message
-from lobbyflow.operators.windows import EVENT_WINDOWS, OUT_OF_ORDER_MS, Sliding
+from lobbyflow.operators.windows import EVENT_WINDOWS, OUT_OF_ORDER_MS
+from lobbyflow.plans.offline import hits_per_window, rewindow
 from lobbyflow.sinks.increments import Increment
-from lobbyflow.sinks.tables import KeyedTable
-from lobbyflow.sources.records import IS_EVENT, classify, player_events
-from lobbyflow.sources.tables import TOPIC_RECORDS
+from lobbyflow.sinks.tables import AppendTable, KeyedTable
+from lobbyflow.sources.records import classify, event_type, player_events
+from lobbyflow.sources.tables import RECORD_SCHEMAS, TOPIC_RECORDS, WIRE_FRAMES
 from lobbyflow.streaming.aggregates import maintain_aggregate
-from lobbyflow.streaming.landing import Arrivals
+from lobbyflow.streaming.engagement import QUARANTINE, run_on_frames
+from lobbyflow.streaming.landing import Arrivals, process_stream
 from lobbyflow.streaming.runner import Run
-from lobbyflow.streaming.watermarks import CLOCK_RANGE_MS, EndOfInput, clock_window, watermarked, window_bounds
+from lobbyflow.streaming.watermarks import BEGINNING, END, advance_watermark
 
 log = logging.getLogger(__name__)
 
+OFFLINE_COUNTS = AppendTable("offline_counts", "window_start BIGINT, window_end BIGINT, n BIGINT")
+RECENT_PANES = KeyedTable(
+    "recent_panes",
+    "pane BIGINT, player_id STRING, is_logout BOOLEAN, open_after BIGINT",
+    key=["pane", "player_id", "is_logout"],
+)
 EVENT_COUNTS = KeyedTable(
     "event_counts", "window_start BIGINT, registrations BIGINT, logins BIGINT, logouts BIGINT", key=["window_start"]
 )
@@ -33,29 +42,46 @@ OFFLINE_SKETCHES = KeyedTable(
 
 _COUNTED_TYPES = {"registrations": "REGISTERED", "logins": "ONLINE", "logouts": "OFFLINE"}
 
+# How far the second window can reach beyond an event. The last times below 2^63 have no bounds that fit a BIGINT.
+_REACH_MS = 2 * EVENT_WINDOWS.size_ms
+_HAS_WINDOWS = f"event_time_ms BETWEEN {BEGINNING + _REACH_MS}L AND {END - _REACH_MS}L"
+
 # 2^12 HyperLogLog registers: at most 4 KiB per window, with a standard error of 1.6 percent.
 _LOG_REGISTERS = 12
 
 
-def offline_counts(events: DataFrame, windows: Sliding = EVENT_WINDOWS, without: bool = False) -> DataFrame:
-    """Chain two windows over `watermarked` events: a hit per player with a logout, then hits per window.
+def _count_offline(arrivals: Arrivals, increment: Increment, lines: str, without: bool) -> None:
+    """Publish the windows that new events close: a hit per player and window, and then hits per window.
 
-    With ``without``, a hit is a player who was seen in the window and has no logout there.
+    This is the backfill's plan over the new events and the few stored ones that still reach an open
+    window. Each remembers, in ``open_after``, the watermark that it met when it came.
     """
-    is_logout = "event_type = 'OFFLINE'"
-    candidates = events if without else events.where(is_logout)
-    # The id makes up most of the state, and as bytes it takes half the room.
-    player = F.expr("unhex(replace(player_id, '-')) AS player")
-    return (
-        candidates.select("clock", "event_type", player)
-        .groupBy(clock_window(windows), "player")
-        .agg(F.expr(f"bool_or({is_logout}) AS went_offline"))
-        .where(F.col("went_offline") != without)
-        .select(F.window_time("window").alias("hit_time"))
-        .groupBy(clock_window(windows, "hit_time"))
-        .agg(F.count("*").alias("n"))
-        .select(*window_bounds(), "n")
+    events = arrivals.new.where(f"event_type IS NOT NULL AND {_HAS_WINDOWS}")
+    watermark = advance_watermark(increment, events, "event_time_ms", OUT_OF_ORDER_MS, arrivals.is_last)
+    new = (events if without else events.where("event_type = 'OFFLINE'")).select(
+        EVENT_WINDOWS.pane("event_time_ms"),
+        F.lower("player_id").alias("player_id"),
+        F.expr("event_type = 'OFFLINE' AS is_logout"),
+        F.expr(f"{watermark.before}L AS open_after"),
     )
+    panes = new.unionByName(increment.stored(RECENT_PANES))
+    in_time = f"window_start + {EVENT_WINDOWS.size_ms} > open_after"
+
+    def report_late() -> None:
+        if late := new.select("open_after", EVENT_WINDOWS.starts("pane")).where(f"NOT {in_time}").count():
+            log.warning("%d hits came after their windows had closed", late)
+
+    if not increment.is_first:
+        increment.meanwhile(report_late)
+    if not arrivals.is_last:
+        recent = panes.where(f"pane + {_REACH_MS} > {watermark.now}L").groupBy(*RECENT_PANES.key)
+        increment.meanwhile(lambda: increment.replace(RECENT_PANES, recent.agg(F.expr("min(open_after) open_after"))))
+
+    seen = EVENT_WINDOWS.presence(panes, "pane", "player_id", counted=in_time, went_offline=f"{in_time} AND is_logout")
+    counts = rewindow(hits_per_window(seen.where(f"counted AND went_offline != {without}")), "n")
+    closed = counts.where(f"window_end > {watermark.before}L AND window_end <= {watermark.now}L")
+    messages = increment.append(OFFLINE_COUNTS, closed).withColumn("message", offline_message())
+    increment.append_lines(lines, messages, arrivals.landed_ms)
 
 
 def offline_count_stream(
@@ -65,25 +91,42 @@ def offline_count_stream(
 
     Events of every type move the watermark, and an event that comes after its window has closed
     is left out of it. `lobbyflow.plans.offline.offline_count_backfill` gives the complete counts,
-    and explains ``without``. Broken records are quarantined, as are times that no clock can hold.
+    and explains ``without``. Broken records are quarantined.
+    """
+    run = run or Run.one_off(spark)
+
+    def step(arrivals: Arrivals, increment: Increment) -> None:
+        increment.meanwhile(lambda: increment.append(QUARANTINE, arrivals.new.where("fatal")))
+        _count_offline(arrivals, increment, "lines", without)
+
+    records = (
+        classify(TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch))
+        .withColumn("event_type", F.when(F.isnull("reason"), event_type()))
+        .withColumn("player_id", F.expr(f"if(fatal OR {without} OR event_type = 'OFFLINE', player_id, NULL)"))
+    )
+    # Only the quarantine needs a record's other values, so only its records land with them.
+    others = ("record_id", "topic_partition", "log_offset", "arrived_at", "record_name")
+    slim = records.withColumns({name: F.expr(f"if(fatal, {name}, NULL)") for name in others})
+    process_stream(slim, run, step, closes_windows=True)
+    return OFFLINE_COUNTS.read(spark, run.output).withColumn("message", offline_message())
+
+
+def offline_count_from_wire(
+    spark: SparkSession, data_dir: str, run: Run | None = None, without: bool = False
+) -> DataFrame:
+    """Run the offline job beside the main job on undecoded frames, which are decoded once for both.
+
+    The window messages go to ``window_lines``; the rest of the output is that of the main job.
     """
     run = run or Run.one_off(spark)
-    end = EndOfInput(spark, run)
-    records = TOPIC_RECORDS.stream(spark, data_dir, run.files_per_batch)
-    in_range = f"event_time_ms BETWEEN -{CLOCK_RANGE_MS} AND {CLOCK_RANGE_MS}"
-    events = player_events(records).where(in_range).select("event_time_ms", "event_type", "player_id")
-    rejected = classify(records).where(f"fatal OR (NOT {in_range} AND {IS_EVENT})")
-
-    def write_lines(closed: Arrivals, increment: Increment) -> None:
-        increment.append_lines("lines", closed.new.withColumn("message", offline_message()), f"{closed.landed_ms}L")
-
-    counts = end.process(
-        offline_counts(watermarked(events, "event_time_ms", OUT_OF_ORDER_MS, end.ticks), without=without),
-        write_lines,
-        on_late=lambda hits: log.warning("%d hits came after their windows had closed", hits),
-        side_outputs={"quarantine": rejected.drop("fatal").fillna({"reason": "time_out_of_range"})},
+    run_on_frames(
+        WIRE_FRAMES.stream(spark, data_dir, run.files_per_batch),
+        lambda: RECORD_SCHEMAS.read(spark, data_dir),
+        run,
+        beside=partial(_count_offline, lines="window_lines", without=without),
+        closes_windows=True,
     )
-    return counts.withColumn("message", offline_message())
+    return OFFLINE_COUNTS.read(spark, run.output).withColumn("message", offline_message())
 
 
 def event_counts_sliding_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

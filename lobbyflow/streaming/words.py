@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyflow.functions.clock import floor_to
 from lobbyflow.functions.messages import word_message
-from lobbyflow.functions.text import all_words, without_cr
+from lobbyflow.functions.text import all_words, nonempty_words, without_cr
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.operators.windows import WORD_WINDOWS
 from lobbyflow.sinks.increments import Increment, Journal
-from lobbyflow.sinks.tables import AppendTable, KeyedTable
+from lobbyflow.sinks.tables import KeyedTable
 from lobbyflow.sources.live import live_lines
 from lobbyflow.sources.tables import SOCKET_LINES
-from lobbyflow.sources.text import chat_words, spread
+from lobbyflow.sources.text import spread
 from lobbyflow.storage import materialize
 from lobbyflow.streaming.aggregates import maintain_aggregate
-from lobbyflow.streaming.landing import Arrivals, Step, process_stream
+from lobbyflow.streaming.landing import Arrivals, process_stream
 from lobbyflow.streaming.runner import Run, Until, parquet_sink, run_queries
-from lobbyflow.streaming.watermarks import EndOfInput, clock_window, watermarked, window_bounds
+from lobbyflow.streaming.watermarks import BEGINNING, advance_watermark
 
 MESSAGE_FILE = "word_counts.txt"
-TOP_WORDS = AppendTable("top_words", "window_start BIGINT, place INT, word STRING, n BIGINT")
+
+# The counts of open windows too. ``revision`` is the increment that last changed or closed one.
+WINDOW_COUNTS = KeyedTable(
+    "window_counts", "window_start BIGINT, word STRING, n BIGINT, revision INT", key=["window_start", "word"]
+)
+TOP_WORDS = KeyedTable(
+    "top_words", "window_start BIGINT, place INT, word STRING, n BIGINT", key=["window_start", "place"]
+)
 WORD_TOTALS = KeyedTable(
     "word_totals", "word STRING, n BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP", key=["word"]
 )
 HEAVY_WORDS = KeyedTable("heavy_words", "word STRING, n BIGINT", key=["word"])
 
-_CONSOLE_LINES = 10_000
-
-
-class ClockWentBack(RuntimeError):
-    """Lines were stamped with a time whose window had already been published."""
-
 
 def line_echo_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Pass the line stream through to an output table, to show exactly what arrives."""
@@ -46,53 +53,88 @@ def line_echo_stream(spark: SparkSession, data_dir: str, run: Run | None = None)
 def line_echo_console(spark: SparkSession, run: Run, source: str) -> None:
     """Print the lines of a socket or folder as they arrive, to check the connection.
 
-    The console is for reading along: of a larger micro-batch it shows the first 10,000 lines.
+    Every line is printed, a partition at a time. After a crash, the last ones may be printed again.
     """
-    lines = live_lines(spark, source).select(without_cr("line").alias("line"))
-    console = lines.writeStream.format("console").options(numRows=_CONSOLE_LINES, truncate=False)
-    run_queries(spark, run, {"console": console})
 
+    def step(arrivals: Arrivals, increment: Increment) -> None:
+        in_order = arrivals.new.orderBy("_metadata.file_path", "_metadata.row_index")
+        for [line] in in_order.toLocalIterator():
+            print(line)
+
+    process_stream(live_lines(spark, source).select(without_cr("line").alias("line")), run, step)
+
+
+class _Restatement(NamedTuple):
+    """The counts of the closed windows that an increment touches, as they were ``before`` it and are ``now``."""
+
+    before: DataFrame
+    now: DataFrame
 
-def _count_windows(lines: DataFrame, run: Run, step: Step, wall_clock: bool = False) -> DataFrame:
-    """Count words per window and hand each window to ``step`` as it closes.
 
-    The time of a line is its ``received_at``, or else the wall clock when it is processed. Both
-    only move forward, so no line can be late; if one is, the job fails rather than undercount.
+def _count_windows(
+    lines: DataFrame, run: Run, publish: Callable[[_Restatement, Arrivals, Increment], None], wall_clock: bool = False
+) -> None:
+    """Count words per window in `WINDOW_COUNTS`, and ``publish`` a window when a later line closes it.
+
+    The time of a line is its ``received_at``, or else the wall clock when it is processed. No line is
+    dropped: one that falls into a closed window has the windows from there on published again.
     """
-    spark = lines.sparkSession
-    end = EndOfInput(spark, run)
-    ticks = end.ticks
+    size = WORD_WINDOWS.size_ms
+
+    def step(arrivals: Arrivals, increment: Increment) -> None:
+        watermark = advance_watermark(increment, arrivals.new, "received_ms", 0, arrivals.is_last)
+        new = arrivals.new.where("line IS NOT NULL").select(floor_to("received_ms", size).alias("window_start"), "line")
+        since = BEGINNING
+        if not increment.is_first:
+            [[since]] = new.selectExpr(f"least(min(window_start), {watermark.before - size + 1}L)").collect()
+
+        def closed(counts: DataFrame, by_ms: int) -> DataFrame:
+            return counts.where(f"window_start BETWEEN {since}L AND {max(by_ms - size, BEGINNING)}L")
+
+        stored = increment.stored(WINDOW_COUNTS).where(f"window_start >= {since}L")
+        changed = f"bool_or(revision IS NULL) OR window_start + {size} > {watermark.before}L"
+        counts = (
+            spread(new)
+            .select("window_start", F.explode(all_words("line")).alias("word"), F.expr("1L AS n"))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy("window_start", "word")
+            .agg(F.sum("n").alias("n"), F.expr(f"if({changed}, {increment.number}, max(revision)) AS revision"))
+        )
+        stated = increment.upsert(WINDOW_COUNTS, counts)
+        publish(_Restatement(closed(stored, watermark.before), closed(stated, watermark.now)), arrivals, increment)
+
     received_ms = F.unix_millis(F.current_timestamp() if wall_clock else "received_at").alias("received_ms")
+    timed = lines.select(received_ms, without_cr("line").alias("line"))
     if wall_clock and run.until is Until.STOPPED:
-        ticks = spark.readStream.format("rate").load().select(received_ms)
-    counts = (
-        watermarked(lines.select(received_ms, without_cr("line").alias("line")), "received_ms", 0, ticks)
-        .select("clock", F.explode(all_words("line")).alias("word"))
-        .groupBy(clock_window(WORD_WINDOWS), "word")
-        .agg(F.count("*").alias("n"))
-        .select(*window_bounds(), "word", "n")
-    )
+        heartbeat = lines.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+        timed = timed.unionByName(heartbeat.select(received_ms), allowMissingColumns=True)
+    process_stream(timed, run, step, closes_windows=True)
+
 
-    def fail(groups: int) -> None:
-        raise ClockWentBack(f"{groups} word counts belong to closed windows; replay under a new checkpoint")
+def _messages(counts: DataFrame) -> DataFrame:
+    return counts.select("window_start", "word", WORD_WINDOWS.end(), "n").withColumn("message", word_message())
 
-    return end.process(counts, step, on_late=fail)
+
+def _write_to_one_file(counts: _Restatement, arrivals: Arrivals, increment: Increment) -> None:
+    """The file is in the order of the windows, so those that are restated are its last bytes."""
+    [[outdated]] = _messages(counts.before).selectExpr("coalesce(sum(octet_length(message) + 1), 0)").collect()
+    messages = _messages(counts.now.orderBy("window_start", "word"))
+    increment.write_to_file(MESSAGE_FILE, messages, at=increment.file_size(MESSAGE_FILE) - outdated)
+
+
+def _write_to_hourly_folders(counts: _Restatement, arrivals: Arrivals, increment: Increment) -> None:
+    revised = counts.now.where(F.col("revision") == increment.number)
+    increment.append_lines("lines", _messages(revised), arrivals.landed_ms)
 
 
 def _write_window_messages(lines: DataFrame, run: Run, single_file: bool, wall_clock: bool) -> DataFrame:
     """Write one message per window and word, into `MESSAGE_FILE` or else into hourly folders."""
+    spark = lines.sparkSession
     if single_file:
-        Journal(lines.sparkSession, run.output, run.checkpoint).start_file(MESSAGE_FILE)
-
-    def step(closed: Arrivals, increment: Increment) -> None:
-        messages = closed.new.withColumn("message", word_message())
-        if single_file:
-            increment.append_to_file(MESSAGE_FILE, messages)
-        else:
-            increment.append_lines("lines", messages, f"{closed.landed_ms}L")
-
-    counts = _count_windows(lines, run, step, wall_clock)
-    return counts.select("window_start", "word", "window_end", "n", word_message().alias("message"))
+        Journal(spark, run.output, run.checkpoint).start_file(MESSAGE_FILE)
+    _count_windows(lines, run, _write_to_one_file if single_file else _write_to_hourly_folders, wall_clock)
+    watermark = Journal(spark, run.output, run.checkpoint).state.get("watermark_ms", BEGINNING)
+    return _messages(WINDOW_COUNTS.read(spark, run.output)).where(f"window_end <= {watermark}L")
 
 
 def word_window_count_stream(
@@ -100,9 +142,10 @@ def word_window_count_stream(
 ) -> DataFrame:
     """Count each word per 20-second window of receipt, and write the messages to one text file.
 
-    A fresh start replaces the file, and a resumed one adds to it. Beyond 8 GiB, or on a store that
-    cannot append, later messages go into a folder beside it. There it is better to turn
-    ``single_file`` off and get hourly folders.
+    A fresh start replaces the file, and a resumed one adds to it. It holds each message once, with
+    late lines counted in. A store that cannot make one file of many parts, such as an object store,
+    is refused at the start. Turn ``single_file`` off there to get hourly folders, in which a message
+    that a late line corrects is written again; the later one holds.
     """
     run = run or Run.one_off(spark)
     lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
@@ -130,14 +173,14 @@ def word_window_count_wall_clock(spark: SparkSession, run: Run, source: str, sin
 def top_words_per_window_stream(
     spark: SparkSession, data_dir: str, run: Run | None = None, places: int = 3
 ) -> DataFrame:
-    """Append the most frequent non-empty words of each 20-second window as it closes."""
+    """Store the most frequent non-empty words of each 20-second window as it closes, or a late line changes it."""
     run = run or Run.one_off(spark)
 
-    def step(closed: Arrivals, increment: Increment) -> None:
-        words = closed.new.where("word != ''")
-        increment.append(TOP_WORDS, top_per_group(words, ["window_start"], [F.desc("n"), "word"], places))
+    def publish(counts: _Restatement, arrivals: Arrivals, increment: Increment) -> None:
+        words = counts.now.where("word != ''")
+        increment.upsert(TOP_WORDS, top_per_group(words, ["window_start"], [F.desc("n"), "word"], places))
 
-    _count_windows(SOCKET_LINES.stream(spark, data_dir, run.files_per_batch), run, step)
+    _count_windows(SOCKET_LINES.stream(spark, data_dir, run.files_per_batch), run, publish)
     return TOP_WORDS.read(spark, run.output)
 
 
@@ -154,36 +197,50 @@ def word_count_running_stream(spark: SparkSession, data_dir: str, run: Run | Non
     return maintain_aggregate(totals, WORD_TOTALS, run)
 
 
+def _summaries(lines: DataFrame, counters: int) -> DataFrame:
+    """A Misra-Gries summary of each partition: up to ``counters`` rows of ``word`` and ``n``, and one of totals."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, added, lowered = pa.schema({"word": pa.string(), "n": pa.int64()}).empty_table(), 0, 0
+        for batch in batches:
+            words = batch["words"].flatten().cast(pa.string())
+            both = pa.concat_tables([held, pa.table(words.value_counts().flatten(), held.column_names)])
+            held = both.group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            cut = held["n"].sort("descending")[counters].as_py() if len(held) > counters else 0
+            held = held.set_column(1, "n", pc.subtract(held["n"], cut)).filter(pc.field("n") > 0)
+            added, lowered = added + len(words), lowered + cut
+        totals = pa.table({"added": [added], "lowered": [lowered]})
+        yield from pa.concat_tables([held, totals], promote_options="default").to_batches()
+
+    words = lines.select(without_cr("line").alias("line")).select(nonempty_words("line").alias("words"))
+    return words.mapInArrow(summarize, "word STRING, n BIGINT, added BIGINT, lowered BIGINT")
+
+
 def approx_heavy_words_stream(
     spark: SparkSession, data_dir: str, run: Run | None = None, one_in: int = 1000, counters: int = 4000
 ) -> DataFrame:
     """Report the words that make up at least one in ``one_in`` of all, with a bounded summary.
 
     The state is a mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", 2012).
-    Each increment adds its exact counts and then lowers all counts just enough to leave at most
-    ``counters`` words. An estimate is never too high, and too low by at most one part in
-    ``counters`` of all words, so no frequent word is missed.
+    Each task adds up a batch of words at a time, and then lowers all counts just enough to leave at
+    most ``counters`` words. Only those summaries land, and are merged likewise. An estimate is never
+    too high, and too low by at most one part in ``counters`` of all words, so no frequent word is missed.
     """
     run = run or Run.one_off(spark)
     if counters < one_in:
         raise ValueError("the summary needs at least as many counters as there can be frequent words")
 
     def step(arrivals: Arrivals, increment: Increment) -> None:
-        new = chat_words(spread(arrivals.new)).selectExpr("word", "1L AS n", "1L AS added")
-        counts = materialize(
-            new.unionByName(increment.stored(HEAVY_WORDS), allowMissingColumns=True)
-            .groupBy("word")
-            .agg(F.sum("n").alias("n"), F.sum("added").alias("added"))
-        )
-        [[added]] = counts.selectExpr("coalesce(sum(added), 0)").collect()
+        new = arrivals.new.where("word IS NOT NULL").select("word", "n")
+        counts = materialize(new.union(increment.stored(HEAVY_WORDS)).groupBy("word").agg(F.sum("n").alias("n")))
+        [[added, lowered_by_tasks]] = arrivals.new.selectExpr("sum(added)", "sum(lowered)").collect()
         leaders = counts.select("n").orderBy(F.desc("n")).limit(counters + 1)
         [[lowered]] = leaders.selectExpr(f"if(count(*) > {counters}, min(n), 0)").collect()
         increment.replace(HEAVY_WORDS, counts.selectExpr("word", f"n - {lowered} AS n").where("n > 0"))
         increment.state["total_words"] = increment.state.get("total_words", 0) + added
-        increment.state["lowered_by"] = increment.state.get("lowered_by", 0) + lowered
+        increment.state["lowered_by"] = increment.state.get("lowered_by", 0) + lowered_by_tasks + lowered
 
-    lines = SOCKET_LINES.stream(spark, data_dir, run.files_per_batch)
-    process_stream(lines.drop("line_id"), run, step, keep_history=False)
+    process_stream(_summaries(SOCKET_LINES.stream(spark, data_dir, run.files_per_batch), counters), run, step)
     state = Journal(spark, run.output, run.checkpoint).state
     return (
         HEAVY_WORDS.read(spark, run.output)

@@ -61,19 +61,25 @@ def strained_spark(spark) -> SparkSession:
     session.conf.set(settings.MIN_SLICE_ROWS.name, 10)
     session.conf.set(settings.MAX_SLICE_ROWS.name, 120)
     session.conf.set(settings.MAX_BROADCAST_BYTES.name, 0)
-    session.conf.set(settings.CHANGES_PER_SNAPSHOT.name, 1)
-    session.conf.set(settings.CROWD_SIZE.name, 3)
+    session.conf.set(settings.MERGE_RATIO.name, 1)
+    session.conf.set(settings.CROWD_SIZE.name, 1)
     return session
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -46,7 +46,8 @@ def _read(body: io.BytesIO, kind: object) -> tuple[str, object]:
     if kind == "string":
         return kind, _take(body, _read(body, "long")[1]).decode(errors="replace")
     if kind not in ("int", "long"):
-        return kind, _take(body, {"null": 0, "boolean": 1, "double": 8}[kind])
+        data = _take(body, {"null": 0, "boolean": 1, "double": 8}[kind])
+        return kind, None if kind == "null" else data == b"\x01" if kind == "boolean" else struct.unpack("<d", data)[0]
     zigzag = 0
     for shift in range(0, 64, 7):
         [byte] = _take(body, 1)
@@ -56,6 +57,15 @@ def _read(body: io.BytesIO, kind: object) -> tuple[str, object]:
     raise ValueError("the number is too long")
 
 
+def field_values(payload: bytes, definition: str) -> dict[tuple[str, str], object]:
+    """The value of each field, under its name and the type that it holds."""
+    body, held = io.BytesIO(payload[5:]), {}
+    for field in json.loads(definition)["fields"]:
+        kind, value = _read(body, field["type"])
+        held[field["name"], kind] = value
+    return held
+
+
 def decode(payload: bytes | None, definitions: Mapping[int, str]) -> tuple:
     """The status, schema id, record name, event time and player id of a frame."""
     if payload is None:
@@ -65,14 +75,11 @@ def decode(payload: bytes | None, definitions: Mapping[int, str]) -> tuple:
     schema_id = int.from_bytes(payload[1:5], signed=True)
     try:
         schema = json.loads(definitions[schema_id])
-        name, fields = schema["name"], schema["fields"]
+        name, _ = schema["name"], schema["fields"]
     except (KeyError, TypeError, ValueError):
         return "unknown_schema", schema_id, None, None, None
-    body, held = io.BytesIO(payload[5:]), {}
     try:
-        for field in fields:
-            kind, value = _read(body, field["type"])
-            held[field["name"], kind] = value
+        held = field_values(payload, definitions[schema_id])
     except ValueError:
         return "bad_body", schema_id, None, None, None
     return "ok", schema_id, name.split(".")[-1], held.get(("eventTime", "long")), held.get(("playerId", "string"))

@@ -58,10 +58,15 @@ def assert_as_defined(result: DataFrame | pa.Table, name: str, data_dir: str) ->
     assert not extra and not missing, f"{len(extra)} extra, as {extra[:3]}; {len(missing)} missing, as {missing[:3]}"
 
 
+def lines_as_written(folder: str) -> list[str]:
+    """The lines of the published text files below a folder, by file name and then from top to bottom."""
+    files = sorted(file for file in Path(folder).rglob("*.txt") if "_staging" not in file.parts)
+    return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]
+
+
 def lines_in(folder: str) -> list[str]:
-    """The sorted lines of the published text files below a folder."""
-    files = [file for file in Path(folder).rglob("*.txt") if "_staging" not in file.parts]
-    return sorted(line for file in files for line in file.read_bytes().decode().split("\n")[:-1])
+    """Those lines sorted, for outputs whose order means nothing."""
+    return sorted(lines_as_written(folder))
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -8,10 +8,13 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lobbyflow.sources.tables import CONSUMER_COMMITS, TOPIC_RECORDS
+from lobbyflow.streaming import landing
 from lobbyflow.streaming.engagement import (
     PARTITION_COUNTERS,
+    POSITIONS,
     QUARANTINE,
     START_POSITIONS,
     engagement_counters_stream,
@@ -19,8 +22,10 @@ from lobbyflow.streaming.engagement import (
     engagement_resume_from_commits,
     summarize_lines,
 )
-from lobbyflow.streaming.runner import Run, with_restarts
-from tests.support.results import lines_in, rows_of, running
+from lobbyflow.streaming.groups import engagement_group_commit_cycle
+from lobbyflow.streaming.landing import OutOfOrder
+from lobbyflow.streaming.runner import Run, run_queries, with_restarts
+from tests.support.results import lines_as_written, lines_in, rows_of, running
 from tests.support.tables import OFFLINE, ONLINE, REGISTERED, player
 
 
@@ -35,7 +40,7 @@ def test_a_line_per_event_with_quarantine_and_counters(spark, data, run):
 
     rates = [message.split()[-1] for *_, message in result]
     assert rates == ["Infinity", "NaN", "-Infinity", "-100.00", "0.00", "0.00", "0.00", "33.33"]
-    assert lines_in(run.output) == sorted(message for *_, message in result)
+    assert lines_as_written(run.output) == [message for *_, message in result]
     assert all(re.fullmatch(r"\d{4}-\d\d-\d\d--\d\d", hour.name) for hour in Path(run.output, "lines").iterdir())
     quarantined = rows_of(QUARANTINE.read(spark, run.output))
     assert quarantined == [(5, 0, 5, 5_000_000, ONLINE, 5, "made-up-bad-id", "bad_player_id")]
@@ -43,6 +48,31 @@ def test_a_line_per_event_with_quarantine_and_counters(spark, data, run):
     assert counters == {"records_total": 10, "events_total": 8, "registrations_total": 3, "online_total": 1}
 
 
+def test_a_file_out_of_order_fails_before_anything_of_it_is_published(spark, data, run):
+    data.add(TOPIC_RECORDS, [(2, 0, 2, 0, *events(ONLINE)[0])])
+    engagement_rate_stream(spark, data.path, run)
+    data.add(TOPIC_RECORDS, [(record_id, 0, record_id, 0, *events(REGISTERED)[0]) for record_id in (1, 3)])
+    for _ in range(2):
+        with pytest.raises(OutOfOrder, match="record_id 1 came after 2"):
+            engagement_rate_stream(spark, data.path, run)
+    assert len(lines_in(run.output)) == 1
+
+
+def test_landed_rows_wait_however_long_publishing_lags_and_wherever_the_clock_goes(spark, data, run, monkeypatch):
+    def run_in(year, publishing):
+        data.add_records(*events(ONLINE))
+        with monkeypatch.context() as patched:
+            patched.setattr(F, "current_timestamp", lambda: F.expr(f"TIMESTAMP '{year}-01-01 00:00:00Z'"))
+            if not publishing:
+                patched.setattr(landing, "run_queries", lambda *given: run_queries(*given[:3], settings=given[4]))
+            engagement_rate_stream(spark, data.path, run)
+
+    for year, publishing in [(2030, True), (2001, False), (2040, False), (2002, True), (2003, True)]:
+        run_in(year, publishing)
+    online = [line.split("; ")[1] for line in lines_as_written(run.output)]
+    assert online == [f"Online players: {n}" for n in range(1, 6)]
+
+
 def test_a_strict_run_stops_at_a_broken_record_and_publishes_nothing_of_its_batch(spark, data, run):
     data.add_records(*events(ONLINE), (None, None, None))
     with pytest.raises(StreamingQueryException, match="tombstone record in partition 0 at offset 2"):
@@ -89,6 +119,25 @@ def test_commits_decide_only_the_first_start(spark, data, run):
     result = engagement_resume_from_commits(spark, data.path, run)
     assert rows_of(result) == [(0, 1, 0, 0, 1), (2, 0, 2, 0, 2), (3, 0, 3, 0, 3)]
     assert rows_of(START_POSITIONS.read(spark, run.output)) == [(0, 2), (1, None)]
+    committed = rows_of(POSITIONS.read(spark, run.output).drop("committed_at"))
+    assert committed == [(4, "engagement", 0, 3), (5, "engagement", 1, 1), (6, "engagement", 0, 4)]
+
+
+def test_each_group_has_its_own_lines_and_a_fresh_run_from_its_commits_reads_nothing(spark, data, run):
+    data.add(CONSUMER_COMMITS, [(1, "ahead", 0, 2, 0), (2, "a/b", 0, None, 0), (3, "done", 0, 50, 0)])
+    for names in ([REGISTERED, ONLINE], [ONLINE]):
+        data.add_records(*events(*names))
+        result = engagement_group_commit_cycle(spark, data.path, run)
+    assert rows_of(result) == [
+        ("a/b", 0, 1, False, 3, 1, 2, 4),
+        ("ahead", 0, 2, True, 2, 0, 2, 4),
+        ("done", 0, 50, True, 0, 0, 0, 50),
+    ]
+    for folder, rates in {"a%2Fb": ["0.00", "100.00", "200.00"], "ahead": ["Infinity"] * 2, "done": []}.items():
+        assert [line.split()[-1] for line in lines_as_written(f"{run.output}/lines/group_name={folder}")] == rates
+
+    data.add(CONSUMER_COMMITS, rows_of(POSITIONS.read(spark, run.output)))
+    assert rows_of(engagement_group_commit_cycle(spark, data.path).select("records")) == [(0,)] * 3
 
 
 def test_a_line_off_the_template_fails_the_read_back(spark, tmp_path):
@@ -116,3 +165,9 @@ def test_a_stopped_job_is_not_restarted(run):
     run.stop.set()
     with pytest.raises(OSError):
         with_restarts(Mock(side_effect=[OSError, None]), run)
+
+
+@pytest.mark.parametrize("failure", [FileExistsError, OutOfOrder])
+def test_a_failure_that_would_only_recur_is_not_retried(run, failure):
+    with pytest.raises(failure):
+        with_restarts(Mock(side_effect=[failure, None]), run)

@@ -1,5 +1,6 @@
 """Increments publish exactly once, and keyed tables follow their upserts."""
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,8 +12,7 @@ from lobbyflow.session import local_rows
 from lobbyflow.sinks.increments import Journal
 from lobbyflow.sinks.tables import AppendTable, KeyedTable
 from lobbyflow.storage import Location, fresh_folder, shared_folder
-from lobbyflow.streaming.landing import is_published
-from tests.support.results import lines_in, rows_of
+from tests.support.results import lines_as_written, lines_in, rows_of
 
 LOG = AppendTable("log", "k BIGINT, message STRING")
 LATEST = KeyedTable("latest", LOG.schema, key=["k"])
@@ -30,7 +30,7 @@ def publish(spark, run, message, then=lambda: None):
     rows = local_rows(spark, [(1, message)], LOG.schema)
     with open_journal(spark, run).increment() as increment:
         increment.append(LOG, rows)
-        increment.append_lines("lines", rows, "0L")
+        increment.append_lines("lines", rows, 0)
         increment.state["last"] = message
         then()
 
@@ -48,7 +48,7 @@ def test_a_crash_before_the_commit_publishes_nothing(spark, run):
     assert lines_in(run.output) == ["one"]
 
 
-@pytest.mark.parametrize("moves_before_crash", [1, 2, 3])
+@pytest.mark.parametrize("moves_before_crash", [1, 2])
 def test_a_crash_after_the_commit_is_made_good_by_the_next_start(spark, run, monkeypatch, moves_before_crash):
     publish(spark, run, "one")
     moves = iter([Location.move_to] * moves_before_crash)
@@ -60,34 +60,67 @@ def test_a_crash_after_the_commit_is_made_good_by_the_next_start(spark, run, mon
     assert lines_in(run.output) == ["one", "two"]
 
 
-def test_a_torn_append_to_a_single_file_is_written_again(spark, run, monkeypatch):
+def test_lines_keep_their_order_across_partitions_and_increments(spark, run):
+    journal = open_journal(spark, run)
+    for first in (0, 120):
+        with journal.increment() as increment:
+            rows = spark.range(first, first + 120, numPartitions=12).selectExpr("string(id) AS message")
+            increment.append_lines("lines", rows, 3_600_000)
+    assert lines_as_written(f"{run.output}/lines/1970-01-01--01") == [str(number) for number in range(240)]
+
+
+def test_a_torn_write_to_a_single_file_is_done_again(spark, run, monkeypatch):
     file = Path(run.output) / "all.txt"
     file.parent.mkdir()
     file.write_text("one\n")
 
     def tear(*_, at):
-        file.write_text("one\ntw")
+        file.write_text("one\n????2\n")
         crash()
 
     with monkeypatch.context() as patched, pytest.raises(Crash):
-        patched.setattr(Location, "append_files", tear)
+        patched.setattr(Location, "join_files", tear)
         with open_journal(spark, run).increment() as increment:
-            increment.append_to_file(file.name, spark.sql("SELECT 'two' AS message"))
+            increment.write_to_file(file.name, spark.range(3).selectExpr("string(id) AS message"), at=4)
     for _ in range(2):
         open_journal(spark, run)
-        assert file.read_text() == "one\ntwo\n"
+        assert file.read_text() == "one\n0\n1\n2\n"
 
 
-def test_lines_beyond_the_size_of_a_single_file_are_kept_beside_it(spark, run):
-    session = spark.newSession()
-    session.conf.set(settings.MAX_SINGLE_FILE_BYTES.name, 6)
-    journal = open_journal(session, run)
-    journal.start_file("all.txt")
-    for message in ("one", "two"):
-        with journal.increment() as increment:
-            increment.append_to_file("all.txt", local_rows(session, [(message,)], "message STRING"))
-    assert Path(run.output, "all.txt").read_text() == "one\n"
-    assert lines_in(f"{run.output}/all.txt.parts") == ["two"]
+def test_a_store_that_can_concatenate_does_so_itself(spark, tmp_path):
+    class Concatenating:
+        """The local files with the concatenation of HDFS, which fails the first time."""
+
+        failures = [Crash]
+
+        def __getattr__(self, name):
+            return getattr(local, name)
+
+        def concat(self, target, sources):
+            if self.failures:
+                raise self.failures.pop()
+            joined, *parts = (Path(path.toUri().getPath()) for path in (target, *sources))
+            for part in parts:
+                assert part.parent == joined.parent and part.read_text()
+                joined.write_text(joined.read_text() + part.read_text())
+                part.unlink()
+
+    (tmp_path / "parts").mkdir()
+    for name, text in {"all.txt": "kept outdated", "parts/1": "one ", "parts/2": "", "parts/3": "three"}.items():
+        (tmp_path / name).write_text(text)
+    file, parts = (Location.of(spark, tmp_path) / name for name in ("all.txt", "parts"))
+    local, file._fs = file._fs, Concatenating()
+    with pytest.raises(Crash):
+        file._concatenate(parts, at=5)
+    for _ in range(2):
+        file._concatenate(parts, at=5)
+        assert (tmp_path / "all.txt").read_text() == "kept one three"
+
+
+def test_a_failure_beside_the_step_prevents_the_commit(spark, run):
+    with pytest.raises(Crash), open_journal(spark, run).increment() as increment:
+        increment.meanwhile(lambda: increment.meanwhile(crash))
+    assert open_journal(spark, run).is_new
 
 
 def test_an_output_of_another_checkpoint_is_left_alone(spark, run, tmp_path):
@@ -97,26 +130,35 @@ def test_an_output_of_another_checkpoint_is_left_alone(spark, run, tmp_path):
     assert lines_in(run.output) == ["one"]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, run):
+def test_a_keyed_table_behaves_like_a_dictionary_and_small_changes_leave_its_bulk_alone(spark, run):
     session = spark.newSession()
-    session.conf.set(settings.CHANGES_PER_SNAPSHOT.name, 3)
+    session.conf.set(settings.MERGE_RATIO.name, 1)
+    session.conf.set(settings.RETAINED_INCREMENTS.name, 0)
     chance, expected, journal = random.Random(0), {}, open_journal(session, run)
-    for step in range(7):
-        removed, written = chance.sample(range(12), 3), dict.fromkeys(chance.sample(range(12), 4), str(step))
+    snapshots = []
+    for step, size in enumerate([3000, *[4] * 9, 9000, 4]):
+        removed, written = chance.sample(range(12), 3), dict.fromkeys(chance.sample(range(3 * size), size), str(step))
         with journal.increment() as increment:
             keys = local_rows(session, zip(removed), "k BIGINT")
             increment.upsert(LATEST, local_rows(session, written.items(), LATEST.schema), removed=keys)
         expected = {key: value for key, value in expected.items() if key not in removed} | written
         assert rows_of(LATEST.read(session, run.output)) == sorted(expected.items())
-        assert len(LATEST.live_parts(Location.of(session, run.output))) == step % 4 + 1
+        live = [Path(part).name for part in LATEST.live_parts(Location.of(session, run.output))]
+        assert live == sorted(os.listdir(f"{run.output}/latest")) and len(live) <= 6
+        snapshots.append(live[0])
+    assert len(set(snapshots[:4])) == 1 and len(set(snapshots)) > 1
+    assert len(os.listdir(f"{run.checkpoint}/increments")) == 1
 
 
-def test_a_micro_batch_from_a_clock_that_went_back_is_still_new(spark):
-    landed = spark.range(5000).toDF("landed_ms")
-    assert landed.where(is_published([])).count() == 0
-    assert rows_of(landed.where(is_published([10, 30]))) == [(10,), (30,)]
-    latest = [landed_ms for landed_ms in range(3998, 4999) if landed_ms != 4500]
-    assert rows_of(landed.where(f"NOT {is_published(latest)}")) == [(4500,), (4999,)]
+def test_what_an_earlier_run_wrote_is_never_removed(spark, run):
+    session = spark.newSession()
+    session.conf.set(settings.RETAINED_INCREMENTS.name, 0)
+    for increments in (1, 3):
+        journal = open_journal(session, run)
+        for _ in range(increments):
+            with journal.increment() as increment:
+                increment.replace(LATEST, LATEST.empty(session))
+    assert sorted(os.listdir(f"{run.output}/latest")) == ["000000000-snapshot", "000000003-snapshot"]
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_cluster_names(spark):

@@ -1,25 +1,36 @@
 """Every job that SQL can state gives the same rows as that SQL, with the default settings."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lobbyflow.catalog import JOBS
 from tests.support.jobs import DEFINED_IN_SQL
 from tests.support.results import assert_as_defined, plan_of
 
 SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+ACTIONS = {DataFrame: ("checkpoint", "collect", "toArrow"), DataFrameWriter: ("parquet", "text")}
+
+
+def refusing_slow_plans(action):
+    def checked(target, *arguments, **options):
+        plan = plan_of(target if isinstance(target, DataFrame) else target._df)
+        assert not [operator for operator in SLOW_AT_SCALE if operator in plan]
+        return action(target, *arguments, **options)
+
+    return checked
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir, for_each_job):
-    def rows_and_plan(job):
-        result = JOBS[job](spark, sample_dir)
-        return result.toArrow(), plan_of(result)
-
-    return for_each_job(rows_and_plan)
+    """The rows of each job. Every plan that it writes, checkpoints or collects on the way is inspected."""
+    with pytest.MonkeyPatch.context() as patched:
+        for owner, names in ACTIONS.items():
+            for name in names:
+                patched.setattr(owner, name, refusing_slow_plans(getattr(owner, name)))
+        yield for_each_job(lambda job: JOBS[job](spark, sample_dir).toArrow())
 
 
 @pytest.mark.parametrize("job", DEFINED_IN_SQL)
 def test_result_equals_its_definition(results, sample_dir, job):
-    rows, plan = results[job].result()
-    assert_as_defined(rows, job, sample_dir)
-    assert not [operator for operator in SLOW_AT_SCALE if operator in plan]
+    assert_as_defined(results[job].result(), job, sample_dir)

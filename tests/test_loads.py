@@ -1,9 +1,16 @@
 """How incremental loads divide their input."""
 
+from pathlib import Path
+
+import pytest
+
 from lobbyflow.functions.clock import DAY_MS
-from lobbyflow.sources.tables import SOCKET_LINES
-from lobbyflow.streaming.loads import load_by_day
+from lobbyflow.plans.activity import active_players_daily
+from lobbyflow.plans.ingest import player_events_normalize
+from lobbyflow.sources.tables import SOCKET_LINES, TEXT_FILES, TOPIC_RECORDS
+from lobbyflow.streaming.loads import UNDATED_EVENTS, daily_engagement_upsert, load_by_day, word_count_latest_files
 from tests.support.results import rows_of
+from tests.support.tables import ONLINE, player
 
 DAY_US = DAY_MS * 1000
 
@@ -16,7 +23,7 @@ def loaded_ids(spark, data, run, after_each=lambda: None):
         loads.append([line_id for line_id, _, _ in rows_of(rows)])
         after_each()
 
-    load_by_day(SOCKET_LINES.read(spark, data.path), "received_at", "line_id", run, 2, step)
+    load_by_day(spark, SOCKET_LINES, data.path, "received_at", run, 2, step)
     return loads
 
 
@@ -32,4 +39,41 @@ def test_a_stopped_run_finishes_its_load_and_the_next_one_continues(spark, data,
     data.add(SOCKET_LINES, [(day, day * DAY_US, "") for day in range(5)])
     assert loaded_ids(spark, data, run, after_each=run.stop.set) == [[0, 1]]
     run.stop.clear()
-    assert loaded_ids(spark, data, run) == [[2, 3], [4]]
+    data.add(SOCKET_LINES, [(9, 0, "")])
+    assert loaded_ids(spark, data, run) == [[2, 3], [4], [9]]
+
+
+def test_a_rewritten_file_is_not_silently_skipped(spark, data, run):
+    data.add(SOCKET_LINES, [(1, 0, "")])
+    data.add(SOCKET_LINES, [(2, 0, "longer"), (3, 0, "")])
+    loaded_ids(spark, data, run)
+    first, second = sorted(Path(SOCKET_LINES.path(data.path)).iterdir())
+    first.write_bytes(second.read_bytes())
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        loaded_ids(spark, data, run)
+
+
+def test_a_partition_whose_file_lands_later_is_counted(spark, data, run):
+    for partition, ids in enumerate([(1, 3), (2,)]):
+        data.add(TOPIC_RECORDS, [(number, partition, number, number, ONLINE, 0, player(1)) for number in ids])
+        result = daily_engagement_upsert(spark, data.path, run)
+    assert rows_of(result.select("logins")) == [(3,)]
+
+
+def test_the_newest_upload_counts_in_whatever_order_uploads_are_loaded(spark, data, run):
+    def words_after(*uploads):
+        data.add(TEXT_FILES, [(file_id, "a", second * 1_000_000, text) for file_id, second, text in uploads])
+        return rows_of(word_count_latest_files(spark, data.path, run))
+
+    assert words_after((9, 1, "first"), (2, 5, "second")) == [("second", 1, 1)]
+    assert words_after((3, 5, "third")) == [("third", 1, 1)]
+    assert words_after((20, 4, "outdated")) == [("third", 1, 1)]
+
+
+def test_a_time_beyond_any_date_is_set_aside_and_stops_no_job(spark, data, run, tmp_path):
+    data.add_records((ONLINE, 17 * 10**17, player(1)), (ONLINE, 5, player(2)))
+    assert rows_of(daily_engagement_upsert(spark, data.path, run).select("logins")) == [(1,)]
+    assert rows_of(UNDATED_EVENTS.read(spark, run.output).select("record_id")) == [(1,)]
+    assert rows_of(player_events_normalize(spark, data.path, str(tmp_path)).select("record_id")) == [(2,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/undated_events").select("record_id")) == [(1,)]
+    assert [row[1:4] for row in rows_of(active_players_daily(spark, data.path))] == [(1, 1, 1)]

@@ -12,13 +12,13 @@ from lobbyflow.sources.tables import CONSUMER_COMMITS, RECORD_SCHEMAS
 from lobbyflow.streaming.runner import Run, Until
 from tests.support import awkward
 from tests.support.jobs import DEFINED_IN_SQL, RESUMABLE
-from tests.support.results import assert_as_defined, lines_in, rows_of
+from tests.support.results import assert_as_defined, lines_as_written, rows_of
 from tests.support.tables import DataFolder
 
 PARTS = 4
 
-# These two depend on the cuts by design, through the watermark and the wall clock.
-CUT_SENSITIVE = ("offline_count_stream", "word_window_count_live")
+# These depend on the cuts by design, through the watermark and the wall clock.
+CUT_SENSITIVE = ("offline_count_stream", "offline_count_from_wire", "word_window_count_live")
 
 
 def forget_last_micro_batch(run):
@@ -81,4 +81,4 @@ def test_interruptions_change_nothing(spark, results, awkward_dir, job):
     else:
         assert rows_of(result) == rows_of(JOBS[job](spark, awkward_dir))
     if "message" in result.column_names:
-        assert lines_in(run.output) == sorted(result["message"].to_pylist())
+        assert lines_as_written(run.output) == [message for *_, message in rows_of(result)]

@@ -10,8 +10,9 @@ from lobbyflow.plans.offline import offline_count_backfill
 from lobbyflow.session import STATE_ON_DISK, set_defaults
 from lobbyflow.sources.tables import TOPIC_RECORDS
 from lobbyflow.streaming import aggregates
+from lobbyflow.streaming.engagement import QUARANTINE
 from lobbyflow.streaming.runner import Until, run_queries
-from lobbyflow.streaming.windows import event_counts_sliding_stream, offline_count_stream
+from lobbyflow.streaming.windows import RECENT_PANES, event_counts_sliding_stream, offline_count_stream
 from tests.support import awkward
 from tests.support.results import assert_as_defined, defined, lines_in, rows_of
 from tests.support.tables import OFFLINE, ONLINE, player
@@ -84,17 +85,24 @@ def test_across_restarts_only_late_events_are_missing_and_no_line_is_doubled(spa
     assert found != most and found.keys() <= most.keys()
     assert all(least[start] <= found.get(start, 0) <= most[start] for start in most)
     assert lines_in(run.output) == [message for [message] in rows_of(result.select("message"))]
-    quarantined = spark.read.parquet(f"{run.output}/quarantine").select("record_id", "reason")
+    quarantined = QUARANTINE.read(spark, run.output).select("record_id", "reason")
     broken = defined(awkward_dir, "record_quarantine", "SELECT record_id, reason FROM it WHERE fatal")
     assert rows_of(quarantined) == broken
 
 
-def test_a_time_in_nanoseconds_is_quarantined_and_one_in_microseconds_counted(spark, data, run):
+def test_times_in_nanoseconds_and_microseconds_count_as_in_the_backfill(spark, data):
     data.add_records((OFFLINE, 17 * 10**17, player(1)), (OFFLINE, 17 * 10**14, player(1)))
-    result = offline_count_stream(spark, data.path, replace(run, until=Until.INPUT_ENDS))
-    assert list(counts(result).values()) == [1, 2, 3, 4, 3, 2, 1]
-    quarantined = spark.read.parquet(f"{run.output}/quarantine").select("record_id", "reason")
-    assert rows_of(quarantined) == [(1, "time_out_of_range")]
+    found = counts(offline_count_stream(spark, data.path))
+    assert list(found.values()) == [1, 2, 3, 4, 3, 2, 1] * 2
+    assert found == counts(offline_count_backfill(spark, data.path))
+
+
+@pytest.mark.parametrize("minutes", [10, 1000])
+def test_what_a_backlog_leaves_behind_does_not_grow_with_it(spark, data, run, minutes):
+    data.add_records(*((OFFLINE, -second * 1000, player(1)) for second in range(60 * minutes, 0, -1)))
+    offline_count_stream(spark, data.path, run)
+    assert [pane for pane, *_ in rows_of(RECENT_PANES.read(spark, run.output))] == list(range(-40_000, 0, 5000))
+    assert not any(Path(run.checkpoint).rglob("*.parquet"))
 
 
 def test_corrections_reach_the_table_from_a_rocksdb_state_store(spark, data, run):

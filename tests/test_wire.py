@@ -4,24 +4,32 @@ import io
 import json
 import re
 import urllib.request
+from collections import Counter
+from dataclasses import replace
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lobbyflow.plans.wire import wire_frames_decode, wire_schema_audit
+from lobbyflow.plans.wire import engagement_strict_from_wire, wire_frames_decode, wire_schema_audit
 from lobbyflow.sources import avro
 from lobbyflow.sources.live import as_frames, kafka_options, registry_schemas
-from lobbyflow.sources.tables import RECORD_SCHEMAS, WIRE_FRAMES
+from lobbyflow.sources.tables import CONSUMER_COMMITS, RECORD_SCHEMAS, WIRE_FRAMES
+from lobbyflow.streaming import engagement
 from lobbyflow.streaming.engagement import (
     FRAME_QUARANTINE,
     FRAME_TOTALS,
+    POSITIONS,
+    FatalFrame,
     engagement_rate_from_wire,
-    run_on_frames,
 )
-from tests.support.frames import decode, frame, long, record_schema, string
+from lobbyflow.streaming.runner import Until
+from lobbyflow.streaming.subjects import wire_subject_tables
+from lobbyflow.streaming.windows import offline_count_from_wire
+from tests.support.frames import decode, field_values, frame, long, record_schema, string
 from tests.support.results import lines_in, query, rows_of
 from tests.support.tables import OFFLINE, ONLINE, REGISTERED, player
 
@@ -29,6 +37,7 @@ PLAIN_SCHEMAS = [
     (number, name, 1, record_schema(name, eventTime="long", playerId="string"))
     for number, name in enumerate([REGISTERED, ONLINE, OFFLINE])
 ]
+is_uuid = re.compile("[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}").fullmatch
 
 
 def decoded_in_python(data_dir):
@@ -68,7 +77,6 @@ def test_the_audit_counts_the_frames_that_name_each_schema(spark, awkward_dir):
 
 def test_the_main_job_on_frames_counts_as_a_loop_does(spark, data_dir, run):
     frames = decoded_in_python(data_dir)
-    is_uuid = re.compile("[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}").fullmatch
     names = {
         frame_id: name
         for frame_id, _, _, (_, _, name, time_ms, player_id) in frames
@@ -84,6 +92,80 @@ def test_the_main_job_on_frames_counts_as_a_loop_does(spark, data_dir, run):
     assert quarantined >= {(*original, columns[0]) for *original, columns in frames if columns[0] != "ok"}
 
 
+def test_the_stops_of_a_strict_run_are_those_of_a_loop(spark, data_dir):
+    expected, seen = [], Counter()
+    for frame_id, _, _, (status, _, name, time_ms, player_id) in decoded_in_python(data_dir):
+        faults = {
+            "tombstone": status == "tombstone",
+            "undecodable": status != "ok",
+            "bad_time": time_ms is None,
+            "bad_player_id": player_id is not None and not is_uuid(player_id),
+        }
+        if reason := next((reason for reason, found in faults.items() if found), None):
+            expected.append((frame_id, reason, seen.total(), seen[REGISTERED], seen[ONLINE] - seen[OFFLINE]))
+        elif player_id and name in (REGISTERED, ONLINE, OFFLINE):
+            seen[name] += 1
+    assert rows_of(engagement_strict_from_wire(spark, data_dir)) == expected
+
+
+def test_a_strict_run_fails_at_a_frame_until_that_is_skipped(spark, data, run):
+    data.add(RECORD_SCHEMAS, [*PLAIN_SCHEMAS, (9, "x", 1, record_schema("Any", eventTime="long", playerId="long"))])
+    login = frame(1, long(5), string(player(1)))
+    payloads = [login, frame(9, long(5), long(7)), None, login]
+    data.add(WIRE_FRAMES, [(frame_id, 0, payload) for frame_id, payload in enumerate(payloads)])
+    for skip, message in [((), "frame 1 is fatal: bad_player_id")] * 2 + [((1,), "frame 2 is fatal: tombstone")]:
+        with pytest.raises(FatalFrame, match=message):
+            engagement_rate_from_wire(spark, data.path, run, strict=True, skip=skip)
+    assert lines_in(run.output) == []
+    assert len(rows_of(engagement_rate_from_wire(spark, data.path, run, strict=True, skip=(1, 2)))) == 2
+    assert len(lines_in(run.output)) == FRAME_QUARANTINE.read(spark, run.output).count() == 2
+
+
+def test_the_offline_job_on_frames_counts_as_a_loop_does(spark, data_dir):
+    hits = {
+        (player_id.lower(), time_ms // 5000 * 5000 - back)
+        for *_, (_, _, name, time_ms, player_id) in decoded_in_python(data_dir)
+        if name == OFFLINE and time_ms is not None and abs(time_ms) < 2**62 and is_uuid(player_id or "")
+        for back in range(0, 20_000, 5000)
+    }
+    expected = Counter(start + ahead for _, start in hits for ahead in range(0, 20_000, 5000))
+    assert rows_of(offline_count_from_wire(spark, data_dir).select("window_start", "n")) == sorted(expected.items())
+
+
+def test_both_jobs_on_frames_resume_together_and_a_late_event_keeps_its_rate_line(spark, data, run):
+    data.add(RECORD_SCHEMAS, PLAIN_SCHEMAS)
+    for frame_id, (schema_id, time_ms) in enumerate([(2, 7000), (1, 17_000), (2, -90_000)]):
+        data.add(WIRE_FRAMES, [(frame_id, 0, frame(schema_id, long(time_ms), string(player(1))))] * 2)
+        offline_count_from_wire(spark, data.path, run)
+    assert len(lines_in(f"{run.output}/window_lines")) == 2
+    result = rows_of(offline_count_from_wire(spark, data.path, replace(run, until=Until.INPUT_ENDS)))
+    assert [n for _, _, n, _ in result] == [1, 2, 3, 4, 3, 2, 1]
+    assert lines_in(f"{run.output}/window_lines") == sorted(message for *_, message in result)
+    assert len(lines_in(f"{run.output}/lines")) == 3
+
+
+def test_the_subject_tables_hold_every_field_of_every_frame(spark, data_dir):
+    schemas = {row[0]: row[1:] for row in rows_of(query(data_dir, "SELECT * FROM record_schemas"))}
+    places = ["long int", "double", "string", "boolean"]
+    expected = [
+        (frame_id, name, *schemas[schema_id][:2], *(value if kind in place.split() else None for place in places))
+        for frame_id, _, payload, (status, schema_id, *_) in decoded_in_python(data_dir)
+        if status == "ok"
+        for (name, kind), value in sorted(field_values(payload, schemas[schema_id][2]).items())
+    ]
+    assert rows_of(wire_subject_tables(spark, data_dir)) == expected
+
+
+def test_a_later_version_adds_columns_and_converts_nothing(spark, data, run):
+    versions = [({"size": "long"}, long(7)), ({"Size": "long", "size": "string"}, long(8) + string("big"))]
+    for version, (fields, body) in enumerate(versions):
+        data.add(RECORD_SCHEMAS, [(-version, "a/b", version, record_schema("Any", **fields))])
+        data.add(WIRE_FRAMES, [(version, 0, frame(-version, body))])
+        result = wire_subject_tables(spark, data.path, run)
+    found = rows_of(result.select("frame_id", "field_name", "long_value", "string_value"))
+    assert found == [(0, "size", 7, None), (1, "Size", 8, None), (1, "size", None, "big")]
+
+
 def test_a_schema_registered_later_needs_no_new_checkpoint(spark, data, run):
     for schema in PLAIN_SCHEMAS[:2]:
         data.add(RECORD_SCHEMAS, [schema])
@@ -136,17 +218,23 @@ def test_kafka_starts_at_the_given_positions_or_else_at_the_earliest_record():
     assert json.loads(starts) == {"players": {"0": 41, "1": -2}}
 
 
-def test_messages_of_a_broker_count_in_the_order_it_took_them(spark, data, run, tmp_path):
+def test_the_live_job_goes_from_its_groups_commits_to_new_ones(spark, data, run, tmp_path, monkeypatch):
     layout = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
     body = long(5) + string(player(1))
     messages = [(1, 900, 1, frame(0, body)), (0, 7, 2, frame(1, body)), (2, 7, 3, frame(2, body))]
     topic = spark.createDataFrame(messages, layout.replace("TIMESTAMP", "BIGINT"))
     topic.withColumn("timestamp", topic.timestamp.cast("timestamp")).write.parquet(f"{tmp_path}/topic")
     data.add(RECORD_SCHEMAS, PLAIN_SCHEMAS)
+    data.add(CONSUMER_COMMITS, [(1, "mine", 1, 900, 0), (2, "other", 0, 99, 0), (3, "mine", 2, None, 0)])
+    broker = Mock(return_value=as_frames(spark.readStream.schema(layout).parquet(f"{tmp_path}/topic")))
+    monkeypatch.setattr(engagement, "kafka_frames", broker)
+    monkeypatch.setattr(engagement, "registry_schemas", lambda *_: RECORD_SCHEMAS.read(spark, data.path))
 
-    frames = as_frames(spark.readStream.schema(layout).parquet(f"{tmp_path}/topic"))
-    run_on_frames(frames, lambda: RECORD_SCHEMAS.read(spark, data.path), run, is_dump=False)
+    engagement.engagement_rate_kafka(spark, run, "players", group="mine", commits_dir=data.path, partitions=3)
+    assert json.loads(broker.call_args.args[1]["startingOffsets"]) == {"players": {"0": -2, "1": 900, "2": -2}}
     assert rows_of(FRAME_TOTALS.read(spark, run.output).drop("frame_id")) == [(1, 0), (1, 0), (1, 1)]
+    committed = rows_of(POSITIONS.read(spark, run.output).drop("committed_at"))
+    assert committed == [(4, "mine", 0, 8), (5, "mine", 1, 901), (6, "mine", 2, 8)]
 
 
 def test_a_schema_listed_under_two_subjects_is_loaded_once(spark, monkeypatch):

@@ -1,6 +1,7 @@
 """The line streams. All chat lines here are made up."""
 
 import os
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from lobbyflow.sources.tables import SOCKET_LINES
 from lobbyflow.storage import Location
 from lobbyflow.streaming import words
 from lobbyflow.streaming.runner import Until
-from tests.support.results import defined, lines_in, rows_of, running
+from tests.support.results import defined, lines_as_written, lines_in, rows_of, running
 
 
 def test_a_fresh_start_replaces_the_file_and_a_resumed_one_adds_to_it(spark, data, run):
@@ -28,13 +29,11 @@ def test_a_fresh_start_replaces_the_file_and_a_resumed_one_adds_to_it(spark, dat
     assert file.read_bytes().decode().splitlines()[1:] == ["Word: \u00e9; Window: 20000 - 40000; count: 2"]
 
 
-def test_a_store_that_cannot_append_gets_later_messages_beside_the_file(spark, data, run, monkeypatch):
-    monkeypatch.setattr(Location, "can_append", lambda file: False)
-    for line_id, until in enumerate([Until.CAUGHT_UP, Until.CAUGHT_UP, Until.INPUT_ENDS]):
-        data.add(SOCKET_LINES, [(line_id, line_id * 20_000_000, "gg")])
-        words.word_window_count_stream(spark, data.path, replace(run, until=until))
-    assert Path(run.output, words.MESSAGE_FILE).read_text() == "Word: gg; Window: 0 - 20000; count: 1\n"
-    assert len(lines_in(run.output)) == 3
+def test_a_store_that_cannot_make_one_file_is_refused_at_the_start(spark, data, run, monkeypatch):
+    monkeypatch.setattr(Location, "can_join_files", lambda file: False)
+    with pytest.raises(ValueError, match="cannot join parts into one file"):
+        words.word_window_count_stream(spark, data.path, run)
+    assert not Path(run.checkpoint).exists()
 
 
 def test_hourly_folders_can_stand_in_for_the_single_file(spark, awkward_dir, run):
@@ -43,12 +42,30 @@ def test_hourly_folders_can_stand_in_for_the_single_file(spark, awkward_dir, run
     assert lines_in(f"{run.output}/lines") == [message for [message] in rows_of(result.select("message"))]
 
 
-def test_a_line_for_a_published_window_fails_the_job(spark, data, run):
+def test_a_line_for_a_published_window_is_counted_and_each_message_stays_single(spark, data, run):
+    def messages_after(*lines, until=Until.CAUGHT_UP):
+        data.add(SOCKET_LINES, [(0, received_ms * 1000, line) for received_ms, line in lines])
+        words.word_window_count_stream(spark, data.path, replace(run, until=until))
+        return [re.sub(r"[A-Za-z]+: | - -?\d+|;", "", line) for line in lines_as_written(run.output)]
+
+    assert messages_after((-1, "hi"), (0, "\u00e9 gg"), (20_000, "gg")) == ["hi -20000 1", "gg 0 1", "\u00e9 0 1"]
+    assert messages_after((19_999, "gg")) == ["hi -20000 1", "gg 0 2", "\u00e9 0 1"]
+    expected = ["ah -40000 1", "hi -20000 1", "gg 0 2", "\u00e9 0 1", "gg 20000 1"]
+    assert messages_after((-20_001, "ah"), until=Until.INPUT_ENDS) == expected
+
+
+def test_hourly_folders_get_only_the_messages_that_a_late_line_corrects(spark, data, run):
+    for lines in ([(1, 0, "gg lag"), (2, 20_000_000, "gg")], [(3, 19_999_000, "gg")]):
+        data.add(SOCKET_LINES, lines)
+        words.word_window_count_stream(spark, data.path, run, single_file=False)
+    assert lines_as_written(run.output)[2:] == ["Word: gg; Window: 0 - 20000; count: 2"]
+
+
+def test_a_late_line_changes_the_top_words_of_its_window(spark, data, run):
     data.add(SOCKET_LINES, [(1, 0, "gg"), (2, 90_000_000, "gg")])
-    words.top_words_per_window_stream(spark, data.path, run)
-    data.add(SOCKET_LINES, [(3, 0, "gg")])
-    with pytest.raises(words.ClockWentBack):
-        words.top_words_per_window_stream(spark, data.path, run)
+    assert rows_of(words.top_words_per_window_stream(spark, data.path, run)) == [(0, 1, "gg", 1)]
+    data.add(SOCKET_LINES, [(3, 0, "lag lag")])
+    assert rows_of(words.top_words_per_window_stream(spark, data.path, run)) == [(0, 1, "lag", 2), (0, 2, "gg", 1)]
 
 
 def test_wall_clock_windows_hold_every_word_once(spark, awkward_dir):
@@ -67,12 +84,12 @@ def test_a_wall_clock_window_closes_although_the_source_is_silent(spark, run, tm
     assert line.startswith("Word: gg; Window: ") and line.endswith("; count: 2")
 
 
-def test_the_console_echo_consumes_a_folder(spark, run, tmp_path):
-    source = tmp_path / "source"
+def test_the_console_echo_prints_every_line_in_order(spark, run, tmp_path, capsys):
+    source, text = tmp_path / "source", "".join(f"line {number}\n" for number in range(10_001))
     source.mkdir()
-    (source / "chat").write_bytes(b"gg\n")
+    (source / "chat").write_text(text, newline="\r\n")
     words.line_echo_console(spark, run, str(source))
-    assert Path(run.query_checkpoint("console"), "commits", "0").exists()
+    assert capsys.readouterr().out == text
 
 
 def test_a_tcp_address_is_read_as_a_socket(spark):

@@ -2,10 +2,19 @@
 
 Two players *meet* when they log in on one partition within five seconds, on the day of the
 earlier login. They are *linked* if they meet on three or more days.
+
+Pairing up everyone who logs in together would be quadratic in a crowd. So players are put into
+*parties*: first those who share a five-second slot, then those who share slots on two days, then on
+three. Crowds of changing members fall apart on the way, and a party of one is dropped. Each player is
+paired up at the first level where that is cheaper than going on. A probe account, whose countless
+logins would make countless combinations, is paired at once; a player in the daily peak only with
+those who were there on other days too. No link is missed at any level.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +22,6 @@ from lobbyflow import settings
 from lobbyflow.functions.clock import DAY_MS, SECOND_MS, floor_div, floor_to
 from lobbyflow.operators.graph import connected_components, degrees, pagerank
 from lobbyflow.operators.lookup import lookup
-from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.sources.records import read_events
 from lobbyflow.storage import materialize
 
@@ -41,64 +49,68 @@ def _presences(logins: DataFrame) -> DataFrame:
     )
 
 
-def _as_side(presences: DataFrame, side: str, *others: str) -> DataFrame:
-    renamed = [f"player_id AS {side}", f"last_ms AS {side}_last", f"next_ms AS {side}_next"]
-    return presences.selectExpr(*_SLOT, *renamed, *others)
-
-
-def _meetings(pairs: DataFrame) -> DataFrame:
-    """The ``low`` and ``high`` player and the ``day`` of those pairs of presences that really meet."""
-    meet = (
-        "low_last IS NOT NULL AND high_last IS NOT NULL"
-        f" OR high_next - low_last <= {MEETING_MS} OR low_next - high_last <= {MEETING_MS}"
+def _in_company(members: DataFrame) -> DataFrame:
+    """The ``members`` who can meet someone in their ``party``'s latest slot, with the party's ``size``."""
+    members = materialize(members)
+    parties = members.groupBy("party").agg(F.count("*").alias("size"), F.expr("max(stays[0].last_ms) AS host_ms"))
+    return materialize(
+        lookup(members, parties.where("size > 1 AND host_ms IS NOT NULL"), ["party"])
+        .where(f"stays[0].last_ms IS NOT NULL OR stays[0].next_ms - host_ms <= {MEETING_MS}")
+        .drop("host_ms")
     )
-    return pairs.where(f"low < high AND ({meet})").select("low", "high", floor_div("slot", DAY_MS).alias("day"))
-
 
-def _days_per_pair(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("low", "high").agg(F.count_distinct("day").alias("days"))
 
+def _meetings(paired: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` player and the ``day`` of every meeting of ``paired`` with others of their party.
 
-def _add_crowd_meetings(meetings: DataFrame, crowded: DataFrame, crowd_size: int) -> DataFrame:
-    """Add the meetings within crowds that matter for a link, without pairing a crowd up.
-
-    A link needs a third day, so each player's two most crowded days can be left out of the search
-    for partners: any true partner still turns up on another day. Those two days are then checked
-    only for the partners found. A mass reconnect after an outage thus costs a look-up per known
-    pair. Crowds that recur beyond that are searched in blocks, which spreads them over tasks.
+    A large party is joined in blocks, which spreads it over tasks.
     """
-    crowded = crowded.withColumn("day", floor_div("slot", DAY_MS))
-    exposure = crowded.groupBy("player_id", "day").agg(F.expr("sum(if(last_ms IS NULL, hosts, crowd)) AS exposure"))
-    worst_days = top_per_group(exposure, ["player_id"], [F.desc("exposure"), "day"], LINK_DAYS - 1)
-    crowded = materialize(lookup(crowded, worst_days.drop("exposure"), ["player_id", "day"], "left"))
-
-    search = [*_SLOT, "by_host", "block"]
-    block = f"pmod(hash(player_id), crowd div {crowd_size} + 1) AS block"
-    searching = _as_side(crowded.where("place IS NULL"), "low", "last_ms IS NOT NULL AS by_host", block)
-    findable = _as_side(crowded, "high", "explode(if(last_ms IS NULL, array(true), array(true, false))) AS by_host")
-    searched = findable.join(searching.select(*search).distinct(), [*_SLOT, "by_host"])
-    found = materialize(meetings.union(_meetings(searching.join(searched.hint("merge"), search))).distinct())
-
-    undecided = _days_per_pair(found).where(f"days < {LINK_DAYS}")
-    checked = undecided.join(_as_side(crowded.where("place IS NOT NULL"), "low"), "low").join(
-        _as_side(crowded, "high"), [*_SLOT, "high"]
+    blocks = f"(size div {settings.MIN_SLICE_ROWS.get(members.sparkSession)} + 1)"
+    own = paired.selectExpr("party", "player_id", "stays", f"explode(sequence(0, {blocks} - 1)) AS block")
+    block = f"pmod(hash(player_id), {blocks}) AS block"
+    others = members.selectExpr("party", "player_id AS other", "stays AS theirs", block)
+    meet = (
+        "stays.last_ms IS NOT NULL AND theirs.last_ms IS NOT NULL"
+        f" OR theirs.next_ms - stays.last_ms <= {MEETING_MS} OR stays.next_ms - theirs.last_ms <= {MEETING_MS}"
+    )
+    return (
+        own.join(others.hint("merge"), ["party", "block"])
+        .where("player_id != other")
+        .selectExpr("player_id", "other", "inline(arrays_zip(stays, theirs))")
+        .where(meet)
+        .selectExpr("least(player_id, other) AS low", "greatest(player_id, other) AS high", "stays.day")
     )
-    return found.union(_meetings(checked))
 
 
 def co_play_links(logins: DataFrame) -> DataFrame:
     """The graph of linked players, exactly: one row per link, from its ``low`` to its ``high`` id."""
     crowd_size = settings.CROWD_SIZE.get(logins.sparkSession)
-    presences = materialize(_presences(logins))
-    sizes = presences.groupBy(*_SLOT).agg(F.count("*").alias("crowd"), F.count("last_ms").alias("hosts"))
-    crowds = materialize(sizes.where(f"crowd > {crowd_size}"))
-    has_crowds = not crowds.isEmpty()
-
-    calm = lookup(presences, crowds, _SLOT, "left_anti") if has_crowds else presences
-    meetings = _meetings(_as_side(calm, "low").join(_as_side(calm, "high").hint("merge"), _SLOT))
-    if has_crowds:
-        meetings = _add_crowd_meetings(meetings, lookup(presences, crowds, _SLOT), crowd_size)
-    return materialize(_days_per_pair(meetings).where(f"days >= {LINK_DAYS}").drop("days"))
+    stay = F.struct(floor_div("slot", DAY_MS).alias("day"), "last_ms", "next_ms")
+    alone = _presences(logins).select("player_id", F.array(*_SLOT).alias("party"), F.array(stay).alias("stays"))
+    members = slots = _in_company(alone)
+    meetings = []
+    for level in range(1, LINK_DAYS + 1):
+        # Going on multiplies a player's rows by the number of their slots, and pairing by the parties' sizes.
+        goes_on = f"sum(size) > count(*) * greatest({crowd_size}, {'count(*)' if level == 1 else 'max(slots)'})"
+        players = materialize(
+            members.groupBy("player_id")
+            .agg(F.expr(f"{level < LINK_DAYS} AND {goes_on} AS goes_on"), F.count("*").alias("slots"))
+            .where("goes_on")
+            .drop("goes_on")
+        )
+        if players.isEmpty():
+            meetings.append(_meetings(members, members))
+            break
+        meetings.append(_meetings(lookup(members, players, ["player_id"], "left_anti"), members))
+        going_on = lookup(members, players, ["player_id"], "inner" if level == 1 else "left_semi")
+        further = lookup(slots, players, ["player_id"], "left_semi").selectExpr("player_id", "party slot", "stays stay")
+        members = _in_company(
+            going_on.join(further, "player_id")
+            .where("stay[0].day > stays[0].day")
+            .selectExpr("player_id", "slots", "concat(slot, party) AS party", "concat(stay, stays) AS stays")
+        )
+    days = reduce(DataFrame.union, meetings).groupBy("low", "high").agg(F.count_distinct("day").alias("days"))
+    return materialize(days.where(f"days >= {LINK_DAYS}").drop("days"))
 
 
 def co_play_groups(spark: SparkSession, data_dir: str) -> DataFrame:

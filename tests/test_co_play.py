@@ -8,6 +8,7 @@ import pytest
 
 from lobbyflow.functions.clock import DAY_MS
 from lobbyflow.operators.graph import connected_components, pagerank
+from lobbyflow.plans import co_play
 from lobbyflow.plans.co_play import co_play_influence, co_play_links
 from lobbyflow.session import local_rows
 from lobbyflow.sources.records import read_events
@@ -67,3 +68,22 @@ def test_two_mass_reconnects_are_not_paired_up(spark):
     couple = spark.sql("SELECT explode(array('1', '2')), 3")
     logins = crowd.union(couple).selectExpr("player_id", "0L AS topic_partition", f"day * {DAY_MS}L AS event_time_ms")
     assert rows_of(co_play_links(logins)) == [("1", "2")]
+
+
+def test_recurring_crowds_of_changing_members_cost_no_pairs(spark, monkeypatch):
+    """Each day the players form other crowds of 211: the lines of one direction in a finite plane.
+
+    So no two meet twice, but for one couple and a probe account that is in every crowd.
+    """
+    meetings, pair_up = [], co_play._meetings
+    monkeypatch.setattr(co_play, "_meetings", lambda *members: meetings.append(pair_up(*members)) or meetings[-1])
+    days = spark.range(211**2).selectExpr("id", "explode(sequence(1, 5)) AS day")
+    logins = (
+        days.selectExpr("string(id) AS player_id", "day", "(id div 211 + day * id) % 211 AS crowd")
+        .union(days.where("id = 0").selectExpr("'friend'", "day", "0"))
+        .union(days.where("id < 211").selectExpr("'probe'", "day", "id"))
+        .selectExpr("player_id", "0L AS topic_partition", f"day * {DAY_MS}L + crowd * 60000 AS event_time_ms")
+    )
+    links = rows_of(co_play_links(logins))
+    assert [link for link in links if "probe" not in link] == [("0", "friend")] and len(links) == 211**2 + 2
+    assert sum(level.count() for level in meetings) < 1.1 * logins.count()

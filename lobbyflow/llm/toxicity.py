@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 
 from lobbyflow.llm import arrays
 from lobbyflow.llm.columns import map_texts, packed, unpacked, with_fields
-from lobbyflow.llm.deobfuscation import Restorer, learn_restorer
+from lobbyflow.llm.deobfuscation import Restorer, learn_restorer, restored_text
 from lobbyflow.llm.training import Examples, SampleBound, collect_examples, fit_logistic, labelled_sample, sigmoid
-from lobbyflow.session import concurrently, local_rows
 from lobbyflow.storage import materialize
 
 TOXIC_FROM = 0.7
@@ -41,19 +41,13 @@ class ToxicityModel:
     """The character model, the hashes of the ``cues`` with their ``weights``, and the log odds without any."""
 
     restorer: Restorer
-    cues: np.ndarray
+    cues: pd.Index
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: Sequence[str]) -> pa.Array:
-        index, found = pd.Index(self.cues), []
-        for terms, bounds in _terms(self.restorer(texts)):
-            cues = index.get_indexer(terms)
-            hits = np.flatnonzero(cues >= 0)
-            found.append([np.searchsorted(bounds, hits, "right") - 1, cues[hits]])
-        (rows, cues), counts = np.unique(np.hstack(found), axis=1, return_counts=True)
-        evidence = np.bincount(rows, self.weights[cues] * np.minimum(counts, _MOST_COUNTED), len(texts))
-        return pa.array(sigmoid(self.bias + evidence))
+        rows, cues, counts = _counted_cues(self.restorer(texts), self.cues)
+        return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[cues] * counts, len(texts))))
 
 
 def train_toxicity(
@@ -65,28 +59,18 @@ def train_toxicity(
     candidates that are collected from it. If it lacks either class there is nothing to tell apart,
     and every text scores 0.5.
     """
-    spark = docs.sparkSession
-    restorer, sample = concurrently(
-        spark, lambda: learn_restorer(docs), lambda: materialize(labelled_sample(docs, labels, "toxic", bound))
-    )
-    terms = map_texts(lambda texts: _counted_terms(restorer(texts)), "terms ARRAY<BIGINT>, counts ARRAY<TINYINT>")
-    sample = materialize(with_fields(sample, terms).drop("text"))
-    totals = dict(sample.groupBy("label").agg(F.sum(F.size("terms") + 1)).collect())
-    if len(totals) < 2:
-        return ToxicityModel(restorer, np.empty(0, np.int64), np.empty(0), 0.0)
-
-    uses = sample.selectExpr("draw", "label", "counts", "posexplode_outer(terms) AS (place, term)")
-    cues = _candidate_cues(uses, totals[1] / (totals[0] + totals[1]), max_cues)
-    present = (
-        uses.join(F.broadcast(local_rows(spark, enumerate(cues), "cue INT, term BIGINT")), "term", "left")
-        .groupBy("draw", "label")
-        .agg(F.expr("sort_array(collect_list(if(cue IS NULL, NULL, struct(cue, counts[place] AS count)))) AS found"))
-        .selectExpr("draw", "label", "found.cue AS columns", "found.count AS values")
-    )
-    examples = Examples(collect_examples(present, bound), len(cues))
+    restorer = learn_restorer(docs)
+    sample = materialize(labelled_sample(docs, labels, "toxic", bound).withColumn("text", restored_text(restorer)))
+    sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text") + 1)).collect())
+    if len(sizes) < 2:
+        return ToxicityModel(restorer, pd.Index([], np.int64), np.empty(0), 0.0)
+
+    cues = _candidate_cues(sample, sizes[1] / (sizes[0] + sizes[1]), max_cues)
+    features = map_texts(partial(_feature_vectors, cues=cues), "columns ARRAY<INT>, values ARRAY<TINYINT>")
+    examples = Examples(collect_examples(with_fields(sample, features).drop("text"), bound), len(cues))
     weights, bias = fit_logistic(examples, _PENALTY, _FITTING_STEPS, sparse=True)
     useful = weights > _NEGLIGIBLE_WEIGHT
-    return ToxicityModel(restorer, np.array(cues, np.int64)[useful], weights[useful], bias)
+    return ToxicityModel(restorer, cues[useful], weights[useful], bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,13 +86,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return unpacked(packed(docs, score=map_texts(model.scores, "double")).where(F.col("score") < threshold))
 
 
-def _candidate_cues(uses: DataFrame, toxic_share: float, max_cues: int) -> list[int]:
+def _candidate_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> pd.Index:
     """The terms whose documents are toxic most clearly beyond ``toxic_share``."""
+    terms = sample.select("label", map_texts(_distinct_terms, "array<bigint>").alias("terms"))
+    uses = terms.select("label", F.explode("terms").alias("term"))
     expected = F.count("*") * toxic_share
     excess = (F.sum("label") - expected) / F.sqrt(expected * (1 - toxic_share))
-    per_term = uses.groupBy("term").agg(F.sum("label").alias("toxic"), excess.alias("excess")).dropna()
+    per_term = uses.groupBy("term").agg(F.sum("label").alias("toxic"), excess.alias("excess"))
     ranked = per_term.where(f"toxic > 1 AND excess >= {_MIN_EXCESS}").orderBy(F.desc("excess"), "term")
-    return [row.term for row in ranked.limit(max_cues).collect()]
+    return pd.Index([row.term for row in ranked.limit(max_cues).collect()], np.int64)
 
 
 def _terms(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,11 +108,27 @@ def _terms(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hash_of(long, letters).view(np.int64), np.searchsorted(starts[long], bounds)
 
 
-def _counted_terms(texts: Sequence[str]) -> pa.Array:
+def _distinct_terms(texts: Sequence[str]) -> pa.Array:
     per_text = zip(*(np.split(terms, bounds[1:-1]) for terms, bounds in _terms(texts)))
-    terms, counts = zip(*(np.unique(np.concatenate(own), return_counts=True) for own in per_text))
-    bounds = arrays.bounds_of([len(own) for own in terms])
+    distinct = [pd.unique(np.concatenate(own)) for own in per_text]
+    return arrays.as_lists(np.concatenate(distinct), arrays.bounds_of([len(own) for own in distinct]))
+
+
+def _counted_cues(texts: Sequence[str], cues: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text holds which of the cues, and how often that counts, in the order of the texts."""
+    found = []
+    for terms, bounds in _terms(texts):
+        numbers = cues.get_indexer(terms)
+        hits = np.flatnonzero(numbers >= 0)
+        found.append([np.searchsorted(bounds, hits, "right") - 1, numbers[hits]])
+    (rows, numbers), counts = np.unique(np.hstack(found), axis=1, return_counts=True)
+    return rows, numbers, np.minimum(counts, _MOST_COUNTED)
+
+
+def _feature_vectors(texts: Sequence[str], cues: pd.Index) -> pa.StructArray:
+    rows, numbers, counts = _counted_cues(texts, cues)
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     return arrays.as_structs(
-        terms=arrays.as_lists(np.concatenate(terms), bounds),
-        counts=arrays.as_lists(np.minimum(np.concatenate(counts), _MOST_COUNTED).astype(np.int8), bounds),
+        columns=arrays.as_lists(numbers.astype(np.int32), bounds),
+        values=arrays.as_lists(counts.astype(np.int8), bounds),
     )

@@ -18,7 +18,6 @@ STATES = ("active", "lapsing", "dormant")
 # A player whose latest login lies this many days back is dormant.
 DORMANT_AFTER_DAYS = 7
 
-HISTORY_WEEKS = 8
 _HOURS_PER_WEEK = WEEK_MS // HOUR_MS
 
 # The share of the fitted weekly growth that is trusted to continue.
@@ -124,19 +123,19 @@ def forecast_week(history: np.ndarray) -> np.ndarray:
 def login_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the players logging in per hour of the data's last week from the weeks before it.
 
-    Spark reduces the logins to an hourly series of at most nine weeks, which `forecast_week`
+    Spark reduces the logins to one count per hour since the first arrival, which `forecast_week`
     extends. The actual counts and those of a week earlier are given for comparison.
     """
     first_ms, last_ms = arrival_span_ms(spark, data_dir)
     cutoff_ms = _last_week_start(last_ms)
-    start_ms = cutoff_ms - HISTORY_WEEKS * WEEK_MS
+    start_ms = min(first_ms // DAY_MS * DAY_MS, cutoff_ms - WEEK_MS)
     hourly = (
         read_events(spark, data_dir, "ONLINE")
         .where(f"event_time_ms >= {start_ms} AND event_time_ms < {cutoff_ms + WEEK_MS}")
         .groupBy(floor_div(f"event_time_ms - {start_ms}", HOUR_MS))
         .agg(F.count_distinct("player_id"))
     )
-    series = np.zeros((HISTORY_WEEKS + 1) * _HOURS_PER_WEEK, np.int64)
+    series = np.zeros((cutoff_ms + WEEK_MS - start_ms) // HOUR_MS, np.int64)
     for hour, players in hourly.collect():
         series[hour] = players
 
@@ -154,14 +153,14 @@ def login_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which recently active players stay away during the data's last week.
 
-    A logistic model learns from the same question asked at earlier weekly cutoffs, whose answers
+    A logistic model learns from the same question asked at all earlier weekly cutoffs, whose answers
     were all known before that week began. ``churned`` is the true outcome, for comparison.
     """
     first_ms, last_ms = arrival_span_ms(spark, data_dir)
     cutoff_ms = _last_week_start(last_ms)
     # Train only where the whole lookback is covered by data, unless that would leave nothing.
     covered_weeks = (cutoff_ms - first_ms // DAY_MS * DAY_MS - CHURN_LOOKBACK_MS) // WEEK_MS
-    earliest_ms = cutoff_ms - min(max(covered_weeks, 1), HISTORY_WEEKS) * WEEK_MS
+    earliest_ms = cutoff_ms - max(covered_weeks, 1) * WEEK_MS
     examples = materialize(_churn_examples(read_events(spark, data_dir, "ONLINE"), earliest_ms, cutoff_ms))
     examples = VectorAssembler(inputCols=list(_CHURN_FEATURES), outputCol="features").transform(examples)
     training = examples.where(f"cutoff_ms < {cutoff_ms}").withColumn("label", F.expr("double(churned)"))
@@ -178,13 +177,15 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _churn_examples(logins: DataFrame, first_cutoff_ms: int, last_cutoff_ms: int) -> DataFrame:
     """Per weekly cutoff and player active before it: features from before, and the outcome after."""
+    week_start = f"last_ms - pmod(last_ms - {last_cutoff_ms}L, {WEEK_MS}L)"
     days = (
         logins.where(f"event_time_ms >= {first_cutoff_ms - CHURN_LOOKBACK_MS}")
         .where(f"event_time_ms < {last_cutoff_ms + WEEK_MS}")
         .groupBy("player_id", floor_div("event_time_ms", DAY_MS))
         .agg(F.max("event_time_ms").alias("last_ms"))
-        .withColumn("cutoff_ms", F.expr(f"explode(sequence({first_cutoff_ms}L, {last_cutoff_ms}L, {WEEK_MS}L))"))
-        .where(f"last_ms >= cutoff_ms - {CHURN_LOOKBACK_MS} AND last_ms < cutoff_ms + {WEEK_MS}")
+        .withColumn("ahead_ms", F.expr(f"explode(sequence(0L, {CHURN_LOOKBACK_MS}L, {WEEK_MS}L))"))
+        .withColumn("cutoff_ms", F.expr(f"{week_start} + ahead_ms"))
+        .where(f"cutoff_ms BETWEEN {first_cutoff_ms} AND {last_cutoff_ms}")
     )
     churned = F.max("last_ms").over(Window.partitionBy("player_id", "cutoff_ms")) < F.col("cutoff_ms")
     return (

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from lobbyflow.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
+from lobbyflow.plans import forecasts
 from lobbyflow.plans.engagement import engagement_rate_hourly
 from lobbyflow.plans.forecasts import STATES, churn_prediction, engagement_projection, forecast_week, login_forecast
 from lobbyflow.plans.profiles import bot_account_scores, engagement_rate_without_bots, player_segments
@@ -77,6 +79,17 @@ def test_the_login_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert np.abs(forecast - actual).mean() < np.abs(week_before - actual).mean()
 
 
+def test_both_models_learn_from_all_twelve_earlier_weeks(spark, data, monkeypatch):
+    days = [(day, 0, day, day * DAY_MS * 1000, ONLINE, day * DAY_MS, player(day)) for day in range(13 * 7)]
+    data.add(TOPIC_RECORDS, days)
+    for name in ("forecast_week", "_churn_examples"):
+        monkeypatch.setattr(forecasts, name, Mock(wraps=getattr(forecasts, name)))
+    login_forecast(spark, data.path)
+    churn_prediction(spark, data.path)
+    assert forecasts.forecast_week.call_args.args[0].sum() == 12 * 7
+    assert forecasts._churn_examples.call_args.args[1:] == (2 * WEEK_MS, 12 * WEEK_MS)
+
+
 @pytest.mark.parametrize("days", [0, 3, 7, 30])
 def test_a_steady_rhythm_is_forecast_as_it_is(days):
     day = np.arange(24.0)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_CHARACTERS_AT_ONCE = 1 << 20
 
 
 class CharTable:
@@ -109,12 +110,14 @@ def _hashed_characters(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray)
 
 
 def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each stretch of code points."""
-    return sums(*_hashed_characters(codes, starts, ends))
+    """A 64-bit hash of each stretch of code points. Those of a very long text are taken some at a time."""
+    parts = slices_within(ends - starts, _CHARACTERS_AT_ONCE)
+    hashes = (sums(*_hashed_characters(codes, starts[part], ends[part])) for part in parts)
+    return np.concatenate([np.empty(0, np.uint64), *hashes])
 
 
 def prefix_hasher(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Callable[..., np.ndarray]:
-    """A function that gives `hash_spans` for the first so many characters of the chosen stretches, at no further cost."""
+    """A function that gives `hash_spans` for the first so many characters of the chosen stretches."""
     characters, bounds = _hashed_characters(codes, starts, ends)
     totals = np.cumsum(np.append(np.uint64(0), characters))
     return lambda chosen, length: totals[bounds[chosen] + length] - totals[bounds[chosen]]

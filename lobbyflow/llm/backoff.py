@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyflow.llm import arrays
-from lobbyflow.llm.columns import whole_text
+from lobbyflow.llm.batches import whole_text
 from lobbyflow.storage import Location, materialize, shared_folder
 
 _BLOCK_BYTES = 1 << 23

@@ -1,27 +1,13 @@
-"""Column expressions that the corpus operators share."""
+"""Built-in column expressions that the corpus operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyflow.llm.arrays import slices_within
-
 # A word is whatever stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Small enough that the arrays made from one chunk of texts stay in the processor's cache.
-CHUNK_BYTES = 1 << 18
-
-
-def whole_text() -> Column:
-    """The ``text`` column as Python can decode it: never null, and with U+FFFD for invalid bytes."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
-
 
 def text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -52,23 +38,3 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     rows = packed(docs, fields=fields)
     return unpacked(rows, **{name: F.col("fields")[name] for name in rows.schema["fields"].dataType.names})
-
-
-def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[str]]:
-    """Consecutive runs of whole texts. Only a single text can be larger than ``chunk_bytes``."""
-    for rows in slices_within(pc.binary_length(texts).to_numpy() + 1, chunk_bytes):
-        yield texts[rows].to_pylist()
-
-
-def map_texts(function: Callable[[list[str]], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """One value per ``text``, computed by ``function`` over Arrow batches cut into `text_chunks`.
-
-    A worker's memory thus follows the longest text, and not the number of rows in a batch.
-    """
-
-    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(function, text_chunks(texts, chunk_bytes))
-
-    # The mark keeps the optimizer from copying the call into a filter and so running it twice.
-    return F.arrow_udf(over_chunks, result_type).asNondeterministic()(whole_text())

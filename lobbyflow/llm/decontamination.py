@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyflow.llm.columns import document_key, map_texts, packed, unpacked
+from lobbyflow.llm.batches import map_texts
+from lobbyflow.llm.columns import document_key, packed, unpacked
 from lobbyflow.llm.templates import WINDOWS_TYPE, windows
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.storage import materialize
@@ -98,10 +99,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     pairing = ["key", "form", "item_id", "verbatim", "tokens"]
     alignments = (
         lookup(materialize(offered), wanted, ["window"])
+        .withColumn("pairs", F.expr("filter(arrays_zip(slots, filled), pair -> pair.slots > 0)"))
         .groupBy(*pairing, F.expr("found_at - position AS shift"))
         .agg(
             F.expr("array_distinct(flatten(collect_set(sequence(position, position + length - 1)))) AS covered"),
-            F.expr("array_distinct(flatten(collect_set(filter(arrays_zip(slots, filled), p -> p.slots > 0)))) AS pairs"),
+            F.expr("array_distinct(flatten(collect_set(pairs))) AS pairs"),
         )
     )
     distinct_values = F.least(*(F.size(F.array_distinct(side)) for side in ("pairs.slots", "pairs.filled")))

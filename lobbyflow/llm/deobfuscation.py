@@ -9,6 +9,7 @@ under the channel and a character language model together. The model is counted
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.arrays import FOLDED, CharTable, code_points, is_letter, runs
-from lobbyflow.llm.columns import map_texts, text_chunks, whole_text
+from lobbyflow.llm.batches import map_texts, text_chunks, whole_text
 
 # The letters that each look-alike character may stand for.
 LOOKALIKES = {
@@ -53,10 +54,16 @@ _SWAPPED_LETTER = 2 * _NAT
 _REPEATED_LETTER = 2 * _NAT
 _INSERTED_SIGN = 2 * _NAT
 _INSERTED_SPACE = 3 * _NAT
-_LOOKALIKE_BEFORE_WORD = 5 * _NAT
+_GAP_WHILE_SPELLING = _NAT // 2
+_LOOKALIKE_AS_ITSELF = 4 * _NAT
 _SURPRISE = 5 * _NAT
 
 _LONGEST_GAP = 3
+_GLYPH = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
+_GAP = rf"(?:(?!{_GLYPH}).){{1,{_LONGEST_GAP}}}"
+# Three or more single characters with the same gap between them.
+_SPELLED_OUT = re.compile(rf"(?<!{_GLYPH}){_GLYPH}({_GAP}){_GLYPH}(?:\1{_GLYPH}(?![^\W_]))+")
+
 _LONGEST_REMEMBERED, _MOST_REMEMBERED = 40, 200_000
 _COUNTING_CHUNK_BYTES = 1 << 22
 
@@ -144,9 +151,9 @@ class Restorer:
     def decode(self, span: str) -> tuple[int, str]:
         """The cost and the text of the cheapest reading. No path is pruned, so the result is exact."""
         paths: dict[int, tuple[int, tuple | None]] = {0: (0, None)}
-        for char, following in zip(span, span[1:] + " "):
+        for readings in lattice(span):
             extended: dict[int, tuple[int, tuple | None]] = {}
-            for written, price in readings(char, following):
+            for written, price in readings:
                 symbol = _symbol(written) if written else None
                 for context, (cost, trail) in paths.items():
                     for text, reached, step in self._moves(context, written, symbol):
@@ -172,14 +179,19 @@ class Restorer:
         return moves
 
 
-def readings(char: str, following: str) -> list[tuple[str, int]]:
-    """What the writer may have meant by a character, each with the channel's cost."""
-    if is_letter(char):
-        return [(char, 0)]
-    if char not in LOOKALIKES:
-        return [(char, 0), ("", _INSERTED_SPACE if char.isspace() else _INSERTED_SIGN)]
-    as_itself = (char, _LOOKALIKE_BEFORE_WORD if is_letter(following) else 0)
-    return [as_itself, *((letter, _SWAPPED_LETTER) for letter in LOOKALIKES[char])]
+def lattice(span: str) -> Iterator[list[tuple[str, int]]]:
+    """For each character, what the writer may have meant by it, with the channel's cost of that."""
+    spelled_out = {place for run in _SPELLED_OUT.finditer(span) for place in range(*run.span())}
+    for place, char in enumerate(span):
+        if is_letter(char):
+            yield [(char, 0)]
+        elif char in LOOKALIKES:
+            is_exclamation = char == "!" and place not in spelled_out and not span[place + 1 : place + 2].isalnum()
+            as_itself = (char, 0 if is_exclamation else _LOOKALIKE_AS_ITSELF)
+            yield [as_itself, *((letter, _SWAPPED_LETTER) for letter in LOOKALIKES[char])]
+        else:
+            inserted = _INSERTED_SPACE if char.isspace() else _INSERTED_SIGN
+            yield [(char, 0), ("", _GAP_WHILE_SPELLING if place in spelled_out else inserted)]
 
 
 def learn_restorer(docs: DataFrame) -> Restorer:

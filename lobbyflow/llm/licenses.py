@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm import arrays
-from lobbyflow.llm.columns import map_texts
+from lobbyflow.llm.batches import map_texts
 from lobbyflow.llm.license_templates import ALL_RIGHTS_RESERVED, Template, default_templates
 
 MIN_DICE = 0.9

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm import arrays
-from lobbyflow.llm.columns import map_texts, with_fields
+from lobbyflow.llm.batches import map_texts
+from lobbyflow.llm.columns import with_fields
 from lobbyflow.llm.training import (
     Examples,
     SampleBound,

@@ -73,9 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each document whether it is good enough to train on, and show the measures behind that."""
     docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
-    return with_quality(docs, train_quality(docs, LABELS.read(spark, data_dir))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    judged = with_quality(docs, train_quality(docs, LABELS.read(spark, data_dir)))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", "quality")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

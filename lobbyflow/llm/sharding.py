@@ -80,13 +80,13 @@ def with_shards(
     return unpacked(slotted, shard=F.col("shard"), slot=F.col("place") - 1)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Store the result of `with_shards` as Parquet in a new folder, with one subfolder per shard.
+def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.0) -> None:
+    """Store the rows `with_shards` as Parquet in a new folder, with one subfolder per shard and one shuffle in all.
 
     A large shard is written by several tasks. Its files, taken by name, hold the slots in order.
     """
-    by_slot = materialize(sharded).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    by_slot.write.partitionBy("shard").parquet(folder)
+    sharded = with_shards(docs, shards, tolerance=tolerance)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 class _Outline:

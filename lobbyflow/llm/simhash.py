@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.arrays import bounds_of, places, slices_within
-from lobbyflow.llm.columns import document_key, map_texts, packed, unpacked
+from lobbyflow.llm.batches import map_texts
+from lobbyflow.llm.columns import document_key, packed, unpacked
 from lobbyflow.operators.graph import connected_components
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.storage import materialize

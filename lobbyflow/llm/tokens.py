@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.bpe import PrefixCounter
-from lobbyflow.llm.columns import map_texts
+from lobbyflow.llm.batches import map_texts
 
 # Equal words in a chunk share their work, so larger chunks than usual pay off.
 _CHUNK_BYTES = 1 << 21

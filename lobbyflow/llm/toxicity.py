@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm import arrays
-from lobbyflow.llm.columns import map_texts, packed, unpacked, with_fields
+from lobbyflow.llm.batches import map_texts
+from lobbyflow.llm.columns import packed, unpacked, with_fields
 from lobbyflow.llm.deobfuscation import Restorer, learn_restorer, restored_text
 from lobbyflow.llm.training import Examples, SampleBound, collect_examples, fit_logistic, labelled_sample, sigmoid
 from lobbyflow.storage import materialize

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.arrays import bounds_of, sums
+from lobbyflow.llm.simhash import SimHash, fingerprint
 from lobbyflow.storage import materialize
 
 _ROWS_PER_BLOCK = 256
@@ -31,7 +32,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     """The ``text`` and ``label`` of the labelled documents with the lowest ``draw``, a hash of their id.
 
     Labels other than 0 and 1, and ids that are null or labelled both ways, are left out. Of several
-    texts with one id, the greatest is taken.
+    texts with one id, the greatest is taken. Texts with the same SimHash count once per label, so that
+    a mass of copies cannot outvote the rest.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -44,8 +46,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
         .orderBy("draw")
         .limit(bound.rows)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("draw", "label").agg(F.max("text").alias("text"))
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("draw", "label")
+        .agg(F.max("text").alias("text"))
+        .withColumn("fingerprint", fingerprint(SimHash.shingle_words))
+        .groupBy("fingerprint", "label")
+        .agg(F.min("draw").alias("draw"), F.min_by("text", "draw").alias("text"))
+        .drop("fingerprint")
+    )
 
 
 def collect_examples(sample: DataFrame, bound: SampleBound) -> pa.Table:

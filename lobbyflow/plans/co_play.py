@@ -50,7 +50,10 @@ def _presences(logins: DataFrame) -> DataFrame:
 
 
 def _in_company(members: DataFrame) -> DataFrame:
-    """The ``members`` who can meet someone in their ``party``'s latest slot, with the party's ``size``."""
+    """The ``members`` who can meet someone in their ``party``'s latest slot, with the party's ``size``.
+
+    ``party`` lists the slots and ``stays`` the member's presence in each, latest first.
+    """
     members = materialize(members)
     parties = members.groupBy("party").agg(F.count("*").alias("size"), F.expr("max(stays[0].last_ms) AS host_ms"))
     return materialize(
@@ -60,22 +63,22 @@ def _in_company(members: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(paired: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``low`` and ``high`` player and the ``day`` of every meeting of ``paired`` with others of their party.
+def _meetings(members: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` player and the ``day`` of each meeting within a party, unless both players ``go_on``.
 
     A large party is joined in blocks, which spreads it over tasks.
     """
     blocks = f"(size div {settings.MIN_SLICE_ROWS.get(members.sparkSession)} + 1)"
-    own = paired.selectExpr("party", "player_id", "stays", f"explode(sequence(0, {blocks} - 1)) AS block")
-    block = f"pmod(hash(player_id), {blocks}) AS block"
-    others = members.selectExpr("party", "player_id AS other", "stays AS theirs", block)
+    every_block, own_block = f"explode(sequence(0, {blocks} - 1)) AS block", f"pmod(hash(player_id), {blocks}) AS block"
+    paired = members.where("NOT go_on").selectExpr("party", "player_id", "stays", every_block)
+    others = members.selectExpr("party", "player_id AS other", "stays AS theirs", "go_on", own_block)
     meet = (
         "stays.last_ms IS NOT NULL AND theirs.last_ms IS NOT NULL"
         f" OR theirs.next_ms - stays.last_ms <= {MEETING_MS} OR stays.next_ms - theirs.last_ms <= {MEETING_MS}"
     )
     return (
-        own.join(others.hint("merge"), ["party", "block"])
-        .where("player_id != other")
+        paired.join(others.hint("merge"), ["party", "block"])
+        .where("player_id < other OR go_on")
         .selectExpr("player_id", "other", "inline(arrays_zip(stays, theirs))")
         .where(meet)
         .selectExpr("least(player_id, other) AS low", "greatest(player_id, other) AS high", "stays.day")
@@ -87,28 +90,25 @@ def co_play_links(logins: DataFrame) -> DataFrame:
     crowd_size = settings.CROWD_SIZE.get(logins.sparkSession)
     stay = F.struct(floor_div("slot", DAY_MS).alias("day"), "last_ms", "next_ms")
     alone = _presences(logins).select("player_id", F.array(*_SLOT).alias("party"), F.array(stay).alias("stays"))
-    members = slots = _in_company(alone)
+    members = _in_company(alone)
+    slots = members.selectExpr("player_id", "party AS slot", "stays AS stay")
+    slot_counts = slots.groupBy("player_id").agg(F.count("*").alias("slots"))
     meetings = []
-    for level in range(1, LINK_DAYS + 1):
-        # Going on multiplies a player's rows by the number of their slots, and pairing by the parties' sizes.
-        goes_on = f"sum(size) > count(*) * greatest({crowd_size}, {'count(*)' if level == 1 else 'max(slots)'})"
-        players = materialize(
-            members.groupBy("player_id")
-            .agg(F.expr(f"{level < LINK_DAYS} AND {goes_on} AS goes_on"), F.count("*").alias("slots"))
-            .where("goes_on")
-            .drop("goes_on")
-        )
-        if players.isEmpty():
-            meetings.append(_meetings(members, members))
+    for _ in range(LINK_DAYS - 1):
+        # Pairing multiplies a player's rows by the size of their parties, and going on by their number of slots.
+        company = members.groupBy("player_id").agg(F.avg("size").alias("size")).join(slot_counts, "player_id")
+        going_on = materialize(company.where(f"size > greatest(slots, {crowd_size})").select("player_id"))
+        if going_on.isEmpty():
             break
-        meetings.append(_meetings(lookup(members, players, ["player_id"], "left_anti"), members))
-        going_on = lookup(members, players, ["player_id"], "inner" if level == 1 else "left_semi")
-        further = lookup(slots, players, ["player_id"], "left_semi").selectExpr("player_id", "party slot", "stays stay")
+        marked = lookup(members, going_on.withColumn("go_on", F.lit(True)), ["player_id"], "left").fillna(False)
+        meetings.append(_meetings(marked))
         members = _in_company(
-            going_on.join(further, "player_id")
+            marked.where("go_on")
+            .join(lookup(slots, going_on, ["player_id"], "left_semi"), "player_id")
             .where("stay[0].day > stays[0].day")
-            .selectExpr("player_id", "slots", "concat(slot, party) AS party", "concat(stay, stays) AS stays")
+            .selectExpr("player_id", "concat(slot, party) AS party", "concat(stay, stays) AS stays")
         )
+    meetings.append(_meetings(members.withColumn("go_on", F.lit(False))))
     days = reduce(DataFrame.union, meetings).groupBy("low", "high").agg(F.count_distinct("day").alias("days"))
     return materialize(days.where(f"days >= {LINK_DAYS}").drop("days"))
 

@@ -34,11 +34,12 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 def for_every_group(rows: DataFrame, commits: DataFrame) -> DataFrame:
     """One copy of ``rows`` for each ``group_name`` in ``commits``, as a report on every group and partition needs.
 
-    The groups are dealt into blocks, and the rows joined to each block, so no task gets all the groups.
+    The rows are dealt into blocks and the groups sent to each, so no task has to make the whole
+    result, and no more is shuffled than that result has rows.
     """
-    blocks = settings.SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    groups = commits.selectExpr("group_name", f"pmod(hash(group_name), {blocks}) AS block").distinct()
-    return rows.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))")).join(groups, "block").drop("block")
+    blocks = min(settings.SHUFFLE_PARTITIONS.get(rows.sparkSession), max(rows.count(), 1))
+    groups = commits.select("group_name").distinct().withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    return rows.withColumn("block", F.pmod(F.hash(*rows.columns), F.lit(blocks))).join(groups, "block").drop("block")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lobbyflow.functions.clock import DAY_MS, floor_div, utc_day
 from lobbyflow.operators.lookup import lookup
 from lobbyflow.operators.ordered import running_sum, scan
-from lobbyflow.operators.pruning import overlapping, ranges_of
+from lobbyflow.operators.pruning import matching, overlapping, ranges_of
 from lobbyflow.operators.ranking import top_per_group
 from lobbyflow.plans.sketches import active_estimates, daily_sketches, merged_sketches, overlap_estimates
 from lobbyflow.plans.words import word_occurrences
@@ -184,7 +184,8 @@ def word_count_latest_files(
         if increment.is_first:
             texts = _signed_texts(load, newest, 1)
         else:
-            current = increment.stored(CURRENT_UPLOADS).selectExpr("file_path", "struct(uploaded_at, file_id) AS old")
+            current = matching(increment.stored(CURRENT_UPLOADS), newest, "file_path")
+            current = current.selectExpr("file_path", "struct(uploaded_at, file_id) AS old")
             challengers = newest.join(current, "file_path", "left")
             newest = materialize(challengers.where("old IS NULL OR struct(uploaded_at, file_id) > old"))
             replaced = newest.where("old IS NOT NULL").select("old.*")
@@ -194,7 +195,7 @@ def word_count_latest_files(
             .groupBy("word")
             .agg(F.expr("sum(if(once, 0, sign)) AS more_n"), F.expr("sum(if(once, sign, 0)) AS more_files"))
         )
-        counts = changes.join(increment.stored(CURRENT_WORDS), "word", "left").selectExpr(
+        counts = changes.join(matching(increment.stored(CURRENT_WORDS), changes, "word"), "word", "left").selectExpr(
             "word", "coalesce(n, 0) + more_n AS n", "coalesce(files, 0) + more_files AS files"
         )
         increment.meanwhile(lambda: increment.upsert(CURRENT_UPLOADS, newest))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.columns import packed, unpacked, word_count
@@ -24,6 +24,7 @@ from lobbyflow.operators.ordered import Order, key_total, running_count, running
 from lobbyflow.storage import materialize
 
 _DRAW_BITS = 52
+_RANK_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def with_copies(docs: DataFrame, mix: Mix, size: Column | None = None, priority:
     ``size`` is by default the number of words in ``text``. Inclusion probabilities within a source are
     proportional to ``priority``, by default log(1 + size), which makes stubs less likely than full
     documents. A null or negative size or priority is 0. Rows of priority 0 are ranked last, and rows
-    of size 0 get only the certain copies.
+    of size 0 get only the certain copies, of which a source without any words has none.
 
     Null is a source like any other. The draw is a hash of id, size and seed, so reruns agree however
     the input is partitioned, and rows that are equal in these and their priority share one fate.
@@ -141,17 +142,30 @@ def _rank() -> Column:
 def _last_sampled(candidates: DataFrame) -> DataFrame:
     """The ``last_rank`` that each source takes: that at which its sample is nearest to the shortfall.
 
-    The running total is a sliced scan, so even a source with most of the rows is sorted by many tasks.
+    No source is sorted. A histogram of the ranks, which tasks add up on their own, shows the one bin
+    in which the sample ends. Only that bin's rows are ordered, in slices if they are many.
     """
-    ranked = materialize(
+    ranked = (
         candidates.where("size > 0 AND shortfall > 0")
-        .withColumn("rank", _rank())
-        .groupBy("pool", "shortfall", "rank.odds_ratio", "rank.draw")
+        .select("pool", "shortfall", "size", _rank().alias("rank"))
+        .withColumn("bin", F.expr(f"int({_RANK_BINS} - {_RANK_BINS} / (1 + rank.odds_ratio))"))
+    )
+    bins = materialize(
+        ranked.groupBy("pool", "shortfall", "bin")
+        .agg(F.sum("size").alias("size"), F.max("rank").alias("rank"))
+        .withColumn("before", F.sum("size").over(Window.partitionBy("pool").orderBy("bin")) - F.col("size"))
+    )
+    last_bins = bins.where("before <= shortfall AND shortfall < before + size").select("pool", "bin", "before")
+    contenders = materialize(
+        lookup(ranked, last_bins, ["pool", "bin"])
+        .groupBy("pool", "shortfall", "before", "rank.odds_ratio", "rank.draw")
         .agg(F.sum("size").alias("size"))
     )
     return (
-        scan(ranked, key=["pool"], by=["odds_ratio", "draw"], so_far=running_sum("size"))
-        .where("so_far - size / 2 < shortfall")
+        scan(contenders, key=["pool"], by=["odds_ratio", "draw"], so_far=running_sum("size"))
+        .where("before + so_far - size / 2 < shortfall")
+        .selectExpr("pool", "struct(odds_ratio, draw) AS rank")
+        .union(bins.where("before + size <= shortfall").select("pool", "rank"))
         .groupBy("pool")
-        .agg(F.expr("max(struct(odds_ratio, draw)) AS last_rank"))
+        .agg(F.max("rank").alias("last_rank"))
     )

@@ -3,48 +3,52 @@
     S(word | context) = count(context, word) / count(context)     if that n-gram has been seen
                       = discount * S(word | shorter context)      otherwise
 
-The model is the corpus itself, whole and unpruned, and it never leaves the cluster. For each n, the
-documents' n-grams are exploded and partitioned by hash. One aggregation makes the count table, and
-one join, within the same partitions, tells every n-gram its count. Those go back to the documents,
-where the logarithms are summed.
+The model is the corpus itself, whole and unpruned, and it never leaves the cluster. For each n:
 
-Documents travel in blocks of about a million words, and a block names each of its n-grams once.
-However common a phrase is, it thus has one row per block and makes no hot key.
+1. The documents are exploded into n-grams, which are partitioned by hash.
+2. Each partition is aggregated into its part of the count table, and joined with that part.
+3. The counts are joined back to their documents, where the logarithms are summed.
+
+Documents travel in blocks of some 600,000 words, and a block names each of its n-grams once. However
+common a phrase is, it thus has one entry per block and makes no hot key. What goes from one block to
+one partition is packed into one row, and step 2 runs on the unpacked Arrow columns. One Spark row per
+n-gram would double both the bytes shuffled and the time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm import arrays
 from lobbyflow.llm.batches import whole_text
+from lobbyflow.session import overriding
 from lobbyflow.storage import Location, materialize, shared_folder
 
-_BLOCK_BYTES = 1 << 23
-_WORDS_PER_PARTITION = 1_000_000
-_MAX_PARTITIONS = 200_000
+_BLOCK_BYTES = 1 << 22
+
+# Partitions start small. Past the number at which a block's share of each gets too small to pack
+# well, they grow instead, up to what a task can comfortably count in memory.
+_MIN_PARTITION_WORDS, _MAX_PARTITION_WORDS = 1_000_000, 4_000_000
+_WELL_PACKED_PARTITIONS = 8192
 
 _SETTINGS = {
-    # Both sides of the join are already in the partitions of their hashes, which is just one of its keys.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Free the shuffle of one count table before the next one is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # An Arrow batch is a block, so only its bytes may limit it.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "0",
 }
 # Rows of megabytes need small row groups, since a reader holds one at a time.
-_WIDE_ROW_OPTIONS = {"parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1}
+_WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1}
 
 
 def backoff_scores(
@@ -59,7 +63,8 @@ def backoff_scores(
     Words end at ASCII white space and keep their case. The first ones of a text use the context that
     they have, at no discount. An unseen word backs off once more, to a count of one. Copies and
     repeated rows vouch for each other. A text without words scores 0 and has a null perplexity.
-    ``block_bytes`` bounds the text that a task holds at a time, and changes no result.
+    ``block_bytes`` bounds the text that a task holds at a time, and changes no result. The work
+    is done during the call, with a few of the session's settings overridden meanwhile.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("the order must be at least 1, and the discount above 0 and at most 1")
@@ -73,55 +78,39 @@ def backoff_scores(
         .withColumn("block", F.monotonically_increasing_id())
     )
     settings = _SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes)}
-    with Location.of(spark, shared_folder(spark)).workspace() as scratch, _settings(spark, settings):
+    with Location.of(spark, shared_folder(spark)).workspace() as scratch, overriding(spark, settings):
         blocks = _stored(blocks, scratch / "blocks")
         [[corpus_words]] = blocks.selectExpr("coalesce(sum(n_words), 0)").collect()
-        wanted = max(math.ceil(corpus_words / _WORDS_PER_PARTITION), spark.sparkContext.defaultParallelism)
-        partitions = min(wanted, _MAX_PARTITIONS)
-        # A hash join cannot spill, so it serves only while the partitions have their intended size.
-        join = "shuffle_hash" if wanted == partitions else "merge"
+        partitions = max(
+            min(math.ceil(corpus_words / _MIN_PARTITION_WORDS), _WELL_PACKED_PARTITIONS),
+            math.ceil(corpus_words / _MAX_PARTITION_WORDS),
+            spark.sparkContext.defaultParallelism,
+        )
         found = [
-            _stored(_counts_elsewhere(blocks, length, partitions, join), scratch / f"counts-{length}")
+            _stored(_corpus_counts(blocks, length, partitions), scratch / f"counts-{length}")
             for length in range(order, 0, -1)
         ]
-        score = partial(_score_block, order=order, discount=discount, corpus_words=corpus_words, partitions=partitions)
         scores = materialize(
             blocks.repartition(partitions, "block")
             .groupBy("block")
             .cogroup(reduce(DataFrame.union, found).repartition(partitions, "block").groupBy("block"))
             .applyInArrow(
-                lambda block, counts: score(block, counts),
+                lambda block, counts: _score_block(block, counts, order, discount, corpus_words),
                 "doc_id BIGINT, n_words BIGINT, n_unseen BIGINT, n_full_order BIGINT, log10_score DOUBLE",
             )
         )
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
-def _counts_elsewhere(blocks: DataFrame, length: int, partitions: int, join: str) -> DataFrame:
-    """How often the n-grams of each block occur in the other blocks, for those that do at all.
-
-    What goes from one block to one partition is packed into one row, which halves the bytes shuffled.
-    On the way back an n-gram needs no hash, only its ``place`` in that row.
-    """
-    ngrams = (
+def _corpus_counts(blocks: DataFrame, length: int, partitions: int) -> DataFrame:
+    """How often the whole corpus has each n-gram of each ``block``, in the order of their hashes."""
+    explode = partial(_ngrams_by_partition, length=length, partitions=partitions)
+    return (
         blocks.select("block", "lengths", "vocabulary", "words")
-        .mapInArrow(
-            partial(_ngrams_by_partition, length=length, partitions=partitions),
-            "part INT, block BIGINT, grams ARRAY<BIGINT>, occurrences ARRAY<INT>",
-        )
+        .mapInArrow(explode, "part INT, block BIGINT, grams ARRAY<BIGINT>, occurrences ARRAY<INT>")
         .repartitionById(partitions, "part")
-        .selectExpr("part", "block", "occurrences", "posexplode(grams) AS (place, gram)")
-        .withColumn("occurrences", F.expr("occurrences[place]"))
-    )
-    count_table = (
-        ngrams.groupBy("gram", "part")
-        .agg(F.sum("occurrences").alias("total"), F.count("block").alias("blocks"))
-        .where("blocks > 1")
-    )
-    return (
-        ngrams.join(count_table.hint(join), ["gram", "part"])
-        .selectExpr("block", "part", "place", "total - occurrences AS elsewhere")
-        .mapInArrow(_counts_by_block, "block BIGINT, part INT, counts BINARY")
+        .groupBy("part")
+        .applyInArrow(_join_with_count_table, "part INT, block BIGINT, totals BINARY")
         .withColumn("length", F.lit(length))
     )
 
@@ -131,25 +120,27 @@ def _stored(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
+def _encoded(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of natural numbers as one binary value of varints: seven bits to a byte, low bits first."""
+    widths = np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right") + 1
+    starts = arrays.bounds_of(widths)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        more = numbers > 0x7F
+        data[at] = numbers & 0x7F | more << 7
+        numbers, at = numbers[more] >> 7, at[more] + 1
+    buffers = [None, pa.py_buffer(starts[bounds].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
-def _compressed(numbers: np.ndarray) -> bytes:
-    """Mostly small integers in little space: all their first bytes, then all their second, and so on, compressed."""
-    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
 
-
-def _decompressed(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+def _decoded(varints: bytes) -> np.ndarray:
+    data = np.frombuffer(varints, np.uint8)
+    at = np.flatnonzero(data <= 0x7F)
+    numbers, longer = data[at].astype(np.int64), np.arange(len(at))
+    while len(longer := longer[(at[longer] > 0) & (data[at[longer] - 1] > 0x7F)]):
+        at[longer] -= 1
+        numbers[longer] = numbers[longer] << 7 | data[at[longer]] & 0x7F
+    return numbers
 
 
 def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,19 +156,20 @@ def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": arrays.as_lists(batch["doc_id"], np.array([0, len(batch)])),
                 "lengths": [arrays.sums(is_word.to_numpy(False), pieces.offsets.to_numpy())],
                 "vocabulary": [b"".join(vocabulary)],
-                "words": [_compressed(words.indices.to_numpy())],
+                "words": _encoded(words.indices.to_numpy(), np.array([0, len(words)])),
             }
         )
 
 
 def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of a block, and their bounds."""
-    words = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)[_decompressed(blocks["words"][row].as_py())]
+    words = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)[_decoded(blocks["words"][row].as_py())]
     return words, arrays.bounds_of(blocks["lengths"][row].values.to_numpy())
 
 
-def _partition_bounds(sorted_grams: np.ndarray, partitions: int) -> np.ndarray:
-    return np.searchsorted((sorted_grams >> 32) * partitions >> 32, np.arange(partitions + 1, dtype=np.uint64))
+def _partition_of(grams: np.ndarray, partitions: int) -> np.ndarray:
+    """Equal ranges of the hashes, so that sorted n-grams are sorted by partition too."""
+    return ((grams >> 32) * partitions >> 32).astype(np.int32)
 
 
 def _ngrams_by_partition(batches: Iterator[pa.RecordBatch], length: int, partitions: int) -> Iterator[pa.RecordBatch]:
@@ -186,42 +178,39 @@ def _ngrams_by_partition(batches: Iterator[pa.RecordBatch], length: int, partiti
             words, bounds = _words_of(batch, row)
             *_, grams = arrays.ngram_hashes(words, length)
             grams, occurrences = np.unique(grams[arrays.places(bounds) >= length - 1], return_counts=True)
-            edges = _partition_bounds(grams, partitions)
-            parts, edges = np.flatnonzero(np.diff(edges)), np.unique(edges)
+            parts = _partition_of(grams, partitions)
+            edges = np.flatnonzero(np.diff(parts, prepend=-1, append=partitions))
             yield pa.record_batch(
                 {
-                    "part": parts.astype(np.int32),
-                    "block": np.full(len(parts), block),
+                    "part": parts[edges[:-1]],
+                    "block": np.full(len(edges) - 1, block),
                     "grams": arrays.as_lists(grams.view(np.int64), edges),
                     "occurrences": arrays.as_lists(occurrences.astype(np.int32), edges),
                 }
             )
 
 
-def _counts_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the joined rows per block: the steps from one place to the next, followed by the counts."""
-    for batch in batches:
-        rows = np.lexsort([batch[name].to_numpy() for name in ("place", "part", "block")])
-        block, part, place, elsewhere = (column.to_numpy()[rows] for column in batch.columns)
-        starts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(part, prepend=-1))
-        packs = zip(np.split(place, starts[1:]), np.split(elsewhere, starts[1:]))
-        counts = [_compressed(np.append(np.diff(places, prepend=0), counts)) for places, counts in packs]
-        yield pa.record_batch({"block": block[starts], "part": part[starts], "counts": counts})
-
-
-def _counts_in_other_documents(grams: np.ndarray, owners: np.ndarray, found: pa.Table, partitions: int) -> np.ndarray:
-    distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    firsts = _partition_bounds(distinct, partitions)
-    for part, pack in zip(found["part"].to_pylist(), found["counts"].to_pylist()):
-        steps, elsewhere = _decompressed(pack).reshape(2, -1)
-        counts[firsts[part] + np.cumsum(steps)] += elsewhere
-    _, pair, own = np.unique(owners * len(distinct) + which, return_inverse=True, return_counts=True)
-    return counts[which] - own[pair]
-
-
-def _score_block(
-    block: pa.Table, found: pa.Table, order: int, discount: float, corpus_words: int, partitions: int
-) -> pa.Table:
+def _join_with_count_table(packs: pa.Table) -> pa.Table:
+    """Count the n-grams of one partition, and give each its total. An n-gram that finds no partner occurs once."""
+    ngrams = pa.table({"gram": pc.list_flatten(packs["grams"]), "n": pc.list_flatten(packs["occurrences"])})
+    count_table = ngrams.group_by("gram", use_threads=False).aggregate([("n", "sum")])
+    repeated = count_table.filter(pc.greater(count_table["n_sum"], 1))
+    totals = repeated["n_sum"].take(pc.index_in(ngrams["gram"], repeated["gram"])).fill_null(1)
+    bounds = arrays.bounds_of(pc.list_value_length(packs["grams"]).to_numpy())
+    return packs.select(["part", "block"]).append_column("totals", _encoded(totals.to_numpy(), bounds))
+
+
+def _counts_in_other_documents(grams: np.ndarray, owners: np.ndarray, found: pa.Table) -> np.ndarray:
+    """For each occurrence of an n-gram in a block, its total less the occurrences in the same document."""
+    totals = _decoded(b"".join(found.sort_by("part")["totals"].to_numpy()))
+    _, which, in_block = np.unique(grams, return_inverse=True, return_counts=True)
+    own, repeated = np.ones(len(grams), np.int64), np.flatnonzero((in_block > 1)[which])
+    pairs = pd.factorize(owners[repeated] * len(totals) + which[repeated])[0]
+    own[repeated] = np.bincount(pairs)[pairs]
+    return totals[which] - own
+
+
+def _score_block(block: pa.Table, found: pa.Table, order: int, discount: float, corpus_words: int) -> pa.Table:
     words, bounds = _words_of(block, 0)
     owners, places, lengths = arrays.owners(bounds), arrays.places(bounds), np.diff(bounds)
     contexts = np.maximum(corpus_words - lengths, 1)[owners]
@@ -229,7 +218,7 @@ def _score_block(
     for length, grams in enumerate(arrays.ngram_hashes(words, order), 1):
         complete, counts = places >= length - 1, np.zeros(len(words), np.int64)
         answers = found.filter(pc.equal(found["length"], length))
-        counts[complete] = _counts_in_other_documents(grams[complete], owners[complete], answers, partitions)
+        counts[complete] = _counts_in_other_documents(grams[complete], owners[complete], answers)
         if length > 1:
             scores[complete] *= discount
         np.divide(counts, contexts, out=scores, where=counts > 0)

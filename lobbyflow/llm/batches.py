@@ -6,17 +6,25 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.arrays import slices_within
+from lobbyflow.session import set_defaults
 
 # Small enough that the arrays made from one chunk of texts stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# A batch exists in several copies outside the executor's heap, so Spark's own 64 MB is too much.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 22)}
+
 
 def whole_text() -> Column:
-    """The ``text`` column as Python can decode it: never null, and with U+FFFD for invalid bytes."""
+    """The ``text`` column as Python can decode it: never null, and with U+FFFD for invalid bytes.
+
+    Unless the session has a limit of its own, this also limits its Arrow batches to 4 MB.
+    """
+    set_defaults(SparkSession.active(), _SMALL_BATCHES)
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 

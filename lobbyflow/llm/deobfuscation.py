@@ -65,7 +65,7 @@ _GAP = rf"(?:(?!{_GLYPH}).){{1,{_LONGEST_GAP}}}"
 _SPELLED_OUT = re.compile(rf"(?<!{_GLYPH}){_GLYPH}({_GAP}){_GLYPH}(?:\1{_GLYPH}(?![^\W_]))+")
 
 _LONGEST_REMEMBERED, _MOST_REMEMBERED = 40, 200_000
-_COUNTING_CHUNK_BYTES = 1 << 22
+_COUNTING_CHUNK_BYTES = 1 << 23
 
 _LETTER, _LOOKALIKE, _STRETCHED, _SPACE, _LINE_END = 1, 2, 4, 8, 16
 

@@ -6,9 +6,9 @@ earlier login. They are *linked* if they meet on three or more days.
 Pairing up everyone who logs in together would be quadratic in a crowd. So players are put into
 *parties*: first those who share a five-second slot, then those who share slots on two days, then on
 three. Crowds of changing members fall apart on the way, and a party of one is dropped. Each player is
-paired up at the first level where that is cheaper than going on. A probe account, whose countless
-logins would make countless combinations, is paired at once; a player in the daily peak only with
-those who were there on other days too. No link is missed at any level.
+paired up at the level where that is cheapest. A probe account, whose countless logins would make
+countless combinations, is paired at once, and so is a crowd that never changes. A player in the daily
+peak is paired only with those who were there on other days too. No link is missed at any level.
 """
 
 from __future__ import annotations
@@ -85,30 +85,51 @@ def _meetings(members: DataFrame) -> DataFrame:
     )
 
 
-def co_play_links(logins: DataFrame) -> DataFrame:
-    """The graph of linked players, exactly: one row per link, from its ``low`` to its ``high`` id."""
-    crowd_size = settings.CROWD_SIZE.get(logins.sparkSession)
-    stay = F.struct(floor_div("slot", DAY_MS).alias("day"), "last_ms", "next_ms")
-    alone = _presences(logins).select("player_id", F.array(*_SLOT).alias("party"), F.array(stay).alias("stays"))
-    members = _in_company(alone)
-    slots = members.selectExpr("player_id", "party AS slot", "stays AS stay")
-    slot_counts = slots.groupBy("player_id").agg(F.count("*").alias("slots"))
-    meetings = []
-    for _ in range(LINK_DAYS - 1):
-        # Pairing multiplies a player's rows by the size of their parties, and going on by their number of slots.
-        company = members.groupBy("player_id").agg(F.avg("size").alias("size")).join(slot_counts, "player_id")
-        going_on = materialize(company.where(f"size > greatest(slots, {crowd_size})").select("player_id"))
+def _levels(first: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The members at each level, and the ``level`` at which a player has the least company, if not the first.
+
+    Going on multiplies a player's rows by their number of slots. It is tried only where that is less
+    than the cheapest pairing found so far, so trying never costs more than it might save.
+    """
+    crowd_size = settings.CROWD_SIZE.get(first.sparkSession)
+    slots = first.selectExpr("player_id", "party AS slot", "stays AS stay")
+
+    def company(members: DataFrame) -> DataFrame:
+        return members.groupBy("player_id").agg(F.count("*").alias("parties"), F.sum("size").alias("company"))
+
+    levels = [first]
+    best = company(first).selectExpr("player_id", "parties", "parties AS slots", "company AS cost", "0 AS level")
+    for level in range(1, LINK_DAYS):
+        best = materialize(best.where(f"level > 0 OR parties * greatest(slots, {crowd_size}) < cost"))
+        going_on = best.where(f"parties * greatest(slots, {crowd_size}) < cost").select("player_id")
         if going_on.isEmpty():
             break
-        marked = lookup(members, going_on.withColumn("go_on", F.lit(True)), ["player_id"], "left").fillna(False)
-        meetings.append(_meetings(marked))
-        members = _in_company(
-            marked.where("go_on")
+        extended = (
+            lookup(levels[-1], going_on, ["player_id"], "left_semi")
             .join(lookup(slots, going_on, ["player_id"], "left_semi"), "player_id")
             .where("stay[0].day > stays[0].day")
             .selectExpr("player_id", "concat(slot, party) AS party", "concat(stay, stays) AS stays")
         )
-    meetings.append(_meetings(members.withColumn("go_on", F.lit(False))))
+        levels.append(_in_company(extended))
+        tried = going_on.join(company(levels[-1]), "player_id", "left").fillna(0)
+        cheaper = {"cost": F.least("cost", "company"), "level": F.expr(f"if(company < cost, {level}, level)")}
+        best = best.drop("parties").join(tried, "player_id", "left").withColumns(cheaper).drop("company")
+    return levels, best.select("player_id", "level")
+
+
+def co_play_links(logins: DataFrame) -> DataFrame:
+    """The graph of linked players, exactly: one row per link, from its ``low`` to its ``high`` id."""
+    stay = F.struct(floor_div("slot", DAY_MS).alias("day"), "last_ms", "next_ms")
+    alone = _presences(logins).select("player_id", F.array(*_SLOT).alias("party"), F.array(stay).alias("stays"))
+    levels, chosen = _levels(_in_company(alone))
+    meetings = [
+        _meetings(
+            lookup(members, chosen, ["player_id"], "left")
+            .where(f"coalesce(level, 0) >= {level}")
+            .withColumn("go_on", F.expr(f"coalesce(level, 0) > {level}"))
+        )
+        for level, members in enumerate(levels)
+    ]
     days = reduce(DataFrame.union, meetings).groupBy("low", "high").agg(F.count_distinct("day").alias("days"))
     return materialize(days.where(f"days >= {LINK_DAYS}").drop("days"))
 

@@ -10,7 +10,7 @@ from lobbyflow.operators.ordered import running_sum, scan
 from lobbyflow.plans.engagement import ONLINE_STEP, REGISTRATION_STEP
 from lobbyflow.session import concurrently
 from lobbyflow.sinks.files import Output
-from lobbyflow.sources.records import IS_EVENT, event_type
+from lobbyflow.sources.records import classify, event_type
 from lobbyflow.sources.tables import RECORD_SCHEMAS, WIRE_FRAMES
 from lobbyflow.sources.wire import decode_frames, describe_schemas, fatal_frame_reason, header_schema_id
 from lobbyflow.storage import materialize
@@ -47,8 +47,8 @@ def engagement_strict_from_wire(spark: SparkSession, data_dir: str) -> DataFrame
     past the frames that it is told to ``skip``.
     """
     frames = decode_frames(WIRE_FRAMES.read(spark, data_dir).distinct(), RECORD_SCHEMAS.read(spark, data_dir))
-    judged = frames.select(
-        "frame_id", fatal_frame_reason().alias("reason"), F.when(F.expr(IS_EVENT), event_type()).alias("event_type")
+    judged = classify(frames).select(
+        "frame_id", fatal_frame_reason().alias("reason"), F.when(F.isnull("reason"), event_type()).alias("event_type")
     )
     totals = scan(
         materialize(judged),

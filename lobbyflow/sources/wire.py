@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lobbyflow.operators.lookup import fits_broadcast, lookup
 from lobbyflow.sources import avro
-from lobbyflow.sources.records import rejection_reason
 
 HEADER_BYTES = 5
 
@@ -83,12 +82,12 @@ def decode_values(frames: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def fatal_frame_reason() -> Column:
-    """Why a frame that `decode_frames` has read would stop a strict reader; null if it would not."""
-    return (
-        F.when(F.col("status") == "tombstone", "tombstone")
-        .when(F.col("status") != "ok", "undecodable")
-        .when(F.isnull("event_time_ms"), "bad_time")
-        .when(F.col("mistyped_player") | (rejection_reason() == "bad_player_id"), "bad_player_id")
+    """Why a decoded and classified frame would stop a strict reader; null if it would not."""
+    return F.expr(
+        """CASE WHEN status = 'tombstone' THEN 'tombstone'
+                WHEN status != 'ok' THEN 'undecodable'
+                WHEN event_time_ms IS NULL THEN 'bad_time'
+                WHEN mistyped_player OR reason = 'bad_player_id' THEN 'bad_player_id' END"""
     )
 
 

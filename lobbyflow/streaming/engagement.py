@@ -188,9 +188,10 @@ def run_on_frames(
                 *(("event_time_ms", "player_id") if beside else ()),
             )
         )
-        stops = records.where(F.col("fatal") & ~F.col("frame_id").isin(*skip))
-        if strict and (first := stops.select("frame_id", "stop").orderBy("frame_id").first()):
-            raise FatalFrame(f"frame {first.frame_id} is fatal: {first.stop}")
+        if strict:
+            stops = records.where(F.col("fatal") & ~F.col("frame_id").isin(*skip))
+            if first := stops.select("frame_id", "stop").orderBy("frame_id").first():
+                raise FatalFrame(f"frame {first.frame_id} is fatal: {first.stop}")
         if beside:
             increment.meanwhile(lambda: beside(replace(arrivals, new=records), increment))
         lines = _advance_totals(increment, records, order, FRAME_TOTALS, FRAME_QUARANTINE)

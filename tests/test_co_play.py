@@ -70,13 +70,26 @@ def test_two_mass_reconnects_are_not_paired_up(spark):
     assert rows_of(co_play_links(logins)) == [("1", "2")]
 
 
-def test_recurring_crowds_of_changing_members_cost_no_pairs(spark, monkeypatch):
+@pytest.fixture
+def meetings(monkeypatch):
+    """The pairs that are formed on the way, level by level."""
+    formed, pair_up = [], co_play._meetings
+    monkeypatch.setattr(co_play, "_meetings", lambda members: formed.append(pair_up(members)) or formed[-1])
+    return formed
+
+
+def test_a_crowd_that_never_changes_is_paired_once_a_day_and_no_more(spark, meetings):
+    farm = spark.range(100).selectExpr("string(id) AS player_id", "explode(sequence(1, 20)) AS day")
+    logins = farm.selectExpr("player_id", "0L AS topic_partition", f"day * {DAY_MS}L AS event_time_ms")
+    assert co_play_links(logins).count() == 4950
+    assert sum(level.count() for level in meetings) == 4950 * 20
+
+
+def test_recurring_crowds_of_changing_members_cost_no_pairs(spark, meetings):
     """Each day the players form other crowds of 211: the lines of one direction in a finite plane.
 
     So no two meet twice, but for one couple and a probe account that is in every crowd.
     """
-    meetings, pair_up = [], co_play._meetings
-    monkeypatch.setattr(co_play, "_meetings", lambda *members: meetings.append(pair_up(*members)) or meetings[-1])
     days = spark.range(211**2).selectExpr("id", "explode(sequence(1, 5)) AS day")
     logins = (
         days.selectExpr("string(id) AS player_id", "day", "(id div 211 + day * id) % 211 AS crowd")

@@ -65,6 +65,7 @@ def backoff_scores(
     repeated rows vouch for each other. A text without words scores 0 and has a null perplexity.
     ``block_bytes`` bounds the text that a task holds at a time, and changes no result. The work
     is done during the call, with a few of the session's settings overridden meanwhile.
+    Null ids are kept, further columns are ignored, and an empty table gives an empty one.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("the order must be at least 1, and the discount above 0 and at most 1")

@@ -60,6 +60,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
 
     Null and empty texts match nothing, on either side, and an empty benchmark leaves all rows clean.
     An item without an id contaminates like any other, but is not listed.
+    Repeated rows and null ids are kept, an empty table stays empty, and other columns pass through
+    unless an added one replaces them.
     """
     verdicts = (
         _leaks(docs, benchmark, leak)

@@ -60,6 +60,8 @@ def with_licenses(
     more bigrams agree than differ, then by the order of the templates, and one that overlaps a
     better one is dropped. A bare "All rights reserved" comes last, since open licences say it too.
     Null and empty texts have no match, and neither has a template of fewer than two words.
+    Repeated rows and null ids are kept, an empty table stays empty, and other columns pass through
+    unless an added one replaces them.
     """
     scanner = LicenseScanner(default_templates() if templates is None else templates, min_dice)
     return docs.withColumn("license_matches", map_texts(scanner, _MATCHES_TYPE)).withColumns(

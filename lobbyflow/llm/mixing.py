@@ -59,6 +59,8 @@ def with_copies(docs: DataFrame, mix: Mix, size: Column | None = None, priority:
     Null is a source like any other. The draw is a hash of id, size and seed, so reruns agree however
     the input is partitioned, and rows that are equal in these and their priority share one fate.
     The texts are read twice, and shuffled only if there are too many sources to broadcast.
+    Repeated rows and null ids are kept, an empty table stays empty, and other columns pass through
+    unless an added one replaces them.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     # The prefix keeps the order of the names, and gives the null source a key that sorts last and joins.

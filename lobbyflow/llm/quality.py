@@ -104,6 +104,8 @@ def with_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds =
     * ``kept``: whether it passes those rules and has at least the required quality
 
     A value that equals its threshold passes. Null and empty texts count 0 throughout, and so fail.
+    Repeated rows and null ids are kept, an empty table stays empty, and other columns pass through
+    unless an added one replaces them.
     """
     base_failed = (F.col("n_words") < thresholds.min_words) | (
         100 * F.col("n_repeat_words") > thresholds.max_repeated_percent * F.col("n_words")

@@ -51,6 +51,8 @@ def with_shards(
     ``size`` is by default `stored_size`, and counts as 1 where it is null or less. Rows of one
     ``group``, by default those with equal texts, get adjacent slots in the order of their ids; rows
     that tie in both take theirs in any order. Null and empty texts are one group.
+    Repeated rows and null ids are kept, an empty table stays empty, and other columns pass through
+    unless an added one replaces them.
 
     No other cutting of the same order has a smaller largest shard. A group that exceeds any capacity
     the rest needs is a shard by itself, and the rest is balanced as if it were not there. Shards are

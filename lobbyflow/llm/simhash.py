@@ -69,6 +69,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     """One row per input row: ``doc_id``, ``fingerprint``, and the least id that links reach as ``component_id``.
 
     Texts without words form one group. A null id names a group only if that has no other.
+    Repeated rows share a group, further columns are ignored, and an empty table gives an empty one.
     """
     return _with_leaders(docs, method).select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 

@@ -30,6 +30,7 @@ def prefix_counts(tokenizer_file: str | Path) -> Column:
 
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer; other kinds raise `ValueError`.
     It is read where the job is started, so executors need no copy.
+    No other column is looked at, so ids, repeated rows and further columns make no difference.
     """
     return map_texts(PrefixCounter(Path(tokenizer_file).read_text(encoding="utf-8")), "array<int>", _CHUNK_BYTES)
 

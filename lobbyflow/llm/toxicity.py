@@ -78,6 +78,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, a score from 0 to 1 that depends on nothing but the whole text.
 
     Null and empty texts score like any other without a cue. No row is shuffled.
+    Repeated rows and null ids are kept, an empty table stays empty, and other columns pass through
+    unless an added one replaces them.
     """
     return docs.withColumn("toxicity", map_texts(model.scores, "double"))
 

@@ -89,6 +89,7 @@ def write_archives(
     ``min_revisit_bytes``, only that of the least page id is stored; the others, and any without an id,
     become revisit records. Rows that tie for the least id are each a response. The index has the URL
     as given, while the header has it percent-encoded, and ``about:blank`` for none.
+    Further columns are ignored, and an empty table gives an empty index and no archive.
 
     Each task writes the pages that it has read, so they are shuffled only if the list of repeated
     digests is too large to broadcast. A file is named after its content once it is complete, so the

@@ -4,6 +4,9 @@
 
 Each stage works on all that the stage before it kept, and is stored as Parquet before the next one
 starts. So a lost executor repeats no more than one stage's tasks, and a job that died can be resumed.
+
+Every stage reads whole texts, takes a null text as an empty one, passes further columns through
+whatever their names, and gives an empty table for an empty one. Null and repeated ids are allowed.
 """
 
 from __future__ import annotations
@@ -23,27 +26,36 @@ from lobbyflow.storage import Location, fresh_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic under the model of the data folder's labelled documents."""
+    """Drop the documents that score as toxic under the model of the data folder's labelled documents.
+
+    Repeated rows share one fate. Without labels of both classes, every row stays.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies. Texts without words are one such group."""
+    """Keep the row with the least id of each group of near copies, and only one if several tie.
+
+    Texts without words are one such group.
+    """
     return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark. An empty text holds none."""
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, under the same id, until each source has its share of the words."""
+    """Leave documents out or repeat them, under the same id, until each source has its share of the words.
+
+    Null is a source like any other. A source without any words gives nothing.
+    """
     return mixed(docs, SOURCE_MIX)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The repeats of a document stay together."""
+    """Add each row's ``shard`` and ``slot``, in place of any namesakes. Equal texts stay together."""
     return with_shards(docs, SHARDS)
 
 
@@ -62,8 +74,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
     Each stage gets a subfolder of ``output``, by default of a new folder under ``spark.checkpoint.dir``.
     Nothing is ever overwritten: every attempt at a stage has a number. With ``resume``, a stage that
     an earlier run completed is read instead of computed; without it, ``output`` must be unused.
-
-    Nulls, repeated rows, further columns and empty tables are treated as in `lobbyflow.llm`.
     """
     root = Location.of(spark, output or fresh_folder(spark, "corpus"))
     if root.names() and not resume:

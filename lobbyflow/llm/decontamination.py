@@ -7,6 +7,10 @@ one, and where the item has different values, so must the document.
 
 A Bloom filter of the benchmark's windows lets only likely matches out of the scan, so texts are not
 shuffled. It has a fixed greatest size; a huge benchmark only lets more rows through to the exact join.
+
+Wording that many items share, such as an instruction, would pair each of them with every document
+that quotes it. So an item is looked for by its *anchors*, and its other windows are joined only with
+the documents in which one was found.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.batches import map_texts
@@ -37,6 +41,10 @@ class Leak:
     and a document's value, each side has at least ``min_consistency`` times as many distinct values.
     An item shorter than a window must occur whole, and one below ``min_item_tokens`` says too little
     to be looked for.
+
+    A window is common if more than ``common_above`` distinct items have it. Common windows count like
+    any others once a document has one of the item's rarer ones. By themselves they need an unbroken
+    run of ``min_aligned_tokens``, for which the least id stands for all items with that run.
     """
 
     window_tokens: int = 8
@@ -44,6 +52,7 @@ class Leak:
     min_coverage: float = 0.7
     min_aligned_tokens: int = 13
     min_consistency: float = 0.9
+    common_above: int = 16
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_item_tokens <= self.window_tokens:
@@ -54,7 +63,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
     """Add what each row holds of the ``benchmark`` (``item_id``, ``text``).
 
     * ``contaminated``: whether it holds any item
-    * ``item_ids``: these items, sorted. The least id stands for all with the same text or template.
+    * ``item_ids``: these items, sorted. The least id stands for all with the same text or template,
+      and for all of which the row has only their common wording.
     * ``coverage``: the largest share of such an item that it holds, or 0
     * ``reworded``: whether it would have passed but for the templates
 
@@ -100,7 +110,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     )
     pairing = ["key", "form", "item_id", "verbatim", "tokens"]
     alignments = (
-        lookup(materialize(offered), wanted, ["window"])
+        _matches(materialize(offered), wanted, leak)
         .withColumn("pairs", F.expr("filter(arrays_zip(slots, filled), pair -> pair.slots > 0)"))
         .groupBy(*pairing, F.expr("found_at - position AS shift"))
         .agg(
@@ -120,8 +130,45 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     )
 
 
+def _matches(offered: DataFrame, wanted: DataFrame, leak: Leak) -> DataFrame:
+    """All equal windows of each document and each form of which it has an anchor."""
+    sharing = wanted.groupBy("window").agg(F.count_distinct("form").alias("forms"))
+    common = materialize(sharing.where(F.col("forms") > leak.common_above))
+    if common.isEmpty():
+        return lookup(offered, wanted, ["window"])
+
+    anchors = materialize(_anchors(lookup(wanted, common, ["window"], "left"), leak))
+    anchored = lookup(offered, wanted.join(anchors, ["form", "window"], "left_semi"), ["window"])
+    others = materialize(wanted.join(anchors, ["form", "window"], "left_anti"))
+    quoted = lookup(offered, common, ["window"], "left_semi").distinct()
+    suspects = anchored.select("key", "form").distinct().join(quoted.select("key").distinct(), "key", "left_semi")
+    return anchored.unionByName(lookup(suspects, others, ["form"]).join(quoted, ["key", "window"]))
+
+
+def _anchors(wanted: DataFrame, leak: Leak) -> DataFrame:
+    """The pairs of ``form`` and ``window`` that start a comparison. ``forms`` is null unless a window is common.
+
+    These are a form's windows that are not common, and in any case its rarest. So that no run of
+    common wording goes unseen, one of the forms with that run also gets the run's rarest window.
+    """
+    rarest = F.min(F.struct("forms", "window"))
+    reach = max(leak.min_aligned_tokens - leak.window_tokens, 0)
+    run = Window.partitionBy("form").orderBy("position").rangeBetween(0, reach)
+    runs = wanted.select(
+        "item_id", "form", F.collect_list("window").over(run).alias("run"), rarest.over(run)["window"].alias("window")
+    )
+    stand_ins = runs.groupBy("run", "window").agg(F.expr("min(struct(item_id IS NULL, item_id, form)).form AS form"))
+    return (
+        wanted.where("forms IS NULL")
+        .select("form", "window")
+        .union(wanted.groupBy("form").agg(rarest["window"]))
+        .union(stand_ins.select("form", "window"))
+        .distinct()
+    )
+
+
 def _benchmark_windows(benchmark: DataFrame, leak: Leak) -> DataFrame:
-    """The windows of each distinct ``form``. Thousands of items made from one template are thus joined once."""
+    """The windows of each distinct ``form``. Thousands of items made from one template share its form."""
     every = map_texts(partial(windows, lengths=range(leak.min_item_tokens, leak.window_tokens + 1)), WINDOWS_TYPE)
     longest = f"filter(windows, w -> w.verbatim = verbatim AND w.length = least(w.tokens, {leak.window_tokens}))"
     return (

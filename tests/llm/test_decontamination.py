@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import pytest
 
 from lobbyflow.llm import decontamination
-from lobbyflow.llm.decontamination import drop_contaminated, with_contamination
+from lobbyflow.llm.decontamination import Leak, drop_contaminated, with_contamination
 from lobbyflow.llm.queries import BENCHMARK, benchmark_leaks
 from tests.llm.support import ODD_TEXTS, column, corpus, documents, prose, select
 
@@ -15,8 +17,8 @@ LONG_ITEM = prose(1, 60)
 ITEMS = [(1, ITEM), (2, LONG_ITEM), (3, "who painted the blue door"), (4, "the end"), (5, None), (6, ""), (7, ITEM)]
 
 
-def verdicts(spark, texts, items=ITEMS) -> list[tuple]:
-    judged = with_contamination(corpus(spark, texts), documents(spark, items, BENCHMARK.schema))
+def verdicts(spark, texts, items=ITEMS, leak=Leak()) -> list[tuple]:
+    judged = with_contamination(corpus(spark, texts), documents(spark, items, BENCHMARK.schema), leak)
     return [row[2:] for row in sorted(judged.collect())]
 
 
@@ -51,6 +53,52 @@ def test_two_instances_in_one_text_are_checked_apart_and_an_insertion_is_bridged
     assert found == [(True, [1], 1.0, True), (True, [8], 1.0, False)]
 
 
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """The number of matching pairs of windows in each search that the test makes."""
+    counts, matches = [], decontamination._matches
+
+    def counted(*arguments):
+        rows = matches(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "_matches", counted)
+    return counts
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_shared_instruction_is_not_paired_with_every_item(request, session, joined_rows):
+    instruction = prose(4, 30)
+    items = [(number, f"{instruction} {prose(number, 30)}") for number in range(100, 400)]
+    same_start = {number for number, text in items if text.split()[30] == prose(250, 30).split()[0]}
+    cases = {
+        f"{instruction} something else": (True, [100], 0.5, False),
+        dict(items)[250]: (True, sorted({100, *same_start}), 1.0, False),
+        prose(250, 30): (True, [250], 0.5, False),
+        " ".join(instruction.split()[:12]): (False, [], 0.0, False),
+    }
+    assert verdicts(request.getfixturevalue(session), cases, items) == list(cases.values())
+    assert joined_rows[0] < 4 * len(items)
+
+
+def test_anchors_change_no_verdict_on_many_items_of_one_template(spark, joined_rows):
+    names = ["Al", "Bo", "Cy", "Di", "Ed"]
+    questions = [QUESTION.format(a, n, "km", b, a) for a, b in permutations(names, 2) for n in range(10)]
+    items = [(number, f"{prose(5, 20)} {question}") for number, question in enumerate(questions)]
+    words = items[77][1].lower().split()
+    texts = [
+        *(" ".join(words[start : start + length]) for start in range(0, 30, 3) for length in (12, 13, len(words))),
+        QUESTION.format("Ravi", "12", "miles", "Ana", "Ravi"),
+        QUESTION.format("Ravi", "12", "miles", "Ana", "Ana"),
+    ]
+    anchored, plain = (verdicts(spark, texts, items, Leak(common_above=limit)) for limit in (2, len(items)))
+    assert [row[0] for row in anchored] == [row[0] for row in plain]
+    assert all(set(ours[1]) <= set(theirs[1]) for ours, theirs in zip(anchored, plain))
+    assert 77 in anchored[2][1] and anchored[2][2] == 1.0
+    assert 3 * joined_rows[0] < joined_rows[1]
+
+
 def test_an_empty_benchmark_and_an_item_without_id(spark):
     assert verdicts(spark, [ITEM], []) == [(False, [], 0.0, False)]
     assert verdicts(spark, [ITEM], [(None, ITEM)]) == [(True, [], 1.0, False)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbyflow.llm.decontamination import drop_contaminated
 from lobbyflow.llm.mixing import mixed
 from lobbyflow.llm.queries import BENCHMARK, DOCUMENTS, NEAR_COPIES, SHARDS, SOURCE_MIX, toxicity_model
-from lobbyflow.llm.sharding import with_shards
+from lobbyflow.llm.sharding import store_shards, with_shards
 from lobbyflow.llm.simhash import drop_near_duplicates
 from lobbyflow.llm.toxicity import drop_toxic
 from lobbyflow.session import job_session
@@ -74,6 +74,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
     Each stage gets a subfolder of ``output``, by default of a new folder under ``spark.checkpoint.dir``.
     Nothing is ever overwritten: every attempt at a stage has a number. With ``resume``, a stage that
     an earlier run completed is read instead of computed; without it, ``output`` must be unused.
+    The last stage has a subfolder per shard, whose files, taken by name, hold the slots in order.
     """
     root = Location.of(spark, output or fresh_folder(spark, "corpus"))
     if root.names() and not resume:
@@ -84,7 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
         attempt = len(folder.names())
         if not (folder / f"attempt-{attempt}" / "_SUCCESS").exists():
             attempt += 1
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/attempt-{attempt}")
+            rows = stage(spark, docs, sf_dir)
+            if stage is assign_shards:
+                store_shards(rows, f"{folder}/attempt-{attempt}")
+            else:
+                rows.write.parquet(f"{folder}/attempt-{attempt}")
         docs = spark.read.parquet(f"{folder}/attempt-{attempt}")
     return docs
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lobbyflow.llm.columns import packed, text_bytes, unpacked
 from lobbyflow.operators.ordered import running_count, scan
-from lobbyflow.storage import materialize
+from lobbyflow.storage import Location, materialize
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -83,12 +83,19 @@ def with_shards(
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.0) -> None:
-    """Store the rows `with_shards` as Parquet in a new folder, with one subfolder per shard and one shuffle in all.
+    """Place the rows `with_shards` and `store_shards` in a new folder, with one shuffle in all."""
+    store_shards(with_shards(docs, shards, tolerance=tolerance), folder)
+
+
+def store_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the result of `with_shards` as Parquet into a new folder, with one subfolder per shard.
 
     A large shard is written by several tasks. Its files, taken by name, hold the slots in order.
+    An empty table has no subfolder, but can still be read with the same columns.
     """
-    sharded = with_shards(docs, shards, tolerance=tolerance)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    if not Location.of(sharded.sparkSession, folder).names():
+        sharded.limit(0).drop("shard").withColumn("shard", F.lit(0)).write.mode("append").parquet(folder)
 
 
 class _Outline:

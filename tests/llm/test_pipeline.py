@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
@@ -38,6 +39,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, tmp_
 
     assert Counter(row[:-2] for row in sharded) == Counter(map(tuple, mix))
     assert {row.shard for row in sharded} == set(range(40)) and sorted(result.collect()) == sorted(sharded)
+    for shard, rows in Counter(row.shard for row in sharded).items():
+        files = sorted((tmp_path / "5-sharding" / "attempt-1" / f"shard={shard}").glob("*.parquet"))
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(rows))
 
 
 def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
@@ -61,4 +65,5 @@ def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, sample_dir, tmp
 def test_a_corpus_without_words_gives_no_rows_to_train_on(spark, tmp_path, rows):
     for table, content in ((DOCUMENTS, rows), (LABELS, []), (BENCHMARK, [])):
         documents(spark, content, table.schema).write.parquet(table.path(tmp_path))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.collect() == [] and result.dtypes[-2:] == [("slot", "bigint"), ("shard", "int")]

@@ -3,7 +3,7 @@
     S(word | context) = count(context, word) / count(context)     if that n-gram has been seen
                       = discount * S(word | shorter context)      otherwise
 
-The model is the corpus itself, whole and unpruned, and it never leaves the cluster. For each n:
+The model is a corpus, whole and unpruned, and it never leaves the cluster. For each n:
 
 1. The documents are exploded into n-grams, which are partitioned by hash.
 2. Each partition is aggregated into its part of the count table, and joined with that part.
@@ -52,10 +52,16 @@ _WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 1 << 23, "parq
 
 
 def backoff_scores(
-    docs: DataFrame, order: int = 3, discount: float = 0.4, block_bytes: int = _BLOCK_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    discount: float = 0.4,
+    block_bytes: int = _BLOCK_BYTES,
+    model_docs: DataFrame | None = None,
 ) -> DataFrame:
     """Score each row by the n-gram counts of all the *other* rows; by its own it would never back off.
 
+    Given ``model_docs``, such as a trusted source, the counts are instead those of all its texts and no others.
+
     Returns ``doc_id``, ``n_words``, ``n_unseen`` (words that no other row has), ``n_full_order`` (words
     whose longest n-gram was found), ``log10_score`` (the sum over its words) and ``perplexity``, which is
     10 to the negative mean of that. The scores are not normalised, so they only rank documents.
@@ -70,21 +76,19 @@ def backoff_scores(
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("the order must be at least 1, and the discount above 0 and at most 1")
     spark = docs.sparkSession
-    blocks = (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .mapInArrow(
-            _into_blocks,
-            "n_words BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, vocabulary BINARY, words BINARY",
-        )
-        .withColumn("block", F.monotonically_increasing_id())
-    )
+    blocks = _blocks(docs, in_model=model_docs is None)
+    if model_docs is not None:
+        # Blocks that are only counted, and not scored, have negative numbers.
+        unscored = _blocks(model_docs.select(F.lit(None).alias("doc_id"), "text"), in_model=True)
+        blocks = blocks.union(unscored.withColumn("block", -1 - F.col("block")))
     settings = _SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes)}
     with Location.of(spark, shared_folder(spark)).workspace() as scratch, overriding(spark, settings):
         blocks = _stored(blocks, scratch / "blocks")
-        [[corpus_words]] = blocks.selectExpr("coalesce(sum(n_words), 0)").collect()
+        words = dict(blocks.groupBy("in_model").sum("n_words").collect())
+        corpus_words, all_words = words.get(True, 0), sum(words.values())
         partitions = max(
-            min(math.ceil(corpus_words / _MIN_PARTITION_WORDS), _WELL_PACKED_PARTITIONS),
-            math.ceil(corpus_words / _MAX_PARTITION_WORDS),
+            min(math.ceil(all_words / _MIN_PARTITION_WORDS), _WELL_PACKED_PARTITIONS),
+            math.ceil(all_words / _MAX_PARTITION_WORDS),
             spark.sparkContext.defaultParallelism,
         )
         found = [
@@ -92,7 +96,8 @@ def backoff_scores(
             for length in range(order, 0, -1)
         ]
         scores = materialize(
-            blocks.repartition(partitions, "block")
+            blocks.where("block >= 0")
+            .repartition(partitions, "block")
             .groupBy("block")
             .cogroup(reduce(DataFrame.union, found).repartition(partitions, "block").groupBy("block"))
             .applyInArrow(
@@ -103,15 +108,27 @@ def backoff_scores(
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
+def _blocks(docs: DataFrame, in_model: bool) -> DataFrame:
+    return (
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        .mapInArrow(
+            _into_blocks,
+            "n_words BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, vocabulary BINARY, words BINARY",
+        )
+        .withColumns({"block": F.monotonically_increasing_id(), "in_model": F.lit(in_model)})
+    )
+
+
 def _corpus_counts(blocks: DataFrame, length: int, partitions: int) -> DataFrame:
-    """How often the whole corpus has each n-gram of each ``block``, in the order of their hashes."""
+    """How often the whole model has each n-gram of each ``block`` to be scored, in the order of their hashes."""
     explode = partial(_ngrams_by_partition, length=length, partitions=partitions)
     return (
-        blocks.select("block", "lengths", "vocabulary", "words")
+        blocks.select("block", "in_model", "lengths", "vocabulary", "words")
         .mapInArrow(explode, "part INT, block BIGINT, grams ARRAY<BIGINT>, occurrences ARRAY<INT>")
         .repartitionById(partitions, "part")
         .groupBy("part")
         .applyInArrow(_join_with_count_table, "part INT, block BIGINT, totals BINARY")
+        .where("block >= 0")
         .withColumn("length", F.lit(length))
     )
 
@@ -179,6 +196,8 @@ def _ngrams_by_partition(batches: Iterator[pa.RecordBatch], length: int, partiti
             words, bounds = _words_of(batch, row)
             *_, grams = arrays.ngram_hashes(words, length)
             grams, occurrences = np.unique(grams[arrays.places(bounds) >= length - 1], return_counts=True)
+            if not batch["in_model"][row].as_py():
+                occurrences[:] = 0
             parts = _partition_of(grams, partitions)
             edges = np.flatnonzero(np.diff(parts, prepend=-1, append=partitions))
             yield pa.record_batch(
@@ -195,16 +214,18 @@ def _join_with_count_table(packs: pa.Table) -> pa.Table:
     """Count the n-grams of one partition, and give each its total. An n-gram that finds no partner occurs once."""
     ngrams = pa.table({"gram": pc.list_flatten(packs["grams"]), "n": pc.list_flatten(packs["occurrences"])})
     count_table = ngrams.group_by("gram", use_threads=False).aggregate([("n", "sum")])
-    repeated = count_table.filter(pc.greater(count_table["n_sum"], 1))
-    totals = repeated["n_sum"].take(pc.index_in(ngrams["gram"], repeated["gram"])).fill_null(1)
+    listed = count_table.filter(pc.not_equal(count_table["n_sum"], 1))
+    totals = listed["n_sum"].take(pc.index_in(ngrams["gram"], listed["gram"])).fill_null(1)
     bounds = arrays.bounds_of(pc.list_value_length(packs["grams"]).to_numpy())
     return packs.select(["part", "block"]).append_column("totals", _encoded(totals.to_numpy(), bounds))
 
 
-def _counts_in_other_documents(grams: np.ndarray, owners: np.ndarray, found: pa.Table) -> np.ndarray:
-    """For each occurrence of an n-gram in a block, its total less the occurrences in the same document."""
+def _counts_in_other_documents(grams: np.ndarray, owners: np.ndarray, found: pa.Table, in_model: bool) -> np.ndarray:
+    """For each occurrence of an n-gram in a block, its total less what the same document has added to that."""
     totals = _decoded(b"".join(found.sort_by("part")["totals"].to_numpy()))
     _, which, in_block = np.unique(grams, return_inverse=True, return_counts=True)
+    if not in_model:
+        return totals[which]
     own, repeated = np.ones(len(grams), np.int64), np.flatnonzero((in_block > 1)[which])
     pairs = pd.factorize(owners[repeated] * len(totals) + which[repeated])[0]
     own[repeated] = np.bincount(pairs)[pairs]
@@ -214,12 +235,13 @@ def _counts_in_other_documents(grams: np.ndarray, owners: np.ndarray, found: pa.
 def _score_block(block: pa.Table, found: pa.Table, order: int, discount: float, corpus_words: int) -> pa.Table:
     words, bounds = _words_of(block, 0)
     owners, places, lengths = arrays.owners(bounds), arrays.places(bounds), np.diff(bounds)
-    contexts = np.maximum(corpus_words - lengths, 1)[owners]
+    in_model = block["in_model"][0].as_py()
+    contexts = np.maximum(corpus_words - lengths * in_model, 1)[owners]
     scores, matched = discount / contexts, np.zeros(len(words), np.int64)
     for length, grams in enumerate(arrays.ngram_hashes(words, order), 1):
         complete, counts = places >= length - 1, np.zeros(len(words), np.int64)
         answers = found.filter(pc.equal(found["length"], length))
-        counts[complete] = _counts_in_other_documents(grams[complete], owners[complete], answers)
+        counts[complete] = _counts_in_other_documents(grams[complete], owners[complete], answers, in_model)
         if length > 1:
             scores[complete] *= discount
         np.divide(counts, contexts, out=scores, where=counts > 0)

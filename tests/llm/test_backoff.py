@@ -54,6 +54,14 @@ def test_scores_equal_the_recursion_however_the_rows_are_blocked(spark, order, b
     assert column(scores, "log10_score") == pytest.approx(plain_scores(texts, order, 0.3))
 
 
+@pytest.mark.parametrize("model", [[*(prose(seed, 300) for seed in range(8)), None, "one", "one"], []])
+def test_under_a_separate_model_the_scored_rows_add_nothing_to_the_counts(spark, model):
+    texts = [*ODD_TEXTS, prose(3, 300), *[prose(50, 80)] * 3]
+    model_docs = documents(spark, [(text,) for text in model], "text STRING")
+    scores = backoff_scores(corpus(spark, texts), block_bytes=400, model_docs=model_docs)
+    assert column(scores, "log10_score") == pytest.approx([plain_scores([text, *model], 3, 0.4)[0] for text in texts])
+
+
 def test_a_lone_row_is_all_unseen_and_a_repeated_one_vouches_for_itself(spark):
     settings = spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition")
     assert backoff_scores(documents(spark, [(None, "a b c")])).first()[:4] == (None, 3, 3, 0)

@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Each increment builds its plans anew, and noting every column's Python call site costs several JVM calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Applied only where spark-submit or spark-defaults.conf left the setting open.

@@ -17,7 +17,6 @@ from tests.support.tables import DataFolder
 # These cut the fixed costs that outweigh the work of thousands of tiny queries.
 SHORT_QUERY_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -9,8 +9,8 @@ A Bloom filter of the benchmark's windows lets only likely matches out of the sc
 shuffled. It has a fixed greatest size; a huge benchmark only lets more rows through to the exact join.
 
 Wording that many items share, such as an instruction, would pair each of them with every document
-that quotes it. So an item is looked for by its *anchors*, and its other windows are joined only with
-the documents in which one was found.
+that quotes it, window by window. So it is joined once, and items that differ only in their rarer
+windows are judged together, as a *family*. An item is judged by itself where a document has one of these.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyflow.llm.batches import map_texts
@@ -42,9 +42,8 @@ class Leak:
     An item shorter than a window must occur whole, and one below ``min_item_tokens`` says too little
     to be looked for.
 
-    A window is common if more than ``common_above`` distinct items have it. Common windows count like
-    any others once a document has one of the item's rarer ones. By themselves they need an unbroken
-    run of ``min_aligned_tokens``, for which the least id stands for all items with that run.
+    A window is common if more than ``common_above`` distinct items have it. That decides how much
+    work the items share, and never changes a result.
     """
 
     window_tokens: int = 8
@@ -63,8 +62,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
     """Add what each row holds of the ``benchmark`` (``item_id``, ``text``).
 
     * ``contaminated``: whether it holds any item
-    * ``item_ids``: these items, sorted. The least id stands for all with the same text or template,
-      and for all of which the row has only their common wording.
+    * ``item_ids``: these items, sorted. The least id stands for all with the same text or template.
     * ``coverage``: the largest share of such an item that it holds, or 0
     * ``reworded``: whether it would have passed but for the templates
 
@@ -108,65 +106,94 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
         .select("key", F.inline("windows"))
         .selectExpr("key", "window", "position AS found_at", "slots AS filled")
     )
+    sharing = wanted.groupBy("window").agg(F.count_distinct("form").alias("forms"))
+    common = materialize(sharing.where(F.col("forms") > leak.common_above).select("window"))
+    if not common.isEmpty():
+        return _held_by_family(materialize(offered), wanted, common, leak)
     pairing = ["key", "form", "item_id", "verbatim", "tokens"]
-    alignments = (
-        _matches(materialize(offered), wanted, leak)
-        .withColumn("pairs", F.expr("filter(arrays_zip(slots, filled), pair -> pair.slots > 0)"))
-        .groupBy(*pairing, F.expr("found_at - position AS shift"))
-        .agg(
-            F.expr("array_distinct(flatten(collect_set(sequence(position, position + length - 1)))) AS covered"),
-            F.expr("array_distinct(flatten(collect_set(pairs))) AS pairs"),
-        )
+    return _held(_alignments(_matches(materialize(offered), wanted), pairing), pairing, leak)
+
+
+def _held_by_family(offered: DataFrame, wanted: DataFrame, common: DataFrame, leak: Leak) -> DataFrame:
+    """What comparing every form by itself gives, with the work on the ``common`` windows shared.
+
+    Windows are joined in *parts*. A form's rare windows are one, named like the form. Common windows
+    are one if the same families have them.
+    """
+    placed = ["window", "position", "length", "slots"]
+    shared = lookup(wanted, common, ["window"], "left_semi")
+    families = shared.groupBy("form", "tokens").agg(
+        F.xxhash64("tokens", F.sort_array(F.collect_list(F.struct(*placed)))).alias("family")
     )
-    distinct_values = F.least(*(F.size(F.array_distinct(side)) for side in ("pairs.slots", "pairs.filled")))
-    return (
-        alignments.where(distinct_values >= leak.min_consistency * F.size("pairs"))
-        .groupBy(*pairing)
-        .agg(
-            F.expr("size(array_distinct(flatten(collect_set(covered)))) / tokens AS coverage"),
-            F.expr("max(size(covered)) AS aligned"),
-        )
-        .where((F.col("coverage") >= leak.min_coverage) | (F.col("aligned") >= leak.min_aligned_tokens))
+    forms = wanted.select("form", "tokens", "item_id", "verbatim").distinct()
+    forms = materialize(forms.join(families, ["form", "tokens"], "left"))
+    wording = materialize(shared.join(forms, ["form", "tokens"]).select("family", "tokens", *placed).distinct())
+    parts = materialize(
+        wording.groupBy(*placed).agg(F.xxhash64(F.bit_xor("family")).alias("part"), F.min("tokens").alias("shortest"))
     )
+    layout = materialize(lookup(wording, parts, placed).select("family", "tokens", "part").distinct())
+    rare = lookup(wanted, common, ["window"], "left_anti").select(*placed, F.col("form").alias("part"))
+    matches = _matches(offered, parts.unionByName(rare, allowMissingColumns=True))
+    pieces = materialize(_alignments(matches, ["key", "part", "shortest"]))
+    quoted = pieces.where("shortest IS NOT NULL")
 
+    by_form = ["key", *forms.columns]
+    own = lookup(pieces.where("shortest IS NULL").withColumn("form", F.col("part")), forms, ["form"])
+    suspects = materialize(own.select(*by_form).distinct())
+    completed = own.unionByName(lookup(suspects, layout, ["family", "tokens"]).join(quoted, ["key", "part"]))
+    singly = _held(_merged(completed, by_form), by_form, leak)
 
-def _matches(offered: DataFrame, wanted: DataFrame, leak: Leak) -> DataFrame:
-    """All equal windows of each document and each form of which it has an anchor."""
-    sharing = wanted.groupBy("window").agg(F.count_distinct("form").alias("forms"))
-    common = materialize(sharing.where(F.col("forms") > leak.common_above))
-    if common.isEmpty():
-        return lookup(offered, wanted, ["window"])
+    by_family = ["key", "family", "tokens"]
+    jointly = _held(_merged(lookup(_within_reach(quoted, leak), layout, ["part"]), by_family), by_family, leak)
+    # A rare window can add to the coverage but also break the consistency, so a form's own verdict prevails.
+    members = lookup(jointly, forms, ["family", "tokens"]).join(suspects, ["key", "form"], "left_anti")
+    return singly.unionByName(members).drop("family")
 
-    anchors = materialize(_anchors(lookup(wanted, common, ["window"], "left"), leak))
-    anchored = lookup(offered, wanted.join(anchors, ["form", "window"], "left_semi"), ["window"])
-    others = materialize(wanted.join(anchors, ["form", "window"], "left_anti"))
-    quoted = lookup(offered, common, ["window"], "left_semi").distinct()
-    suspects = anchored.select("key", "form").distinct().join(quoted.select("key").distinct(), "key", "left_semi")
-    return anchored.unionByName(lookup(suspects, others, ["form"]).join(quoted, ["key", "window"]))
 
+def _within_reach(quoted: DataFrame, leak: Leak) -> DataFrame:
+    """Leave out the documents whose common wording, all taken together, is too little for any form that has it."""
+    spans = quoted.groupBy("key", "shift").agg(_union("covered").alias("covered"), F.min("shortest").alias("tokens"))
+    return quoted.join(_covering(spans, ["key"], leak), "key", "left_semi")
 
-def _anchors(wanted: DataFrame, leak: Leak) -> DataFrame:
-    """The pairs of ``form`` and ``window`` that start a comparison. ``forms`` is null unless a window is common.
 
-    These are a form's windows that are not common, and in any case its rarest. So that no run of
-    common wording goes unseen, one of the forms with that run also gets the run's rarest window.
-    """
-    rarest = F.min(F.struct("forms", "window"))
-    reach = max(leak.min_aligned_tokens - leak.window_tokens, 0)
-    run = Window.partitionBy("form").orderBy("position").rangeBetween(0, reach)
-    runs = wanted.select(
-        "item_id", "form", F.collect_list("window").over(run).alias("run"), rarest.over(run)["window"].alias("window")
-    )
-    stand_ins = runs.groupBy("run", "window").agg(F.expr("min(struct(item_id IS NULL, item_id, form)).form AS form"))
+def _matches(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All equal windows of the two sides, with the ``pairs`` of values in their slots."""
+    pairs = F.expr("filter(arrays_zip(slots, filled), pair -> pair.slots > 0)")
+    return lookup(offered, wanted, ["window"]).withColumn("pairs", pairs)
+
+
+def _alignments(matches: DataFrame, pairing: list[str]) -> DataFrame:
+    """The tokens ``covered`` and the ``pairs`` of values at each ``shift`` between item and document."""
+    covered = F.expr("sequence(position, position + length - 1)")
+    return _merged(matches.withColumns({"shift": F.expr("found_at - position"), "covered": covered}), pairing)
+
+
+def _merged(pieces: DataFrame, pairing: list[str]) -> DataFrame:
+    return pieces.groupBy(*pairing, "shift").agg(*(_union(name).alias(name) for name in ("covered", "pairs")))
+
+
+def _held(alignments: DataFrame, pairing: list[str], leak: Leak) -> DataFrame:
+    """The pairings whose consistent alignments cover enough."""
+    return _covering(alignments.where(_consistent("pairs", leak)), pairing, leak)
+
+
+def _consistent(pairs: str, leak: Leak) -> Column:
+    distinct_values = F.least(*(F.size(F.array_distinct(f"{pairs}.{side}")) for side in ("slots", "filled")))
+    return distinct_values >= leak.min_consistency * F.size(pairs)
+
+
+def _covering(alignments: DataFrame, pairing: list[str], leak: Leak) -> DataFrame:
     return (
-        wanted.where("forms IS NULL")
-        .select("form", "window")
-        .union(wanted.groupBy("form").agg(rarest["window"]))
-        .union(stand_ins.select("form", "window"))
-        .distinct()
+        alignments.groupBy(*pairing)
+        .agg((F.size(_union("covered")) / F.min("tokens")).alias("coverage"), F.expr("max(size(covered)) AS aligned"))
+        .where((F.col("coverage") >= leak.min_coverage) | (F.col("aligned") >= leak.min_aligned_tokens))
     )
 
 
+def _union(lists: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
+
+
 def _benchmark_windows(benchmark: DataFrame, leak: Leak) -> DataFrame:
     """The windows of each distinct ``form``. Thousands of items made from one template share its form."""
     every = map_texts(partial(windows, lengths=range(leak.min_item_tokens, leak.window_tokens + 1)), WINDOWS_TYPE)

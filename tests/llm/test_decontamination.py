@@ -71,10 +71,10 @@ def joined_rows(monkeypatch) -> list[int]:
 def test_a_shared_instruction_is_not_paired_with_every_item(request, session, joined_rows):
     instruction = prose(4, 30)
     items = [(number, f"{instruction} {prose(number, 30)}") for number in range(100, 400)]
-    same_start = {number for number, text in items if text.split()[30] == prose(250, 30).split()[0]}
+    every_id = [number for number, _ in items]
     cases = {
-        f"{instruction} something else": (True, [100], 0.5, False),
-        dict(items)[250]: (True, sorted({100, *same_start}), 1.0, False),
+        f"{instruction} something else": (True, every_id, 0.5, False),
+        dict(items)[250]: (True, every_id, 1.0, False),
         prose(250, 30): (True, [250], 0.5, False),
         " ".join(instruction.split()[:12]): (False, [], 0.0, False),
     }
@@ -82,7 +82,7 @@ def test_a_shared_instruction_is_not_paired_with_every_item(request, session, jo
     assert joined_rows[0] < 4 * len(items)
 
 
-def test_anchors_change_no_verdict_on_many_items_of_one_template(spark, joined_rows):
+def test_families_change_no_verdict_on_many_items_of_one_template(spark, joined_rows):
     names = ["Al", "Bo", "Cy", "Di", "Ed"]
     questions = [QUESTION.format(a, n, "km", b, a) for a, b in permutations(names, 2) for n in range(10)]
     items = [(number, f"{prose(5, 20)} {question}") for number, question in enumerate(questions)]
@@ -92,13 +92,30 @@ def test_anchors_change_no_verdict_on_many_items_of_one_template(spark, joined_r
         QUESTION.format("Ravi", "12", "miles", "Ana", "Ravi"),
         QUESTION.format("Ravi", "12", "miles", "Ana", "Ana"),
     ]
-    anchored, plain = (verdicts(spark, texts, items, Leak(common_above=limit)) for limit in (2, len(items)))
-    assert [row[0] for row in anchored] == [row[0] for row in plain]
-    assert all(set(ours[1]) <= set(theirs[1]) for ours, theirs in zip(anchored, plain))
-    assert 77 in anchored[2][1] and anchored[2][2] == 1.0
+    grouped, plain = (verdicts(spark, texts, items, Leak(common_above=limit)) for limit in (2, len(items)))
+    assert grouped == plain
+    assert 77 in grouped[2][1] and grouped[2][2] == 1.0
     assert 3 * joined_rows[0] < joined_rows[1]
 
 
+@pytest.mark.parametrize("count", [Leak().common_above, Leak().common_above + 1])
+def test_a_question_with_a_new_noun_is_caught_however_many_items_share_the_rest(spark, count):
+    question = "the farmer packs 12 boxes and fills each box with {0} so how many are left after he sells all his {0}"
+    items = [(number, question.format("nut" + "s" * number)) for number in range(count)]
+    assert verdicts(spark, [question.format("plums")], items) == [(True, list(range(count)), 20 / 22, False)]
+
+
+def test_each_item_with_common_wording_is_judged_by_its_own_length_and_slots(spark):
+    start = "{} carries the old basket {} km down the river and then waits for"
+    endings = ["the ferry", "a boat", "Mia", "Tom", prose(6, 30)]
+    items = [(number, f"{start.format('Mia', 3)} {ending}") for number, ending in enumerate(endings)]
+    words = start.format("Al", 5).split()
+    texts = [" ".join(chosen) for chosen in ([*words, "Al"], [*words, "Bo"], words[:12], words[:10])]
+    grouped, plain = (verdicts(spark, texts, items, Leak(common_above=limit)) for limit in (2, len(items)))
+    assert grouped == plain
+    assert [row[1] for row in grouped] == [[0, 1, 2, 4], [0, 1, 3, 4], [0, 1, 2, 3], []]
+
+
 def test_an_empty_benchmark_and_an_item_without_id(spark):
     assert verdicts(spark, [ITEM], []) == [(False, [], 0.0, False)]
     assert verdicts(spark, [ITEM], [(None, ITEM)]) == [(True, [], 1.0, False)]

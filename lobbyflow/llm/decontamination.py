@@ -30,6 +30,8 @@ from lobbyflow.storage import materialize
 
 _FILTER_BITS_PER_WINDOW = 1024
 _MAX_FILTER_ADDRESS_BITS = 27
+# A window that is mostly slots would match tables and lists of names, so it counts only within a whole item.
+_MIN_PLAIN_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class Leak:
     cover ``min_aligned_tokens``. An alignment is consistent if, among its distinct pairs of an item's
     and a document's value, each side has at least ``min_consistency`` times as many distinct values.
     An item shorter than a window must occur whole, and one below ``min_item_tokens`` says too little
-    to be looked for.
+    to be looked for. Windows that are mostly slots count where one consistent alignment spans the whole
+    item. An item of nothing but slots has no wording to know it by, and is looked for verbatim.
 
     A window is common if more than ``common_above`` distinct items have it. That decides how much
     work the items share, and never changes a result.
@@ -152,7 +155,7 @@ def _held_by_family(offered: DataFrame, wanted: DataFrame, common: DataFrame, le
 
 def _within_reach(quoted: DataFrame, leak: Leak) -> DataFrame:
     """Leave out the documents whose common wording, all taken together, is too little for any form that has it."""
-    spans = quoted.groupBy("key", "shift").agg(_union("covered").alias("covered"), F.min("shortest").alias("tokens"))
+    spans = quoted.groupBy("key", "shift").agg(_union("spanned").alias("covered"), F.min("shortest").alias("tokens"))
     return quoted.join(_covering(spans, ["key"], leak), "key", "left_semi")
 
 
@@ -163,18 +166,32 @@ def _matches(offered: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _alignments(matches: DataFrame, pairing: list[str]) -> DataFrame:
-    """The tokens ``covered`` and the ``pairs`` of values at each ``shift`` between item and document."""
-    covered = F.expr("sequence(position, position + length - 1)")
-    return _merged(matches.withColumns({"shift": F.expr("found_at - position"), "covered": covered}), pairing)
+    """The tokens ``spanned`` and the ``pairs`` of values at each ``shift`` between item and document.
+
+    ``worded`` and ``worded_pairs`` are the same without the windows that are mostly slots.
+    """
+    spanned = F.expr("sequence(position, position + length - 1)")
+    is_worded = F.expr(f"length - size(pairs) >= least({_MIN_PLAIN_WORDS}, length)")
+    columns = {
+        "shift": F.expr("found_at - position"),
+        "spanned": spanned,
+        "worded": F.when(is_worded, spanned),
+        "worded_pairs": F.when(is_worded, F.col("pairs")),
+    }
+    return _merged(matches.withColumns(columns), pairing)
 
 
 def _merged(pieces: DataFrame, pairing: list[str]) -> DataFrame:
-    return pieces.groupBy(*pairing, "shift").agg(*(_union(name).alias(name) for name in ("covered", "pairs")))
+    lists = ("spanned", "pairs", "worded", "worded_pairs")
+    return pieces.groupBy(*pairing, "shift").agg(*(_union(name).alias(name) for name in lists))
 
 
 def _held(alignments: DataFrame, pairing: list[str], leak: Leak) -> DataFrame:
     """The pairings whose consistent alignments cover enough."""
-    return _covering(alignments.where(_consistent("pairs", leak)), pairing, leak)
+    wholly = (F.size("spanned") == F.col("tokens")) & _consistent("pairs", leak)
+    partly = (F.size("worded") > 0) & _consistent("worded_pairs", leak)
+    covered = F.when(wholly, F.col("spanned")).otherwise(F.col("worded"))
+    return _covering(alignments.where(wholly | partly).withColumn("covered", covered), pairing, leak)
 
 
 def _consistent(pairs: str, leak: Leak) -> Column:
@@ -203,6 +220,7 @@ def _benchmark_windows(benchmark: DataFrame, leak: Leak) -> DataFrame:
         .withColumn("verbatim", F.expr("explode(array(true, false))"))
         .groupBy(F.expr(f"{longest} AS windows"))
         .agg(F.min("item_id").alias("item_id"))
+        .where("exists(windows, w -> array_contains(w.slots, 0))")
         .select("item_id", F.xxhash64("windows").alias("form"), "windows")
         .select("item_id", "form", F.inline("windows"))
     )

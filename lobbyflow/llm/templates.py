@@ -42,8 +42,6 @@ UNIT_WORDS = """
 UNIT_SIGNS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l gal ms s sec min h hr hrs mph kph usd eur gbp kb mb gb w kw"
 
 _NAME, _NUMBER, _UNIT, _UNIT_SIGN = 1, 2, 3, 4
-# A window that is mostly slots would match tables and lists of names.
-_MIN_PLAIN_WORDS = 3
 
 _IS_CAPITAL = arrays.CharTable(str.isupper)
 
@@ -83,7 +81,7 @@ def windows(
             rows = np.searchsorted(form.bounds, ends, "right") - 1
             positions = ends + 1 - length - form.bounds[rows]
             slots = form.slots[np.maximum(ends[:, None] + np.arange(1 - length, 1), 0)]
-            usable = (positions >= 0) & (np.count_nonzero(slots == 0, axis=1) >= min(_MIN_PLAIN_WORDS, length))
+            usable = positions >= 0
             rows = rows[usable]
             found_in.append(rows)
             found.append(

@@ -116,6 +116,28 @@ def test_each_item_with_common_wording_is_judged_by_its_own_length_and_slots(spa
     assert [row[1] for row in grouped] == [[0, 1, 2, 4], [0, 1, 3, 4], [0, 1, 2, 3], []]
 
 
+@pytest.mark.parametrize("leak", [Leak(), Leak(common_above=1)])
+def test_an_item_that_is_mostly_slots_is_caught_where_its_whole_template_fits(spark, leak):
+    items = [
+        (1, "What is 15 percent of 240 dollars?"),
+        (2, "What is 15 percent of 15 dollars?"),
+        (3, "Add 3 km, 4 miles, 5 feet, 6 yards and 7 inches"),
+        (4, "Paris, London, Rome, Berlin"),
+    ]
+    clean = (False, [], 0.0, False)
+    cases = {
+        "What is 20 percent of 300 dollars?": (True, [1], 1.0, True),
+        "What is 20 percent of 20 dollars?": (True, [2], 1.0, True),
+        "What is 20 percent of 300": clean,
+        "Add 8 km, 9 miles, 1 foot, 2 yards and 3 inches": (True, [3], 1.0, True),
+        "Add 8 km, 8 miles, 8 feet, 8 yards and 8 inches": clean,
+        "Oslo 8 km, 9 hours, 1 day, 2 euros": clean,
+        "Paris, London, Rome, Berlin": (True, [4], 1.0, False),
+        "Al, Bo, Cy, Di": clean,
+    }
+    assert verdicts(spark, cases, items, leak) == list(cases.values())
+
+
 def test_an_empty_benchmark_and_an_item_without_id(spark):
     assert verdicts(spark, [ITEM], []) == [(False, [], 0.0, False)]
     assert verdicts(spark, [ITEM], [(None, ITEM)]) == [(True, [], 1.0, False)]

@@ -34,11 +34,24 @@ COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 VERSIONS = ("2.0", "3.0", "4.0")
 # How a sentence that grants a licence leads up to its name, whatever its verb.
 GRANTS = ("under the {}", "under the terms of the {}", "License: {}")
+# Bodies that another licence or version repeats almost word for word, with the titles that tell them apart.
+TITLES = {
+    "CC-BY-3.0": "Attribution 3.0",
+    "CC-BY-SA-3.0": "Attribution-ShareAlike 3.0",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
+    "GFDL-1.3": "Version 1.3, 3 November 2008",
+    "GPL-2.0": "Version 2, June 1991",
+    "GPL-3.0": "Version 3, 29 June 2007",
+    "LGPL-2.1": "Version 2.1, February 1999",
+}
 
 
 class Template(NamedTuple):
+    """A wording of a licence. ``title`` is a part of ``text`` without whose bigrams no document matches."""
+
     license: str
     text: str
+    title: str = ""
 
 
 def templates_in(folder: Traversable) -> list[Template]:
@@ -48,7 +61,8 @@ def templates_in(folder: Traversable) -> list[Template]:
 
 
 def default_templates() -> list[Template]:
-    """The short licences in full, the standard headers of the long ones, and one-line notices of all."""
+    """The bundled licence bodies, short licences and standard headers, and one-line notices of all licences."""
+    folder = resources.files("lobbyflow.llm") / "license_texts"
     names = dict(NAMES)
     for combination in COMBINATIONS:
         spelled_out = " ".join(CONDITIONS[condition] for condition in combination.split("-"))
@@ -56,7 +70,8 @@ def default_templates() -> list[Template]:
             identifier = f"CC-{combination}-{version}"
             names[identifier] = [identifier, f"Creative Commons {spelled_out} {version}"]
     return [
-        *templates_in(resources.files("lobbyflow.llm") / "license_texts"),
+        *(body._replace(title=TITLES.get(body.license, "")) for body in templates_in(folder / "bodies")),
+        *templates_in(folder),
         *(Template(key, grant.format(name)) for key in names for name in names[key] for grant in GRANTS),
         *(Template(key, f"SPDX-License-Identifier: {key}") for key in names),
         Template(ALL_RIGHTS_RESERVED, "All rights reserved"),

@@ -34,7 +34,11 @@ SPELLINGS = {
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "sublicence": "sublicense",
+    "sublicences": "sublicenses",
+    "compatiblelicences": "compatiblelicenses",
     "noderivs": "noderivatives",
     "gplv": "gpl",
     "agplv": "agpl",
@@ -102,6 +106,8 @@ class LicenseScanner:
         self._posting_bounds, self._holders = np.searchsorted(postings[0], np.arange(len(distinct) + 1)), postings[1]
         self._shortest = np.maximum(np.ceil(self._sizes * min_dice / (2 - min_dice) - _ROUNDING), 1)
         self._longest = np.floor(self._sizes * (2 - min_dice) / min_dice + _ROUNDING).astype(np.int64)
+        titles, title_bounds, _ = self._bigrams([template.title for template in templates])
+        self._titles = np.split(self._vocabulary.get_indexer(titles), title_bounds[1:-1])
 
     def __call__(self, texts: Sequence[str]) -> pa.Array:
         bigrams, bounds, word_numbers = self._bigrams(texts)
@@ -136,6 +142,8 @@ class LicenseScanner:
         holders, allowed = self._holders[postings], self._allowed[postings]
         shared = np.bincount(holders, np.minimum(allowed, occurrences[kind]), len(self._sizes))
         for template in np.flatnonzero(shared >= self._shortest):
+            if not np.isin(self._titles[template], known).all():
+                continue
             quota = np.zeros(len(known), np.int64)
             quota[kind[holders == template]] = allowed[holders == template]
             hits = quota[kinds] > 0

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from importlib import resources
 from itertools import combinations, pairwise
 
 import pytest
@@ -50,6 +51,25 @@ def test_each_full_text_is_told_from_its_relatives_inside_a_longer_file(spark):
     assert set(column(scanned, "dice")) == {1.0}
 
 
+def body(name: str) -> str:
+    return (resources.files("lobbyflow.llm") / "license_texts" / "bodies" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def test_a_licence_is_found_by_its_body_without_header_or_appendix(spark):
+    names = """Apache-2.0 BSL-1.0 CC-BY-3.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 GFDL-1.3 GPL-2.0 GPL-3.0 LGPL-2.1
+               LGPL-3.0 MPL-2.0 Unlicense""".split()
+    scanned = with_licenses(corpus(spark, [f"{prose(1, 50)}\n{body(name)}\n{prose(2, 50)}" for name in names]))
+    assert column(scanned, "licenses") == [[name] for name in names]
+
+
+def test_a_body_under_a_relatives_title_is_not_taken_for_the_original(spark):
+    # These altered licence texts are made up for the test.
+    affero = body("GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    noncommercial = body("CC-BY-SA-4.0").replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike")
+    scanned = with_licenses(corpus(spark, [affero + FULL_TEXTS["AGPL-3.0"], noncommercial]))
+    assert column(scanned, "licenses") == [["AGPL-3.0"], ["CC-BY-NC-SA-4.0"]]
+
+
 def test_notices_edits_and_several_licences(spark):
     cases = {
         **{f"{prose(3, 30)} {notice} {prose(4, 30)}": [name] for notice, name in NOTICES.items()},
